@@ -92,7 +92,7 @@ def italian_text_date(col: Column) -> Column:
     month = F.element_at(month_number, F.regexp_extract(col, pattern, 2))
     year = F.regexp_extract(col, pattern, 3)
     text = F.concat_ws("-", year, month.cast("string"), day)
-    return F.when(col.rlike(pattern), F.try_to_date(text, F.lit("yyyy-M-d")))
+    return F.when(col.rlike(pattern), F.try_to_date(text, "yyyy-M-d"))
 
 
 def dotted_datetime_date(col: Column) -> Column:

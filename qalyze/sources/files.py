@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +37,16 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
     ])
 
 
-def csv_sink(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with ``df`` as headed CSV (no index column, quotes escaped by doubling)."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+def csv_sink(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace ``path`` with ``df`` as headed CSV (no index column, quotes escaped by doubling).
+
+    With ``partition_by`` every value combination gets its own folder, e.g. one CSV table per
+    site and topic, written in a single pass.
+    """
+    writer = df.write.mode("overwrite").option("header", True).option("escape", '"')
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
 
 
 def overwrite_parquet(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
