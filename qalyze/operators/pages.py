@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from qalyze.functions.html import extract_page
 from qalyze.operators import scrapes as scrape_ops
@@ -65,9 +66,7 @@ def extract_fields(pages: DataFrame, fields: dict[str, tuple[str, ...]], keep: S
                 out[name] = pd.Series([r[j] for r in rows], dtype="object")
             yield out
 
-    schema = pages.select(*keep).schema
-    for name in names:
-        schema = schema.add(name, "string")
+    schema = StructType(pages.select(*keep).schema.fields + [StructField(n, StringType()) for n in names])
     return pages.select(*keep, "html").mapInPandas(parse, schema)
 
 
