@@ -15,7 +15,7 @@ from qalyze.functions.text import (HONORIFICS, ITALIAN_MONTHS, SIGNOFF_KEYWORDS,
                                    strip_honorifics, strip_timestamps)
 from qalyze.operators import scrapes as ops
 from qalyze.plans.sql_common import DUCK_WS, duck_collapse, duck_strip
-from qalyze.session import checkpoint_root, table_path
+from qalyze.session import checkpoint_root, path_exists, table_path
 from qalyze.sources.files import csv_sink, overwrite_parquet
 from qalyze.sources.tables import SCRAPED_ANSWERS, read_table
 
@@ -136,11 +136,7 @@ def upsert_latest(batch: DataFrame, target_path: str) -> DataFrame:
     replaced, so the write never reads the files it overwrites.
     """
     spark = batch.sparkSession
-    try:
-        current = spark.read.schema(SCRAPED_ANSWERS).parquet(target_path)
-        current.limit(1).count()
-    except Exception:
-        current = None
+    current = spark.read.schema(SCRAPED_ANSWERS).parquet(target_path) if path_exists(spark, target_path) else None
     merged = ops.merge_latest(current, batch.select(*SCRAPED_ANSWERS.fieldNames()))
     checkpoint_root(spark)
     merged = merged.checkpoint(eager=True)

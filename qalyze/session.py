@@ -77,3 +77,11 @@ def table_path(spark: SparkSession, name: str, tables_dir: str | None = None) ->
     if tables_dir is not None:
         return f"{root}/{source_tag(tables_dir)}/{name}"
     return f"{root}/{name}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
