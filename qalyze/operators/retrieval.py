@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-from qalyze.functions.vectors import DIMENSION, is_valid, score_of_unit, unit
+from qalyze.functions.vectors import DIMENSION, dot, is_valid, norm
 from qalyze.session import checkpoint_root
 
 SCORE_SLACK = 1e-9
@@ -65,15 +65,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def valid_unit_vectors(df: DataFrame, vector: str, keep: Sequence[str], dim: int = DIMENSION) -> DataFrame:
-    """Rows with a valid vector, the vector replaced by its unit form in column ``vec``."""
-    return df.filter(is_valid(F.col(vector), dim)).select(*keep, unit(F.col(vector)).alias("vec"))
+def valid_vectors(df: DataFrame, vector: str, keep: Sequence[str], dim: int = DIMENSION) -> DataFrame:
+    """Rows with a valid vector, the vector in column ``vec``. Vectors are scaled to unit length
+    inside the NumPy tasks that use them."""
+    return df.filter(is_valid(F.col(vector), dim)).select(*keep, F.col(vector).alias("vec"))
 
 
 def _matrix(series: pd.Series, dim: int) -> np.ndarray:
+    """Unit-length rows (float64) of a column of vectors."""
     if len(series) == 0:
         return np.zeros((0, dim))
-    return np.stack([np.asarray(v, dtype=np.float64) for v in series])
+    return _unit_rows(np.stack([np.asarray(v, dtype=np.float64) for v in series]))
 
 
 def _unit_rows(m: np.ndarray) -> np.ndarray:
@@ -124,7 +126,7 @@ def build_index(corpus: DataFrame, vector: str = "embedding", payload: Sequence[
     spark = corpus.sparkSession
     checkpoint_root(spark)
     payload = tuple(payload)
-    valid = valid_unit_vectors(corpus, vector, payload, dim)
+    valid = materialize(valid_vectors(corpus, vector, payload, dim), "vectors")
     n = valid.count()
     n_cells = cells or max(1, min(max_cells, int(round(math.sqrt(max(n, 1))))))
     seeds = (valid.select("vec", F.xxhash64(*payload, "vec").alias("h"))
@@ -133,10 +135,11 @@ def build_index(corpus: DataFrame, vector: str = "embedding", payload: Sequence[
         centroids = np.zeros((1, dim))
         centroids[0, 0] = 1.0
     else:
-        centroids = _unit_rows(np.array([r.vec for r in seeds], dtype=np.float64))
-    if n > len(centroids):
+        centroids = _unit_rows(np.array([list(r.vec) for r in seeds], dtype=np.float64))
+    if n > len(centroids) and iterations > 0:
         fraction = min(1.0, len(centroids) * train_rows_per_cell / n)
-        sample = valid.sample(fraction=fraction, seed=seed) if fraction < 1.0 else valid
+        sample = materialize(valid.sample(fraction=fraction, seed=seed).select("vec"), "sample") \
+            if fraction < 1.0 else valid
         for _ in range(iterations):
             centroids = _lloyd_step(sample, centroids)
 
@@ -170,18 +173,43 @@ def _first_cells(order_row: np.ndarray, sizes: np.ndarray, target: int) -> np.nd
     return order_row[: min(stop + 1, len(order_row))]
 
 
-def _probe_rows(questions: DataFrame, index: CellIndex, target: int, second_pass: bool) -> DataFrame:
-    """(question_id, cell, qvec) for the cells a question must scan.
+def block_layout(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pack cells into scoring blocks of at most ``capacity`` rows.
+
+    Returns, per cell, its first block and its number of blocks: small cells share a block with
+    their neighbours, a cell larger than ``capacity`` is spread over several blocks of its own.
+    """
+    first = np.zeros(len(sizes), dtype=np.int64)
+    count = np.ones(len(sizes), dtype=np.int64)
+    block, fill = 0, 0
+    for c, n in enumerate(int(x) for x in sizes):
+        if n > capacity:
+            if fill:
+                block, fill = block + 1, 0
+            first[c], count[c] = block, int(math.ceil(n / capacity))
+            block += count[c]
+            continue
+        if fill + n > capacity and fill:
+            block, fill = block + 1, 0
+        first[c] = block
+        fill += n
+    return first, count
+
+
+def _probe_rows(questions: DataFrame, index: CellIndex, target: int, second_pass: bool, capacity: int) -> DataFrame:
+    """(question_id, block, cells, qvec): the blocks a question must scan and, per block, the cells
+    of that block it scans.
 
     First pass: the closest cells holding at least ``target`` rows. Second pass (needs column
     ``kth``): the other non-empty cells whose score bound reaches the provisional k-th score.
     """
     spark = questions.sparkSession
-    bc = spark.sparkContext.broadcast((index.centroids, index.sizes, index.min_cos))
+    first_block, n_blocks = block_layout(index.sizes, capacity)
+    bc = spark.sparkContext.broadcast((index.centroids, index.sizes, index.min_cos, first_block, n_blocks))
     dim = index.dim
 
     def probes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        centroids, sizes, min_cos = bc.value
+        centroids, sizes, min_cos, first_block, n_blocks = bc.value
         radius = np.arccos(np.clip(min_cos, -1.0, 1.0))
         for batch in batches:
             q = _matrix(batch["qvec"], dim)
@@ -189,7 +217,7 @@ def _probe_rows(questions: DataFrame, index: CellIndex, target: int, second_pass
                 continue
             sims = q @ centroids.T
             order = np.argsort(-sims, axis=1, kind="stable")
-            qids, cells, vecs = [], [], []
+            qids, blocks, cell_lists, vecs = [], [], [], []
             for i in range(len(q)):
                 first = _first_cells(order[i], sizes, target)
                 if second_pass:
@@ -200,42 +228,50 @@ def _probe_rows(questions: DataFrame, index: CellIndex, target: int, second_pass
                     chosen = np.nonzero(mask)[0]
                 else:
                     chosen = first[sizes[first] > 0]
-                qids.extend([batch["question_id"].iloc[i]] * len(chosen))
-                cells.extend(chosen.tolist())
-                vecs.extend([batch["qvec"].iloc[i]] * len(chosen))
+                per_block: dict[int, list[int]] = {}
+                for c in chosen.tolist():
+                    for b in range(int(first_block[c]), int(first_block[c] + n_blocks[c])):
+                        per_block.setdefault(b, []).append(c)
+                for b, cells in per_block.items():
+                    qids.append(batch["question_id"].iloc[i])
+                    blocks.append(b)
+                    cell_lists.append(cells)
+                    vecs.append(batch["qvec"].iloc[i])
             yield pd.DataFrame({"question_id": pd.Series(qids, dtype="int64"),
-                                "cell": pd.Series(cells, dtype="int32"), "qvec": pd.Series(vecs, dtype="object")})
+                                "block": pd.Series(blocks, dtype="int32"),
+                                "cells": pd.Series(cell_lists, dtype="object"),
+                                "qvec": pd.Series(vecs, dtype="object")})
 
     cols = ["question_id", "qvec"] + (["kth"] if second_pass else [])
-    return questions.select(*cols).mapInPandas(probes, "question_id bigint, cell int, qvec array<double>")
-
-
-def _chunk_counts(sizes: np.ndarray, max_rows: int) -> list[int]:
-    return [max(1, int(math.ceil(int(n) / max_rows))) for n in sizes]
+    return questions.select(*cols).mapInPandas(
+        probes, "question_id bigint, block int, cells array<int>, qvec array<float>")
 
 
 def _scored_blocks(probes: DataFrame, index: CellIndex, keep: Sequence[str], k: int,
-                   max_chunk_rows: int, max_question_rows: int) -> DataFrame:
-    """Best k rows per (question, probed cell), computed as blocked matrix products.
+                   capacity: int, max_question_rows: int) -> DataFrame:
+    """Best k rows per (question, block) among the block's rows of the cells the question scans.
 
-    Cells are split into chunks of at most ``max_chunk_rows`` members and the questions probing
-    a cell into chunks of at most ``max_question_rows``; each (cell, chunk, question chunk) group
-    is one NumPy product whose size is bounded whatever the skew of cells or questions. Only the
-    k best rows per question leave a group.
+    Each block holds at most ``capacity`` corpus rows and the questions scanning a block are split
+    into chunks of at most ``max_question_rows``; each (block, question chunk) group is one NumPy
+    product whose size is bounded whatever the skew of cells or questions. Only the k best rows
+    per question leave a group.
     """
     keep = list(keep)
     tie = keep[0]
-    demand = {r.cell: r.n for r in probes.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
-    q_chunks = [max(1, int(math.ceil(demand.get(c, 0) / max_question_rows))) for c in range(len(index.sizes))]
-    m_chunks = _chunk_counts(index.sizes, max_chunk_rows)
-    m_lookup = F.array(*[F.lit(n) for n in m_chunks])
+    first_block, n_blocks = block_layout(index.sizes, capacity)
+    n_total = int((first_block + n_blocks).max()) if len(first_block) else 1
+    demand = {r.block: r.n for r in probes.groupBy("block").agg(F.count(F.lit(1)).alias("n")).collect()}
+    q_chunks = [max(1, int(math.ceil(demand.get(b, 0) / max_question_rows))) for b in range(n_total)]
+    first_lookup = F.array(*[F.lit(int(x)) for x in first_block])
+    count_lookup = F.array(*[F.lit(int(x)) for x in n_blocks])
     q_lookup = F.array(*[F.lit(n) for n in q_chunks])
     members = (index.cells.select("cell", *keep, "vec")
-               .withColumn("chunk", F.pmod(F.xxhash64(*keep, "vec"), F.element_at(m_lookup, F.col("cell") + 1)).cast("int"))
-               .withColumn("qchunk", F.explode(F.sequence(F.lit(0), F.element_at(q_lookup, F.col("cell") + 1) - 1))))
-    asks = (probes
-            .withColumn("qchunk", F.pmod(F.xxhash64("question_id"), F.element_at(q_lookup, F.col("cell") + 1)).cast("int"))
-            .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.element_at(m_lookup, F.col("cell") + 1) - 1))))
+               .withColumn("block", (F.element_at(first_lookup, F.col("cell") + 1)
+                                     + F.pmod(F.xxhash64(*keep, "vec"),
+                                              F.element_at(count_lookup, F.col("cell") + 1))).cast("int"))
+               .withColumn("qchunk", F.explode(F.sequence(F.lit(0), F.element_at(q_lookup, F.col("block") + 1) - 1))))
+    asks = probes.withColumn(
+        "qchunk", F.pmod(F.xxhash64("question_id"), F.element_at(q_lookup, F.col("block") + 1)).cast("int"))
     dim = index.dim
     out_schema = StructType([StructField("question_id", LongType())]
                             + [index.cells.schema[c] for c in keep] + [StructField("score", DoubleType())])
@@ -249,27 +285,32 @@ def _scored_blocks(probes: DataFrame, index: CellIndex, keep: Sequence[str], k:
         q = _matrix(left["qvec"], dim)
         m = _matrix(right["vec"], dim)
         scores = (1.0 + q @ m.T) / 2.0
+        member_cells = right["cell"].to_numpy()
         ties = right[tie].to_numpy()
         rows_q, rows_m, rows_s = [], [], []
-        take = min(k, len(right))
         for i in range(len(q)):
-            s = scores[i]
-            if take < len(s):
+            allowed = np.isin(member_cells, np.asarray(left["cells"].iloc[i], dtype=member_cells.dtype))
+            idx = np.nonzero(allowed)[0]
+            if len(idx) == 0:
+                continue
+            s = scores[i, idx]
+            take = min(k, len(idx))
+            if take < len(idx):
                 cut = np.partition(s, len(s) - take)[len(s) - take]
-                cand = np.nonzero(s >= cut - SCORE_SLACK)[0]
+                keep_pos = np.nonzero(s >= cut - SCORE_SLACK)[0]
             else:
-                cand = np.arange(len(s))
-            order = sorted(cand.tolist(), key=lambda j: (-s[j], ties[j]))[:take]
+                keep_pos = np.arange(len(idx))
+            order = sorted(keep_pos.tolist(), key=lambda j: (-s[j], ties[idx[j]]))[:take]
             rows_q.extend([left["question_id"].iloc[i]] * len(order))
-            rows_m.extend(order)
+            rows_m.extend(idx[order].tolist())
             rows_s.extend(s[order].tolist())
         out = right.iloc[rows_m][keep].reset_index(drop=True)
         out.insert(0, "question_id", pd.Series(rows_q, dtype="int64"))
         out["score"] = pd.Series(rows_s, dtype="float64")
         return out
 
-    return (asks.groupBy("cell", "chunk", "qchunk")
-            .cogroup(members.groupBy("cell", "chunk", "qchunk"))
+    return (asks.groupBy("block", "qchunk")
+            .cogroup(members.groupBy("block", "qchunk"))
             .applyInPandas(best_in_block, out_schema))
 
 
@@ -280,7 +321,7 @@ def _top_k(candidates: DataFrame, k: int, tie: str) -> DataFrame:
 
 def search(index: CellIndex, questions: DataFrame, k: int = 10, exact: bool = True, num_candidates: int = 150,
            probe_factor: int = 4, vector: str = "embedding", keep: Sequence[str] | None = None,
-           max_chunk_rows: int = 20000, max_question_rows: int = 2000) -> DataFrame:
+           block_rows: int = 20000, max_question_rows: int = 2000) -> DataFrame:
     """Top-k corpus rows per question: (question_id, rank, <keep>, score), rank 1..k.
 
     ``questions`` needs ``question_id`` and a vector column; invalid vectors are skipped. Ties are
@@ -290,20 +331,20 @@ def search(index: CellIndex, questions: DataFrame, k: int = 10, exact: bool = Tr
     """
     keep = list(keep or index.payload)
     spark = questions.sparkSession
-    qs = valid_unit_vectors(questions, vector, ("question_id",), index.dim).withColumnRenamed("vec", "qvec")
+    qs = valid_vectors(questions, vector, ("question_id",), index.dim).withColumnRenamed("vec", "qvec")
     qs = materialize(qs, "questions")
     target = max(k, num_candidates * probe_factor)
-    first_probes = materialize(_probe_rows(qs, index, target, False), "probes")
-    first = _top_k(_scored_blocks(first_probes, index, keep, k, max_chunk_rows, max_question_rows), k, keep[0])
+    first_probes = materialize(_probe_rows(qs, index, target, False, block_rows), "probes")
+    first = _top_k(_scored_blocks(first_probes, index, keep, k, block_rows, max_question_rows), k, keep[0])
     if not exact:
         return first.select("question_id", "rank", *keep, "score")
     first = materialize(first, "first-pass")
     kth = (first.groupBy("question_id")
            .agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).otherwise(F.lit(2.0)).alias("kth")))
-    second_probes = materialize(_probe_rows(qs.join(kth, "question_id"), index, target, True), "probes")
+    second_probes = materialize(_probe_rows(qs.join(kth, "question_id"), index, target, True, block_rows), "probes")
     if second_probes.limit(1).count() == 0:
         return first.select("question_id", "rank", *keep, "score")
-    second = _scored_blocks(second_probes, index, keep, k, max_chunk_rows, max_question_rows)
+    second = _scored_blocks(second_probes, index, keep, k, block_rows, max_question_rows)
     merged = first.select("question_id", *keep, "score").unionByName(second)
     del spark
     return _top_k(merged, k, keep[0]).select("question_id", "rank", *keep, "score")
@@ -320,8 +361,8 @@ def search_one(corpus: DataFrame, query: Sequence[float], k: int = 10, vector: s
         raise ValueError("query vector must have the corpus dimension, finite values and non-zero norm")
     q = q / np.linalg.norm(q)
     qcol = F.array(*[F.lit(float(x)) for x in q])
-    scored = (corpus.filter(is_valid(F.col(vector), dim))
-              .select(*keep, score_of_unit(qcol, unit(F.col(vector))).alias("score")))
+    vectors = valid_vectors(corpus, vector, keep, dim).select(*keep, "vec", norm(F.col("vec")).alias("_n"))
+    scored = vectors.select(*keep, ((F.lit(1.0) + dot(qcol, F.col("vec")) / F.col("_n")) / F.lit(2.0)).alias("score"))
     top = scored.orderBy(F.desc("score"), F.asc(keep[0])).limit(k)
     w = Window.orderBy(F.desc("score"), F.asc(keep[0]))
     return top.withColumn("rank", F.row_number().over(w)).select("rank", *keep, "score")
