@@ -50,7 +50,9 @@ def _tail(title: str) -> str:
 
 DATE = rf"Risposta del (\d+ {W}+ \d+)"
 SPEC = r"Specialista in ([^\n]*)"
-PLACE = rf"({W}+ \({W}+\))\n?\z"
+# "<word> (<word>)" ending the text, matched on the reversed text so the engine only tries the
+# start of the string instead of every position of a long answer.
+PLACE_REVERSED = rf"^\n?(\){W}+\( {W}+)"
 
 
 def answer_title(text: Column) -> Column:
@@ -64,37 +66,42 @@ def _extract_if(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, 1))
 
 
+def _extract_nonempty(text: Column, pattern: str) -> Column:
+    """Group 1 of the first match, NULL when absent; for patterns whose group is never empty."""
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+
+
 def _by_title(title: Column, build) -> Column:
     return F.when(title == "Dott", build("Dott")).when(title == "Prof", build("Prof"))
 
 
 def answer_doctor(text: Column, title: Column) -> Column:
     """Doctor name after the first title, trimmed; NULL without title or name."""
-    name = _by_title(title, lambda t: _extract_if(text, _name(t)))
+    name = _by_title(title, lambda t: _extract_nonempty(text, _name(t)))
     stripped = strip_ws(name)
     return F.when(stripped != "", stripped)
 
 
 def answer_job(text: Column, title: Column) -> Column:
     """Line after the signature name, trimmed; NULL without title."""
-    job = strip_ws(_by_title(title, lambda t: _extract_if(text, _job(t))))
+    job = strip_ws(_by_title(title, lambda t: _extract_nonempty(text, _job(t))))
     return F.when(job != "", job)
 
 
 def answer_date(text: Column) -> Column:
     """Date of 'Risposta del <d> <month> <yyyy>' converted as an Italian text date."""
-    return italian_text_date(_extract_if(text, DATE))
+    return italian_text_date(_extract_nonempty(text, DATE))
 
 
 def answer_specialization(text: Column) -> Column:
     """Rest of the line after the first 'Specialista in ', trimmed."""
-    spec = strip_ws(_extract_if(text, SPEC))
+    spec = strip_ws(_extract_nonempty(text, SPEC))
     return F.when(spec != "", spec)
 
 
 def answer_location(text: Column) -> Column:
     """'<word> (<word>)' ending the text (one final newline allowed)."""
-    return _extract_if(text, PLACE)
+    return F.reverse(_extract_nonempty(F.reverse(text), PLACE_REVERSED))
 
 
 def answer_body(text: Column, title: Column, location: Column) -> Column:
@@ -104,7 +111,8 @@ def answer_body(text: Column, title: Column, location: Column) -> Column:
     spaces, trimmed. Without: everything after the doctor name, trimmed, inner newlines kept.
     NULL without title or when the shape is absent.
     """
-    framed = strip_ws(F.replace(_by_title(title, lambda t: _extract_if(text, _body(t))), F.lit("\n"), F.lit(" ")))
+    framed = strip_ws(F.replace(_by_title(title, lambda t: _extract_nonempty(text, _body(t))), F.lit("\n"),
+                                F.lit(" ")))
     tail = strip_ws(_by_title(title, lambda t: _extract_if(text, _tail(t))))
     return F.when(location.isNotNull(), framed).otherwise(tail)
 

@@ -39,16 +39,15 @@ def geocode_locations(qa: DataFrame, gazetteer: DataFrame) -> DataFrame:
 def top_city_points(qa: DataFrame, gazetteer: DataFrame, k: int = 20) -> DataFrame:
     """The k busiest locations with coordinates and a 'city: n medici' label.
 
-    The top-k is taken first, so only k (at most 500) rows meet the gazetteer: that bounded
-    side is the one broadcast, whatever the gazetteer's size.
+    The top-k (at most 500 rows) is taken before the join, so the join's preserved side is
+    bounded by k; the gazetteer side is first reduced to one candidate per city, and adaptive
+    execution picks the join strategy from its measured size.
     """
     if not 1 <= k <= MAX_MAP_POINTS:
         raise ValueError(f"k must be between 1 and {MAX_MAP_POINTS}")
     top = qa_by_location(qa).orderBy(F.desc("answers"), F.asc("location")).limit(k)
-    matches = (gazetteer.join(F.broadcast(top.select(F.col("location").alias("city"))), "city")
-               .select("city", "rank", "latitude", "longitude"))
-    coords = best_candidates(matches).withColumnRenamed("city", "location")
-    joined = top.join(F.broadcast(coords), "location", "left")
+    coords = best_candidates(gazetteer).withColumnRenamed("city", "location")
+    joined = top.join(coords, "location", "left")
     return (joined.select("location", "answers", "latitude", "longitude",
                           F.format_string("%s: %d medici", F.col("location"), F.col("answers")).alias("label"))
             .orderBy(F.desc("answers"), F.asc("location")))

@@ -71,9 +71,10 @@ def test_top_city_points_bounds_and_unknown_city(spark):
         geo.top_city_points(qa, gaz, k=501)
 
 
-def test_top_city_points_broadcasts_only_the_top_k(spark, sf001):
+def test_top_city_points_scans_the_corpus_once(spark, sf001):
     plan = jobs.top_city_points(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    assert plan.count("qa_records.parquet") == 1
+    assert "TakeOrderedAndProject" in plan
 
 
 def test_store_overwrite_replaces_contents(spark, odd, scratch_dir):
