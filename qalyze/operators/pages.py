@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from qalyze.functions.html import extract_page
 from qalyze.operators import scrapes as scrape_ops
+from qalyze.session import spread
 
 LINK_SELECTOR = "h3.q-title a"
 FIELD_CLASSES = ("q-block", "q-date", "q-answer", "question", "doctor-name", "doctor-spec", "doctor-city",
@@ -47,7 +48,7 @@ def extract_links(pages: DataFrame, selector: str = LINK_SELECTOR) -> DataFrame:
                                 "position": pd.Series(positions, dtype="int32"),
                                 "link_url": pd.Series(urls, dtype="object")})
 
-    return pages.select("page_id", "url", "html").mapInPandas(
+    return spread(pages.select("page_id", "url", "html")).mapInPandas(
         parse, "page_id bigint, position int, link_url string")
 
 
@@ -67,7 +68,7 @@ def extract_fields(pages: DataFrame, fields: dict[str, tuple[str, ...]], keep: S
             yield out
 
     schema = StructType(pages.select(*keep).schema.fields + [StructField(n, StringType()) for n in names])
-    return pages.select(*keep, "html").mapInPandas(parse, schema)
+    return spread(pages.select(*keep, "html")).mapInPandas(parse, schema)
 
 
 def page_fields(pages: DataFrame, classes: Sequence[str] = FIELD_CLASSES) -> DataFrame:

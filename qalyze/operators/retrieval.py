@@ -22,7 +22,6 @@ by ``max_cells``.
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -33,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from qalyze.functions.vectors import DIMENSION, dot, is_valid, norm
-from qalyze.session import checkpoint_root
+from qalyze.session import checkpoint_root, stage
 
 SCORE_SLACK = 1e-9
 
@@ -55,14 +54,8 @@ class CellIndex:
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once into a new folder under the session's checkpoint folder and read it back.
-
-    This cuts the lineage (an executor lost later re-reads files instead of recomputing the
-    NumPy stages) and lets several later stages reuse the rows without recomputing them.
-    """
-    path = f"{checkpoint_root(df.sparkSession)}/qalyze-{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Stage ``df`` in the checkpoint folder (see :func:`qalyze.session.stage`)."""
+    return stage(df, name)
 
 
 def valid_vectors(df: DataFrame, vector: str, keep: Sequence[str], dim: int = DIMENSION) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from qalyze.operators import corpus as ops
@@ -27,13 +29,20 @@ def report_frames(qa: DataFrame, gazetteer: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def refresh_reports(qa: DataFrame, gazetteer: DataFrame, root: str) -> DataFrame:
-    """Overwrite ``<root>/<report>`` for every report and list (report, row_count) as read back."""
+def refresh_reports(qa: DataFrame, gazetteer: DataFrame, root: str, parallel_jobs: int = len(REPORTS)) -> DataFrame:
+    """Overwrite ``<root>/<report>`` for every report and list (report, row_count) as read back.
+
+    The reports are independent Spark jobs, submitted from ``parallel_jobs`` threads so the
+    scheduler can run them side by side.
+    """
     spark = qa.sparkSession
-    counts = []
-    for name, frame in report_frames(qa, gazetteer).items():
-        written = overwrite_parquet(frame, f"{root}/{name}", partitions=1)
-        counts.append((name, written.count()))
+
+    def write_and_count(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, frame = item
+        return name, overwrite_parquet(frame, f"{root}/{name}", partitions=1).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        counts = list(pool.map(write_and_count, report_frames(qa, gazetteer).items()))
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 

@@ -15,7 +15,7 @@ from qalyze.functions.text import (HONORIFICS, ITALIAN_MONTHS, SIGNOFF_KEYWORDS,
                                    strip_honorifics, strip_timestamps)
 from qalyze.operators import scrapes as ops
 from qalyze.plans.sql_common import DUCK_WS, duck_collapse, duck_strip
-from qalyze.session import checkpoint_root, path_exists, table_path
+from qalyze.session import path_exists, spread, stage, table_path
 from qalyze.sources.files import csv_sink, overwrite_parquet
 from qalyze.sources.tables import SCRAPED_ANSWERS, read_table
 
@@ -109,7 +109,7 @@ def build_corpus_from_scrapes(scrapes: DataFrame, corpus_path: str, staging_path
     all read the staged files instead of recomputing it. Returns the corpus as read back and the
     missing-value counts before and after the drop.
     """
-    structured = ops.structure_all_sites(scrapes, keep=("site", "topic"))
+    structured = ops.structure_all_sites(spread(scrapes), keep=("site", "topic"))
     structured.write.mode("overwrite").partitionBy("site").parquet(staging_path)
     staged = scrapes.sparkSession.read.parquet(staging_path)
     if csv_path is not None:
@@ -132,14 +132,12 @@ def corpus_build_from_scrapes(spark: SparkSession, tables_dir: str) -> DataFrame
 def upsert_latest(batch: DataFrame, target_path: str) -> DataFrame:
     """Merge a batch of scraped records into the table at ``target_path`` (latest fetch per url).
 
-    The merged state is checkpointed into the session's checkpoint folder before the target is
-    replaced, so the write never reads the files it overwrites.
+    The merged state is staged in the session's checkpoint folder before the target is replaced,
+    so the write never reads the files it overwrites.
     """
     spark = batch.sparkSession
     current = spark.read.schema(SCRAPED_ANSWERS).parquet(target_path) if path_exists(spark, target_path) else None
-    merged = ops.merge_latest(current, batch.select(*SCRAPED_ANSWERS.fieldNames()))
-    checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
+    merged = stage(ops.merge_latest(current, batch.select(*SCRAPED_ANSWERS.fieldNames())), "latest-merge")
     return overwrite_parquet(merged, target_path)
 
 

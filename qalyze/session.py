@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -85,3 +86,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def spread(df, min_partitions: int | None = None):
+    """Spread rows over at least ``min_partitions`` tasks (default: the default parallelism).
+
+    For CPU-heavy per-row work (HTML parsing, long-text regexes, encoders) on inputs stored in few
+    files. Inputs that already have enough partitions are returned unchanged, so on large tables
+    no shuffle is added.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def stage(df, name: str):
+    """Write ``df`` once into a new folder under the session's checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor re-reads files instead of recomputing earlier stages)
+    and lets later stages reuse the rows without recomputing them. Unlike ``Dataset.checkpoint``
+    it runs the plan once. Each call takes a fresh folder; the checkpoint folder is scratch space
+    that the cluster's retention policy cleans.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/qalyze-{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
