@@ -153,6 +153,13 @@ def specialization_city_counts(qa: DataFrame) -> DataFrame:
     return _clean_items(rows, "location").groupBy("label", "location").agg(_count("answers"))
 
 
+def specialization_trend_by_year(qa: DataFrame) -> DataFrame:
+    """Answers per (cleaned specialization label, question year); empty labels dropped."""
+    rows = qa.filter(F.col("specialization").isNotNull() & F.col("question_date").isNotNull())
+    items = _clean_items(rows.withColumn("year", F.date_format("question_date", "yyyy")), "year")
+    return items.groupBy("label", "year").agg(_count("answers"))
+
+
 def platform_month_counts(qa: DataFrame, rules=PLATFORM_RULES) -> DataFrame:
     """Dated questions per (site, yyyy-MM)."""
     return (qa.filter(F.col("question_date").isNotNull())

@@ -15,8 +15,8 @@ from qalyze.operators import catalog as cat
 from qalyze.operators.quality import drop_incomplete, is_missing, null_profile
 from qalyze.plans.sql_common import duck_strip
 from qalyze.session import table_path
-from qalyze.sources.files import describe_table, overwrite_parquet
-from qalyze.sources.tables import read_table
+from qalyze.sources.files import csv_scan, csv_sink, describe_table, overwrite_parquet
+from qalyze.sources.tables import GAME_SALES, read_table
 
 DEFAULT_PUBLISHER = "Lumora Interactive"
 
@@ -50,6 +50,17 @@ def games_load_clean(spark: SparkSession, tables_dir: str, target: str | None =
     return cleaned
 
 
+def games_csv_roundtrip(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Export raw ``game_sales`` as a headed CSV table and load it back with the declared schema.
+
+    Sales files arrive as CSV; this checks that the CSV reader and writer keep every value
+    (quotes, line breaks, trailing spaces, NULL and NaN) so the result equals the input table.
+    """
+    target = target or table_path(spark, "game_sales_csv", tables_dir)
+    csv_sink(read_table(spark, tables_dir, "game_sales"), target)
+    return csv_scan(spark, target, schema=GAME_SALES, missing_tokens=())
+
+
 def games_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per column of raw ``game_sales``: NULL (or NaN) count and present count."""
     return null_profile(read_table(spark, tables_dir, "game_sales"))
@@ -184,6 +195,8 @@ CLEAN_GAMES_SQL = ("SELECT * FROM game_sales WHERE "
 
 GAMES_LOAD_CLEAN_SQL = CLEAN_GAMES_SQL
 
+GAMES_CSV_ROUNDTRIP_SQL = "SELECT * FROM game_sales"
+
 GAMES_NULL_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, "
     f"CAST(count_if({c} IS NULL{' OR isnan(' + c + ')' if c in _GAME_DOUBLES else ''}) AS BIGINT) AS null_count, "

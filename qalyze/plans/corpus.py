@@ -82,6 +82,11 @@ def specialization_city_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return ops.specialization_city_counts(_qa(spark, tables_dir))
 
 
+def specialization_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers per cleaned specialization label and question year, to see which specialties grow."""
+    return ops.specialization_trend_by_year(_qa(spark, tables_dir))
+
+
 def platform_month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.platform_month_counts(_qa(spark, tables_dir))
 
@@ -168,6 +173,10 @@ SPECIALIZATION_CITY_COUNTS_SQL = (
     f"SELECT label, location, count(*) AS answers FROM (SELECT location, {_LABEL} AS label FROM "
     f"(SELECT location, {_ITEMS} FROM qa_records WHERE specialization IS NOT NULL AND location IS NOT NULL)) "
     "WHERE label <> '' GROUP BY label, location")
+SPECIALIZATION_TREND_BY_YEAR_SQL = (
+    f"SELECT label, year, count(*) AS answers FROM (SELECT year, {_LABEL} AS label FROM "
+    f"(SELECT strftime(question_date, '%Y') AS year, {_ITEMS} FROM qa_records "
+    "WHERE specialization IS NOT NULL AND question_date IS NOT NULL)) WHERE label <> '' GROUP BY label, year")
 PLATFORM_MONTH_COUNTS_SQL = (f"SELECT {_PLATFORM} AS platform, strftime(question_date, '%Y-%m') AS month, "
                              "count(*) AS questions FROM qa_records WHERE question_date IS NOT NULL GROUP BY 1, 2")
 QA_MISSING_CHECK_SQL = (

@@ -21,7 +21,8 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
     are inferred, which costs an extra pass. String cells equal to one of ``missing_tokens`` are
     read as NULL.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -38,12 +39,14 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
 
 
 def csv_sink(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace ``path`` with ``df`` as headed CSV (no index column, quotes escaped by doubling).
+    """Replace ``path`` with ``df`` as headed CSV (no index column, quotes escaped by doubling,
+    white space around values kept).
 
     With ``partition_by`` every value combination gets its own folder, e.g. one CSV table per
     site and topic, written in a single pass.
     """
-    writer = df.write.mode("overwrite").option("header", True).option("escape", '"')
+    writer = (df.write.mode("overwrite").option("header", True).option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

@@ -11,6 +11,7 @@ from tests.oracle import assert_matches_sql
 
 CASES = [
     (jobs.games_null_profile, jobs.GAMES_NULL_PROFILE_SQL),
+    (jobs.games_csv_roundtrip, jobs.GAMES_CSV_ROUNDTRIP_SQL),
     (jobs.games_title_counts, jobs.GAMES_TITLE_COUNTS_SQL),
     (jobs.games_genre_avg_sales, jobs.GAMES_GENRE_AVG_SALES_SQL),
     (jobs.games_publisher_genre_counts, jobs.GAMES_PUBLISHER_GENRE_COUNTS_SQL),

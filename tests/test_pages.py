@@ -8,6 +8,8 @@ from __future__ import annotations
 import re
 from urllib.parse import urljoin
 
+from pyspark.sql import functions as F
+
 from qalyze.functions.html import extract_page
 from qalyze.operators import pages as ops
 from qalyze.plans import pages as jobs
@@ -72,3 +74,42 @@ def test_corpus_from_pages_has_no_missing_pairs(spark, sf001, scratch_dir):
     assert {r.site for r in rows} == {"askdoc", "trovamedico", "clinicaperta"}
     signed = [r for r in rows if r.site == "askdoc"]
     assert all(r.question_date is not None for r in signed)
+
+
+def test_pages_round_trip_to_corpus_rows(spark):
+    # Made-up records rendered in the three page layouts; the corpus must recover their fields.
+    signed_answer = ("Risposta del 3 marzo 2021<br>Risposta a cura di:<br>Dott. Ugo Neri<br><br>Beva acqua.<br>"
+                     "Riposi.<br>Dott. Ugo Neri<br>Medico Ospedaliero<br>Specialista in Cardiologia<br>Forl&igrave; (FC)")
+    askdoc = ("<html><body><main><article><div class=\"q-block\">Domanda<br>Inviata da utente<br>Categoria cuore<br>"
+              "Lettori 3<br>Condividi<br>Ho  mal di testa.<div class=\"q-date\">1 marzo 2021</div>"
+              f"<div class=\"q-answer\"><div><p>{signed_answer}</div></div></div></article></main></body></html>")
+    trovamedico = ("<html><body><div class=\"question\"><p>\n  Dormo   poco.\t</div>"
+                   "<div class=\"answer-item\"><span class=\"doctor-name\">Dott.ssa Ada Bruni</span>"
+                   "<span class=\"doctor-spec\">Psicologo</span><div class=\"answer-text\"><p>Faccia sport. "
+                   "<b>Cordiali saluti</div></div>"
+                   "<div class=\"answer-item\"><span class=\"doctor-name\">Dott. Altro</span>"
+                   "<span class=\"doctor-spec\">Altro</span><span class=\"doctor-city\">Roma (RM)</span>"
+                   "<div class=\"answer-text\">Altro testo</div></div></body></html>")
+    clinicaperta = ("<html><body><div class=\"q-text\">25.01.2019 08:50 Ho la tosse.</div><div class=\"reply\">"
+                    "<a class=\"doc-name\" href=\"/m/1\">Dr. Leo Verdi</a><span class=\"doc-spec\">Pneumologo</span>"
+                    "<div class=\"reply-body\">Beva tisane. Saluti</div></div></body></html>")
+    listing = "<html><body><ul><li><h3 class=\"q-title\"><a href=\"/x\">x</a></h3></li></ul></body></html>"
+    pages = spark.createDataFrame(
+        [(1, "https://www.askdoc.example/esperti/cuore/1-q", "askdoc", askdoc),
+         (2, "https://www.trovamedico.example/domande/sonno/2-q", "trovamedico", trovamedico),
+         (3, "https://www.clinicaperta.example/forum/naso/3-q", "clinicaperta", clinicaperta),
+         (4, "https://www.askdoc.example/esperti/cuore/?pagina=2", "askdoc", listing)],
+        "page_id bigint, url string, site string, html string").withColumn("fetched_at", F.current_timestamp())
+    rows = {r.site: r.asDict() for r in ops.corpus_from_pages(pages).collect()}
+    assert set(rows) == {"askdoc", "trovamedico", "clinicaperta"}
+    a = rows["askdoc"]
+    assert (a["question"], a["question_date"].isoformat(), a["answer_date"].isoformat()) == \
+        ("Ho mal di testa.", "2021-03-01", "2021-03-03")
+    assert (a["doctor"], a["job"], a["specialization"], a["location"], a["answer"]) == \
+        ("Ugo Neri", "Medico Ospedaliero", "Cardiologia", "forlì", "Beva acqua. Riposi.")
+    t = rows["trovamedico"]
+    assert (t["question"], t["answer"], t["doctor"], t["specialization"], t["location"]) == \
+        ("Dormo poco.", "Faccia sport.", "Ada Bruni", "Psicologo", None)
+    c = rows["clinicaperta"]
+    assert (c["question"], c["question_date"].isoformat(), c["answer"], c["doctor"], c["specialization"]) == \
+        ("Ho la tosse.", "2019-01-25", "Beva tisane.", "Leo Verdi", "Pneumologo")
