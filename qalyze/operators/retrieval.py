@@ -77,6 +77,24 @@ def _unit_rows(m: np.ndarray) -> np.ndarray:
     return m / n
 
 
+def _slices(n_rows: int, n_cols: int, budget: int = 4_000_000) -> Iterator[slice]:
+    """Row slices such that a slice times ``n_cols`` stays within ``budget`` entries."""
+    step = max(1, budget // max(1, n_cols))
+    for start in range(0, n_rows, step):
+        yield slice(start, min(n_rows, start + step))
+
+
+def _nearest(x: np.ndarray, c: np.ndarray, budget: int = 4_000_000) -> tuple[np.ndarray, np.ndarray]:
+    """Index of and cosine to the closest centroid per row, computed in bounded slices."""
+    best = np.zeros(len(x), dtype=np.int64)
+    cos = np.zeros(len(x))
+    for part in _slices(len(x), len(c), budget):
+        sims = x[part] @ c.T
+        best[part] = np.argmax(sims, axis=1)
+        cos[part] = sims[np.arange(len(sims)), best[part]]
+    return best, cos
+
+
 def _lloyd_step(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
     """One spherical k-means step: per-task partial sums, one small aggregate, new unit centroids."""
     spark = sample.sparkSession
@@ -89,7 +107,7 @@ def _lloyd_step(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
             x = _matrix(batch["vec"], dim)
             if len(x) == 0:
                 continue
-            cell = np.argmax(x @ c.T, axis=1)
+            cell, _ = _nearest(x, c)
             sums = np.zeros_like(c)
             np.add.at(sums, cell, x)
             counts = np.bincount(cell, minlength=len(c))
@@ -113,7 +131,7 @@ def _lloyd_step(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
 
 
 def build_index(corpus: DataFrame, vector: str = "embedding", payload: Sequence[str] = ("url",),
-                dim: int = DIMENSION, cells: int | None = None, max_cells: int = 4096,
+                dim: int = DIMENSION, cells: int | None = None, max_cells: int = 32768,
                 train_rows_per_cell: int = 64, iterations: int = 2, seed: int = 17) -> CellIndex:
     """Partition the valid vectors of ``corpus`` into cells (see the module docstring)."""
     spark = corpus.sparkSession
@@ -142,11 +160,10 @@ def build_index(corpus: DataFrame, vector: str = "embedding", payload: Sequence[
         c = bc.value
         for batch in batches:
             x = _matrix(batch["vec"], dim)
-            sims = x @ c.T if len(x) else np.zeros((0, len(c)))
-            best = np.argmax(sims, axis=1) if len(x) else np.zeros(0, dtype=np.int64)
+            best, cos = _nearest(x, c)
             out = batch.copy()
             out["cell"] = best.astype("int32")
-            out["cos_centroid"] = sims[np.arange(len(x)), best] if len(x) else np.zeros(0)
+            out["cos_centroid"] = cos
             yield out
 
     schema = StructType(valid.schema.fields + [StructField("cell", IntegerType()), StructField("cos_centroid", DoubleType())])
@@ -201,35 +218,36 @@ def _probe_rows(questions: DataFrame, index: CellIndex, target: int, second_pass
     bc = spark.sparkContext.broadcast((index.centroids, index.sizes, index.min_cos, first_block, n_blocks))
     dim = index.dim
 
+    def cells_to_scan(sims: np.ndarray, sizes: np.ndarray, radius: np.ndarray, kth: float | None) -> np.ndarray:
+        order = np.argsort(-sims, kind="stable")
+        first = _first_cells(order, sizes, target)
+        if kth is None:
+            return first[sizes[first] > 0]
+        angle = np.arccos(np.clip(sims, -1.0, 1.0))
+        bound = (1.0 + np.cos(np.maximum(0.0, angle - radius))) / 2.0
+        mask = (bound >= kth - SCORE_SLACK) & (sizes > 0)
+        mask[first] = False
+        return np.nonzero(mask)[0]
+
     def probes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         centroids, sizes, min_cos, first_block, n_blocks = bc.value
         radius = np.arccos(np.clip(min_cos, -1.0, 1.0))
         for batch in batches:
             q = _matrix(batch["qvec"], dim)
-            if len(q) == 0:
-                continue
-            sims = q @ centroids.T
-            order = np.argsort(-sims, axis=1, kind="stable")
             qids, blocks, cell_lists, vecs = [], [], [], []
-            for i in range(len(q)):
-                first = _first_cells(order[i], sizes, target)
-                if second_pass:
-                    angle = np.arccos(np.clip(sims[i], -1.0, 1.0))
-                    bound = (1.0 + np.cos(np.maximum(0.0, angle - radius))) / 2.0
-                    mask = (bound >= batch["kth"].iloc[i] - SCORE_SLACK) & (sizes > 0)
-                    mask[first] = False
-                    chosen = np.nonzero(mask)[0]
-                else:
-                    chosen = first[sizes[first] > 0]
-                per_block: dict[int, list[int]] = {}
-                for c in chosen.tolist():
-                    for b in range(int(first_block[c]), int(first_block[c] + n_blocks[c])):
-                        per_block.setdefault(b, []).append(c)
-                for b, cells in per_block.items():
-                    qids.append(batch["question_id"].iloc[i])
-                    blocks.append(b)
-                    cell_lists.append(cells)
-                    vecs.append(batch["qvec"].iloc[i])
+            for part in _slices(len(q), len(centroids)):
+                sims = q[part] @ centroids.T
+                for j, i in enumerate(range(part.start, part.stop)):
+                    kth = float(batch["kth"].iloc[i]) if second_pass else None
+                    per_block: dict[int, list[int]] = {}
+                    for c in cells_to_scan(sims[j], sizes, radius, kth).tolist():
+                        for b in range(int(first_block[c]), int(first_block[c] + n_blocks[c])):
+                            per_block.setdefault(b, []).append(c)
+                    for b, cells in per_block.items():
+                        qids.append(batch["question_id"].iloc[i])
+                        blocks.append(b)
+                        cell_lists.append(cells)
+                        vecs.append(batch["qvec"].iloc[i])
             yield pd.DataFrame({"question_id": pd.Series(qids, dtype="int64"),
                                 "block": pd.Series(blocks, dtype="int32"),
                                 "cells": pd.Series(cell_lists, dtype="object"),

@@ -75,3 +75,13 @@ def test_block_layout_bounds_every_block():
             load[b] = load.get(b, 0) + int(np.ceil(n / count[c]))
     assert max(load.values()) <= 10 + 1
     assert count[1] == 5
+
+
+def test_sliced_nearest_centroid_matches_full_product():
+    import numpy as np
+    rng = np.random.default_rng(1)
+    x, c = rng.normal(size=(50, 8)), rng.normal(size=(7, 8))
+    best, cos = ops._nearest(x, c, budget=20)
+    full = x @ c.T
+    assert (best == full.argmax(axis=1)).all()
+    assert np.allclose(cos, full.max(axis=1))
