@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from qalyze.functions.answers import answer_fields
 from qalyze.functions.text import (HONORIFICS, ITALIAN_MONTHS, SIGNOFF_KEYWORDS, clean_label, collapse_ws,
@@ -129,16 +130,28 @@ def corpus_build_from_scrapes(spark: SparkSession, tables_dir: str) -> DataFrame
     return corpus
 
 
-def upsert_latest(batch: DataFrame, target_path: str) -> DataFrame:
+def upsert_latest(batch: DataFrame, target_path: str, buckets: int = 64) -> DataFrame:
     """Merge a batch of scraped records into the table at ``target_path`` (latest fetch per url).
 
-    The merged state is staged in the session's checkpoint folder before the target is replaced,
-    so the write never reads the files it overwrites.
+    The target is partitioned by a hash bucket of the url. A batch reads only the buckets its
+    urls fall into (partition pruning), merges them, and replaces only those buckets (dynamic
+    partition overwrite), so the cost follows the batch, not the table. The merged buckets are
+    staged in the session's checkpoint folder first, so the write never reads the files it
+    replaces. Returns the whole table as read back.
     """
     spark = batch.sparkSession
-    current = spark.read.schema(SCRAPED_ANSWERS).parquet(target_path) if path_exists(spark, target_path) else None
-    merged = stage(ops.merge_latest(current, batch.select(*SCRAPED_ANSWERS.fieldNames())), "latest-merge")
-    return overwrite_parquet(merged, target_path)
+    cols = SCRAPED_ANSWERS.fieldNames()
+    keyed = batch.select(*cols).withColumn("bucket", F.pmod(F.xxhash64("url"), F.lit(buckets)).cast("int"))
+    touched = sorted(r.bucket for r in keyed.select("bucket").distinct().collect())
+    current = None
+    if path_exists(spark, target_path) and touched:
+        stored = StructType(SCRAPED_ANSWERS.fields + [StructField("bucket", IntegerType())])
+        current = (spark.read.schema(stored).parquet(target_path)
+                   .filter(F.col("bucket").isin(touched)).select(*cols, "bucket"))
+    merged = stage(ops.merge_latest(current, keyed), "latest-merge")
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
+     .parquet(target_path))
+    return spark.read.parquet(target_path).select(*cols)
 
 
 def scrape_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

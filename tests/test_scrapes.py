@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from qalyze.operators.scrapes import merge_latest
 from qalyze.plans import scrapes as jobs
-from qalyze.sources.tables import read_table
+from qalyze.sources.tables import SCRAPED_ANSWERS, read_table
 from tests.oracle import assert_matches_sql, rows_of_spark
 
 NAMES = ["answer_cut_signoffs", "question_collapse_whitespace", "question_strip_timestamps",
@@ -56,9 +56,13 @@ def test_upsert_rerun_leaves_target_unchanged(spark, odd, scratch_dir):
     scrapes = read_table(spark, odd, "scraped_answers")
     target = f"{scratch_dir}/latest"
     early, late = scrapes.filter(F.dayofmonth("fetched_at") < 15), scrapes.filter(F.dayofmonth("fetched_at") >= 15)
-    jobs.upsert_latest(late, target)
-    jobs.upsert_latest(early, target)
-    first = rows_of_spark(spark.read.parquet(target))
-    jobs.upsert_latest(early, target)
-    assert rows_of_spark(spark.read.parquet(target)) == first
-    assert_matches_sql(spark.read.parquet(target), odd, jobs.SCRAPE_LATEST_UPSERT_SQL)
+    cols = SCRAPED_ANSWERS.fieldNames()
+    jobs.upsert_latest(late, target, buckets=8)
+    jobs.upsert_latest(early, target, buckets=8)
+    first = rows_of_spark(spark.read.parquet(target).select(*cols))
+    again = jobs.upsert_latest(early, target, buckets=8)
+    assert rows_of_spark(again) == first
+    assert_matches_sql(again, odd, jobs.SCRAPE_LATEST_UPSERT_SQL)
+    one_url = early.select("url").limit(1)
+    touched = jobs.upsert_latest(scrapes.join(one_url, "url"), target, buckets=8)
+    assert rows_of_spark(touched) == first
