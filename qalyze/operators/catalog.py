@@ -14,6 +14,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qalyze.functions.text import strip_ws
+from qalyze.operators.quality import drop_incomplete
+
+NULL_POLICIES = ("drop_rows", "per_query")
+
+
+def nan_to_null(df: DataFrame) -> DataFrame:
+    """NaN in floating columns becomes NULL (a NaN sale is a missing sale, not a huge one)."""
+    return df.select([F.when(F.isnan(F.col(f.name)), F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
+                      if f.dataType.typeName() in ("double", "float") else F.col(f.name)
+                      for f in df.schema.fields])
+
+
+def select_games(raw: DataFrame, nulls: str = "drop_rows", required: Sequence[str] = ()) -> DataFrame:
+    """Rows of the game table a report works on, under a NULL policy.
+
+    ``drop_rows`` drops every row with a NULL or NaN anywhere (the cleaned table);
+    ``per_query`` keeps all rows, turns NaN into NULL and drops only rows missing one of the
+    report's ``required`` columns, so e.g. a NULL year still counts in a per-genre mean.
+    """
+    if nulls == "drop_rows":
+        return drop_incomplete(raw)
+    if nulls == "per_query":
+        out = nan_to_null(raw)
+        for c in required:
+            out = out.filter(F.col(c).isNotNull())
+        return out
+    raise ValueError(f"nulls must be one of {NULL_POLICIES}")
 
 
 def _count(name: str):

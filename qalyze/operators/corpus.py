@@ -43,17 +43,25 @@ def qa_doctors_by_location(qa: DataFrame) -> DataFrame:
     return pairs.groupBy("location").agg(F.count("doctor").alias("doctors"))
 
 
-def qa_by_specialization(qa: DataFrame) -> DataFrame:
-    """Answers per raw specialization item; the label is cleaned after counting."""
-    counts = _items(qa.filter(F.col("specialization").isNotNull())).groupBy("raw_label").agg(_count("answers"))
+def qa_by_specialization(qa: DataFrame, clean_first: bool = False) -> DataFrame:
+    """Answers per raw specialization item; the label is cleaned after counting, so two raw
+    items may share a label. With ``clean_first`` items are cleaned before counting and the
+    result has one row per label (``raw_label`` is then the label itself)."""
+    items = _items(qa.filter(F.col("specialization").isNotNull()))
+    if clean_first:
+        items = items.select(clean_label(F.col("raw_label")).alias("raw_label"))
+    counts = items.groupBy("raw_label").agg(_count("answers"))
     return counts.select("raw_label", clean_label(F.col("raw_label")).alias("label"), "answers")
 
 
-def doctor_directory(qa: DataFrame) -> DataFrame:
-    """Per raw specialization item: its cleaned label and the sorted set of (doctor, location)."""
-    pairs = (_items(qa.filter(F.col("doctor").isNotNull() & F.col("specialization").isNotNull()),
-                    "doctor", "location")
-             .distinct())
+def doctor_directory(qa: DataFrame, clean_first: bool = False) -> DataFrame:
+    """Per raw specialization item: its cleaned label and the sorted set of (doctor, location).
+    With ``clean_first`` items are cleaned before grouping (one row per label)."""
+    items = _items(qa.filter(F.col("doctor").isNotNull() & F.col("specialization").isNotNull()),
+                   "doctor", "location")
+    if clean_first:
+        items = items.select("doctor", "location", clean_label(F.col("raw_label")).alias("raw_label"))
+    pairs = items.distinct()
     return (pairs.groupBy("raw_label")
             .agg(F.sort_array(F.collect_list(F.struct("doctor", "location"))).alias("doctors"))
             .select("raw_label", clean_label(F.col("raw_label")).alias("label"), "doctors"))

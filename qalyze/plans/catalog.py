@@ -21,9 +21,10 @@ from qalyze.sources.tables import GAME_SALES, read_table
 DEFAULT_PUBLISHER = "Lumora Interactive"
 
 
-def clean_games(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``game_sales`` without rows that miss any value."""
-    return drop_incomplete(read_table(spark, tables_dir, "game_sales"))
+def clean_games(spark: SparkSession, tables_dir: str, nulls: str = "drop_rows", required: tuple = ()) -> DataFrame:
+    """``game_sales`` under a NULL policy: without rows that miss any value (``drop_rows``), or
+    with only the rows that miss one of the report's ``required`` columns removed (``per_query``)."""
+    return cat.select_games(read_table(spark, tables_dir, "game_sales"), nulls, required)
 
 
 # ---- load, profile, describe ----------------------------------------------------------------
@@ -78,71 +79,75 @@ def movies_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- game reports ---------------------------------------------------------------------------
 
-def games_title_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cat.games_title_counts(clean_games(spark, tables_dir))
+def games_title_counts(spark: SparkSession, tables_dir: str, nulls: str = "drop_rows") -> DataFrame:
+    return cat.games_title_counts(clean_games(spark, tables_dir, nulls, ('title',)))
 
 
-def games_genre_avg_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cat.games_genre_avg_sales(clean_games(spark, tables_dir))
+def games_genre_avg_sales(spark: SparkSession, tables_dir: str, nulls: str = "drop_rows") -> DataFrame:
+    return cat.games_genre_avg_sales(clean_games(spark, tables_dir, nulls, ('genre', 'global_sales')))
 
 
 def games_publisher_genre_counts(spark: SparkSession, tables_dir: str,
-                                 genres: Sequence[str] = ("Platform", "Role-Playing", "Misc")) -> DataFrame:
-    return cat.games_publisher_genre_counts(clean_games(spark, tables_dir), genres)
+                                 genres: Sequence[str] = ("Platform", "Role-Playing", "Misc"),
+                                 nulls: str = "drop_rows") -> DataFrame:
+    return cat.games_publisher_genre_counts(clean_games(spark, tables_dir, nulls, ('publisher',)), genres)
 
 
-def games_publishers_in_genre(spark: SparkSession, tables_dir: str, genre: str = "Platform") -> DataFrame:
-    return cat.games_publishers_in_genre(clean_games(spark, tables_dir), genre)
+def games_publishers_in_genre(spark: SparkSession, tables_dir: str, genre: str = "Platform",
+                              nulls: str = "drop_rows") -> DataFrame:
+    return cat.games_publishers_in_genre(clean_games(spark, tables_dir, nulls, ()), genre)
 
 
 def games_segment_avg(spark: SparkSession, tables_dir: str, publisher: str = DEFAULT_PUBLISHER,
-                      genre: str = "Platform") -> DataFrame:
-    return cat.games_segment_avg(clean_games(spark, tables_dir), publisher, genre)
+                      genre: str = "Platform", nulls: str = "drop_rows") -> DataFrame:
+    return cat.games_segment_avg(clean_games(spark, tables_dir, nulls, ()), publisher, genre)
 
 
 def games_segment_avg_keyed(spark: SparkSession, tables_dir: str, publisher: str = DEFAULT_PUBLISHER,
-                            genre: str = "Platform") -> DataFrame:
-    return cat.games_segment_avg_keyed(clean_games(spark, tables_dir), publisher, genre)
+                            genre: str = "Platform", nulls: str = "drop_rows") -> DataFrame:
+    return cat.games_segment_avg_keyed(clean_games(spark, tables_dir, nulls, ()), publisher, genre)
 
 
-def games_publisher_yearly_avg(spark: SparkSession, tables_dir: str, publisher: str = DEFAULT_PUBLISHER) -> DataFrame:
-    return cat.games_publisher_yearly_avg(clean_games(spark, tables_dir), publisher)
+def games_publisher_yearly_avg(spark: SparkSession, tables_dir: str, publisher: str = DEFAULT_PUBLISHER,
+                               nulls: str = "drop_rows") -> DataFrame:
+    return cat.games_publisher_yearly_avg(clean_games(spark, tables_dir, nulls, ('global_sales',)), publisher)
 
 
-def games_platform_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cat.games_platform_year_counts(clean_games(spark, tables_dir))
+def games_platform_year_counts(spark: SparkSession, tables_dir: str, nulls: str = "drop_rows") -> DataFrame:
+    return cat.games_platform_year_counts(clean_games(spark, tables_dir, nulls, ()))
 
 
-def games_region_avgs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cat.games_region_avgs(clean_games(spark, tables_dir))
+def games_region_avgs(spark: SparkSession, tables_dir: str, nulls: str = "drop_rows") -> DataFrame:
+    return cat.games_region_avgs(clean_games(spark, tables_dir, nulls, ()))
 
 
-def games_publisher_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cat.games_publisher_totals(clean_games(spark, tables_dir))
+def games_publisher_totals(spark: SparkSession, tables_dir: str, nulls: str = "drop_rows") -> DataFrame:
+    return cat.games_publisher_totals(clean_games(spark, tables_dir, nulls, ()))
 
 
-def games_hits(spark: SparkSession, tables_dir: str, review_above: float = 8, sales_above: float = 20) -> DataFrame:
-    return cat.games_hits(clean_games(spark, tables_dir), review_above, sales_above)
+def games_hits(spark: SparkSession, tables_dir: str, review_above: float = 8, sales_above: float = 20,
+               nulls: str = "drop_rows") -> DataFrame:
+    return cat.games_hits(clean_games(spark, tables_dir, nulls, ()), review_above, sales_above)
 
 
 def games_top_hits(spark: SparkSession, tables_dir: str, review_above: float = 8, sales_above: float = 20,
-                   k: int = 10) -> DataFrame:
-    return cat.games_top_hits(clean_games(spark, tables_dir), review_above, sales_above, k)
+                   k: int = 10, nulls: str = "drop_rows") -> DataFrame:
+    return cat.games_top_hits(clean_games(spark, tables_dir, nulls, ()), review_above, sales_above, k)
 
 
 def games_publisher_year_titles(spark: SparkSession, tables_dir: str, publisher: str = DEFAULT_PUBLISHER,
-                                year: int = 2006) -> DataFrame:
-    return cat.games_publisher_year_titles(clean_games(spark, tables_dir), publisher, year)
+                                year: int = 2006, nulls: str = "drop_rows") -> DataFrame:
+    return cat.games_publisher_year_titles(clean_games(spark, tables_dir, nulls, ()), publisher, year)
 
 
 def games_publisher_best_sellers(spark: SparkSession, tables_dir: str, publisher: str = DEFAULT_PUBLISHER,
-                                 k: int = 20) -> DataFrame:
-    return cat.games_publisher_best_sellers(clean_games(spark, tables_dir), publisher, k)
+                                 k: int = 20, nulls: str = "drop_rows") -> DataFrame:
+    return cat.games_publisher_best_sellers(clean_games(spark, tables_dir, nulls, ()), publisher, k)
 
 
 def games_publisher_best_reviewed(spark: SparkSession, tables_dir: str, publisher: str = DEFAULT_PUBLISHER,
-                                  review_above: float = 20, k: int = 20) -> DataFrame:
-    return cat.games_publisher_best_reviewed(clean_games(spark, tables_dir), publisher, review_above, k)
+                                  review_above: float = 20, k: int = 20, nulls: str = "drop_rows") -> DataFrame:
+    return cat.games_publisher_best_reviewed(clean_games(spark, tables_dir, nulls, ()), publisher, review_above, k)
 
 
 # ---- title and movie reports ----------------------------------------------------------------
@@ -255,6 +260,23 @@ GAMES_PUBLISHER_BEST_REVIEWED_SQL = (f"SELECT title, review, global_sales FROM (
                                      f"WHERE publisher = '{DEFAULT_PUBLISHER}' AND review > 20 "
                                      "ORDER BY review DESC, global_sales DESC, title ASC LIMIT 20")
 
+# The same reports under the per-query NULL policy (NaN read as NULL, only required columns filtered).
+_RAW_GAMES_SQL = ("SELECT * REPLACE (" + ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
+                                                   for c in _GAME_DOUBLES) + ") FROM game_sales")
+GAMES_GENRE_AVG_SALES_PER_QUERY_SQL = (f"SELECT genre, avg(global_sales) AS avg_global_sales FROM ({_RAW_GAMES_SQL}) "
+                                       "WHERE genre IS NOT NULL AND global_sales IS NOT NULL GROUP BY genre")
+GAMES_PLATFORM_YEAR_COUNTS_PER_QUERY_SQL = (f"SELECT platform, year, count(*) AS games FROM ({_RAW_GAMES_SQL}) "
+                                            "GROUP BY platform, year")
+GAMES_PUBLISHER_YEARLY_AVG_PER_QUERY_SQL = (
+    f"SELECT year, avg(global_sales) AS avg_global_sales FROM ({_RAW_GAMES_SQL}) "
+    f"WHERE publisher = '{DEFAULT_PUBLISHER}' AND global_sales IS NOT NULL GROUP BY year")
+GAMES_PUBLISHER_TOTALS_PER_QUERY_SQL = (
+    "SELECT publisher, sum(na_sales) AS total_na_sales, sum(eu_sales) AS total_eu_sales, "
+    "sum(jp_sales) AS total_jp_sales, sum(other_sales) AS total_other_sales, "
+    f"sum(global_sales) AS total_global_sales FROM ({_RAW_GAMES_SQL}) GROUP BY publisher")
+GAMES_TITLE_COUNTS_PER_QUERY_SQL = (f"SELECT title, count(*) AS games FROM ({_RAW_GAMES_SQL}) "
+                                    "WHERE title IS NOT NULL GROUP BY title")
+
 TITLES_BY_COUNTRY_SQL = "SELECT country, count(*) AS titles FROM show_titles GROUP BY country"
 TITLES_BY_YEAR_SQL = "SELECT release_year, count(*) AS titles FROM show_titles GROUP BY release_year"
 TITLES_BY_RATING_SQL = "SELECT rating, count(*) AS titles FROM show_titles GROUP BY rating"

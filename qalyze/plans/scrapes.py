@@ -130,7 +130,7 @@ def corpus_build_from_scrapes(spark: SparkSession, tables_dir: str) -> DataFrame
     return corpus
 
 
-def upsert_latest(batch: DataFrame, target_path: str, buckets: int = 64) -> DataFrame:
+def upsert_latest(batch: DataFrame, target_path: str, buckets: int = 32) -> DataFrame:
     """Merge a batch of scraped records into the table at ``target_path`` (latest fetch per url).
 
     The target is partitioned by a hash bucket of the url. A batch reads only the buckets its

@@ -83,3 +83,8 @@ def table_location(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table of ``tables_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_location(tables_dir, name))
+
+
+def preview_table(spark: SparkSession, tables_dir: str, name: str, n: int = 20) -> DataFrame:
+    """The first ``n`` rows of a table, for a look at its contents (reads only what it needs)."""
+    return read_table(spark, tables_dir, name).limit(n)

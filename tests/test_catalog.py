@@ -80,3 +80,32 @@ def test_actor_split_keeps_spacing(spark):
     assert raw == {"A": 1, " B": 1, "B": 1, "C": 1, "": 1}
     trimmed = {r.actor: r.titles for r in cat.titles_by_actor(titles, trim=True).collect()}
     assert trimmed == {"A": 1, "B": 2, "C": 1}
+
+
+PER_QUERY = [
+    (jobs.games_genre_avg_sales, jobs.GAMES_GENRE_AVG_SALES_PER_QUERY_SQL),
+    (jobs.games_platform_year_counts, jobs.GAMES_PLATFORM_YEAR_COUNTS_PER_QUERY_SQL),
+    (jobs.games_publisher_yearly_avg, jobs.GAMES_PUBLISHER_YEARLY_AVG_PER_QUERY_SQL),
+    (jobs.games_publisher_totals, jobs.GAMES_PUBLISHER_TOTALS_PER_QUERY_SQL),
+    (jobs.games_title_counts, jobs.GAMES_TITLE_COUNTS_PER_QUERY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", PER_QUERY, ids=[c[0].__name__ for c in PER_QUERY])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_per_query_null_policy_matches_sql(spark, request, which, job, sql):
+    tables_dir = request.getfixturevalue(which)
+    assert_matches_sql(job(spark, tables_dir, nulls="per_query"), tables_dir, sql)
+
+
+def test_null_policies_differ_on_a_missing_year(spark):
+    games = spark.createDataFrame(
+        [(1, "T", "P", 2001, "G", "Pub", 1.0, 1.0, 1.0, 1.0, 2.0, 5.0),
+         (2, "T", "P", None, "G", "Pub", 1.0, 1.0, 1.0, 1.0, 4.0, float("nan"))],
+        "rank bigint, title string, platform string, year int, genre string, publisher string, na_sales double, "
+        "eu_sales double, jp_sales double, other_sales double, global_sales double, review double")
+    dropped = cat.games_genre_avg_sales(cat.select_games(games, "drop_rows")).collect()[0].avg_global_sales
+    kept = cat.games_genre_avg_sales(cat.select_games(games, "per_query", ("genre", "global_sales"))).collect()[0]
+    assert (dropped, kept.avg_global_sales) == (2.0, 3.0)
+    with pytest.raises(ValueError):
+        cat.select_games(games, "sometimes")

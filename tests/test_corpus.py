@@ -89,3 +89,15 @@ def test_dedup_is_idempotent(spark, odd):
     once = jobs.qa_dedup_exact(spark, odd)
     assert once.count() == once.distinct().count()
     assert rows_of_spark(once.distinct()) == rows_of_spark(once)
+
+
+def test_cleaning_before_or_after_counting(spark):
+    qa = spark.createDataFrame([("Ada", "Cardiologia.", "roma"), ("Ugo", "Cardiologia", None)],
+                               "doctor string, specialization string, location string")
+    after = sorted((r.raw_label, r.label, r.answers) for r in ops.qa_by_specialization(qa).collect())
+    assert after == [("Cardiologia", "Cardiologia", 1), ("Cardiologia.", "Cardiologia", 1)]
+    first = [(r.label, r.answers) for r in ops.qa_by_specialization(qa, clean_first=True).collect()]
+    assert first == [("Cardiologia", 2)]
+    directory = ops.doctor_directory(qa, clean_first=True).collect()
+    assert [(r.label, [(d.doctor, d.location) for d in r.doctors]) for r in directory] == \
+        [("Cardiologia", [("Ada", "roma"), ("Ugo", None)])]
