@@ -83,26 +83,40 @@ STAMP_PREFIX = r"^\s*(\d{1,2}\.\d{1,2}\.\d{4}(?: \d{1,2}:\d{1,2})?)"
 
 
 def pages_to_scrapes(pages: DataFrame) -> DataFrame:
-    """Question pages of the three layouts as raw scraped records (the scrapers' record shape)."""
-    out = None
-    for site, fields in SITE_FIELDS.items():
-        wide = extract_fields(pages.filter(F.col("site") == site), fields, keep=("url", "site", "fetched_at"))
-        if site == "askdoc":
-            rec = wide.select("url", "site", "fetched_at", F.col("question_block").alias("question_raw"),
-                              F.col("date").alias("date_raw"), F.col("answer").alias("answer_raw"))
-        elif site == "trovamedico":
-            rec = wide.select("url", "site", "fetched_at", F.col("question").alias("question_raw"),
-                              F.col("answer").alias("answer_raw"), F.col("doctor").alias("doctor_raw"),
-                              F.col("specialization").alias("specialization_raw"),
-                              F.col("location").alias("location_raw"))
-        else:
-            stamp = F.regexp_extract(F.col("question"), STAMP_PREFIX, 1)
-            rec = wide.select("url", "site", "fetched_at", F.col("question").alias("question_raw"),
-                              F.when(stamp != "", stamp).alias("date_raw"), F.col("answer").alias("answer_raw"),
-                              F.col("doctor").alias("doctor_raw"),
-                              F.col("specialization").alias("specialization_raw"))
-        out = rec if out is None else out.unionByName(rec, allowMissingColumns=True)
-    return out
+    """Question pages of the three layouts as raw scraped records (the scrapers' record shape).
+
+    One parse per page extracts the fields of every layout; each record column then takes its
+    value from the page's own layout, so the page table is read once.
+    """
+    fields = {f"{site}__{name}": path for site, spec in SITE_FIELDS.items() for name, path in spec.items()}
+    wide = extract_fields(pages.filter(F.col("site").isin(list(SITE_FIELDS))), fields,
+                          keep=("url", "site", "fetched_at"))
+    site = F.col("site")
+    stamp = F.regexp_extract(F.col("clinicaperta__question"), STAMP_PREFIX, 1)
+    per_site = {
+        "askdoc": {"question_raw": "askdoc__question_block", "date_raw": "askdoc__date",
+                   "answer_raw": "askdoc__answer"},
+        "trovamedico": {"question_raw": "trovamedico__question", "answer_raw": "trovamedico__answer",
+                        "doctor_raw": "trovamedico__doctor", "specialization_raw": "trovamedico__specialization",
+                        "location_raw": "trovamedico__location"},
+        "clinicaperta": {"question_raw": "clinicaperta__question", "answer_raw": "clinicaperta__answer",
+                         "doctor_raw": "clinicaperta__doctor", "specialization_raw": "clinicaperta__specialization"},
+    }
+
+    def choose(column: str) -> F.Column:
+        out = None
+        for name, mapping in per_site.items():
+            if column == "date_raw" and name == "clinicaperta":
+                value = F.when(stamp != "", stamp)
+            elif column in mapping:
+                value = F.col(mapping[column])
+            else:
+                continue
+            out = F.when(site == name, value) if out is None else out.when(site == name, value)
+        return out
+
+    raw_columns = ("question_raw", "date_raw", "answer_raw", "doctor_raw", "specialization_raw", "location_raw")
+    return wide.select("url", "site", "fetched_at", *[choose(c).alias(c) for c in raw_columns])
 
 
 def corpus_from_pages(pages: DataFrame) -> DataFrame:

@@ -36,72 +36,94 @@ def _null(kind: str) -> F.Column:
     return F.lit(None).cast(kind)
 
 
-def signed_answers_to_rows(scrapes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Rows of the signed-answer layout. ``keep`` names extra input columns to carry along."""
-    staged = scrapes.select(
-        *keep, "url", "fetched_at", "question_raw", "date_raw", "answer_raw",
-        answer_title(F.col("answer_raw")).alias("_title"),
-        answer_location(F.col("answer_raw")).alias("_location"))
+def _signed_columns() -> dict[str, F.Column]:
+    """Output columns of the signed-answer layout; needs helper columns ``_title``, ``_location``."""
     text, title, location = F.col("answer_raw"), F.col("_title"), F.col("_location")
-    return staged.select(
-        *keep, "url", "fetched_at",
-        italian_text_date(F.col("date_raw")).alias("question_date"),
-        nth_line(F.col("question_raw"), 6).alias("question"),
-        answer_date(text).alias("answer_date"),
-        answer_body(text, title, location).alias("answer"),
-        answer_doctor(text, title).alias("doctor"),
-        answer_job(text, title).alias("job"),
-        answer_specialization(text).alias("specialization"),
-        location.alias("location"))
-
-
-def profile_answers_to_rows(scrapes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Rows of the profile layout: separate doctor, specialization and city fields."""
-    return scrapes.select(
-        *keep, "url", "fetched_at",
-        _null("date").alias("question_date"),
-        collapse_ws(F.col("question_raw")).alias("question"),
-        _null("date").alias("answer_date"),
-        collapse_ws(cut_signoffs(F.col("answer_raw"))).alias("answer"),
-        strip_honorifics(F.col("doctor_raw")).alias("doctor"),
-        _null("string").alias("job"),
-        F.col("specialization_raw").alias("specialization"),
-        F.col("location_raw").alias("location"))
-
-
-def dated_answers_to_rows(scrapes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Rows of the dated layout: the question carries its own timestamp."""
-    return scrapes.select(
-        *keep, "url", "fetched_at",
-        dotted_datetime_date(F.col("date_raw")).alias("question_date"),
-        collapse_ws(strip_timestamps(F.col("question_raw"))).alias("question"),
-        _null("date").alias("answer_date"),
-        collapse_ws(cut_signoffs(F.col("answer_raw"))).alias("answer"),
-        strip_honorifics(F.col("doctor_raw")).alias("doctor"),
-        _null("string").alias("job"),
-        F.col("specialization_raw").alias("specialization"),
-        _null("string").alias("location"))
+    return {
+        "question_date": italian_text_date(F.col("date_raw")),
+        "question": nth_line(F.col("question_raw"), 6),
+        "answer_date": answer_date(text),
+        "answer": answer_body(text, title, location),
+        "doctor": answer_doctor(text, title),
+        "job": answer_job(text, title),
+        "specialization": answer_specialization(text),
+        "location": location,
+    }
+
+
+def _profile_columns() -> dict[str, F.Column]:
+    """Output columns of the profile layout: separate doctor, specialization and city fields."""
+    return {
+        "question_date": _null("date"),
+        "question": collapse_ws(F.col("question_raw")),
+        "answer_date": _null("date"),
+        "answer": collapse_ws(cut_signoffs(F.col("answer_raw"))),
+        "doctor": strip_honorifics(F.col("doctor_raw")),
+        "job": _null("string"),
+        "specialization": F.col("specialization_raw"),
+        "location": F.col("location_raw"),
+    }
+
+
+def _dated_columns() -> dict[str, F.Column]:
+    """Output columns of the dated layout: the question carries its own timestamp."""
+    return {
+        "question_date": dotted_datetime_date(F.col("date_raw")),
+        "question": collapse_ws(strip_timestamps(F.col("question_raw"))),
+        "answer_date": _null("date"),
+        "answer": collapse_ws(cut_signoffs(F.col("answer_raw"))),
+        "doctor": strip_honorifics(F.col("doctor_raw")),
+        "job": _null("string"),
+        "specialization": F.col("specialization_raw"),
+        "location": _null("string"),
+    }
 
 
 LAYOUTS = {
-    SIGNED_SITE: signed_answers_to_rows,
-    PROFILE_SITE: profile_answers_to_rows,
-    DATED_SITE: dated_answers_to_rows,
+    SIGNED_SITE: _signed_columns,
+    PROFILE_SITE: _profile_columns,
+    DATED_SITE: _dated_columns,
 }
 
+_FIELDS = SITE_COLUMNS[2:]
+
+
+def _with_signed_helpers(scrapes: DataFrame, only_when: F.Column | None = None) -> DataFrame:
+    """Add the title and location of signed answers (computed once, reused by several fields)."""
+    title = answer_title(F.col("answer_raw"))
+    location = answer_location(F.col("answer_raw"))
+    if only_when is not None:
+        title, location = F.when(only_when, title), F.when(only_when, location)
+    return scrapes.withColumn("_title", title).withColumn("_location", location)
+
 
 def structure_site(scrapes: DataFrame, site: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows of one site, structured by that site's layout."""
-    return LAYOUTS[site](scrapes.filter(F.col("site") == site), keep)
+    rows = scrapes.filter(F.col("site") == site)
+    if site == SIGNED_SITE:
+        rows = _with_signed_helpers(rows)
+    columns = LAYOUTS[site]()
+    return rows.select(*keep, "url", "fetched_at", *[columns[c].alias(c) for c in _FIELDS])
 
 
 def structure_all_sites(scrapes: DataFrame, keep: tuple[str, ...] = ("site",)) -> DataFrame:
-    """Bag union, by column name, of every known site's structured rows; other sites are left out."""
-    out = None
-    for site in LAYOUTS:
-        part = structure_site(scrapes, site, keep)
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    return out
+    """Rows of every known site, each structured by its own layout; other sites are left out.
+
+    One scan and one projection: every output column picks its site's expression with
+    ``CASE WHEN site = ...``, so the input is read once whatever the number of layouts.
+    """
+    site = F.col("site")
+    rows = _with_signed_helpers(scrapes.filter(site.isin(list(LAYOUTS))), only_when=site == SIGNED_SITE)
+    per_site = {name: build() for name, build in LAYOUTS.items()}
+
+    def choose(column: str) -> F.Column:
+        out = None
+        for name, columns in per_site.items():
+            out = (F.when(site == name, columns[column]) if out is None
+                   else out.when(site == name, columns[column]))
+        return out
+
+    return rows.select(*keep, "url", "fetched_at", *[choose(c).alias(c) for c in _FIELDS])
 
 
 def missing_pair(df: DataFrame) -> F.Column:
