@@ -25,24 +25,7 @@ def is_valid(v: Column, dim: int = DIMENSION) -> Column:
             & (norm(v) > 0))
 
 
-def scaled(v: Column, length: Column) -> Column:
-    """The vector divided by ``length`` (a column computed once per row), as array<double>."""
-    return F.transform(v, lambda x: x.cast("double") / length)
-
-
-def unit(v: Column) -> Column:
-    """The vector scaled to unit length, as array<double>.
-
-    Prefer ``scaled(v, col)`` with the norm materialized in its own column: inside the lambda the
-    norm expression would be evaluated once per element."""
-    return scaled(v, norm(v))
-
-
 def dot(a: Column, b: Column) -> Column:
     """Dot product of two equally long arrays, in double."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0).cast("double"), lambda acc, x: acc + x)
 
-
-def score_of_unit(a: Column, b: Column) -> Column:
-    """``(1 + cos) / 2`` of two unit vectors."""
-    return (F.lit(1.0) + dot(a, b)) / F.lit(2.0)

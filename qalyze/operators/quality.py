@@ -44,11 +44,6 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
     return df.na.drop(how="any")
 
 
-def blank_to_null(col: Column) -> Column:
-    """NULL when the text is NULL or only white space (Unicode spaces, tabs, newlines)."""
-    return F.when(strip_ws(col) == "", F.lit(None)).otherwise(col)
-
-
 def drop_missing_required(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Drop rows whose listed text columns are NULL or the empty string."""
     cond = F.lit(True)

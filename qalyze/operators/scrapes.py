@@ -20,6 +20,7 @@ from qalyze.functions.answers import (answer_body, answer_date, answer_doctor, a
                                       answer_specialization, answer_title)
 from qalyze.functions.text import (collapse_ws, cut_signoffs, dotted_datetime_date, italian_text_date,
                                    normalize_city, nth_line, strip_honorifics, strip_timestamps)
+from qalyze.operators.quality import drop_missing_required
 
 SITE_COLUMNS = ("url", "fetched_at", "question_date", "question", "answer_date", "answer", "doctor", "job",
                 "specialization", "location")
@@ -126,11 +127,6 @@ def structure_all_sites(scrapes: DataFrame, keep: tuple[str, ...] = ("site",)) -
     return rows.select(*keep, "url", "fetched_at", *[choose(c).alias(c) for c in _FIELDS])
 
 
-def missing_pair(df: DataFrame) -> F.Column:
-    """True when the question or the answer is NULL or the empty string."""
-    return (F.coalesce(F.col("question") == "", F.lit(True)) | F.coalesce(F.col("answer") == "", F.lit(True)))
-
-
 def finish_corpus(structured: DataFrame, before: Observation | None = None,
                   after: Observation | None = None) -> DataFrame:
     """Drop rows missing a question or an answer and normalize locations.
@@ -144,7 +140,7 @@ def finish_corpus(structured: DataFrame, before: Observation | None = None,
                 F.count_if(F.coalesce(F.col("answer") == "", F.lit(True))).alias("missing_answer"))
 
     df = structured.observe(before, *counts(structured)) if before is not None else structured
-    df = df.filter(~missing_pair(df))
+    df = drop_missing_required(df, ("question", "answer"))
     if after is not None:
         df = df.observe(after, *counts(df))
     return df.withColumn("location", normalize_city(F.col("location"))).select(*CORPUS_COLUMNS)
