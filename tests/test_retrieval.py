@@ -85,3 +85,12 @@ def test_sliced_nearest_centroid_matches_full_product():
     full = x @ c.T
     assert (best == full.argmax(axis=1)).all()
     assert np.allclose(cos, full.max(axis=1))
+
+
+def test_batch_search_for_one_question_equals_single_search(spark, sf001):
+    first = jobs.first_valid_question_vector(spark, sf001)
+    single = [(r.rank, r.url, round(r.score, 9)) for r in jobs.vector_search_single(spark, sf001).collect()]
+    questions = spark.createDataFrame([(1, first)], "question_id bigint, embedding array<float>")
+    index = ops.build_index(read_table(spark, sf001, "qa_records"))
+    batch = [(r.rank, r.url, round(r.score, 9)) for r in ops.search(index, questions).orderBy("rank").collect()]
+    assert batch == sorted(single)

@@ -32,6 +32,7 @@ def test_ingest_resumes_after_restart_without_duplicates(spark, odd, scratch_dir
 
 
 def test_unknown_sites_are_skipped(spark, scratch_dir):
+    # A made-up record of a site no layout knows.
     rows = [("https://x.example/q/1", "altro", "t", None, "q", None, "a", None, None, None)]
     spark.createDataFrame(rows, "url string, site string, topic string, fetched_at timestamp, question_raw string, "
                                 "date_raw string, answer_raw string, doctor_raw string, specialization_raw string, "
