@@ -58,11 +58,13 @@ def build_prompts(questions: DataFrame, hits: DataFrame, answers: DataFrame) ->
     """One prompt per question from its ranked hits (with the trimmed question and the context).
 
     ``questions``: question_id, question, template. ``hits``: question_id, rank, url. ``answers``:
-    url, answer (rows equal in url are copies; one is kept per hit). The context lists each hit's answer
-    once, in rank order; it is assembled per question after a shuffle on question_id, and each
-    collected list holds at most k entries.
+    url, answer (rows equal in url are copies). Copies are reduced to one answer per url by a
+    partial aggregate before the join, so a url stored many times cannot multiply the hits. The
+    context lists each hit's answer once, in rank order; it is assembled per question after a
+    shuffle on question_id, and each collected list holds at most k entries.
     """
-    ranked = hits.join(answers.select("url", "answer"), "url", "left").dropDuplicates(["question_id", "rank"])
+    one_answer = answers.groupBy("url").agg(F.min("answer").alias("answer"))
+    ranked = hits.join(one_answer, "url", "left")
     context = (ranked.groupBy("question_id")
                .agg(F.sort_array(F.collect_list(F.struct("rank", "answer"))).alias("_hits")))
     lines = F.transform(F.col("_hits"), lambda h: F.format_string("[%d] %s", h["rank"], F.coalesce(h["answer"], F.lit(""))))

@@ -157,6 +157,9 @@ def build_index(corpus: DataFrame, vector: str = "embedding", payload: Sequence[
     bc = spark.sparkContext.broadcast(centroids)
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # The salt spreads identical rows (copies) over a big cell's blocks; it is drawn once and
+        # stored with the staged cell table, so later reads see the same values.
+        rng = np.random.default_rng()
         c = bc.value
         for batch in batches:
             x = _matrix(batch["vec"], dim)
@@ -164,9 +167,12 @@ def build_index(corpus: DataFrame, vector: str = "embedding", payload: Sequence[
             out = batch.copy()
             out["cell"] = best.astype("int32")
             out["cos_centroid"] = cos
+            out["salt"] = rng.integers(0, 2**62, size=len(batch), dtype=np.int64)
             yield out
 
-    schema = StructType(valid.schema.fields + [StructField("cell", IntegerType()), StructField("cos_centroid", DoubleType())])
+    schema = StructType(valid.schema.fields + [StructField("cell", IntegerType()),
+                                               StructField("cos_centroid", DoubleType()),
+                                               StructField("salt", LongType())])
     members = materialize(valid.mapInPandas(assign, schema), "cells")
     stats = members.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.min("cos_centroid").alias("m")).collect()
     sizes = np.zeros(len(centroids), dtype=np.int64)
@@ -276,10 +282,10 @@ def _scored_blocks(probes: DataFrame, index: CellIndex, keep: Sequence[str], k:
     first_lookup = F.array(*[F.lit(int(x)) for x in first_block])
     count_lookup = F.array(*[F.lit(int(x)) for x in n_blocks])
     q_lookup = F.array(*[F.lit(n) for n in q_chunks])
-    members = (index.cells.select("cell", *keep, "vec")
+    members = (index.cells.select("cell", *keep, "vec", "salt")
                .withColumn("block", (F.element_at(first_lookup, F.col("cell") + 1)
-                                     + F.pmod(F.xxhash64(*keep, "vec"),
-                                              F.element_at(count_lookup, F.col("cell") + 1))).cast("int"))
+                                     + F.pmod(F.col("salt"), F.element_at(count_lookup, F.col("cell") + 1)))
+                           .cast("int"))
                .withColumn("qchunk", F.explode(F.sequence(F.lit(0), F.element_at(q_lookup, F.col("block") + 1) - 1))))
     asks = probes.withColumn(
         "qchunk", F.pmod(F.xxhash64("question_id"), F.element_at(q_lookup, F.col("block") + 1)).cast("int"))

@@ -94,3 +94,18 @@ def test_batch_search_for_one_question_equals_single_search(spark, sf001):
     index = ops.build_index(read_table(spark, sf001, "qa_records"))
     batch = [(r.rank, r.url, round(r.score, 9)) for r in ops.search(index, questions).orderBy("rank").collect()]
     assert batch == sorted(single)
+
+
+def test_many_copies_of_one_row_are_spread_over_blocks(spark):
+    rows = [("hot", [1.0, 0.0])] * 60 + [("b", [0.8, 0.6]), ("c", [0.0, 1.0])]
+    corpus = spark.createDataFrame(rows, "url string, embedding array<float>")
+    questions = spark.createDataFrame([(1, [0.8, 0.6]), (2, [0.0, 1.0])], "question_id bigint, embedding array<float>")
+    index = ops.build_index(corpus, dim=2, cells=1)
+    first_block, n_blocks = ops.block_layout(index.sizes, capacity=10)
+    assert n_blocks[0] == 7
+    blocks = (index.cells.select(F.pmod("salt", F.lit(int(n_blocks[0]))).alias("b"))
+              .groupBy("b").count().collect())
+    assert len(blocks) > 1
+    hits = ops.search(index, questions, k=3, block_rows=10).orderBy("question_id", "rank").collect()
+    assert [(h.question_id, h.url) for h in hits] == [(1, "b"), (1, "hot"), (1, "hot"), (2, "c"), (2, "b"),
+                                                       (2, "hot")]
