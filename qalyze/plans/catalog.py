@@ -46,8 +46,9 @@ def games_load_clean(spark: SparkSession, tables_dir: str, target: str | None =
     metrics = observed.get
     written = cleaned.count()
     report = [(c, int(metrics[c]), int(metrics["rows"]) - int(metrics[c]), written) for c in raw.columns]
-    (spark.createDataFrame(report, "column_name string, null_count bigint, non_null_count bigint, rows_written bigint")
-     .coalesce(1).write.mode("overwrite").parquet(target.rstrip("/") + "_profile"))
+    overwrite_parquet(
+        spark.createDataFrame(report, "column_name string, null_count bigint, non_null_count bigint, rows_written bigint"),
+        target.rstrip("/") + "_profile", partitions=1)
     return cleaned
 
 

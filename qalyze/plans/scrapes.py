@@ -16,7 +16,7 @@ from qalyze.functions.text import (HONORIFICS, ITALIAN_MONTHS, SIGNOFF_KEYWORDS,
                                    strip_honorifics, strip_timestamps)
 from qalyze.operators import scrapes as ops
 from qalyze.plans.sql_common import DUCK_WS, duck_collapse, duck_strip
-from qalyze.session import path_exists, spread, stage, table_path
+from qalyze.session import assert_replaceable, path_exists, spread, stage, table_path
 from qalyze.sources.files import csv_sink, overwrite_parquet
 from qalyze.sources.tables import SCRAPED_ANSWERS, read_table
 
@@ -111,6 +111,7 @@ def build_corpus_from_scrapes(scrapes: DataFrame, corpus_path: str, staging_path
     missing-value counts before and after the drop.
     """
     structured = ops.structure_all_sites(spread(scrapes), keep=("site", "topic"))
+    assert_replaceable(scrapes.sparkSession, staging_path)
     structured.write.mode("overwrite").partitionBy("site").parquet(staging_path)
     staged = scrapes.sparkSession.read.parquet(staging_path)
     if csv_path is not None:
@@ -149,6 +150,7 @@ def upsert_latest(batch: DataFrame, target_path: str, buckets: int = 32) -> Data
         current = (spark.read.schema(stored).parquet(target_path)
                    .filter(F.col("bucket").isin(touched)).select(*cols, "bucket"))
     merged = stage(ops.merge_latest(current, keyed), "latest-merge")
+    assert_replaceable(spark, target_path)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
      .parquet(target_path))
     return spark.read.parquet(target_path).select(*cols)

@@ -112,3 +112,27 @@ def stage(df, name: str):
     path = f"{checkpoint_root(df.sparkSession)}/qalyze-{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def assert_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to replace ``path`` unless it is absent, empty, or a table Spark wrote there.
+
+    Full-replacement writes delete the previous contents of their target; this guard keeps a
+    mistyped target (a home folder, a folder of other files) from being wiped.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return
+    if not fs.getFileStatus(hadoop_path).isDirectory():
+        raise ValueError(f"refusing to replace {path}: it is a file, not a table folder")
+    entries = fs.listStatus(hadoop_path)
+    if len(entries) == 0:
+        return
+    names = {e.getPath().getName() for e in entries}
+    if "_SUCCESS" in names or "_spark_metadata" in names:
+        return
+    if all(e.isDirectory() and "=" in e.getPath().getName() for e in entries):
+        return
+    raise ValueError(f"refusing to replace {path}: it does not hold a table written by Spark")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from qalyze.session import assert_replaceable
+
 # Text values a spreadsheet export uses for "no value"; they become NULL on read.
 DEFAULT_MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
 
@@ -45,6 +47,7 @@ def csv_sink(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None
     With ``partition_by`` every value combination gets its own folder, e.g. one CSV table per
     site and topic, written in a single pass.
     """
+    assert_replaceable(df.sparkSession, path)
     writer = (df.write.mode("overwrite").option("header", True).option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if partition_by:
@@ -56,8 +59,10 @@ def overwrite_parquet(df: DataFrame, path: str, partitions: int | None = None) -
     """Fully replace the table at ``path`` with ``df`` and return the table as read back.
 
     ``mode('overwrite')`` removes the previous contents, so rerunning a job leaves exactly one
-    copy of its rows. The returned DataFrame reads the written files, not the input plan.
+    copy of its rows. A target that exists but does not hold a Spark-written table is refused.
+    The returned DataFrame reads the written files, not the input plan.
     """
+    assert_replaceable(df.sparkSession, path)
     out = df.coalesce(partitions) if partitions else df
     out.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from qalyze.operators import retrieval
-from qalyze.session import checkpoint_root, source_tag, table_path
+from qalyze.session import assert_replaceable, checkpoint_root, source_tag, table_path
 from qalyze.sources.tables import USER_QUESTIONS, read_table
 
 
@@ -21,7 +21,9 @@ def start_retrieval(questions: DataFrame, index: retrieval.CellIndex, output_pat
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         hits = retrieval.search(index, batch.orderBy("asked_at"), k=k, exact=True)
-        hits.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+        folder = f"{output_path}/batch_id={batch_id}"
+        assert_replaceable(batch.sparkSession, folder)
+        hits.write.mode("overwrite").parquet(folder)
 
     writer = questions.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

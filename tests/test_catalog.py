@@ -109,3 +109,18 @@ def test_null_policies_differ_on_a_missing_year(spark):
     assert (dropped, kept.avg_global_sales) == (2.0, 3.0)
     with pytest.raises(ValueError):
         cat.select_games(games, "sometimes")
+
+
+def test_overwrite_refuses_a_folder_that_is_not_a_table(spark, scratch_dir):
+    import os
+
+    from qalyze.sources.files import overwrite_parquet
+    os.makedirs(f"{scratch_dir}/notes")
+    with open(f"{scratch_dir}/notes/todo.txt", "w") as fh:
+        fh.write("made up for the test")
+    df = spark.createDataFrame([(1,)], "x int")
+    with pytest.raises(ValueError):
+        overwrite_parquet(df, f"{scratch_dir}/notes")
+    assert os.path.exists(f"{scratch_dir}/notes/todo.txt")
+    assert overwrite_parquet(df, f"{scratch_dir}/table").count() == 1
+    assert overwrite_parquet(df, f"{scratch_dir}/table").count() == 1
