@@ -101,19 +101,40 @@ def qa_from_dated_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.structure_site(_scrapes(spark, tables_dir), ops.DATED_SITE)
 
 
+def union_site_tables(spark: SparkSession, staging_path: str) -> DataFrame:
+    """Bag union, by column name, of the staged per-site tables (``<staging>/site=<name>``).
+
+    Each site folder is read on its own, so a site missing from this run, or a site whose table
+    lacks a column, is handled by ``unionByName(allowMissingColumns=True)``.
+    """
+    out = None
+    for site in ops.LAYOUTS:
+        folder = f"{staging_path}/site={site}"
+        if not path_exists(spark, folder):
+            continue
+        table = spark.read.parquet(folder).withColumn("site", F.lit(site))
+        out = table if out is None else out.unionByName(table, allowMissingColumns=True)
+    if out is None:
+        out = spark.createDataFrame([], "url string, fetched_at timestamp, site string, topic string, "
+                                        "question_date date, question string, answer_date date, answer string, "
+                                        "doctor string, job string, specialization string, location string")
+    return out
+
+
 def build_corpus_from_scrapes(scrapes: DataFrame, corpus_path: str, staging_path: str,
                               csv_path: str | None = None) -> tuple[DataFrame, dict]:
     """Structure every site, stage, export CSV per site and topic, clean and overwrite the corpus.
 
-    The structured rows are staged once as Parquet (partitioned by site), which cuts the lineage
-    of the regex-heavy structuring step: the CSV export, the missing-value counts and the corpus
-    all read the staged files instead of recomputing it. Returns the corpus as read back and the
-    missing-value counts before and after the drop.
+    The structured rows are staged once as Parquet, one table per site (a folder per site), which
+    cuts the lineage of the regex-heavy structuring step. The site tables are then unioned by
+    column name; the CSV export, the missing-value counts and the corpus all read the staged
+    files instead of recomputing them. Returns the corpus as read back and the missing-value
+    counts before and after the drop.
     """
     structured = ops.structure_all_sites(spread(scrapes), keep=("site", "topic"))
     assert_replaceable(scrapes.sparkSession, staging_path)
     structured.write.mode("overwrite").partitionBy("site").parquet(staging_path)
-    staged = scrapes.sparkSession.read.parquet(staging_path)
+    staged = union_site_tables(scrapes.sparkSession, staging_path)
     if csv_path is not None:
         csv_sink(staged, csv_path, partition_by=("site", "topic"))
     before, after = Observation("corpus_missing_before"), Observation("corpus_missing_after")
