@@ -80,8 +80,12 @@ def build_prompts(questions: DataFrame, hits: DataFrame, answers: DataFrame) ->
 
 def generate(prompts: DataFrame, model_factory: Callable[[], Callable[..., str]], prompt_col: str = "prompt",
              keep: tuple[str, ...] = ("question_id",), options: dict | None = None,
-             output_col: str = "generated") -> DataFrame:
-    """One completion per row: ``keep`` columns, ``output_col`` (NULL on failure) and ``error``."""
+             output_col: str = "generated", concurrency: int | None = None) -> DataFrame:
+    """One completion per row: ``keep`` columns, ``output_col`` (NULL on failure) and ``error``.
+
+    ``concurrency`` caps the number of tasks calling the model at once (the rows are spread over
+    that many partitions), for services with a rate limit.
+    """
     opts = dict(GENERATION_OPTIONS if options is None else options)
     keep = list(keep)
 
@@ -103,7 +107,10 @@ def generate(prompts: DataFrame, model_factory: Callable[[], Callable[..., str]]
 
     schema = StructType(prompts.select(*keep).schema.fields
                         + [StructField(output_col, StringType()), StructField("error", StringType())])
-    return prompts.select(*keep, prompt_col).mapInPandas(run, schema)
+    rows = prompts.select(*keep, prompt_col)
+    if concurrency:
+        rows = rows.repartition(concurrency)
+    return rows.mapInPandas(run, schema)
 
 
 def grading_prompts(answers: DataFrame) -> DataFrame:

@@ -97,3 +97,10 @@ def test_extractive_model_refuses_without_context():
     reply = model("Contesto:\n[1] Beva acqua. Riposi. Torni tra una settimana. Altro.\n\nDomanda: x")
     assert reply.startswith("Buongiorno") and "Altro" not in reply
     assert re.search(r"Voto: \d+", gen.OverlapGrader()("Contesto:\nacqua\nRisposta da valutare:\nacqua"))
+
+
+def test_generation_concurrency_bounds_tasks(spark):
+    prompts = spark.createDataFrame([(i, f"p{i}") for i in range(20)], "question_id bigint, prompt string")
+    out = gen.generate(prompts, _failing_model_factory, concurrency=3)
+    assert out.rdd.getNumPartitions() == 3
+    assert out.count() == 20
