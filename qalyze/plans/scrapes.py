@@ -157,9 +157,9 @@ def upsert_latest(batch: DataFrame, target_path: str, buckets: int = 32) -> Data
 
     The target is partitioned by a hash bucket of the url. A batch reads only the buckets its
     urls fall into (partition pruning), merges them, and replaces only those buckets (dynamic
-    partition overwrite), so the cost follows the batch, not the table. The merged buckets are
-    staged in the session's checkpoint folder first, so the write never reads the files it
-    replaces. Returns the whole table as read back.
+    partition overwrite), so the cost follows the batch, not the table. When earlier contents are
+    read, the merged buckets are staged in the session's checkpoint folder first, so the write
+    never reads the files it replaces. Returns the whole table as read back.
     """
     spark = batch.sparkSession
     cols = SCRAPED_ANSWERS.fieldNames()
@@ -170,7 +170,9 @@ def upsert_latest(batch: DataFrame, target_path: str, buckets: int = 32) -> Data
         stored = StructType(SCRAPED_ANSWERS.fields + [StructField("bucket", IntegerType())])
         current = (spark.read.schema(stored).parquet(target_path)
                    .filter(F.col("bucket").isin(touched)).select(*cols, "bucket"))
-    merged = stage(ops.merge_latest(current, keyed), "latest-merge")
+    merged = ops.merge_latest(current, keyed)
+    if current is not None:
+        merged = stage(merged, "latest-merge")
     assert_replaceable(spark, target_path)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
      .parquet(target_path))
