@@ -67,7 +67,8 @@ def build_prompts(questions: DataFrame, hits: DataFrame, answers: DataFrame) ->
     ranked = hits.join(one_answer, "url", "left")
     context = (ranked.groupBy("question_id")
                .agg(F.sort_array(F.collect_list(F.struct("rank", "answer"))).alias("_hits")))
-    lines = F.transform(F.col("_hits"), lambda h: F.format_string("[%d] %s", h["rank"], F.coalesce(h["answer"], F.lit(""))))
+    lines = F.transform(F.col("_hits"),
+                        lambda h: F.format_string("[%d] %s", h["rank"], F.coalesce(h["answer"], F.lit(""))))
     q = questions.select("question_id", "template", strip_ws(F.col("question")).alias("question"))
     joined = q.join(context, "question_id", "left")
     ctx = F.coalesce(F.array_join(lines, "\n"), F.lit(""))

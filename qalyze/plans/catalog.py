@@ -46,9 +46,8 @@ def games_load_clean(spark: SparkSession, tables_dir: str, target: str | None =
     metrics = observed.get
     written = cleaned.count()
     report = [(c, int(metrics[c]), int(metrics["rows"]) - int(metrics[c]), written) for c in raw.columns]
-    overwrite_parquet(
-        spark.createDataFrame(report, "column_name string, null_count bigint, non_null_count bigint, rows_written bigint"),
-        target.rstrip("/") + "_profile", partitions=1)
+    profile_schema = "column_name string, null_count bigint, non_null_count bigint, rows_written bigint"
+    overwrite_parquet(spark.createDataFrame(report, profile_schema), target.rstrip("/") + "_profile", partitions=1)
     return cleaned
 
 
@@ -81,111 +80,135 @@ def movies_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- game reports ---------------------------------------------------------------------------
 
 def games_title_counts(spark: SparkSession, tables_dir: str, nulls: str = "drop_rows") -> DataFrame:
+    """Releases per game title (exact titles), showing which titles appear on the most platforms."""
     return cat.games_title_counts(clean_games(spark, tables_dir, nulls, ('title',)))
 
 
 def games_genre_avg_sales(spark: SparkSession, tables_dir: str, nulls: str = "drop_rows") -> DataFrame:
+    """Mean global sales per game genre."""
     return cat.games_genre_avg_sales(clean_games(spark, tables_dir, nulls, ('genre', 'global_sales')))
 
 
 def games_publisher_genre_counts(spark: SparkSession, tables_dir: str,
                                  genres: Sequence[str] = ("Platform", "Role-Playing", "Misc"),
                                  nulls: str = "drop_rows") -> DataFrame:
+    """Releases per publisher and genre, for the listed genres."""
     return cat.games_publisher_genre_counts(clean_games(spark, tables_dir, nulls, ('publisher',)), genres)
 
 
 def games_publishers_in_genre(spark: SparkSession, tables_dir: str, genre: str = "Platform",
                               nulls: str = "drop_rows") -> DataFrame:
+    """Releases per publisher within one genre."""
     return cat.games_publishers_in_genre(clean_games(spark, tables_dir, nulls, ()), genre)
 
 
 def games_segment_avg(spark: SparkSession, tables_dir: str, publisher: str = DEFAULT_PUBLISHER,
                       genre: str = "Platform", nulls: str = "drop_rows") -> DataFrame:
+    """Mean global sales of one publisher within one genre, as a single figure (NULL when none)."""
     return cat.games_segment_avg(clean_games(spark, tables_dir, nulls, ()), publisher, genre)
 
 
 def games_segment_avg_keyed(spark: SparkSession, tables_dir: str, publisher: str = DEFAULT_PUBLISHER,
                             genre: str = "Platform", nulls: str = "drop_rows") -> DataFrame:
+    """Mean global sales of one publisher within one genre, with both keys (no row when none)."""
     return cat.games_segment_avg_keyed(clean_games(spark, tables_dir, nulls, ()), publisher, genre)
 
 
 def games_publisher_yearly_avg(spark: SparkSession, tables_dir: str, publisher: str = DEFAULT_PUBLISHER,
                                nulls: str = "drop_rows") -> DataFrame:
+    """Mean global sales per release year for one publisher."""
     return cat.games_publisher_yearly_avg(clean_games(spark, tables_dir, nulls, ('global_sales',)), publisher)
 
 
 def games_platform_year_counts(spark: SparkSession, tables_dir: str, nulls: str = "drop_rows") -> DataFrame:
+    """Releases per platform and year."""
     return cat.games_platform_year_counts(clean_games(spark, tables_dir, nulls, ()))
 
 
 def games_region_avgs(spark: SparkSession, tables_dir: str, nulls: str = "drop_rows") -> DataFrame:
+    """Mean sales in each of the four regions across all games."""
     return cat.games_region_avgs(clean_games(spark, tables_dir, nulls, ()))
 
 
 def games_publisher_totals(spark: SparkSession, tables_dir: str, nulls: str = "drop_rows") -> DataFrame:
+    """Regional and global sales totals per publisher, to rank publishers by sales."""
     return cat.games_publisher_totals(clean_games(spark, tables_dir, nulls, ()))
 
 
 def games_hits(spark: SparkSession, tables_dir: str, review_above: float = 8, sales_above: float = 20,
                nulls: str = "drop_rows") -> DataFrame:
+    """Games both well reviewed and big sellers (strictly above both thresholds)."""
     return cat.games_hits(clean_games(spark, tables_dir, nulls, ()), review_above, sales_above)
 
 
 def games_top_hits(spark: SparkSession, tables_dir: str, review_above: float = 8, sales_above: float = 20,
                    k: int = 10, nulls: str = "drop_rows") -> DataFrame:
+    """The k best-selling games among the well-reviewed big sellers."""
     return cat.games_top_hits(clean_games(spark, tables_dir, nulls, ()), review_above, sales_above, k)
 
 
 def games_publisher_year_titles(spark: SparkSession, tables_dir: str, publisher: str = DEFAULT_PUBLISHER,
                                 year: int = 2006, nulls: str = "drop_rows") -> DataFrame:
+    """One publisher's releases in one year, with their global sales."""
     return cat.games_publisher_year_titles(clean_games(spark, tables_dir, nulls, ()), publisher, year)
 
 
 def games_publisher_best_sellers(spark: SparkSession, tables_dir: str, publisher: str = DEFAULT_PUBLISHER,
                                  k: int = 20, nulls: str = "drop_rows") -> DataFrame:
+    """One publisher's k best-selling releases with their platform."""
     return cat.games_publisher_best_sellers(clean_games(spark, tables_dir, nulls, ()), publisher, k)
 
 
 def games_publisher_best_reviewed(spark: SparkSession, tables_dir: str, publisher: str = DEFAULT_PUBLISHER,
                                   review_above: float = 20, k: int = 20, nulls: str = "drop_rows") -> DataFrame:
+    """One publisher's k best-reviewed releases above a review threshold."""
     return cat.games_publisher_best_reviewed(clean_games(spark, tables_dir, nulls, ()), publisher, review_above, k)
 
 
 # ---- title and movie reports ----------------------------------------------------------------
 
 def titles_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue titles per stored country entry (lists unsplit, NULL its own group)."""
     return cat.titles_count_by(read_table(spark, tables_dir, "show_titles"), "country")
 
 
 def titles_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue titles per release year."""
     return cat.titles_count_by(read_table(spark, tables_dir, "show_titles"), "release_year")
 
 
 def titles_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue titles per stored content rating (malformed values included)."""
     return cat.titles_count_by(read_table(spark, tables_dir, "show_titles"), "rating")
 
 
 def titles_by_actor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue titles per cast entry, splitting cast lists on bare commas without trimming."""
     return cat.titles_by_actor(read_table(spark, tables_dir, "show_titles"), trim=False)
 
 
 def titles_by_actor_trimmed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue titles per actor name, pieces trimmed and empty pieces dropped."""
     return cat.titles_by_actor(read_table(spark, tables_dir, "show_titles"), trim=True)
 
 
 def movies_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies per stored genre entry (unsplit), missing genres left out."""
     return cat.movies_genre_counts(read_table(spark, tables_dir, "movie_catalog"))
 
 
 def movies_genre_avg_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unweighted mean vote average per stored genre entry."""
     return cat.movies_genre_avg_vote(read_table(spark, tables_dir, "movie_catalog"))
 
 
 def movies_most_popular(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k most popular movies."""
     return cat.movies_most_popular(read_table(spark, tables_dir, "movie_catalog"), k)
 
 
 def movies_top_rated(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k movies with the highest vote average, without a minimum vote count."""
     return cat.movies_top_rated(read_table(spark, tables_dir, "movie_catalog"), k)
 
 

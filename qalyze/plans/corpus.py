@@ -19,66 +19,82 @@ def _qa(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def qa_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus answers per source site, classified from each answer's url."""
     return ops.qa_by_platform(_qa(spark, tables_dir))
 
 
 def qa_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus answers (rows, not doctors) per doctor location."""
     return ops.qa_by_location(_qa(spark, tables_dir))
 
 
 def qa_doctors_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct doctors per doctor location."""
     return ops.qa_doctors_by_location(_qa(spark, tables_dir))
 
 
 def qa_by_specialization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus answers per specialization item; labels cleaned after counting."""
     return ops.qa_by_specialization(_qa(spark, tables_dir))
 
 
 def doctor_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per specialization item, the sorted set of (doctor, location) offering it."""
     return ops.doctor_directory(_qa(spark, tables_dir))
 
 
 def specialization_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct cleaned specialization labels a user can pick to browse doctors."""
     return ops.specialization_options(_qa(spark, tables_dir))
 
 
 def doctors_for_specialization(spark: SparkSession, tables_dir: str, label: str = "Cardiologia") -> DataFrame:
+    """Distinct (doctor, location) offering one cleaned specialization label."""
     return ops.doctors_for_specialization(_qa(spark, tables_dir), label)
 
 
 def distinct_specializations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct specialization strings as stored (unsplit, uncleaned)."""
     return ops.distinct_specializations(_qa(spark, tables_dir))
 
 
 def qa_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated questions per calendar year and month."""
     return ops.qa_by_month(_qa(spark, tables_dir))
 
 
 def qa_months_of_year(spark: SparkSession, tables_dir: str, year: int = 2022) -> DataFrame:
+    """Dated questions per month within one year (a date range the scan can use)."""
     return ops.qa_months_of_year(_qa(spark, tables_dir), year)
 
 
 def qa_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest and latest question date among answers carrying both dates."""
     return ops.qa_date_range(_qa(spark, tables_dir))
 
 
 def doctor_search_by_specialization(spark: SparkSession, tables_dir: str, pattern: str = "psicolog") -> DataFrame:
+    """Doctors and locations whose specialization matches a pattern, ignoring case."""
     return ops.doctor_search_by_specialization(_qa(spark, tables_dir), pattern)
 
 
 def duplicate_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions posted on several pages, ignoring case and spacing."""
     return ops.duplicate_questions(_qa(spark, tables_dir))
 
 
 def answer_latency_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers, mean and maximum days from question to answer, per question month."""
     return ops.answer_latency_by_month(_qa(spark, tables_dir))
 
 
 def doctor_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile per doctor: answers, specializations, places, active period and sites."""
     return ops.doctor_activity_profile(_qa(spark, tables_dir))
 
 
 def specialization_city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers per cleaned specialization label and location."""
     return ops.specialization_city_counts(_qa(spark, tables_dir))
 
 
@@ -88,22 +104,27 @@ def specialization_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def platform_month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated questions per source site and month."""
     return ops.platform_month_counts(_qa(spark, tables_dir))
 
 
 def approx_doctors_by_specialization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct doctors per cleaned specialization label (HyperLogLog++)."""
     return ops.approx_doctors_by_specialization(_qa(spark, tables_dir))
 
 
 def qa_missing_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus validation: rows, missing questions, missing answers and rows kept."""
     return missing_text_check(_qa(spark, tables_dir))
 
 
 def qa_dedup_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus without exact repeated rows."""
     return dedup_exact(_qa(spark, tables_dir))
 
 
 def top_city_points(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k busiest locations with coordinates and a label: the table behind the map."""
     return geo.top_city_points(_qa(spark, tables_dir), read_table(spark, tables_dir, "city_gazetteer"), k)
 
 

@@ -56,8 +56,8 @@ def dashboard_reports_refresh(spark: SparkSession, tables_dir: str, root: str |
 # ---- reference SQL (DuckDB) -----------------------------------------------------------------------
 
 def _report_count_sql() -> str:
-    parts = [f"SELECT '{name}' AS report, CAST(count(*) AS BIGINT) AS row_count FROM ({getattr(reports, name.upper() + '_SQL')})"
-             for name in REPORTS]
+    parts = [f"SELECT '{name}' AS report, CAST(count(*) AS BIGINT) AS row_count "
+             f"FROM ({getattr(reports, name.upper() + '_SQL')})" for name in REPORTS]
     return " UNION ALL ".join(parts)
 
 

@@ -28,6 +28,7 @@ def vector_search_single(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 
 
 def corpus_index(spark: SparkSession, tables_dir: str, payload=("url",)) -> ops.CellIndex:
+    """Cell index over the valid answer vectors of ``qa_records``."""
     return ops.build_index(read_table(spark, tables_dir, "qa_records"), payload=payload)
 
 

@@ -90,14 +90,17 @@ def answer_body_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- per-site structuring and corpus build ------------------------------------------------------
 
 def qa_from_signed_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus rows from the site whose answers carry a signed header and footer."""
     return ops.structure_site(_scrapes(spark, tables_dir), ops.SIGNED_SITE)
 
 
 def qa_from_profile_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus rows from the site listing doctor, specialization and city separately."""
     return ops.structure_site(_scrapes(spark, tables_dir), ops.PROFILE_SITE)
 
 
 def qa_from_dated_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus rows from the site whose questions start with a dotted timestamp."""
     return ops.structure_site(_scrapes(spark, tables_dir), ops.DATED_SITE)
 
 
@@ -265,7 +268,8 @@ DOCTOR_STRIP_HONORIFICS_SQL = _clean_sql("doctor_raw", _duck_honorifics("doctor_
 TEXT_DATES_STANDARDIZE_SQL = _clean_sql("date_raw", _duck_text_date("date_raw"))
 NUMERIC_DATES_STANDARDIZE_SQL = _clean_sql("date_raw", _duck_dotted_date("date_raw"))
 LOCATION_NORMALIZE_SQL = _clean_sql("location_raw", _duck_city("location_raw"))
-SPECIALIZATION_LABELS_CLEAN_SQL = _clean_sql("specialization_raw", duck_strip("translate(specialization_raw, '.,)', '')"))
+SPECIALIZATION_LABELS_CLEAN_SQL = _clean_sql("specialization_raw",
+                                             duck_strip("translate(specialization_raw, '.,)', '')"))
 
 _F = _duck_answer_fields("value", "title")
 _TITLED = f"SELECT url, fetched_at, answer_raw AS value, {_duck_title('answer_raw')} AS title FROM scraped_answers"
