@@ -109,3 +109,34 @@ def test_many_copies_of_one_row_are_spread_over_blocks(spark):
     hits = ops.search(index, questions, k=3, block_rows=10).orderBy("question_id", "rank").collect()
     assert [(h.question_id, h.url) for h in hits] == [(1, "b"), (1, "hot"), (1, "hot"), (2, "c"), (2, "b"),
                                                        (2, "hot")]
+
+
+def test_bound_pruning_keeps_exact_results_on_clustered_vectors(spark):
+    import numpy as np
+    rng = np.random.default_rng(5)
+    centers = np.eye(8)
+    points = [(f"u{c:02d}-{i:03d}", (centers[c] + 0.05 * rng.normal(size=8)).tolist())
+              for c in range(8) for i in range(40)]
+    queries = [(q, (centers[q % 8] + 0.05 * rng.normal(size=8)).tolist()) for q in range(24)]
+    corpus = spark.createDataFrame(points, "url string, embedding array<float>")
+    questions = spark.createDataFrame(queries, "question_id bigint, embedding array<float>")
+    index = ops.build_index(corpus, dim=8, cells=8, iterations=3)
+
+    qs = ops.valid_vectors(questions, "embedding", ("question_id",), 8).withColumnRenamed("vec", "qvec")
+    first = ops._probe_rows(qs, index, 10, False, 1000)
+    kth = qs.select("question_id", F.lit(0.99).alias("kth"))
+    second = ops._probe_rows(qs.join(kth, "question_id"), index, 10, True, 1000)
+    scanned = first.select("question_id", F.explode("cells")).union(second.select("question_id", F.explode("cells")))
+    assert scanned.count() < 24 * 8
+
+    hits = ops.search(index, questions, k=5, exact=True, num_candidates=10, probe_factor=1)
+    got = sorted((r.question_id, r.rank, r.url, round(r.score, 9)) for r in hits.collect())
+    x = np.array([p[1] for p in points], dtype=np.float32).astype(np.float64)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    want = []
+    for q, vec in queries:
+        v = np.array(vec, dtype=np.float32).astype(np.float64)
+        s = (1 + x @ (v / np.linalg.norm(v))) / 2
+        order = sorted(range(len(points)), key=lambda j: (-s[j], points[j][0]))[:5]
+        want += [(q, r + 1, points[j][0], round(float(s[j]), 9)) for r, j in enumerate(order)]
+    assert got == sorted(want)
