@@ -20,7 +20,7 @@ def start_retrieval(questions: DataFrame, index: retrieval.CellIndex, output_pat
     """Start writing the top-k hits of every arriving question; returns the StreamingQuery."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        hits = retrieval.search(index, batch.orderBy("asked_at"), k=k, exact=True)
+        hits = retrieval.search(index, batch, k=k, exact=True)
         folder = f"{output_path}/batch_id={batch_id}"
         assert_replaceable(batch.sparkSession, folder)
         hits.write.mode("overwrite").parquet(folder)
