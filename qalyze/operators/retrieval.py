@@ -276,19 +276,26 @@ def _scored_blocks(probes: DataFrame, index: CellIndex, keep: Sequence[str], k:
     keep = list(keep)
     tie = keep[0]
     first_block, n_blocks = block_layout(index.sizes, capacity)
-    n_total = int((first_block + n_blocks).max()) if len(first_block) else 1
-    demand = {r.block: r.n for r in probes.groupBy("block").agg(F.count(F.lit(1)).alias("n")).collect()}
-    q_chunks = [max(1, int(math.ceil(demand.get(b, 0) / max_question_rows))) for b in range(n_total)]
     first_lookup = F.array(*[F.lit(int(x)) for x in first_block])
     count_lookup = F.array(*[F.lit(int(x)) for x in n_blocks])
-    q_lookup = F.array(*[F.lit(n) for n in q_chunks])
+    # Question chunks per probed block, from the number of questions probing it. Joining on this
+    # table also keeps blocks that no question probes out of the shuffle. It has one row per probed
+    # block (at most one per ``capacity`` corpus rows plus one per cell), so it is broadcast and
+    # the corpus side is shuffled only once, into the scoring groups.
+    demand = F.broadcast(
+        probes.groupBy("block").agg(F.count(F.lit(1)).alias("n"))
+        .select("block", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(max_question_rows))).cast("int")
+                .alias("n_q")))
     members = (index.cells.select("cell", *keep, "vec", "salt")
                .withColumn("block", (F.element_at(first_lookup, F.col("cell") + 1)
                                      + F.pmod(F.col("salt"), F.element_at(count_lookup, F.col("cell") + 1)))
                            .cast("int"))
-               .withColumn("qchunk", F.explode(F.sequence(F.lit(0), F.element_at(q_lookup, F.col("block") + 1) - 1))))
-    asks = probes.withColumn(
-        "qchunk", F.pmod(F.xxhash64("question_id"), F.element_at(q_lookup, F.col("block") + 1)).cast("int"))
+               .join(demand, "block")
+               .withColumn("qchunk", F.explode(F.sequence(F.lit(0), F.col("n_q") - 1)))
+               .drop("n_q"))
+    asks = (probes.join(demand, "block")
+            .withColumn("qchunk", F.pmod(F.xxhash64("question_id"), F.col("n_q")).cast("int"))
+            .drop("n_q"))
     dim = index.dim
     out_schema = StructType([StructField("question_id", LongType())]
                             + [index.cells.schema[c] for c in keep] + [StructField("score", DoubleType())])
