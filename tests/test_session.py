@@ -42,3 +42,13 @@ def test_locations_follow_the_session(spark):
     assert source_tag("/data/a") == source_tag("/data/a/")
     staged = stage(spark.range(5), "probe")
     assert staged.count() == 5 and checkpoint_root(spark) in staged.inputFiles()[0]
+
+
+def test_command_line_finds_jobs_by_name():
+    from qalyze.__main__ import find_job
+    from qalyze.plans import catalog
+    from qalyze.streaming import ingest
+    assert find_job("games_top_hits") is catalog.games_top_hits
+    assert find_job("scraped_answers_stream_ingest") is ingest.scraped_answers_stream_ingest
+    assert find_job("no_such_job") is None
+    assert find_job("read_table") is None
