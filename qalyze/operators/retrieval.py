@@ -366,8 +366,6 @@ def search(index: CellIndex, questions: DataFrame, k: int = 10, exact: bool = Tr
     kth = (first.groupBy("question_id")
            .agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).otherwise(F.lit(2.0)).alias("kth")))
     second_probes = materialize(_probe_rows(qs.join(kth, "question_id"), index, target, True, block_rows), "probes")
-    if second_probes.limit(1).count() == 0:
-        return first.select("question_id", "rank", *keep, "score")
     second = _scored_blocks(second_probes, index, keep, k, block_rows, max_question_rows)
     merged = first.select("question_id", *keep, "score").unionByName(second)
     del spark
