@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from qalyze.llm import archive, quality
+from qalyze.llm import archive, bpe, packing, quality
 from qalyze.session import checkpoint_root
 
 
@@ -27,3 +29,25 @@ def page_archive(spark: SparkSession, tables_dir: str, path: str | None = None)
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure every document and keep those that pass the rules and come from an accepted source."""
     return quality.judge_documents(_read(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Encode every document byte-level, decode the ids again, and return digests of both.
+
+    ``vocabulary_path`` is a rank file; the default lies in the folder ``TOKENIZER_DIR``.
+    """
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    decoded = bpe.decode_documents(bpe.encode_documents(_read(spark, tables_dir, "documents"), path), path)
+    return decoded.select(
+        F.col("id").alias("doc_id"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Pack every document into sequences of 2,048 tokens and return where each piece lies.
+
+    ``tokenizer_path`` defaults to a file in the folder ``TOKENIZER_DIR``.
+    """
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(_read(spark, tables_dir, "documents"), path, with_ids=False)
+    return pieces.withColumnRenamed("id", "doc_id")

@@ -89,10 +89,14 @@ def find_words(texts: pa.Array, lower: bool = False) -> Words:
     edges = rows[1:][np.diff(rows) > 0] - 1
     last[edges] = inside[edges]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return Words(data, rows, starts, ends, np.searchsorted(starts, rows), name_stretches(data, starts, ends))
+
+
+def name_stretches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Names of stretches of bytes; equal stretches have equal names."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_NAMES[data] * _power(_BASE, len(data)), out=sums[1:])
-    names = mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(data) + 1)[starts])
-    return Words(data, rows, starts, ends, np.searchsorted(starts, rows), names)
+    return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(data) + 1)[starts])
 
 
 def sequence_names(names: np.ndarray, length: int) -> np.ndarray:
