@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalyze.llm import archive, bpe, packing, quality
+from qalyze.llm import archive, bpe, packing, quality, toxicity
 from qalyze.session import checkpoint_root
 
 
@@ -51,3 +51,17 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str |
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.pack_documents(_read(spark, tables_dir, "documents"), path, with_ids=False)
     return pieces.withColumnRenamed("id", "doc_id")
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> toxicity.ChainModel:
+    """The chain of the two judged categories: low quality first, then toxic."""
+    labels = _read(spark, tables_dir, "labels").select(
+        "doc_id", (F.col("quality") == 0).alias("low_quality"), (F.col("toxic") == 1).alias("toxic"))
+    return toxicity.fit_chain(docs, labels, ["low_quality", "toxic"])
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a classifier chain; ``toxic`` marks those to reject."""
+    docs = _read(spark, tables_dir, "documents")
+    scored = toxicity.score_documents(docs, toxicity_model(spark, docs, tables_dir))
+    return scored.withColumnRenamed("id", "doc_id").withColumn("toxic", F.col("p_toxic") >= 0.5)
