@@ -13,6 +13,7 @@ without rows gives no sequences. Other columns of the input are not read, whatev
 from __future__ import annotations
 
 import heapq
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from qalyze.llm.bpe import PairRanks, merge_words
 from qalyze.llm.words import Words, find_words, name_stretches, slices
 
 #: Windows that are balanced together: more leave less padding, fewer take less time.
@@ -83,6 +85,47 @@ def split_marks(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, np.searchsorted(starts, words.rows)
 
 
+class LetterMerges:
+    """Ids of words that are all lower-case letters of Latin-1, by the merges of a tokenizer file.
+
+    Such words are a single unit of lower-casing byte-level tokenizers with ``</w>`` word ends, and
+    merging them in bulk takes a fraction of the library's time. Other tokenizer files cover no word.
+    """
+
+    def __init__(self, tokenizer: dict):
+        model, vocabulary = tokenizer["model"], tokenizer["model"]["vocab"]
+        self.usable = model.get("end_of_word_suffix") == "</w>" and "Lowercase" in json.dumps(tokenizer["normalizer"])
+        if self.usable:
+            # Bytes that print stand for themselves in the vocabulary, the others for characters from 256 on.
+            printed = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+            hidden = [b for b in range(256) if b not in printed]
+            chars = {b: chr(b) for b in printed} | {b: chr(256 + k) for k, b in enumerate(hidden)}
+            self.inner, self.last = (np.array([vocabulary[chars[b] + end] for b in range(256)], np.int32) for end in ("", "</w>"))
+            merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+            pairs = np.array([vocabulary[a] << 32 | vocabulary[b] for a, b in merges], np.int64)
+            self.ranks = PairRanks(pairs, np.arange(len(merges), dtype=np.int32), np.array([vocabulary[a + b] for a, b in merges], np.int32))
+
+    def covers(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Which stretches hold only a-z and the letters from sharp s to y with diaeresis."""
+        lead = data == 0xC3
+        trail = (data >= 0x9F) & (data <= 0xBF) & (data != 0xB7)
+        letter = (data >= ord("a")) & (data <= ord("z"))
+        letter[:-1] |= lead[:-1] & trail[1:]
+        letter[1:] |= lead[:-1] & trail[1:]
+        sums = np.r_[0, np.cumsum(~letter)]
+        return (sums[ends] == sums[starts]) & self.usable
+
+    def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes = ends - starts
+        if not len(sizes):
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
+        stops = np.cumsum(sizes)
+        letters = data[np.repeat(starts - stops + sizes, sizes) + np.arange(stops[-1])]
+        symbols = self.inner[letters]
+        symbols[stops - 1] = self.last[letters[stops - 1]]
+        return merge_words(symbols, sizes, self.ranks)
+
+
 class WordTokenizer:
     """Token ids of whole lower-cased texts, with each distinct word tokenized once.
 
@@ -95,6 +138,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.letters = LetterMerges(json.loads(tokenizer_json))
         self._forget()
 
     def _forget(self) -> None:
@@ -102,15 +146,21 @@ class WordTokenizer:
         self.ids = np.zeros(0, dtype=np.int32)
         self.starts, self.lengths = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
 
-    def _learn(self, texts: list[str], names: list[int]) -> None:
-        encoding = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, dtype=np.int32)
-        lengths = np.bincount(np.array(encoding.word_ids, dtype=np.int64), minlength=len(texts))
-        old = len(self.slots)
-        self.slots.update(zip(names, range(old, old + len(names))))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, ids])
+    def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, names: list[int]) -> None:
+        """Remember the ids of stretches of ``data`` that are not known yet."""
+        plain = self.letters.covers(data, starts, ends)
+        ids, lengths = self.letters.encode(data, starts[plain], ends[plain])
+        body = data.tobytes()
+        other = [body[a:b].decode() for a, b in zip(starts[~plain].tolist(), ends[~plain].tolist())]
+        encoding = self.tokenizer.encode(other, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoding.word_ids, dtype=np.int64), minlength=len(other))
+        lengths = np.concatenate([lengths, counts])
+        self.slots.update(zip(names, range(len(self.slots), len(self.slots) + len(names))))
+        order = np.empty(len(names), dtype=np.int64)
+        order[np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])] = np.arange(len(names))
+        self.starts = np.concatenate([self.starts, (len(self.ids) + np.cumsum(lengths) - lengths)[order]])
+        self.lengths = np.concatenate([self.lengths, lengths[order]])
+        self.ids = np.concatenate([self.ids, ids, np.array(encoding.ids, dtype=np.int32)])
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows in a line, and where each row starts in them."""
@@ -122,9 +172,8 @@ class WordTokenizer:
         slots = np.fromiter(map(self.slots.get, known, repeat(-1)), np.int64, len(known))
         new = np.flatnonzero(slots < 0)
         if len(new):
-            body = words.data.tobytes()
             slots[new] = np.arange(len(self.slots), len(self.slots) + len(new))
-            self._learn([body[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())], names[new].tolist())
+            self._learn(words.data, starts[first[new]], ends[first[new]], names[new].tolist())
         slots = slots[inverse]
         lengths = self.lengths[slots]
         edges = np.zeros(len(slots) + 1, dtype=np.int64)
