@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalyze.llm import archive, bpe, packing, quality, toxicity
+from qalyze.llm import archive, bpe, neighbours, packing, quality, toxicity
 from qalyze.session import checkpoint_root
 
 
@@ -65,3 +65,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _read(spark, tables_dir, "documents")
     scored = toxicity.score_documents(docs, toxicity_model(spark, docs, tables_dir))
     return scored.withColumnRenamed("id", "doc_id").withColumn("toxic", F.col("p_toxic") >= 0.5)
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    return neighbours.search(_read(spark, tables_dir, "embeddings"), "id % 20 = 0", k=20)
