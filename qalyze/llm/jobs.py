@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalyze.llm import archive, bpe, neighbours, packing, quality, toxicity
+from qalyze.llm import archive, bpe, near_duplicates, neighbours, packing, quality, repeats, toxicity
 from qalyze.session import checkpoint_root
 
 
@@ -70,3 +70,14 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     return neighbours.search(_read(spark, tables_dir, "embeddings"), "id % 20 = 0", k=20)
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group near-duplicate documents and mark the one of each group that stays."""
+    return near_duplicates.find_near_duplicates(_read(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut passages of 20 words and more from every place but their first, and return digests of what stays."""
+    found = repeats.remove_repeats(_read(spark, tables_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
