@@ -108,8 +108,8 @@ def _fit_classifier(vectors: np.ndarray, part: np.ndarray, partitions: int, hidd
 def _nearest(queries: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
     """The k largest inner products of each query, as row numbers of ``vectors``."""
     out = []
-    for at in range(0, len(queries), 512):
-        found = queries[at:at + 512] @ vectors.T
+    for at in range(0, len(queries), 64):
+        found = queries[at:at + 64] @ vectors.T
         out.append(np.argpartition(-found, min(k, len(vectors)) - 1, axis=1)[:, :k])
     return np.concatenate(out)
 
@@ -140,7 +140,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def search(vectors: DataFrame, is_query: str, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
-           partition_rows: int = 2500, max_sample: int = 20_000) -> DataFrame:
+           partition_rows: int = 2500, max_sample: int = 10_000) -> DataFrame:
     """The ``k`` nearest vectors of every query: (query_id, rank, vec_id, score).
 
     Queries are the rows for which the SQL condition ``is_query`` on ``id`` holds; a row is no neighbour
