@@ -160,7 +160,8 @@ def search(vectors: DataFrame, is_query: str, k: int = 20, id_col: str = "vec_id
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     count = ranked.count()
     partitions = max(1, min(round(count / partition_rows), len(sample) // 50))
-    router = train_router(_matrix(sample.combine_chunks()), partitions, k)
+    known = _matrix(sample.combine_chunks())
+    router = train_router(known, partitions, k)
     blocks = max(1, -(-2 * count // (partitions * BLOCK_ROWS)))
 
     def home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,13 +170,21 @@ def search(vectors: DataFrame, is_query: str, k: int = 20, id_col: str = "vec_id
                 part = router.scores(_matrix(batch.column(1))).argmax(axis=1)
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(part.astype(np.int32))], names=["id", "vector", "part"])
 
+    def floor(queries: np.ndarray) -> np.ndarray:
+        """A score that the k-th nearest vector of each query reaches at least, as the sample alone has that many."""
+        if len(known) <= k:
+            return np.full(len(queries), -np.inf)
+        return np.concatenate([np.partition(queries[at:at + 64] @ known.T, len(known) - k - 1, axis=1)[:, len(known) - k - 1]
+                               for at in range(0, len(queries), 64)])
+
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 parts = np.argsort(-router.scores(_matrix(batch.column(1))), axis=1, kind="stable")[:, :router.visits]
-                row = pa.array(np.repeat(np.arange(batch.num_rows), parts.shape[1]))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row), pa.array(parts.ravel().astype(np.int32))],
-                                                 names=["id", "vector", "part"])
+                row = np.repeat(np.arange(batch.num_rows), parts.shape[1])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
+                                                  pa.array(parts.ravel().astype(np.int32)), pa.array(floor(_matrix(batch.column(1)))[row])],
+                                                 names=["id", "vector", "part", "floor"])
 
     def compare(queries: pa.Table, block: pa.Table) -> pa.Table:
         """The k nearest vectors of the block for each query sent to it."""
@@ -185,10 +194,12 @@ def search(vectors: DataFrame, is_query: str, k: int = 20, id_col: str = "vec_id
             order = np.argsort(ids)
             ids, table = ids[order], _matrix(block.column("vector").combine_chunks())[order]
             asked, points = np.asarray(queries.column("id")), _matrix(queries.column("vector").combine_chunks())
+            floors = np.asarray(queries.column("floor"))
             for at in range(0, len(asked), 256):
                 near = points[at:at + 256] @ table.T
                 near[asked[at:at + 256, None] == ids[None, :]] = -np.inf
                 least = -np.partition(-near, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
+                least = np.maximum(least, floors[at:at + 256])
                 # All within rounding of the k-th are scored again in one fixed order of additions.
                 query, row = np.nonzero((near >= (least - 1e-9 * (1 + np.abs(least)))[:, None]) & (near > -np.inf))
                 score = np.einsum("ij,ij->i", points[at:at + 256][query], table[row])
@@ -202,7 +213,7 @@ def search(vectors: DataFrame, is_query: str, k: int = 20, id_col: str = "vec_id
 
     placed = ranked.select(F.col("id").cast("long"), "vector").mapInArrow(home, "id long, vector array<double>, part int")
     placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    asked = rows.where(is_query).select(F.col("id").cast("long"), "vector").mapInArrow(visit, "id long, vector array<double>, part int")
+    asked = rows.where(is_query).select(F.col("id").cast("long"), "vector").mapInArrow(visit, "id long, vector array<double>, part int, floor double")
     asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
     found = asked.groupBy("part", "block").cogroup(placed.groupBy("part", "block")).applyInArrow(compare, schema)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
