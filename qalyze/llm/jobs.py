@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalyze.llm import archive, bpe, near_duplicates, neighbours, packing, quality, repeats, toxicity
+from qalyze.llm import archive, bpe, language_model, near_duplicates, neighbours, packing, quality, repeats, toxicity
 from qalyze.session import checkpoint_root
 
 
@@ -81,3 +81,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cut passages of 20 words and more from every place but their first, and return digests of what stays."""
     found = repeats.remove_repeats(_read(spark, tables_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a language model that has not seen a tenth of them, chosen by a hash of their id."""
+    scored = language_model.score_documents(_read(spark, tables_dir, "documents"), "crc32(cast(id AS string)) % 10 = 0")
+    return scored.withColumnRenamed("id", "doc_id")
