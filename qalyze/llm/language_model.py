@@ -262,7 +262,7 @@ def score_documents(docs: DataFrame, held_out: str, id_col: str = "doc_id", text
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     texts = texts.withColumn("held_out", F.expr(held_out))
-    buckets = 2 * max(8, docs.rdd.getNumPartitions())
+    buckets = 2 * max(32, docs.rdd.getNumPartitions())
     model, seats = fit(texts, buckets)
     names, counts, scores = _frequent(model, seats)
     base = model.base(counts)
