@@ -45,8 +45,11 @@ TEMPLATES = {
 }
 
 GRADING_TEMPLATE = (
-    "Valuta la risposta seguente da 1 a 10 considerando pertinenza, completezza, coerenza e leggibilita', "
-    "tenendo conto della domanda e del contesto fornito.\n"
+    "Assegna un solo voto da 1 a 10 alla risposta in fondo, secondo questi criteri:\n"
+    "- pertinenza: risponde a cio' che viene chiesto\n"
+    "- completezza: usa quanto il contesto offre\n"
+    "- coerenza: non si contraddice\n"
+    "- leggibilita': si capisce alla prima lettura\n"
     "Rispondi con una riga nel formato \"Voto: N\" seguita da una breve motivazione.\n\n"
     "Domanda: %s\n\nContesto:\n%s\n\nRisposta da valutare:\n%s\n"
 )
@@ -84,8 +87,8 @@ def generate(prompts: DataFrame, model_factory: Callable[[], Callable[..., str]]
              output_col: str = "generated", concurrency: int | None = None) -> DataFrame:
     """One completion per row: ``keep`` columns, ``output_col`` (NULL on failure) and ``error``.
 
-    ``concurrency`` caps the number of tasks calling the model at once (the rows are spread over
-    that many partitions), for services with a rate limit.
+    Rows are spread over ``concurrency`` tasks that call the model at once; the default is one for
+    each core, and services with a rate limit need fewer. Rows without a prompt make no call.
     """
     opts = dict(GENERATION_OPTIONS if options is None else options)
     keep = list(keep)
@@ -95,6 +98,10 @@ def generate(prompts: DataFrame, model_factory: Callable[[], Callable[..., str]]
         for batch in batches:
             outs, errors = [], []
             for prompt in batch[prompt_col]:
+                if prompt is None:
+                    outs.append(None)
+                    errors.append(None)
+                    continue
                 try:
                     outs.append(model(prompt, **opts))
                     errors.append(None)
@@ -109,21 +116,20 @@ def generate(prompts: DataFrame, model_factory: Callable[[], Callable[..., str]]
     schema = StructType(prompts.select(*keep).schema.fields
                         + [StructField(output_col, StringType()), StructField("error", StringType())])
     rows = prompts.select(*keep, prompt_col)
-    if concurrency:
-        rows = rows.repartition(concurrency)
+    rows = rows.repartition(concurrency or prompts.sparkSession.sparkContext.defaultParallelism)
     return rows.mapInPandas(run, schema)
 
 
 def grading_prompts(answers: DataFrame) -> DataFrame:
-    """Add ``grading_prompt`` from question, context and generated answer."""
-    return answers.withColumn("grading_prompt", F.format_string(
-        GRADING_TEMPLATE, F.col("question"), F.coalesce(F.col("context"), F.lit("")),
-        F.coalesce(F.col("generated"), F.lit(""))))
+    """Add ``grading_prompt`` from question, context and generated answer; NULL if there is no answer."""
+    return answers.withColumn("grading_prompt", F.when(F.col("generated").isNotNull(), F.format_string(
+        GRADING_TEMPLATE, F.col("question"), F.coalesce(F.col("context"), F.lit("")), F.col("generated"))))
 
 
 def parse_score(text) -> F.Column:
     """The 1-10 score of a grader reply ('Voto: 7', or the first number from 1 to 10)."""
-    labelled = F.regexp_extract(text, r"(?i)voto\D{0,3}(10|[1-9])\b", 1)
+    after_colon = F.regexp_extract(text, r"(?i)voto[^:\n]*:\s*(10|[1-9])\b", 1)
+    labelled = F.when(after_colon != "", after_colon).otherwise(F.regexp_extract(text, r"(?i)voto\D{0,3}(10|[1-9])\b", 1))
     bare = F.regexp_extract(text, r"\b(10|[1-9])\b", 1)
     return F.when(labelled != "", labelled).otherwise(F.when(bare != "", bare)).try_cast("int")
 

@@ -47,6 +47,7 @@ class CellIndex:
     min_cos: np.ndarray
     payload: tuple[str, ...]
     dim: int
+    probes: int = 1  # cells that a shortlist search must scan for the recall measured on a sample
 
     @property
     def total(self) -> int:
@@ -132,8 +133,12 @@ def _lloyd_step(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
 
 def build_index(corpus: DataFrame, vector: str = "embedding", payload: Sequence[str] = ("url",),
                 dim: int = DIMENSION, cells: int | None = None, max_cells: int = 32768,
-                train_rows_per_cell: int = 64, iterations: int = 2, seed: int = 17) -> CellIndex:
-    """Partition the valid vectors of ``corpus`` into cells (see the module docstring)."""
+                train_rows_per_cell: int = 64, iterations: int = 2, seed: int = 17,
+                probe_sample: int = 10_000) -> CellIndex:
+    """Partition the valid vectors of ``corpus`` into cells (see the module docstring).
+
+    ``probe_sample`` bounds the rows on which the number of cells for a shortlist search is measured.
+    """
     spark = corpus.sparkSession
     checkpoint_root(spark)
     payload = tuple(payload)
@@ -180,13 +185,37 @@ def build_index(corpus: DataFrame, vector: str = "embedding", payload: Sequence[
     for r in stats:
         sizes[r.cell] = r.n
         min_cos[r.cell] = r.m
-    return CellIndex(members, centroids, sizes, min_cos, payload, dim)
+    sample = (members.select("vec", "cell", F.xxhash64("vec", "salt").alias("h")).orderBy("h").limit(probe_sample)
+              .select("vec", "cell").toPandas())
+    probes = measured_probes(_matrix(sample["vec"], dim), sample["cell"].to_numpy(), centroids)
+    return CellIndex(members, centroids, sizes, min_cos, payload, dim, probes)
 
 
-def _first_cells(order_row: np.ndarray, sizes: np.ndarray, target: int) -> np.ndarray:
+def measured_probes(vectors: np.ndarray, cells: np.ndarray, centroids: np.ndarray, k: int = 10, recall: float = 0.97,
+                    queries: int = 500) -> int:
+    """How many of its closest cells a query must scan to find ``recall`` of its ``k`` nearest vectors.
+
+    Measured on sampled unit vectors with their cells. Neighbours within a sample are farther off
+    than those in the whole corpus, so the figure errs on the side of more cells.
+    """
+    asked = vectors[:queries]
+    if len(vectors) < 2:
+        return 1
+    sims = asked @ vectors.T
+    sims[np.arange(len(asked)), np.arange(len(asked))] = -np.inf
+    k = min(k, len(vectors) - 1)
+    near = np.argpartition(-sims, k - 1, axis=1)[:, :k]
+    to_cells = asked @ centroids.T
+    reached = np.take_along_axis(to_cells, cells[near], axis=1)
+    closer = np.array([np.searchsorted(np.sort(-row), -found) for row, found in zip(to_cells, reached)])
+    return int(np.quantile(closer, recall, method="higher")) + 1
+
+
+def _first_cells(order_row: np.ndarray, sizes: np.ndarray, target: int, least: int = 1) -> np.ndarray:
+    """The closest cells: at least ``least``, and enough to hold ``target`` rows."""
     cum = np.cumsum(sizes[order_row])
     stop = int(np.searchsorted(cum, target, side="left"))
-    return order_row[: min(stop + 1, len(order_row))]
+    return order_row[: min(max(stop + 1, least), len(order_row))]
 
 
 def block_layout(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -212,11 +241,12 @@ def block_layout(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarr
     return first, count
 
 
-def _probe_rows(questions: DataFrame, index: CellIndex, target: int, second_pass: bool, capacity: int) -> DataFrame:
+def _probe_rows(questions: DataFrame, index: CellIndex, target: int, second_pass: bool, capacity: int,
+                least: int = 1) -> DataFrame:
     """(question_id, block, cells, qvec): the blocks a question must scan and, per block, the cells
     of that block it scans.
 
-    First pass: the closest cells holding at least ``target`` rows. Second pass (needs column
+    First pass: the ``least`` closest cells, and more until they hold ``target`` rows. Second pass (needs column
     ``kth``): the other non-empty cells whose score bound reaches the provisional k-th score.
     """
     spark = questions.sparkSession
@@ -226,7 +256,7 @@ def _probe_rows(questions: DataFrame, index: CellIndex, target: int, second_pass
 
     def cells_to_scan(sims: np.ndarray, sizes: np.ndarray, radius: np.ndarray, kth: float | None) -> np.ndarray:
         order = np.argsort(-sims, kind="stable")
-        first = _first_cells(order, sizes, target)
+        first = _first_cells(order, sizes, target, least)
         if kth is None:
             return first[sizes[first] > 0]
         angle = np.arccos(np.clip(sims, -1.0, 1.0))
@@ -350,7 +380,8 @@ def search(index: CellIndex, questions: DataFrame, k: int = 10, exact: bool = Tr
 
     ``questions`` needs ``question_id`` and a vector column; invalid vectors are skipped. Ties are
     broken by the first ``keep`` column (the url) ascending. The shortlist of the first pass covers
-    the closest cells holding at least ``probe_factor * num_candidates`` rows; with ``exact`` a
+    the closest cells holding at least ``probe_factor * num_candidates`` rows, and without ``exact``
+    as many cells as the index has measured to be needed, whatever the size of the corpus; with ``exact`` a
     second pass scans every other cell whose bound can still reach the k-th score.
     """
     keep = list(keep or index.payload)
@@ -358,7 +389,8 @@ def search(index: CellIndex, questions: DataFrame, k: int = 10, exact: bool = Tr
     qs = valid_vectors(questions, vector, ("question_id",), index.dim).withColumnRenamed("vec", "qvec")
     qs = materialize(qs, "questions")
     target = max(k, num_candidates * probe_factor)
-    first_probes = materialize(_probe_rows(qs, index, target, False, block_rows), "probes")
+    least = 1 if exact else index.probes
+    first_probes = materialize(_probe_rows(qs, index, target, False, block_rows, least), "probes")
     first = _top_k(_scored_blocks(first_probes, index, keep, k, block_rows, max_question_rows), k, keep[0])
     if not exact:
         return first.select("question_id", "rank", *keep, "score")

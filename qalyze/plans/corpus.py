@@ -17,9 +17,9 @@ def _qa(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "qa_records")
 
 
-def qa_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Corpus answers per source site, classified from each answer's url."""
-    return ops.qa_by_platform(_qa(spark, tables_dir))
+def qa_by_platform(spark: SparkSession, tables_dir: str, **rules) -> DataFrame:
+    """Corpus answers per source site, classified from each answer's url; ``rules`` go to the operator."""
+    return ops.qa_by_platform(_qa(spark, tables_dir), **rules)
 
 
 def qa_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def refresh_reports(qa: DataFrame, gazetteer: DataFrame, root: str, parallel_job
 
     def write_and_count(item: tuple[str, DataFrame]) -> tuple[str, int]:
         name, frame = item
-        return name, overwrite_parquet(frame, f"{root}/{name}", partitions=1).count()
+        return name, overwrite_parquet(frame, f"{root}/{name}").count()
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
         counts = list(pool.map(write_and_count, report_frames(qa, gazetteer).items()))

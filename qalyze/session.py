@@ -68,8 +68,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def source_tag(path: str) -> str:
-    """Short stable tag of an input folder, used to keep outputs of different inputs apart."""
-    return hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:12]
+    """Short stable tag of an input folder, used to keep outputs of different inputs apart.
+
+    Paths with a scheme are taken as they are, so a job gets the same tag from any working folder.
+    """
+    whole = path.rstrip("/") if "://" in path else os.path.abspath(path)
+    return hashlib.sha1(whole.encode("utf-8")).hexdigest()[:12]
 
 
 def table_path(spark: SparkSession, name: str, tables_dir: str | None = None) -> str:
@@ -114,6 +118,15 @@ def stage(df, name: str):
     return df.sparkSession.read.parquet(path)
 
 
+def assert_progress_kept(spark: SparkSession, output_path: str, progress_path: str) -> None:
+    """Refuse to start a stream whose output has history but whose progress is gone.
+
+    It would read all files again and lose or repeat rows.
+    """
+    if path_exists(spark, output_path) and not path_exists(spark, progress_path):
+        raise ValueError(f"{output_path} holds a stream's output, but its progress in {progress_path} is missing")
+
+
 def assert_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to replace ``path`` unless it is absent, empty, or a table Spark wrote there.
 

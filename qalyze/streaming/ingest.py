@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from qalyze.operators import scrapes as ops
-from qalyze.session import checkpoint_root, source_tag, table_path
+from qalyze.session import assert_progress_kept, table_path
 from qalyze.sources.tables import SCRAPED_ANSWERS
 
 
@@ -33,6 +33,7 @@ def corpus_stream(records: DataFrame) -> DataFrame:
 
 def start_ingest(records: DataFrame, corpus_path: str, checkpoint_path: str, available_now: bool = True):
     """Start appending structured rows to ``corpus_path``; returns the StreamingQuery."""
+    assert_progress_kept(records.sparkSession, corpus_path, checkpoint_path)
     writer = (corpus_stream(records).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -41,10 +42,9 @@ def start_ingest(records: DataFrame, corpus_path: str, checkpoint_path: str, ava
 
 def scraped_answers_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the ``scraped_answers`` files of ``tables_dir`` as a stream until caught up; returns
-    the corpus as read back from the sink."""
-    tag = source_tag(tables_dir)
+    the corpus as read back from the sink. Progress is kept beside the sink, not in scratch space."""
     corpus_path = table_path(spark, "corpus_stream", tables_dir)
-    checkpoint_path = f"{checkpoint_root(spark)}/qalyze-streams/{tag}/corpus_stream"
+    checkpoint_path = f"{corpus_path}_progress"
     records = scraped_records_stream(spark, tables_dir, file_glob="scraped_answers*.parquet")
     query = start_ingest(records, corpus_path, checkpoint_path)
     query.awaitTermination()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from qalyze.operators import retrieval
-from qalyze.session import assert_replaceable, checkpoint_root, source_tag, table_path
+from qalyze.session import assert_progress_kept, assert_replaceable, table_path
 from qalyze.sources.tables import USER_QUESTIONS, read_table
 
 
@@ -19,6 +19,8 @@ def start_retrieval(questions: DataFrame, index: retrieval.CellIndex, output_pat
                     k: int = 10, available_now: bool = True):
     """Start writing the top-k hits of every arriving question; returns the StreamingQuery."""
 
+    assert_progress_kept(questions.sparkSession, output_path, checkpoint_path)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         hits = retrieval.search(index, batch, k=k, exact=True)
         folder = f"{output_path}/batch_id={batch_id}"
@@ -31,10 +33,11 @@ def start_retrieval(questions: DataFrame, index: retrieval.CellIndex, output_pat
 
 
 def user_questions_stream_retrieval(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Search every ``user_questions`` row as it arrives; returns all hits written so far."""
-    tag = source_tag(tables_dir)
+    """Search every ``user_questions`` row as it arrives; returns all hits written so far.
+
+    Progress is kept beside the hits, not in scratch space."""
     output_path = table_path(spark, "question_hits_stream", tables_dir)
-    checkpoint_path = f"{checkpoint_root(spark)}/qalyze-streams/{tag}/question_hits"
+    checkpoint_path = f"{output_path}_progress"
     index = retrieval.build_index(read_table(spark, tables_dir, "qa_records"), payload=("url",))
     questions = (spark.readStream.schema(USER_QUESTIONS).option("pathGlobFilter", "user_questions*.parquet")
                  .parquet(tables_dir))
