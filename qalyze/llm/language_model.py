@@ -281,7 +281,8 @@ def score_documents(docs: DataFrame, held_out: str, id_col: str = "doc_id", text
                 at, hit = look_up(words)
                 at, own, contexts, n = at[hit], row[hit], contexts[hit], b - a
                 columns = [np.bincount(row, minlength=n), np.bincount(own, minlength=n),
-                           np.bincount(own, weights=base[at], minlength=n), np.bincount(own, weights=scores[at, contexts], minlength=n)]
+                           np.bincount(own, weights=base[at], minlength=n).astype(np.float64),
+                           np.bincount(own, weights=scores[at, contexts], minlength=n).astype(np.float64)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), *map(pa.array, columns)],
                                                  names=["id", "n_tokens", "n_known", "base_score", "score"])
 
