@@ -170,12 +170,19 @@ def search(vectors: DataFrame, is_query: str, k: int = 20, id_col: str = "vec_id
                 part = router.scores(_matrix(batch.column(1))).argmax(axis=1)
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(part.astype(np.int32))], names=["id", "vector", "part"])
 
-    def floor(queries: np.ndarray) -> np.ndarray:
-        """A score that the k-th nearest vector of each query reaches at least, as the sample alone has that many."""
+    homes = router.scores(known).argmax(axis=1)
+
+    def floor(queries: np.ndarray, parts: np.ndarray) -> np.ndarray:
+        """A score that the k-th nearest vector in the visited partitions reaches, as their part of the sample has that many."""
         if len(known) <= k:
             return np.full(len(queries), -np.inf)
-        return np.concatenate([np.partition(queries[at:at + 64] @ known.T, len(known) - k - 1, axis=1)[:, len(known) - k - 1]
-                               for at in range(0, len(queries), 64)])
+        out = []
+        for at in range(0, len(queries), 64):
+            seen = np.zeros((len(queries[at:at + 64]), partitions), dtype=bool)
+            np.put_along_axis(seen, parts[at:at + 64], True, axis=1)
+            score = np.where(seen[:, homes], queries[at:at + 64] @ known.T, -np.inf)
+            out.append(np.partition(score, len(known) - k - 1, axis=1)[:, len(known) - k - 1])
+        return np.concatenate(out)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,7 +190,7 @@ def search(vectors: DataFrame, is_query: str, k: int = 20, id_col: str = "vec_id
                 parts = np.argsort(-router.scores(_matrix(batch.column(1))), axis=1, kind="stable")[:, :router.visits]
                 row = np.repeat(np.arange(batch.num_rows), parts.shape[1])
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
-                                                  pa.array(parts.ravel().astype(np.int32)), pa.array(floor(_matrix(batch.column(1)))[row])],
+                                                  pa.array(parts.ravel().astype(np.int32)), pa.array(floor(_matrix(batch.column(1)), parts)[row])],
                                                  names=["id", "vector", "part", "floor"])
 
     def compare(queries: pa.Table, block: pa.Table) -> pa.Table:
