@@ -283,7 +283,7 @@ def score_documents(docs: DataFrame, held_out: str, id_col: str = "doc_id", text
                 columns = [np.bincount(row, minlength=n), np.bincount(own, minlength=n),
                            np.bincount(own, weights=base[at], minlength=n).astype(np.float64),
                            np.bincount(own, weights=scores[at, contexts], minlength=n).astype(np.float64)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), *map(pa.array, columns)],
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64())))],
                                                  names=["id", "n_tokens", "n_known", "base_score", "score"])
 
     def send_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -324,8 +324,8 @@ def score_documents(docs: DataFrame, held_out: str, id_col: str = "doc_id", text
         size = len(found)
         return pa.table({"id": pa.array(found, pa.int64()), "n_tokens": pa.array(np.zeros(size, np.int64)),
                          "n_known": pa.array(np.bincount(inverse, weights=n > 0, minlength=size).astype(np.int64)),
-                         "base_score": pa.array(np.bincount(inverse, weights=model.base(n), minlength=size)),
-                         "score": pa.array(np.bincount(inverse, weights=score, minlength=size))})
+                         "base_score": pa.array(np.bincount(inverse, weights=model.base(n), minlength=size), pa.float64()),
+                         "score": pa.array(np.bincount(inverse, weights=score, minlength=size), pa.float64())})
 
     frequent = texts.mapInArrow(score_frequent, sums)
     rare = texts.mapInArrow(send_rare, "bucket long, ids binary, names binary, contexts binary")
