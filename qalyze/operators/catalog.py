@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qalyze.functions.text import strip_ws
@@ -47,6 +47,19 @@ def _count(name: str):
     return F.count(F.lit(1)).alias(name)
 
 
+def largest(report: DataFrame, measure: str, keys: Sequence[str], k: int | None) -> DataFrame:
+    """The ``k`` rows of a grouped report with the largest measure, ties by its keys; without ``k`` all rows."""
+    return report if k is None else report.orderBy(F.desc(measure), *keys).limit(k)
+
+
+def number_ranks(top: DataFrame, report: str, measure: str, keys: Sequence[str]) -> DataFrame:
+    """The few rows of a ranked report in the layout all reports share: (report, rank, name, detail, value)."""
+    rank = F.row_number().over(Window.orderBy(F.desc(measure), *keys))
+    detail = F.col(keys[1]) if len(keys) > 1 else F.lit(None)
+    return top.select(F.lit(report).alias("report"), rank.alias("rank"), F.col(keys[0]).cast("string").alias("name"),
+                      detail.cast("string").alias("detail"), F.col(measure).cast("double").alias("value"))
+
+
 # ---- games ---------------------------------------------------------------------------------
 
 def games_title_counts(games: DataFrame) -> DataFrame:

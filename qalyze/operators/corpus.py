@@ -143,8 +143,8 @@ def doctor_activity_profile(qa: DataFrame, rules=PLATFORM_RULES) -> DataFrame:
     return (qa.filter(F.col("doctor").isNotNull())
             .groupBy("doctor")
             .agg(_count("answers"),
-                 F.size(F.collect_set("specialization")).cast("bigint").alias("specializations"),
-                 F.size(F.collect_set("location")).cast("bigint").alias("locations"),
+                 F.count_distinct("specialization").alias("specializations"),
+                 F.count_distinct("location").alias("locations"),
                  F.min("question_date").alias("first_question_date"),
                  F.max("question_date").alias("last_question_date"),
                  F.sort_array(F.collect_set(platform_of(F.col("url"), rules))).alias("platforms")))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"\w+", re.UNICODE)
+_LETTERS_AND_DIGITS = re.compile(r"[^\W_]+", re.UNICODE)
 
 
 def embed_column(text: Column, encoder_factory: Callable[[], Callable[[Sequence[str]], Sequence]]) -> Column:
@@ -56,3 +58,16 @@ class HashedTokenEncoder:
 
 def hashed_token_encoder_factory() -> HashedTokenEncoder:
     return HashedTokenEncoder()
+
+
+class WordCountEncoder:
+    """Counts of lower-cased words in ``dim`` elements; a word's CRC-32 modulo ``dim`` says in which.
+
+    Words are runs of letters and digits, so neither their order nor what separates them matters.
+    """
+
+    dim = 256
+
+    def __call__(self, texts: Sequence[str]) -> list[np.ndarray]:
+        return [np.bincount([zlib.crc32(w.encode("utf-8")) % self.dim for w in _LETTERS_AND_DIGITS.findall(text.lower())],
+                            minlength=self.dim).astype(np.float32) for text in texts]

@@ -66,7 +66,8 @@ def build_prompts(questions: DataFrame, hits: DataFrame, answers: DataFrame) ->
     context lists each hit's answer once, in rank order; it is assembled per question after a
     shuffle on question_id, and each collected list holds at most k entries.
     """
-    one_answer = answers.groupBy("url").agg(F.min("answer").alias("answer"))
+    found = answers.join(hits.select("url").distinct(), "url", "left_semi")
+    one_answer = found.groupBy("url").agg(F.min("answer").alias("answer"))
     ranked = hits.join(one_answer, "url", "left")
     context = (ranked.groupBy("question_id")
                .agg(F.sort_array(F.collect_list(F.struct("rank", "answer"))).alias("_hits")))
@@ -145,26 +146,31 @@ def grade(answers: DataFrame, model_factory: Callable[[], Callable[..., str]],
 
 # ---- deterministic offline models -------------------------------------------------------------
 
-_CONTEXT_LINE = re.compile(r"^\[(\d+)\] (.*)$", re.MULTILINE)
+_PASSAGE_START = re.compile(r"^\[\d+\] ", re.MULTILINE)
 _WORD = re.compile(r"\w+", re.UNICODE)
 
 
 class ExtractiveResponder:
-    """Offline stand-in for a language model: answers with the best-ranked context passage.
+    """Offline stand-in for a language model: answers with sentences of the context.
 
-    Greets, quotes the first sentences of passage [1] and closes; without context it gives the
-    refusal. Deterministic, so a pipeline run without a served model is reproducible.
+    Greets, quotes the sentences of all passages that share most words with the question (the
+    earlier one if equal) and closes; without context it gives the refusal. Deterministic, so a
+    pipeline run without a served model is reproducible.
     """
 
     def __init__(self, max_sentences: int = 3):
         self.max_sentences = max_sentences
 
     def __call__(self, prompt: str, **options) -> str:
-        passages = [text for _, text in _CONTEXT_LINE.findall(prompt or "") if text.strip()]
+        context, _, question = (prompt or "").rpartition("Domanda:")
+        passages = [text.strip() for text in _PASSAGE_START.split(context)[1:] if text.strip()]
         if not passages:
             return REFUSAL
-        sentences = re.split(r"(?<=[.!?])\s+", passages[0].strip())
-        body = " ".join(sentences[: self.max_sentences])
+        sentences = [s for text in passages for s in re.split(r"(?<=[.!?])\s+", text)]
+        asked = set(_WORD.findall(question.lower()))
+        shared = [len(asked & set(_WORD.findall(s.lower()))) for s in sentences]
+        best = sorted(range(len(sentences)), key=lambda i: -shared[i])[: self.max_sentences]
+        body = " ".join(sentences[i] for i in sorted(best))
         limit = int(options.get("max_tokens", 1000))
         words = body.split()
         return "Buongiorno, " + " ".join(words[:limit]) + "\nCordiali saluti."

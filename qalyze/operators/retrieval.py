@@ -404,6 +404,21 @@ def search(index: CellIndex, questions: DataFrame, k: int = 10, exact: bool = Tr
     return _top_k(merged, k, keep[0]).select("question_id", "rank", *keep, "score")
 
 
+def doctors_of_hits(hits: DataFrame) -> DataFrame:
+    """The doctors behind each question's hits, best first.
+
+    ``hits``: question_id, doctor, specialization, location, score, at most k rows a question, so all
+    lists are short. Returns (question_id, rank, doctor, answers, best_score, specializations, locations).
+    """
+    found = hits.where("doctor IS NOT NULL").groupBy("question_id", "doctor").agg(
+        F.count(F.lit(1)).alias("answers"), F.max("score").alias("best_score"),
+        F.sort_array(F.collect_set("specialization")).alias("specializations"),
+        F.sort_array(F.collect_set("location")).alias("locations"))
+    w = Window.partitionBy("question_id").orderBy(F.desc("best_score"), "doctor")
+    return found.select("question_id", F.row_number().over(w).alias("rank"), "doctor", "answers", "best_score",
+                        "specializations", "locations")
+
+
 def search_one(corpus: DataFrame, query: Sequence[float], k: int = 10, vector: str = "embedding",
                keep: Sequence[str] = ("url",), dim: int = DIMENSION) -> DataFrame:
     """Top-k rows for a single query vector: one scan, each row scored once, a top-k merge.

@@ -7,6 +7,7 @@ first, so each game job reads all twelve columns of ``game_sales``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -79,21 +80,62 @@ def movies_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- game reports ---------------------------------------------------------------------------
 
-def games_title_counts(spark: SparkSession, tables_dir: str, nulls: str = "drop_rows") -> DataFrame:
+#: Reports that can be ranked: measure, keys that break ties, and rows in the rankings report.
+RANKINGS = {
+    "games_title_counts": ("games", ("title",), 10),
+    "games_genre_avg_sales": ("avg_global_sales", ("genre",), 4),
+    "games_publisher_genre_counts": ("games", ("publisher", "genre"), 10),
+    "games_publisher_yearly_avg": ("avg_global_sales", ("year",), 5),
+    "games_platform_year_counts": ("games", ("platform", "year"), 20),
+    "games_publisher_totals": ("total_global_sales", ("publisher",), 10),
+}
+
+
+def _ranked(report: DataFrame, name: str, k: int | None) -> DataFrame:
+    """The first ``k`` rows of a report by its measure, or all rows in no order."""
+    measure, keys, _ = RANKINGS[name]
+    return cat.largest(report, measure, keys, k)
+
+
+def games_rankings_report(spark: SparkSession, tables_dir: str, rows: dict[str, int] | None = None) -> DataFrame:
+    """The leading titles, genres, publishers, years and platforms in one table.
+
+    ``rows`` changes how many rows single reports give, e.g. ``{"games_title_counts": 25}``.
+    """
+    jobs = {
+        "games_title_counts": games_title_counts,
+        "games_genre_avg_sales": games_genre_avg_sales,
+        "games_publisher_genre_counts": games_publisher_genre_counts,
+        "games_publisher_yearly_avg": games_publisher_yearly_avg,
+        "games_platform_year_counts": games_platform_year_counts,
+        "games_publisher_totals": games_publisher_totals,
+    }
+    parts = [cat.number_ranks(job(spark, tables_dir, k=(rows or {}).get(name, RANKINGS[name][2])), name, *RANKINGS[name][:2])
+             for name, job in jobs.items()]
+    return reduce(DataFrame.union, parts)
+
+
+def games_title_counts(spark: SparkSession, tables_dir: str, nulls: str = "drop_rows",
+                       k: int | None = None) -> DataFrame:
     """Releases per game title (exact titles), showing which titles appear on the most platforms."""
-    return cat.games_title_counts(clean_games(spark, tables_dir, nulls, ('title',)))
+    report = cat.games_title_counts(clean_games(spark, tables_dir, nulls, ('title',)))
+    return _ranked(report, "games_title_counts", k)
 
 
-def games_genre_avg_sales(spark: SparkSession, tables_dir: str, nulls: str = "drop_rows") -> DataFrame:
+def games_genre_avg_sales(spark: SparkSession, tables_dir: str, nulls: str = "drop_rows",
+                          k: int | None = None) -> DataFrame:
     """Mean global sales per game genre."""
-    return cat.games_genre_avg_sales(clean_games(spark, tables_dir, nulls, ('genre', 'global_sales')))
+    report = cat.games_genre_avg_sales(clean_games(spark, tables_dir, nulls, ('genre', 'global_sales')))
+    return _ranked(report, "games_genre_avg_sales", k)
 
 
 def games_publisher_genre_counts(spark: SparkSession, tables_dir: str,
                                  genres: Sequence[str] = ("Platform", "Role-Playing", "Misc"),
-                                 nulls: str = "drop_rows") -> DataFrame:
+                                 nulls: str = "drop_rows",
+                                 k: int | None = None) -> DataFrame:
     """Releases per publisher and genre, for the listed genres."""
-    return cat.games_publisher_genre_counts(clean_games(spark, tables_dir, nulls, ('publisher',)), genres)
+    report = cat.games_publisher_genre_counts(clean_games(spark, tables_dir, nulls, ('publisher',)), genres)
+    return _ranked(report, "games_publisher_genre_counts", k)
 
 
 def games_publishers_in_genre(spark: SparkSession, tables_dir: str, genre: str = "Platform",
@@ -115,14 +157,18 @@ def games_segment_avg_keyed(spark: SparkSession, tables_dir: str, publisher: str
 
 
 def games_publisher_yearly_avg(spark: SparkSession, tables_dir: str, publisher: str = DEFAULT_PUBLISHER,
-                               nulls: str = "drop_rows") -> DataFrame:
+                               nulls: str = "drop_rows",
+                               k: int | None = None) -> DataFrame:
     """Mean global sales per release year for one publisher."""
-    return cat.games_publisher_yearly_avg(clean_games(spark, tables_dir, nulls, ('global_sales',)), publisher)
+    report = cat.games_publisher_yearly_avg(clean_games(spark, tables_dir, nulls, ('global_sales',)), publisher)
+    return _ranked(report, "games_publisher_yearly_avg", k)
 
 
-def games_platform_year_counts(spark: SparkSession, tables_dir: str, nulls: str = "drop_rows") -> DataFrame:
+def games_platform_year_counts(spark: SparkSession, tables_dir: str, nulls: str = "drop_rows",
+                               k: int | None = None) -> DataFrame:
     """Releases per platform and year."""
-    return cat.games_platform_year_counts(clean_games(spark, tables_dir, nulls, ()))
+    report = cat.games_platform_year_counts(clean_games(spark, tables_dir, nulls, ()))
+    return _ranked(report, "games_platform_year_counts", k)
 
 
 def games_region_avgs(spark: SparkSession, tables_dir: str, nulls: str = "drop_rows") -> DataFrame:
@@ -130,9 +176,11 @@ def games_region_avgs(spark: SparkSession, tables_dir: str, nulls: str = "drop_r
     return cat.games_region_avgs(clean_games(spark, tables_dir, nulls, ()))
 
 
-def games_publisher_totals(spark: SparkSession, tables_dir: str, nulls: str = "drop_rows") -> DataFrame:
+def games_publisher_totals(spark: SparkSession, tables_dir: str, nulls: str = "drop_rows",
+                           k: int | None = None) -> DataFrame:
     """Regional and global sales totals per publisher, to rank publishers by sales."""
-    return cat.games_publisher_totals(clean_games(spark, tables_dir, nulls, ()))
+    report = cat.games_publisher_totals(clean_games(spark, tables_dir, nulls, ()))
+    return _ranked(report, "games_publisher_totals", k)
 
 
 def games_hits(spark: SparkSession, tables_dir: str, review_above: float = 8, sales_above: float = 20,
@@ -266,6 +314,25 @@ GAMES_PUBLISHER_TOTALS_SQL = (
     "sum(jp_sales) AS total_jp_sales, sum(other_sales) AS total_other_sales, "
     f"sum(global_sales) AS total_global_sales FROM ({CLEAN_GAMES_SQL}) GROUP BY publisher")
 
+
+
+def _ranking_sql(name: str, report_sql: str) -> str:
+    measure, keys, rows = RANKINGS[name]
+    detail = keys[1] if len(keys) > 1 else "NULL"
+    return (f"SELECT '{name}' AS report, CAST(row_number() OVER (ORDER BY {measure} DESC, {', '.join(keys)}) AS INTEGER) AS rank, "
+            f"CAST({keys[0]} AS VARCHAR) AS name, CAST({detail} AS VARCHAR) AS detail, CAST({measure} AS DOUBLE) AS value "
+            f"FROM ({report_sql}) QUALIFY rank <= {rows}")
+
+
+GAMES_RANKINGS_REPORT_SQL = " UNION ALL ".join(f"({_ranking_sql(name, sql)})" for name, sql in {
+    "games_title_counts": GAMES_TITLE_COUNTS_SQL,
+    "games_genre_avg_sales": GAMES_GENRE_AVG_SALES_SQL,
+    "games_publisher_genre_counts": GAMES_PUBLISHER_GENRE_COUNTS_SQL,
+    "games_publisher_yearly_avg": GAMES_PUBLISHER_YEARLY_AVG_SQL,
+    "games_platform_year_counts": GAMES_PLATFORM_YEAR_COUNTS_SQL,
+    "games_publisher_totals": GAMES_PUBLISHER_TOTALS_SQL,
+}.items())
+
 GAMES_HITS_SQL = (f"SELECT title, review, global_sales FROM ({CLEAN_GAMES_SQL}) "
                   "WHERE review > 8 AND global_sales > 20")
 

@@ -30,7 +30,7 @@ def prompts_with_context(spark: SparkSession, tables_dir: str, k: int = 10) -> D
     questions = answerable_questions(spark, tables_dir)
     corpus = read_table(spark, tables_dir, "qa_records")
     index = retrieval.build_index(corpus, payload=("url",))
-    hits = retrieval.search(index, questions, k=k, exact=True)
+    hits = retrieval.materialize(retrieval.search(index, questions, k=k, exact=True), "hits")
     return gen.build_prompts(questions, hits, corpus.select("url", "answer"))
 
 

@@ -3,11 +3,14 @@ for the questions of ``user_questions``."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalyze.functions.vectors import DIMENSION, is_valid
 from qalyze.operators import retrieval as ops
+from qalyze.operators.embedding import WordCountEncoder, embed_column
 from qalyze.sources.tables import read_table
 
 
@@ -45,6 +48,30 @@ def approx_vector_search(spark: SparkSession, tables_dir: str, num_candidates: i
                       num_candidates=num_candidates)
 
 
+def question_doctor_suggestions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For every asked question, the doctors who gave its k most similar answers: whom to turn to."""
+    index = corpus_index(spark, tables_dir, ("url", "doctor", "specialization", "location"))
+    return ops.doctors_of_hits(ops.search(index, read_table(spark, tables_dir, "user_questions"), k=k, exact=True))
+
+
+def question_text_search(spark: SparkSession, tables_dir: str, k: int = 10, encoder_factory: Callable = WordCountEncoder,
+                         dim: int = WordCountEncoder.dim,
+                         columns: Sequence[str] = ("answer", "doctor", "specialization")) -> DataFrame:
+    """The k most similar corpus answers of every asked question, by text alone: no stored vector is needed.
+
+    Questions and answers go through the same encoder, whose vectors have ``dim`` elements. ``columns`` of the
+    corpus are returned with each hit. They are fetched by url after the search, so long texts do not travel
+    through it.
+    """
+    corpus, questions = read_table(spark, tables_dir, "qa_records"), read_table(spark, tables_dir, "user_questions")
+    answers = corpus.select("url", embed_column(F.col("answer"), encoder_factory).alias("vector"))
+    asked = questions.select("question_id", embed_column(F.col("question"), encoder_factory).alias("vector"))
+    index = ops.build_index(answers, "vector", dim=dim)
+    hits = ops.materialize(ops.search(index, ops.materialize(asked, "asked"), k=k, vector="vector"), "hits")
+    rows = corpus.select("url", *columns).join(hits.select("url").distinct(), "url", "left_semi").dropDuplicates(["url"])
+    return hits.join(rows, "url").select("question_id", "rank", "url", *columns, "score")
+
+
 # ---- reference SQL (DuckDB) -----------------------------------------------------------------------
 
 def _valid(col: str) -> str:
@@ -68,3 +95,15 @@ VECTOR_SEARCH_SINGLE_SQL = (
     f"s AS (SELECT c.url, c.question, c.answer, {_SCORE} AS score FROM q, c) "
     "SELECT CAST(row_number() OVER (ORDER BY score DESC, url ASC) AS INTEGER) AS rank, url, question, answer, score "
     "FROM s QUALIFY rank <= 10")
+
+QUESTION_DOCTOR_SUGGESTIONS_SQL = (
+    f"WITH q AS (SELECT question_id, embedding FROM user_questions WHERE {_valid('embedding')}), "
+    f"c AS (SELECT url, doctor, specialization, location, embedding FROM qa_records WHERE {_valid('embedding')}), "
+    f"h AS (SELECT q.question_id, c.* EXCLUDE (embedding), {_SCORE} AS score FROM q, c "
+    "QUALIFY row_number() OVER (PARTITION BY question_id ORDER BY score DESC, url) <= 10), "
+    "d AS (SELECT question_id, doctor, count(*) AS answers, max(score) AS best_score, "
+    "coalesce(list_sort(list(DISTINCT specialization) FILTER (specialization IS NOT NULL)), []) AS specializations, "
+    "coalesce(list_sort(list(DISTINCT location) FILTER (location IS NOT NULL)), []) AS locations "
+    "FROM h WHERE doctor IS NOT NULL GROUP BY question_id, doctor) "
+    "SELECT question_id, CAST(row_number() OVER (PARTITION BY question_id ORDER BY best_score DESC, doctor) AS INTEGER) AS rank, "
+    "doctor, answers, best_score, specializations, locations FROM d")

@@ -163,21 +163,31 @@ def upsert_latest(batch: DataFrame, target_path: str, buckets: int = 32) -> Data
     partition overwrite), so the cost follows the batch, not the table. When earlier contents are
     read, the merged buckets are staged in the session's checkpoint folder first, so the write
     never reads the files it replaces. Returns the whole table as read back.
+
+    ``buckets`` is for a new table, about one for each GB expected. The table keeps the number in its
+    folder names, and later merges use it whatever they ask for.
     """
     spark = batch.sparkSession
     cols = SCRAPED_ANSWERS.fieldNames()
+    stored = StructType([*SCRAPED_ANSWERS.fields, StructField("buckets", IntegerType()), StructField("bucket", IntegerType())])
+    exists = path_exists(spark, target_path)
+    first = spark.read.schema(stored).parquet(target_path).select("buckets").first() if exists else None
+    if first is not None:
+        if first.buckets is None:
+            raise ValueError(f"{target_path} does not say how many buckets it has")
+        buckets = first.buckets
     keyed = batch.select(*cols).withColumn("bucket", F.pmod(F.xxhash64("url"), F.lit(buckets)).cast("int"))
     touched = sorted(r.bucket for r in keyed.select("bucket").distinct().collect())
     current = None
-    if path_exists(spark, target_path) and touched:
-        stored = StructType(SCRAPED_ANSWERS.fields + [StructField("bucket", IntegerType())])
+    if exists and touched:
         current = (spark.read.schema(stored).parquet(target_path)
                    .filter(F.col("bucket").isin(touched)).select(*cols, "bucket"))
     merged = ops.merge_latest(current, keyed)
     if current is not None:
         merged = stage(merged, "latest-merge")
     assert_replaceable(spark, target_path)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
+    merged = merged.withColumn("buckets", F.lit(buckets))
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("buckets", "bucket")
      .parquet(target_path))
     return spark.read.parquet(target_path).select(*cols)
 

@@ -13,17 +13,24 @@ from qalyze.session import assert_replaceable
 # Text values a spreadsheet export uses for "no value"; they become NULL on read.
 DEFAULT_MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
 
+# What the reader takes for NULL besides cells with nothing in them. Its own default, the empty text,
+# would turn quoted empty cells into NULL as well.
+UNUSED_TEXT = "\x00"
+
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
-             missing_tokens: Iterable[str] = DEFAULT_MISSING_TOKENS) -> DataFrame:
+             missing_tokens: Iterable[str] = DEFAULT_MISSING_TOKENS, multi_line: bool = True) -> DataFrame:
     """Read a headed CSV file or folder.
 
     Quoted fields may span lines (answers and questions are multi-line prose), so the reader runs
-    in multi-line mode with ``"`` as escape. Pass ``schema`` in production; without one the types
-    are inferred, which costs an extra pass. String cells equal to one of ``missing_tokens`` are
-    read as NULL.
+    in multi-line mode with ``"`` as escape; one task then reads each file. Without line breaks in
+    the values, ``multi_line=False`` lets Spark split large files. Pass ``schema`` in production;
+    without one the types are inferred, which costs an extra pass. A cell with nothing in it is
+    NULL, a quoted empty cell is an empty string, and string cells equal to one of
+    ``missing_tokens`` are read as NULL.
     """
-    reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    reader = (spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"')
+              .option("nullValue", UNUSED_TEXT)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)

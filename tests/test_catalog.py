@@ -22,6 +22,7 @@ CASES = [
     (jobs.games_platform_year_counts, jobs.GAMES_PLATFORM_YEAR_COUNTS_SQL),
     (jobs.games_region_avgs, jobs.GAMES_REGION_AVGS_SQL),
     (jobs.games_publisher_totals, jobs.GAMES_PUBLISHER_TOTALS_SQL),
+    (jobs.games_rankings_report, jobs.GAMES_RANKINGS_REPORT_SQL),
     (jobs.games_hits, jobs.GAMES_HITS_SQL),
     (jobs.games_top_hits, jobs.GAMES_TOP_HITS_SQL),
     (jobs.games_publisher_year_titles, jobs.GAMES_PUBLISHER_YEAR_TITLES_SQL),
@@ -124,3 +125,10 @@ def test_overwrite_refuses_a_folder_that_is_not_a_table(spark, scratch_dir):
     assert os.path.exists(f"{scratch_dir}/notes/todo.txt")
     assert overwrite_parquet(df, f"{scratch_dir}/table").count() == 1
     assert overwrite_parquet(df, f"{scratch_dir}/table").count() == 1
+
+
+def test_ranked_reports_break_ties_by_key(spark):
+    games = spark.createDataFrame([("b",), ("a",), ("c",), ("c",)], "title string")
+    top = cat.largest(cat.games_title_counts(games), "games", ("title",), 2)
+    assert [tuple(r) for r in top.collect()] == [("c", 2), ("a", 1)]
+    assert "TakeOrderedAndProject" in top._jdf.queryExecution().executedPlan().toString()

@@ -99,6 +99,21 @@ def test_extractive_model_refuses_without_context():
     assert re.search(r"Voto: \d+", gen.OverlapGrader()("Contesto:\nacqua\nRisposta da valutare:\nacqua"))
 
 
+def test_extractive_model_reads_every_passage_in_full():
+    context = "[1] Riposi. Dorma.\n[2] Saluti.\nPer la tosse prenda il miele."
+    reply = gen.ExtractiveResponder(max_sentences=1)(f"Contesto:\n{context}\n\nDomanda: Che fare per la tosse?\nRisposta:")
+    assert "Per la tosse prenda il miele." in reply and "Riposi" not in reply
+
+
+def test_score_after_colon_and_ungraded_failures(spark):
+    reply = spark.createDataFrame([("Voto (da 1 a 10): 8",)], "t string")
+    assert reply.select(gen.parse_score(F.col("t")).alias("s")).first().s == 8
+    answers = spark.createDataFrame([(1, "a", "b", None), (2, "a", "b", "b")],
+                                    "question_id bigint, question string, context string, generated string")
+    scores = {r.question_id: r.score for r in gen.grade(answers, gen.overlap_grader_factory).collect()}
+    assert scores[1] is None and scores[2] is not None
+
+
 def test_generation_concurrency_bounds_tasks(spark):
     prompts = spark.createDataFrame([(i, f"p{i}") for i in range(20)], "question_id bigint, prompt string")
     out = gen.generate(prompts, _failing_model_factory, concurrency=3)

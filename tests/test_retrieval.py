@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from qalyze.operators import retrieval as ops
+from qalyze.operators.embedding import WordCountEncoder
 from qalyze.plans import retrieval as jobs
 from qalyze.sources.tables import read_table
 from tests.oracle import assert_matches_sql, rows_of_spark, rows_of_sql
@@ -140,3 +142,39 @@ def test_bound_pruning_keeps_exact_results_on_clustered_vectors(spark):
         order = sorted(range(len(points)), key=lambda j: (-s[j], points[j][0]))[:5]
         want += [(q, r + 1, points[j][0], round(float(s[j]), 9)) for r, j in enumerate(order)]
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_doctor_suggestions_match_brute_force(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    assert_matches_sql(jobs.question_doctor_suggestions(spark, tables_dir), tables_dir, jobs.QUESTION_DOCTOR_SUGGESTIONS_SQL)
+
+
+def test_text_search_matches_brute_force(spark, odd):
+    encode = WordCountEncoder()
+
+    def vectors(table, key, text):
+        rows = [(r[key], v) for r in read_table(spark, odd, table).collect() if r[text]
+                for v in encode([r[text]]) if v.any()]
+        return [k for k, _ in rows], np.array([v / np.linalg.norm(v.astype(float)) for _, v in rows])
+
+    questions, q = vectors("user_questions", "question_id", "question")
+    urls, a = vectors("qa_records", "url", "answer")
+    scores = (1 + q @ a.T) / 2
+    found = {}
+    for r in jobs.question_text_search(spark, odd).orderBy("question_id", "rank").collect():
+        found.setdefault(r.question_id, []).append(r)
+    assert set(found) == set(questions)
+    for row, question in enumerate(questions):
+        hits = found[question]
+        assert [r.rank for r in hits] == list(range(1, 11))
+        assert np.allclose([r.score for r in hits], np.sort(scores[row])[::-1][:10], atol=1e-9)
+        own = {}
+        for url, score in zip(urls, scores[row]):
+            own[url] = score
+        assert np.allclose([own[r.url] for r in hits], [r.score for r in hits], atol=1e-9)
+
+
+def test_word_counts_ignore_order_and_spacing():
+    one, other = WordCountEncoder()(["Mal di  testa, forte!", "forte\ttesta MAL di"])
+    assert (one == other).all() and one.sum() == 4

@@ -66,3 +66,11 @@ def test_upsert_rerun_leaves_target_unchanged(spark, odd, scratch_dir):
     one_url = early.select("url").limit(1)
     touched = jobs.upsert_latest(scrapes.join(one_url, "url"), target, buckets=8)
     assert rows_of_spark(touched) == first
+
+
+def test_merge_keeps_the_bucket_count_of_the_table(spark, odd, scratch_dir):
+    scrapes = read_table(spark, odd, "scraped_answers")
+    target = f"{scratch_dir}/latest"
+    first = rows_of_spark(jobs.upsert_latest(scrapes, target, buckets=8))
+    again = jobs.upsert_latest(scrapes.limit(3), target, buckets=64)
+    assert rows_of_spark(again) == first

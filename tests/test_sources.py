@@ -18,9 +18,14 @@ def test_multiline_quoted_text_survives_a_csv_round_trip(spark, scratch_dir):
     df = spark.createDataFrame(rows, SCHEMA)
     csv_sink(df, f"{scratch_dir}/csv")
     back = csv_scan(spark, f"{scratch_dir}/csv", schema=df.schema, missing_tokens=())
-    # CSV keeps no separate empty string: '' is read back as NULL, everything else is unchanged.
-    expected = [(i, None if t == "" else t, x) for i, t, x in rows]
-    assert rows_of_spark(back) == rows_of_spark(spark.createDataFrame(expected, SCHEMA))
+    assert rows_of_spark(back) == rows_of_spark(df)
+
+
+def test_lines_can_be_read_apart(spark, scratch_dir):
+    df = spark.createDataFrame([(1, "", 1.5), (2, None, None), (3, 'un "testo", breve', 2.0)], SCHEMA)
+    csv_sink(df, f"{scratch_dir}/csv")
+    back = csv_scan(spark, f"{scratch_dir}/csv", schema=df.schema, missing_tokens=(), multi_line=False)
+    assert rows_of_spark(back) == rows_of_spark(df)
 
 
 def test_missing_tokens_become_null(spark, scratch_dir):
