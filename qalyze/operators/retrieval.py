@@ -27,12 +27,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from qalyze.functions.vectors import DIMENSION, dot, is_valid, norm
 from qalyze.session import checkpoint_root, stage
+from qalyze.sources.files import overwrite_parquet
 
 SCORE_SLACK = 1e-9
 
@@ -191,6 +192,30 @@ def build_index(corpus: DataFrame, vector: str = "embedding", payload: Sequence[
     return CellIndex(members, centroids, sizes, min_cos, payload, dim, probes)
 
 
+def save_index(index: CellIndex, path: str) -> DataFrame:
+    """Replace the index saved at ``path`` and return its rows as read back.
+
+    Rows lie sorted by cell, so that a search of few cells skips most row groups. What a search needs to know
+    of each cell is in the small table ``<path>_cells``.
+    """
+    cells = index.cells.sparkSession.createDataFrame(
+        [(c, index.centroids[c].tolist(), int(index.sizes[c]), float(index.min_cos[c]), index.probes)
+         for c in range(len(index.sizes))], "cell int, centroid array<double>, size long, min_cos double, probes int")
+    rows = overwrite_parquet(index.cells.repartitionByRange("cell", "salt").sortWithinPartitions("cell"), path)
+    overwrite_parquet(cells, f"{path.rstrip('/')}_cells", partitions=1)
+    return rows
+
+
+def load_index(spark: SparkSession, path: str) -> CellIndex:
+    """The index saved at ``path``; no vectors are read but those of the cells' centres."""
+    members = spark.read.parquet(path)
+    cells = spark.read.parquet(f"{path.rstrip('/')}_cells").orderBy("cell").collect()
+    centroids = np.array([c.centroid for c in cells])
+    payload = tuple(c for c in members.columns if c not in ("vec", "cell", "cos_centroid", "salt"))
+    return CellIndex(members, centroids, np.array([c["size"] for c in cells]), np.array([c.min_cos for c in cells]),
+                     payload, centroids.shape[1], cells[0].probes)
+
+
 def measured_probes(vectors: np.ndarray, cells: np.ndarray, centroids: np.ndarray, k: int = 10, recall: float = 0.97,
                     queries: int = 500) -> int:
     """How many of its closest cells a query must scan to find ``recall`` of its ``k`` nearest vectors.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from qalyze.functions.vectors import DIMENSION, is_valid
 from qalyze.operators import retrieval as ops
 from qalyze.operators.embedding import WordCountEncoder, embed_column
+from qalyze.session import table_path
 from qalyze.sources.tables import read_table
 
 
@@ -35,15 +36,32 @@ def corpus_index(spark: SparkSession, tables_dir: str, payload=("url",)) -> ops.
     return ops.build_index(read_table(spark, tables_dir, "qa_records"), payload=payload)
 
 
-def batch_vector_search(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Exact top-k corpus answers for every asked question."""
-    index = corpus_index(spark, tables_dir)
+def vector_index_build(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Save a search index over the corpus vectors, replacing the earlier one: (url, embedding, cell).
+
+    Pass ``target`` as ``index_path`` to the search jobs, which then build nothing.
+    """
+    rows = ops.save_index(corpus_index(spark, tables_dir), target or table_path(spark, "vector_index", tables_dir))
+    return rows.select("url", F.col("vec").alias("embedding"), "cell")
+
+
+def _index(spark: SparkSession, tables_dir: str, index_path: str | None) -> ops.CellIndex:
+    return ops.load_index(spark, index_path) if index_path else corpus_index(spark, tables_dir)
+
+
+def batch_vector_search(spark: SparkSession, tables_dir: str, k: int = 10, index_path: str | None = None) -> DataFrame:
+    """Exact top-k corpus answers for every asked question, from a saved index if ``index_path`` names one."""
+    index = _index(spark, tables_dir, index_path)
     return ops.search(index, read_table(spark, tables_dir, "user_questions"), k=k, exact=True)
 
 
-def approx_vector_search(spark: SparkSession, tables_dir: str, num_candidates: int = 150, k: int = 10) -> DataFrame:
-    """Top-k per asked question from a shortlist of ``num_candidates`` rows of the closest cells."""
-    index = corpus_index(spark, tables_dir)
+def approx_vector_search(spark: SparkSession, tables_dir: str, num_candidates: int = 150, k: int = 10,
+                         index_path: str | None = None) -> DataFrame:
+    """Top-k per asked question from a shortlist of at least ``num_candidates`` rows of the closest cells.
+
+    ``index_path`` names a saved index to search; without it, one is built.
+    """
+    index = _index(spark, tables_dir, index_path)
     return ops.search(index, read_table(spark, tables_dir, "user_questions"), k=k, exact=False,
                       num_candidates=num_candidates)
 

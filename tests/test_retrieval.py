@@ -178,3 +178,30 @@ def test_text_search_matches_brute_force(spark, odd):
 def test_word_counts_ignore_order_and_spacing():
     one, other = WordCountEncoder()(["Mal di  testa, forte!", "forte\ttesta MAL di"])
     assert (one == other).all() and one.sum() == 4
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_a_tenth_of_the_saved_index_holds_most_neighbours(spark, data_root, scratch_dir, scale):
+    rows = jobs.vector_index_build(spark, f"{data_root}/{scale}", f"{scratch_dir}/index").toPandas()
+    x = np.array(rows["embedding"].tolist(), dtype=float)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    cell = np.unique(rows["cell"], return_inverse=True)[1]
+    sizes = np.bincount(cell)
+    means = np.array([x[cell == c].mean(axis=0) for c in range(len(sizes))])
+    order = np.argsort(-(x @ (means / np.linalg.norm(means, axis=1, keepdims=True)).T), axis=1)
+    visited = np.zeros(order.shape, dtype=bool)
+    np.put_along_axis(visited, order, np.cumsum(sizes[order], axis=1) <= len(x) / 10, axis=1)
+    found = []
+    for row in range(0, len(x), 7):
+        scores = x @ x[row]
+        least = np.sort(scores)[-10] - 1e-9
+        found.append(min(10, int((visited[row][cell] & (scores >= least)).sum())) / 10)
+    assert np.mean(found) >= 0.9
+
+
+def test_search_from_a_saved_index_reads_no_corpus(spark, odd, scratch_dir):
+    jobs.vector_index_build(spark, odd, f"{scratch_dir}/index")
+    jobs.vector_index_build(spark, odd, f"{scratch_dir}/index")
+    hits = ops.search(ops.load_index(spark, f"{scratch_dir}/index"), read_table(spark, odd, "user_questions"))
+    assert not any("qa_records" in f for f in hits.inputFiles())
+    assert_matches_sql(hits, odd, jobs.BATCH_VECTOR_SEARCH_SQL)
