@@ -160,3 +160,29 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, key: str = "url")
     return (rows.groupBy(key)
             .agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "answer_raw")).alias("_latest"))
             .select("_latest.*"))
+
+
+def compare_fetches(scraped: DataFrame, archived: DataFrame) -> DataFrame:
+    """Structure two tables of raw records and say where they disagree: (url, fetched_at, status, fields).
+
+    Fetches are matched by url and time; copies count once. ``status`` is ``no_page`` if only ``scraped``
+    has the fetch, ``no_record`` if only ``archived`` has it, else ``differs`` or ``same``. ``fields`` names
+    the columns that differ, apart from white space.
+    """
+    key = ["url", "fetched_at"]
+    texts = ("question", "answer", "doctor", "job", "specialization", "location")
+    compared = sorted((*texts, "question_date", "answer_date"))
+
+    def structured(records: DataFrame, side: str) -> DataFrame:
+        rows = structure_all_sites(records).withColumn("location", normalize_city(F.col("location"))).dropDuplicates(key)
+        columns = [(collapse_ws(F.col(c)) if c in texts else F.col(c)).alias(c) for c in compared]
+        return rows.select(*key, F.struct(*columns).alias(side))
+
+    both = structured(scraped, "scraped").join(structured(archived, "archived"), key, "full")
+    fields = F.array_compact(F.array(*[
+        F.when(~F.col(f"scraped.{c}").eqNullSafe(F.col(f"archived.{c}")), F.lit(c)) for c in compared]))
+    matched = F.col("scraped").isNotNull() & F.col("archived").isNotNull()
+    fields = F.when(matched, fields).otherwise(F.array().cast("array<string>"))
+    status = (F.when(F.col("archived").isNull(), "no_page").when(F.col("scraped").isNull(), "no_record")
+              .when(F.size(fields) > 0, "differs").otherwise("same"))
+    return both.select(*key, status.alias("status"), fields.alias("fields"))

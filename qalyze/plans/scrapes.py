@@ -6,6 +6,8 @@ The column-cleaning jobs return one row per input record: ``url``, ``fetched_at`
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -15,6 +17,8 @@ from qalyze.functions.text import (HONORIFICS, ITALIAN_MONTHS, SIGNOFF_KEYWORDS,
                                    cut_signoffs, dotted_datetime_date, italian_text_date, normalize_city,
                                    strip_honorifics, strip_timestamps)
 from qalyze.operators import scrapes as ops
+from qalyze.operators.embedding import WordCountEncoder, embed_column
+from qalyze.operators.pages import pages_to_scrapes
 from qalyze.plans.sql_common import DUCK_WS, duck_collapse, duck_strip
 from qalyze.session import assert_replaceable, path_exists, spread, stage, table_path
 from qalyze.sources.files import csv_sink, overwrite_parquet
@@ -197,6 +201,29 @@ def scrape_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_latest(_scrapes(spark, tables_dir), table_path(spark, "scrapes_latest", tables_dir))
 
 
+def served_corpus_refresh(spark: SparkSession, tables_dir: str, encoder_factory: Callable = WordCountEncoder,
+                          target: str | None = None) -> DataFrame:
+    """Replace the searchable corpus by the current version of every scraped page, cleaned and with answer vectors.
+
+    A page whose latest fetch lacks a question or an answer is left out, even if an earlier one was complete.
+    An answer that the encoder finds no words in stays, with an empty vector.
+    """
+    corpus = ops.finish_corpus(ops.structure_all_sites(ops.merge_latest(None, _scrapes(spark, tables_dir))))
+    corpus = stage(corpus.drop("site", "fetched_at"), "current-pages")
+    embedded = corpus.withColumn("embedding", embed_column(F.col("answer"), encoder_factory))
+    embedded = embedded.withColumn("embedding", F.filter("embedding", lambda x: F.exists("embedding", lambda y: y != 0)))
+    served = overwrite_parquet(embedded, target or table_path(spark, "served_corpus", tables_dir))
+    if served.count() != corpus.count():
+        raise RuntimeError("the served corpus does not hold the rows that were written")
+    return served
+
+
+def scrape_archive_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract every archived page again and compare it with its scraped record, to find broken scrapers."""
+    archived = pages_to_scrapes(spread(read_table(spark, tables_dir, "archived_pages")))
+    return ops.compare_fetches(_scrapes(spark, tables_dir), archived)
+
+
 # ---- reference SQL (DuckDB) -----------------------------------------------------------------------
 
 _W = r"[\p{L}\p{N}_]"

@@ -46,6 +46,11 @@ FORUM_PAGES = _schema(
     ("html", StringType()),
 )
 
+ARCHIVED_PAGES = _schema(
+    ("archive_id", LongType()), ("url", StringType()), ("site", StringType()), ("fetched_at", TimestampType()),
+    ("html", StringType()),
+)
+
 SCRAPED_ANSWERS = _schema(
     ("url", StringType()), ("site", StringType()), ("topic", StringType()), ("fetched_at", TimestampType()),
     ("question_raw", StringType()), ("date_raw", StringType()), ("answer_raw", StringType()),
@@ -69,6 +74,7 @@ SCHEMAS: dict[str, StructType] = {
     "movie_catalog": MOVIE_CATALOG,
     "city_gazetteer": CITY_GAZETTEER,
     "forum_pages": FORUM_PAGES,
+    "archived_pages": ARCHIVED_PAGES,
     "scraped_answers": SCRAPED_ANSWERS,
     "qa_records": QA_RECORDS,
     "user_questions": USER_QUESTIONS,

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
-from qalyze.operators.scrapes import merge_latest
+from qalyze.operators.embedding import WordCountEncoder
+from qalyze.operators.scrapes import compare_fetches, merge_latest
 from qalyze.plans import scrapes as jobs
 from qalyze.sources.tables import SCRAPED_ANSWERS, read_table
 from tests.oracle import assert_matches_sql, rows_of_spark
@@ -74,3 +77,39 @@ def test_merge_keeps_the_bucket_count_of_the_table(spark, odd, scratch_dir):
     first = rows_of_spark(jobs.upsert_latest(scrapes, target, buckets=8))
     again = jobs.upsert_latest(scrapes.limit(3), target, buckets=64)
     assert rows_of_spark(again) == first
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_served_corpus_holds_current_versions(spark, request, scratch_dir, which):
+    tables_dir = request.getfixturevalue(which)
+    jobs.served_corpus_refresh(spark, tables_dir, target=f"{scratch_dir}/served")
+    served = jobs.served_corpus_refresh(spark, tables_dir, target=f"{scratch_dir}/served")
+    current = jobs.CORPUS_BUILD_FROM_SCRAPES_SQL.replace("FROM scraped_answers", f"FROM ({jobs.SCRAPE_LATEST_UPSERT_SQL})")
+    assert_matches_sql(served.drop("embedding"), tables_dir, f"SELECT * EXCLUDE (site, fetched_at) FROM ({current})")
+    for row in served.limit(50).collect():
+        vector = WordCountEncoder()([row.answer])[0]
+        assert row.embedding == (vector.tolist() if vector.any() else [])
+
+
+def test_archive_audit_on_made_up_fetches(spark):
+    # Records made up for the test.
+    kind = ("url string, site string, fetched_at timestamp, question_raw string, date_raw string, answer_raw string, "
+            "doctor_raw string, specialization_raw string, location_raw string")
+    day = datetime.datetime(2024, 5, 1)
+
+    def record(url, answer, doctor="Dott. Rossi"):
+        return url, "trovamedico", day, "Che fare?", None, answer, doctor, "Cardiologia", None
+
+    scraped = spark.createDataFrame([record("a", "Riposi  molto"), record("a", "Riposi  molto"), record("b", "Beva"), record("c", "Dorma")], kind)
+    archived = spark.createDataFrame([record("a", "Riposi molto"), record("b", "Corra", None), record("d", "Mangi")], kind)
+    found = {r.url: (r.status, r.fields) for r in compare_fetches(scraped, archived).collect()}
+    assert found == {"a": ("same", []), "b": ("differs", ["answer", "doctor"]), "c": ("no_page", []), "d": ("no_record", [])}
+
+
+def test_archive_audit_covers_every_fetch_once(spark, sf0001):
+    rows = jobs.scrape_archive_audit(spark, sf0001).collect()
+    fetches = read_table(spark, sf0001, "scraped_answers").select("url", "fetched_at").union(
+        read_table(spark, sf0001, "archived_pages").select("url", "fetched_at")).distinct().count()
+    assert len(rows) == len({(r.url, r.fetched_at) for r in rows}) == fetches
+    same = sum(r.status == "same" for r in rows)
+    assert same > 0.8 * len(rows), [(r.status, r.fields) for r in rows if r.status != "same"][:20]
