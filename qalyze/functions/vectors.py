@@ -1,7 +1,7 @@
 """Vector column expressions (built-in higher-order functions, evaluated in the JVM).
 
 Similarity is cosine similarity mapped to [0, 1]: ``score = (1 + cos) / 2``, computed in double.
-A vector is valid when it is non-NULL, has the expected number of elements, holds no NaN and
+A vector is valid when it is non-NULL, has the expected number of elements, all of them finite, and
 has a non-zero norm; invalid vectors never take part in a search.
 """
 
@@ -19,9 +19,9 @@ def norm(v: Column) -> Column:
 
 
 def is_valid(v: Column, dim: int = DIMENSION) -> Column:
-    """Non-NULL, ``dim`` elements, no NaN or NULL element, non-zero norm."""
+    """Non-NULL, ``dim`` finite elements, non-zero norm."""
     return (v.isNotNull() & (F.size(v) == dim)
-            & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x))
+            & F.forall(v, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
             & (norm(v) > 0))
 
 

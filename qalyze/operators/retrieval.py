@@ -1,9 +1,9 @@
 """Nearest-neighbour search over answer vectors without pairing every question with every row.
 
-The corpus is partitioned into *cells* around unit-length centroids (spherical k-means, trained
-with distributed Lloyd steps on a sample). Each corpus row is stored with its cell id and its
-cosine to the cell centroid; each cell keeps its size and its angular radius (the largest angle
-between a member and the centroid).
+The corpus is partitioned into *cells* around unit-length centroids (Spark ML's k-means with cosine
+distance, trained on a sample), about as many as the root of the number of rows. Each corpus row is
+stored with its cell id and its cosine to the cell centroid; each cell keeps its size and its angular
+radius (the largest angle between a member and the centroid).
 
 * **Approximate search** (shortlist, then re-rank): every question probes its closest cells until
   they hold ``num_candidates`` rows, scores those rows exactly and keeps the best k.
@@ -15,8 +15,7 @@ between a member and the centroid).
 Question-to-row pairs are produced only by an equi-join on the cell id, so the work is the rows
 actually scored, spread over the cluster by the shuffle on ``cell`` (adaptive execution splits a
 cell that holds a large share of the corpus). Centroid arithmetic runs in NumPy inside
-``mapInPandas`` tasks; the only data on the driver are the centroids and per-cell counts, bounded
-by ``max_cells``.
+``mapInPandas`` tasks; the only data on the driver are the centroids and per-cell counts.
 """
 
 from __future__ import annotations
@@ -27,12 +26,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from qalyze.functions.vectors import DIMENSION, dot, is_valid, norm
-from qalyze.session import checkpoint_root, stage
+from qalyze.session import stage, staged
 from qalyze.sources.files import overwrite_parquet
 
 SCORE_SLACK = 1e-9
@@ -86,6 +87,12 @@ def _slices(n_rows: int, n_cols: int, budget: int = 4_000_000) -> Iterator[slice
         yield slice(start, min(n_rows, start + step))
 
 
+def _products(x: np.ndarray, y: np.ndarray) -> Iterator[np.ndarray]:
+    """Inner products of each row of ``x`` with all rows of ``y``, computed in bounded slices."""
+    for part in _slices(len(x), len(y)):
+        yield from x[part] @ y.T
+
+
 def _nearest(x: np.ndarray, c: np.ndarray, budget: int = 4_000_000) -> tuple[np.ndarray, np.ndarray]:
     """Index of and cosine to the closest centroid per row, computed in bounded slices."""
     best = np.zeros(len(x), dtype=np.int64)
@@ -97,70 +104,19 @@ def _nearest(x: np.ndarray, c: np.ndarray, budget: int = 4_000_000) -> tuple[np.
     return best, cos
 
 
-def _lloyd_step(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
-    """One spherical k-means step: per-task partial sums, one small aggregate, new unit centroids."""
-    spark = sample.sparkSession
-    bc = spark.sparkContext.broadcast(centroids)
-    dim = centroids.shape[1]
-
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        c = bc.value
-        for batch in batches:
-            x = _matrix(batch["vec"], dim)
-            if len(x) == 0:
-                continue
-            cell, _ = _nearest(x, c)
-            sums = np.zeros_like(c)
-            np.add.at(sums, cell, x)
-            counts = np.bincount(cell, minlength=len(c))
-            used = np.nonzero(counts)[0]
-            yield pd.DataFrame({"cell": np.repeat(used, dim).astype("int32"),
-                                "d": np.tile(np.arange(dim), len(used)).astype("int32"),
-                                "s": sums[used].reshape(-1),
-                                "n": np.repeat(counts[used], dim).astype("int64")})
-
-    parts = (sample.select("vec").mapInPandas(partial_sums, "cell int, d int, s double, n bigint")
-             .groupBy("cell", "d").agg(F.sum("s").alias("s"), F.sum("n").alias("n")).collect())
-    new = centroids.copy()
-    acc = np.zeros_like(centroids)
-    seen = np.zeros(len(centroids), dtype=bool)
-    for r in parts:
-        acc[r.cell, r.d] = r.s
-        seen[r.cell] = True
-    new[seen] = _unit_rows(acc[seen])
-    bc.unpersist()
-    return new
-
+def _train_centroids(vectors: DataFrame, cells: int, dim: int, iterations: int, seed: int) -> np.ndarray:
+    """Unit-length centres of at most ``cells`` clusters of the column ``vec``."""
+    if cells < 2:
+        return np.eye(1, dim)
+    points = vectors.select(array_to_vector("vec").alias("features"))
+    model = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=iterations, seed=seed).fit(points)
+    return _unit_rows(np.array(model.clusterCenters()))
 
-def build_index(corpus: DataFrame, vector: str = "embedding", payload: Sequence[str] = ("url",),
-                dim: int = DIMENSION, cells: int | None = None, max_cells: int = 32768,
-                train_rows_per_cell: int = 64, iterations: int = 2, seed: int = 17,
-                probe_sample: int = 10_000) -> CellIndex:
-    """Partition the valid vectors of ``corpus`` into cells (see the module docstring).
 
-    ``probe_sample`` bounds the rows on which the number of cells for a shortlist search is measured.
-    """
-    spark = corpus.sparkSession
-    checkpoint_root(spark)
-    payload = tuple(payload)
-    valid = materialize(valid_vectors(corpus, vector, payload, dim), "vectors")
-    n = valid.count()
-    n_cells = cells or max(1, min(max_cells, int(round(math.sqrt(max(n, 1))))))
-    seeds = (valid.select("vec", F.xxhash64(*payload, "vec").alias("h"))
-             .orderBy("h", "vec").limit(n_cells).collect())
-    if not seeds:
-        centroids = np.zeros((1, dim))
-        centroids[0, 0] = 1.0
-    else:
-        centroids = _unit_rows(np.array([list(r.vec) for r in seeds], dtype=np.float64))
-    if n > len(centroids) and iterations > 0:
-        fraction = min(1.0, len(centroids) * train_rows_per_cell / n)
-        sample = materialize(valid.sample(fraction=fraction, seed=seed).select("vec"), "sample") \
-            if fraction < 1.0 else valid
-        for _ in range(iterations):
-            centroids = _lloyd_step(sample, centroids)
-
-    bc = spark.sparkContext.broadcast(centroids)
+def _assign_cells(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
+    """``vectors`` with the closest cell, the cosine to its centre and a salt, staged."""
+    dim = centroids.shape[1]
+    bc = vectors.sparkSession.sparkContext.broadcast(centroids)
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # The salt spreads identical rows (copies) over a big cell's blocks; it is drawn once and
@@ -176,10 +132,26 @@ def build_index(corpus: DataFrame, vector: str = "embedding", payload: Sequence[
             out["salt"] = rng.integers(0, 2**62, size=len(batch), dtype=np.int64)
             yield out
 
-    schema = StructType(valid.schema.fields + [StructField("cell", IntegerType()),
+    schema = StructType(vectors.schema.fields + [StructField("cell", IntegerType()),
                                                StructField("cos_centroid", DoubleType()),
                                                StructField("salt", LongType())])
-    members = materialize(valid.mapInPandas(assign, schema), "cells")
+    return materialize(vectors.mapInPandas(assign, schema), "cells")
+
+
+def build_index(corpus: DataFrame, vector: str = "embedding", payload: Sequence[str] = ("url",),
+                dim: int = DIMENSION, cells: int | None = None, train_rows_per_cell: int = 64,
+                iterations: int = 2, seed: int = 17, probe_sample: int = 10_000) -> CellIndex:
+    """Partition the valid vectors of ``corpus`` into cells (see the module docstring).
+
+    ``probe_sample`` bounds the rows on which the number of cells for a shortlist search is measured.
+    """
+    payload = tuple(payload)
+    with staged(valid_vectors(corpus, vector, payload, dim), "vectors") as valid:
+        n = valid.count()
+        n_cells = min(n, cells or int(round(math.sqrt(n))))
+        sample = valid.sample(fraction=min(1.0, n_cells * train_rows_per_cell / max(n, 1)), seed=seed)
+        centroids = _train_centroids(sample, n_cells, dim, iterations, seed)
+        members = _assign_cells(valid, centroids)
     stats = members.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.min("cos_centroid").alias("m")).collect()
     sizes = np.zeros(len(centroids), dtype=np.int64)
     min_cos = np.ones(len(centroids))
@@ -324,28 +296,24 @@ def _scored_blocks(probes: DataFrame, index: CellIndex, keep: Sequence[str], k:
     """Best k rows per (question, block) among the block's rows of the cells the question scans.
 
     Each block holds at most ``capacity`` corpus rows and the questions scanning a block are split
-    into chunks of at most ``max_question_rows``; each (block, question chunk) group is one NumPy
-    product whose size is bounded whatever the skew of cells or questions. Only the k best rows
-    per question leave a group.
+    into chunks of about ``max_question_rows``, so a group's size is bounded whatever the skew of cells
+    or questions. A block is copied once for each chunk, so chunks are large, and a group scores its
+    questions in slices. Only the k best rows per question leave a group.
     """
     keep = list(keep)
     tie = keep[0]
     first_block, n_blocks = block_layout(index.sizes, capacity)
-    first_lookup = F.array(*[F.lit(int(x)) for x in first_block])
-    count_lookup = F.array(*[F.lit(int(x)) for x in n_blocks])
+    layout = index.cells.sparkSession.createDataFrame(
+        pd.DataFrame({"cell": np.arange(len(first_block), dtype="int32"), "first": first_block, "count": n_blocks}))
     # Question chunks per probed block, from the number of questions probing it. Joining on this
-    # table also keeps blocks that no question probes out of the shuffle. It has one row per probed
-    # block (at most one per ``capacity`` corpus rows plus one per cell), so it is broadcast and
-    # the corpus side is shuffled only once, into the scoring groups.
-    demand = F.broadcast(
+    # table also keeps blocks that no question probes out of the shuffle. It is staged, so that Spark
+    # knows its size when it chooses the join.
+    demand = materialize(
         probes.groupBy("block").agg(F.count(F.lit(1)).alias("n"))
-        .select("block", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(max_question_rows))).cast("int")
-                .alias("n_q")))
-    members = (index.cells.select("cell", *keep, "vec", "salt")
-               .withColumn("block", (F.element_at(first_lookup, F.col("cell") + 1)
-                                     + F.pmod(F.col("salt"), F.element_at(count_lookup, F.col("cell") + 1)))
-                           .cast("int"))
-               .join(demand, "block")
+        .select("block", F.ceil(F.col("n") / F.lit(max_question_rows)).cast("int").alias("n_q")), "demand")
+    members = (index.cells.select("cell", *keep, "vec", "salt").join(layout, "cell")
+               .withColumn("block", (F.col("first") + F.pmod("salt", "count")).cast("int"))
+               .select("cell", *keep, "vec", "block").join(demand, "block")
                .withColumn("qchunk", F.explode(F.sequence(F.lit(0), F.col("n_q") - 1)))
                .drop("n_q"))
     asks = (probes.join(demand, "block")
@@ -363,16 +331,15 @@ def _scored_blocks(probes: DataFrame, index: CellIndex, keep: Sequence[str], k:
             return empty
         q = _matrix(left["qvec"], dim)
         m = _matrix(right["vec"], dim)
-        scores = (1.0 + q @ m.T) / 2.0
         member_cells = right["cell"].to_numpy()
         ties = right[tie].to_numpy()
         rows_q, rows_m, rows_s = [], [], []
-        for i in range(len(q)):
+        for i, products in enumerate(_products(q, m)):
             allowed = np.isin(member_cells, np.asarray(left["cells"].iloc[i], dtype=member_cells.dtype))
             idx = np.nonzero(allowed)[0]
             if len(idx) == 0:
                 continue
-            s = scores[i, idx]
+            s = (1.0 + products[idx]) / 2.0
             take = min(k, len(idx))
             if take < len(idx):
                 cut = np.partition(s, len(s) - take)[len(s) - take]
@@ -400,7 +367,7 @@ def _top_k(candidates: DataFrame, k: int, tie: str) -> DataFrame:
 
 def search(index: CellIndex, questions: DataFrame, k: int = 10, exact: bool = True, num_candidates: int = 150,
            probe_factor: int = 4, vector: str = "embedding", keep: Sequence[str] | None = None,
-           block_rows: int = 20000, max_question_rows: int = 2000) -> DataFrame:
+           block_rows: int = 20000, max_question_rows: int = 50000) -> DataFrame:
     """Top-k corpus rows per question: (question_id, rank, <keep>, score), rank 1..k.
 
     ``questions`` needs ``question_id`` and a vector column; invalid vectors are skipped. Ties are
@@ -410,7 +377,6 @@ def search(index: CellIndex, questions: DataFrame, k: int = 10, exact: bool = Tr
     second pass scans every other cell whose bound can still reach the k-th score.
     """
     keep = list(keep or index.payload)
-    spark = questions.sparkSession
     qs = valid_vectors(questions, vector, ("question_id",), index.dim).withColumnRenamed("vec", "qvec")
     qs = materialize(qs, "questions")
     target = max(k, num_candidates * probe_factor)
@@ -425,7 +391,6 @@ def search(index: CellIndex, questions: DataFrame, k: int = 10, exact: bool = Tr
     second_probes = materialize(_probe_rows(qs.join(kth, "question_id"), index, target, True, block_rows), "probes")
     second = _scored_blocks(second_probes, index, keep, k, block_rows, max_question_rows)
     merged = first.select("question_id", *keep, "score").unionByName(second)
-    del spark
     return _top_k(merged, k, keep[0]).select("question_id", "rank", *keep, "score")
 
 

@@ -7,6 +7,7 @@ The column-cleaning jobs return one row per input record: ``url``, ``fetched_at`
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from qalyze.operators import scrapes as ops
 from qalyze.operators.embedding import WordCountEncoder, embed_column
 from qalyze.operators.pages import pages_to_scrapes
 from qalyze.plans.sql_common import DUCK_WS, duck_collapse, duck_strip
-from qalyze.session import assert_replaceable, path_exists, spread, stage, table_path
+from qalyze.session import assert_replaceable, path_exists, spread, stage, staged, table_path
 from qalyze.sources.files import csv_sink, overwrite_parquet
 from qalyze.sources.tables import SCRAPED_ANSWERS, read_table
 
@@ -166,7 +167,8 @@ def upsert_latest(batch: DataFrame, target_path: str, buckets: int = 32) -> Data
     urls fall into (partition pruning), merges them, and replaces only those buckets (dynamic
     partition overwrite), so the cost follows the batch, not the table. When earlier contents are
     read, the merged buckets are staged in the session's checkpoint folder first, so the write
-    never reads the files it replaces. Returns the whole table as read back.
+    never reads the files it replaces. Rows are gathered by bucket before the write, so a bucket gets
+    few files. Returns the whole table as read back.
 
     ``buckets`` is for a new table, about one for each GB expected. The table keeps the number in its
     folder names, and later merges use it whatever they ask for.
@@ -186,13 +188,11 @@ def upsert_latest(batch: DataFrame, target_path: str, buckets: int = 32) -> Data
     if exists and touched:
         current = (spark.read.schema(stored).parquet(target_path)
                    .filter(F.col("bucket").isin(touched)).select(*cols, "bucket"))
-    merged = ops.merge_latest(current, keyed)
-    if current is not None:
-        merged = stage(merged, "latest-merge")
+    merged = ops.merge_latest(current, keyed).withColumn("buckets", F.lit(buckets))
     assert_replaceable(spark, target_path)
-    merged = merged.withColumn("buckets", F.lit(buckets))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("buckets", "bucket")
-     .parquet(target_path))
+    with staged(merged, "latest-merge") if current is not None else nullcontext(merged) as rows:
+        (rows.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("buckets", "bucket").parquet(target_path))
     return spark.read.parquet(target_path).select(*cols)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -118,6 +119,20 @@ def stage(df, name: str):
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def staged(df, name: str):
+    """Like :func:`stage`, for rows that are needed only within a ``with`` block.
+
+    Their folder is removed at its end. After an error it stays, as it may hold the only copy of rows
+    whose table was being replaced.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/qalyze-{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    yield df.sparkSession.read.parquet(path)
+    folder = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def assert_progress_kept(spark: SparkSession, output_path: str, progress_path: str) -> None:
     """Refuse to start a stream whose output has history but whose progress is gone.
 

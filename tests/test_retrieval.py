@@ -48,7 +48,7 @@ def test_shortlist_recall(spark, sf001):
 def test_scores_and_invalid_vectors(spark):
     corpus = spark.createDataFrame(
         [("a", [1.0, 0.0]), ("b", [0.0, 1.0]), ("c", [-1.0, 0.0]), ("d", [0.0, 0.0]), ("e", []),
-         ("f", [float("nan"), 1.0]), ("g", None)],
+         ("f", [float("nan"), 1.0]), ("g", None), ("h", [float("-inf"), 1.0])],
         "url string, embedding array<float>")
     single = [(r.rank, r.url, round(r.score, 9)) for r in ops.search_one(corpus, [1.0, 0.0], k=10, dim=2).collect()]
     assert single == [(1, "a", 1.0), (2, "b", 0.5), (3, "c", 0.0)]

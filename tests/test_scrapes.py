@@ -71,6 +71,12 @@ def test_upsert_rerun_leaves_target_unchanged(spark, odd, scratch_dir):
     assert rows_of_spark(touched) == first
 
 
+def test_merged_buckets_get_few_files(spark, sf001, scratch_dir):
+    scrapes = read_table(spark, sf001, "scraped_answers").repartition(16)
+    table = jobs.upsert_latest(scrapes, f"{scratch_dir}/latest", buckets=4)
+    assert len(table.inputFiles()) <= 8
+
+
 def test_merge_keeps_the_bucket_count_of_the_table(spark, odd, scratch_dir):
     scrapes = read_table(spark, odd, "scraped_answers")
     target = f"{scratch_dir}/latest"

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from qalyze.session import assert_replaceable, checkpoint_root, source_tag, spread, stage, table_path
+from qalyze.session import assert_replaceable, checkpoint_root, source_tag, spread, stage, staged, table_path
 
 
 def test_spread_only_reshuffles_inputs_with_few_partitions(spark):
@@ -44,6 +44,17 @@ def test_locations_follow_the_session(spark):
     assert staged.count() == 5 and checkpoint_root(spark) in staged.inputFiles()[0]
 
 
+def test_rows_staged_for_a_block_go_unless_it_fails(spark):
+    with staged(spark.range(5), "block") as rows:
+        kept = rows.inputFiles()[0].removeprefix("file://")
+        assert rows.count() == 5 and os.path.exists(kept)
+    assert not os.path.exists(os.path.dirname(kept))
+    with pytest.raises(RuntimeError), staged(spark.range(5), "block") as rows:
+        kept = rows.inputFiles()[0].removeprefix("file://")
+        raise RuntimeError
+    assert os.path.exists(kept)
+
+
 def test_command_line_finds_jobs_by_name():
     from qalyze.__main__ import find_job
     from qalyze.plans import catalog
