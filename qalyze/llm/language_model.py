@@ -38,7 +38,7 @@ DISCOUNT, STRENGTH = 0.8, 1.0
 #: Name of the token that ends every text; no word is likely to have it.
 END = np.uint64(0x0123456789ABCDEF)
 #: Words times contexts that a task gathers before it passes them on.
-GATHERED = 4_000_000
+GATHERED = 1_000_000
 
 
 class Totals(NamedTuple):
