@@ -85,6 +85,22 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert found == {i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("block_documents", [near_duplicates.BLOCK_DOCUMENTS, 100])
+def test_edited_copies_are_grouped_by_their_original(spark, monkeypatch, block_documents):
+    """Copies are near duplicates of the original only, whose id is in the middle. All texts are made up."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", block_documents)
+    rng = random.Random(8)
+    original = [f"word{rng.randrange(10**6)}" for _ in range(400)]
+    rows = []
+    for i in range(1000):
+        words = list(original)
+        for k in rng.sample(range(0, 400, 5), 4 if i != 500 else 0):
+            words[k + 2] = f"edit{i}"
+        rows.append((i, " ".join(words)))
+    found = near_duplicates.find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 1000 and {r.component_id for r in found} == {0}
+
+
 def test_byte_level_ids_equal_the_library(docs, texts):
     import tiktoken
 
