@@ -1,9 +1,9 @@
 """Scores of whole texts under a hierarchical Pitman-Yor language model of the corpus.
 
-Words are dishes, and each context is a restaurant whose customers are the words seen in it. A context
-is the class of the word before, one of a fixed number of hash classes in which frequent words stand
-out. All context restaurants share the unigram restaurant as their parent, which draws from a uniform
-base over the known words and one unknown word.
+Words, with A-Z as a-z, are dishes, and each context is a restaurant whose customers are the words
+seen in it. A context is the class of the word before, one of a fixed number of hash classes in which
+frequent words stand out. All context restaurants share the unigram restaurant as their parent, which
+draws from a uniform base over the known words and one unknown word.
 
 Seating is sampled by Gibbs sweeps: all customers of a dish are seated anew, given the tables that the
 last sweep left in every restaurant. Dishes are spread over tasks; restaurants' totals are gathered
@@ -51,7 +51,7 @@ class Totals(NamedTuple):
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, name and context of every token, each row closed by an end token."""
-    words = find_words(texts)
+    words = find_words(texts, lower=True)
     n_rows = len(words.bounds) - 1
     row = np.concatenate([words.row_of_word(), np.arange(n_rows)])
     order = np.argsort(row, kind="stable")

@@ -199,7 +199,7 @@ def test_toxicity_on_unseen_documents(spark):
 
 def test_language_model(docs, texts):
     scored = {r.id: r for r in language_model.score_documents(docs, "id % 10 = 0").collect()}
-    tokens = [[*WORD.findall(t or ""), None] for t in texts]
+    tokens = [[*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None] for t in texts]
     counts = Counter(t for i, own in enumerate(tokens) if i % 10 for t in own)
     total, known = sum(counts.values()), len(counts)
     for i, own in enumerate(tokens):
