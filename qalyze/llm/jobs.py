@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalyze.llm import archive, bpe, language_model, near_duplicates, neighbours, packing, quality, repeats, toxicity
+from qalyze.llm import (archive, bpe, centroids, language_model, main_text, near_duplicates, neighbours, packing, phrases,
+                        quality, repeats, toxicity)
 from qalyze.session import checkpoint_root
 
 
@@ -87,3 +88,23 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document with a language model that has not seen a tenth of them, chosen by a hash of their id."""
     scored = language_model.score_documents(_read(spark, tables_dir, "documents"), "crc32(cast(id AS string)) % 10 = 0")
     return scored.withColumnRenamed("id", "doc_id")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster all vectors of 64 elements exactly, and describe each final centroid by a digest."""
+    found = centroids.cluster_vectors(_read(spark, tables_dir, "embeddings"))
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(components, 256).alias("centroid_sha256"))
+
+
+def corpus_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words in each language."""
+    return phrases.top_phrases(phrases.mine_phrases(_read(spark, tables_dir, "documents"))).select(
+        "lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, notices, adverts and comments."""
+    return main_text.extract_main_text(_read(spark, tables_dir, "pages")).select(
+        "*", F.char_length("text").cast("long").alias("n_chars"))
