@@ -20,6 +20,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from qalyze.llm.words import mix, name_stretches, slices, utf8
 from qalyze.session import stage
 
 #: Words per shard; an index needs about 100 bytes for each.
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 19
 #: Most bits of the bitmap of frequent phrases (16 MB); it has 16 bits per phrase while that is enough.
 FILTER_BITS = 1 << 27
 
@@ -40,6 +41,7 @@ _LOWERED = np.arange(256, dtype=np.uint8)
 _LOWERED[65:91] += 32
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _NAME_BYTES = 8
+_BATCH_ROWS = 50_000
 
 
 class _Tokens(NamedTuple):
@@ -102,11 +104,21 @@ class PhraseIndex:
     @staticmethod
     def _sorted(text: np.ndarray, depth: int) -> np.ndarray:
         """Positions in the order of the ``depth`` words from each on."""
-        rank, width = text.astype(np.int64), int(text.max(initial=0)) + 1
-        padded = np.concatenate([text, np.zeros(depth, dtype=text.dtype)])
-        for step in range(1, depth):
-            rank = np.unique(rank * width + padded[step:step + len(text)], return_inverse=True)[1]
-        return np.argsort(rank, kind="stable")
+        padded = np.concatenate([text, np.zeros(depth, dtype=np.int64)])
+        at = np.arange(len(text))
+        rank, order = text, None
+        for step in range(1, depth) if depth > 1 else (0,):
+            following = padded[step:step + len(text)] if step else 0
+            if len(text) < 1 << 21:  # rank, next word and position share 63 bits, which sort faster than indices
+                packed = np.sort((rank << 42) | (following << 21) | at)
+                order, keys = packed & ((1 << 21) - 1), packed >> 21
+            else:
+                keys = rank * (len(text) + 1) + following
+                order = np.argsort(keys, kind="stable")
+                keys = keys[order]
+            rank = np.empty(len(text), dtype=np.int64)
+            rank[order] = np.cumsum(np.diff(keys, prepend=keys[:1]) != 0)
+        return order
 
     def single_words(self) -> Phrases:
         counts = np.bincount(self.text, minlength=1)
@@ -164,9 +176,9 @@ def _may_be_frequent(bits: np.ndarray, names: np.ndarray) -> np.ndarray:
 
 
 def _shard_phrases(names: np.ndarray, is_first: np.ndarray, length: int, filters: Sequence[np.ndarray]
-                   ) -> pa.RecordBatch:
+                   ) -> Iterator[pa.RecordBatch]:
     """Phrases of ``length`` words in one shard whose shorter parts may all be frequent."""
-    vocabulary, ids = np.unique(names, return_inverse=True)
+    ids, vocabulary = pd.factorize(names)
     index = PhraseIndex(np.insert(ids + 1, np.flatnonzero(is_first), 0), length)
     phrases = index.single_words()
     for bits in filters:
@@ -175,9 +187,10 @@ def _shard_phrases(names: np.ndarray, is_first: np.ndarray, length: int, filters
     keys = np.ascontiguousarray(vocabulary[phrases.words - 1]).tobytes()
     phrase = pa.FixedSizeBinaryArray.from_buffers(pa.binary(_NAME_BYTES * length), len(phrases.counts),
                                                   [None, pa.py_buffer(keys)]).cast(pa.binary())
-    return pa.RecordBatch.from_arrays([phrase, pa.array(phrases.counts), pa.array(index.preceded(phrases)),
-                                       pa.array(index.followed(phrases))],
-                                      names=["phrase", "f", "preceded", "followed"])
+    found = pa.RecordBatch.from_arrays([phrase, pa.array(phrases.counts), pa.array(index.preceded(phrases)),
+                                        pa.array(index.followed(phrases))],
+                                       names=["phrase", "f", "preceded", "followed"])
+    yield from (found.slice(at, _BATCH_ROWS) for at in range(0, found.num_rows, _BATCH_ROWS))
 
 
 def _count_phrases(docs: DataFrame, length: int, filters: Sequence[np.ndarray], min_count: int) -> DataFrame:
@@ -193,13 +206,14 @@ def _count_phrases(docs: DataFrame, length: int, filters: Sequence[np.ndarray],
                 is_first.append(tokens.is_first)
                 held += len(tokens.names)
                 if held >= SHARD_WORDS:
-                    yield _shard_phrases(np.concatenate(names), np.concatenate(is_first), length, shared.value)
+                    yield from _shard_phrases(np.concatenate(names), np.concatenate(is_first), length, shared.value)
                     names, is_first, held = [], [], 0
         if held:
-            yield _shard_phrases(np.concatenate(names), np.concatenate(is_first), length, shared.value)
+            yield from _shard_phrases(np.concatenate(names), np.concatenate(is_first), length, shared.value)
 
     found = docs.mapInArrow(enumerate_shards, "phrase binary, f long, preceded long, followed long")
-    totals = found.groupBy("phrase").agg(*(F.sum(c).alias(c) for c in ("f", "preceded", "followed")))
+    # Shards have added up their own phrases, so rows go straight to where the totals are formed.
+    totals = found.repartition("phrase").groupBy("phrase").agg(*(F.sum(c).alias(c) for c in ("f", "preceded", "followed")))
     return stage(totals.where(F.col("f") >= min_count), f"phrases-{length}")
 
 
