@@ -34,7 +34,6 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 
 from qalyze.functions.vectors import DIMENSION, dot, is_valid, norm
 from qalyze.session import stage, staged
-from qalyze.sources.files import overwrite_parquet
 
 SCORE_SLACK = 1e-9
 
@@ -50,6 +49,8 @@ class CellIndex:
     payload: tuple[str, ...]
     dim: int
     probes: int = 1  # cells that a shortlist search must scan for the recall measured on a sample
+    removed: DataFrame | None = None  # of a saved index, keys whose rows of earlier batches are gone: (key, removed_by)
+    batch: int = 0  # the last change of a saved index
 
     @property
     def total(self) -> int:
@@ -71,10 +72,10 @@ def _matrix(series: pd.Series, dim: int) -> np.ndarray:
     """Unit-length rows (float64) of a column of vectors."""
     if len(series) == 0:
         return np.zeros((0, dim))
-    return _unit_rows(np.stack([np.asarray(v, dtype=np.float64) for v in series]))
+    return unit_rows(np.stack([np.asarray(v, dtype=np.float64) for v in series]))
 
 
-def _unit_rows(m: np.ndarray) -> np.ndarray:
+def unit_rows(m: np.ndarray) -> np.ndarray:
     n = np.linalg.norm(m, axis=1, keepdims=True)
     n[n == 0] = 1.0
     return m / n
@@ -87,12 +88,6 @@ def _slices(n_rows: int, n_cols: int, budget: int = 4_000_000) -> Iterator[slice
         yield slice(start, min(n_rows, start + step))
 
 
-def _products(x: np.ndarray, y: np.ndarray) -> Iterator[np.ndarray]:
-    """Inner products of each row of ``x`` with all rows of ``y``, computed in bounded slices."""
-    for part in _slices(len(x), len(y)):
-        yield from x[part] @ y.T
-
-
 def _nearest(x: np.ndarray, c: np.ndarray, budget: int = 4_000_000) -> tuple[np.ndarray, np.ndarray]:
     """Index of and cosine to the closest centroid per row, computed in bounded slices."""
     best = np.zeros(len(x), dtype=np.int64)
@@ -104,16 +99,16 @@ def _nearest(x: np.ndarray, c: np.ndarray, budget: int = 4_000_000) -> tuple[np.
     return best, cos
 
 
-def _train_centroids(vectors: DataFrame, cells: int, dim: int, iterations: int, seed: int) -> np.ndarray:
+def train_centroids(vectors: DataFrame, cells: int, dim: int, iterations: int, seed: int) -> np.ndarray:
     """Unit-length centres of at most ``cells`` clusters of the column ``vec``."""
     if cells < 2:
         return np.eye(1, dim)
     points = vectors.select(array_to_vector("vec").alias("features"))
     model = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=iterations, seed=seed).fit(points)
-    return _unit_rows(np.array(model.clusterCenters()))
+    return unit_rows(np.array(model.clusterCenters()))
 
 
-def _assign_cells(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
+def assign_cells(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
     """``vectors`` with the closest cell, the cosine to its centre and a salt, staged."""
     dim = centroids.shape[1]
     bc = vectors.sparkSession.sparkContext.broadcast(centroids)
@@ -150,8 +145,8 @@ def build_index(corpus: DataFrame, vector: str = "embedding", payload: Sequence[
         n = valid.count()
         n_cells = min(n, cells or int(round(math.sqrt(n))))
         sample = valid.sample(fraction=min(1.0, n_cells * train_rows_per_cell / max(n, 1)), seed=seed)
-        centroids = _train_centroids(sample, n_cells, dim, iterations, seed)
-        members = _assign_cells(valid, centroids)
+        centroids = train_centroids(sample, n_cells, dim, iterations, seed)
+        members = assign_cells(valid, centroids)
     stats = members.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.min("cos_centroid").alias("m")).collect()
     sizes = np.zeros(len(centroids), dtype=np.int64)
     min_cos = np.ones(len(centroids))
@@ -164,30 +159,6 @@ def build_index(corpus: DataFrame, vector: str = "embedding", payload: Sequence[
     return CellIndex(members, centroids, sizes, min_cos, payload, dim, probes)
 
 
-def save_index(index: CellIndex, path: str) -> DataFrame:
-    """Replace the index saved at ``path`` and return its rows as read back.
-
-    Rows lie sorted by cell, so that a search of few cells skips most row groups. What a search needs to know
-    of each cell is in the small table ``<path>_cells``.
-    """
-    cells = index.cells.sparkSession.createDataFrame(
-        [(c, index.centroids[c].tolist(), int(index.sizes[c]), float(index.min_cos[c]), index.probes)
-         for c in range(len(index.sizes))], "cell int, centroid array<double>, size long, min_cos double, probes int")
-    rows = overwrite_parquet(index.cells.repartitionByRange("cell", "salt").sortWithinPartitions("cell"), path)
-    overwrite_parquet(cells, f"{path.rstrip('/')}_cells", partitions=1)
-    return rows
-
-
-def load_index(spark: SparkSession, path: str) -> CellIndex:
-    """The index saved at ``path``; no vectors are read but those of the cells' centres."""
-    members = spark.read.parquet(path)
-    cells = spark.read.parquet(f"{path.rstrip('/')}_cells").orderBy("cell").collect()
-    centroids = np.array([c.centroid for c in cells])
-    payload = tuple(c for c in members.columns if c not in ("vec", "cell", "cos_centroid", "salt"))
-    return CellIndex(members, centroids, np.array([c["size"] for c in cells]), np.array([c.min_cos for c in cells]),
-                     payload, centroids.shape[1], cells[0].probes)
-
-
 def measured_probes(vectors: np.ndarray, cells: np.ndarray, centroids: np.ndarray, k: int = 10, recall: float = 0.97,
                     queries: int = 500) -> int:
     """How many of its closest cells a query must scan to find ``recall`` of its ``k`` nearest vectors.
@@ -291,6 +262,58 @@ def _probe_rows(questions: DataFrame, index: CellIndex, target: int, second_pass
         probes, "question_id bigint, block int, cells array<int>, qvec array<float>")
 
 
+def _probed_members(index: CellIndex, probes: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Rows of the index that may be scanned: (cell, <keep>, vec, salt).
+
+    Of a saved index, only the folders of probed cells are read, and rows removed since they were added are left out.
+    """
+    rows = index.cells
+    if index.removed is not None:
+        # At most one row per cell, and the centroids of all cells are on the driver anyway.
+        cells = probes.select(F.explode("cells").alias("cell")).distinct().collect()
+        rows = rows.where(F.col("cell").isin(sorted(r.cell for r in cells)))
+    return live_rows(rows, index).select("cell", *keep, "vec", "salt")
+
+
+def live_rows(rows: DataFrame, index: CellIndex) -> DataFrame:
+    """``rows`` of a saved index without those that a later change has removed."""
+    if index.removed is None:
+        return rows
+    marks = index.removed.groupBy("key").agg(F.max("removed_by").alias("removed_by"))
+    removed = (rows[index.payload[0]] == marks["key"]) & (rows["batch"] < marks["removed_by"])
+    return rows.join(marks, removed, "left_anti")
+
+
+def _best_pairs(asks: pd.DataFrame, members: pd.DataFrame, dim: int, k: int, tie: str
+                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best members of each question among the cells it scans: rows of both tables, and scores.
+
+    Many questions are scored at once, as matrices of bounded size.
+    """
+    q, m = _matrix(asks["qvec"], dim), _matrix(members["vec"], dim)
+    cell_of_member, cells = pd.factorize(members["cell"])
+    place = pd.Index(cells)
+    tie_order = pd.factorize(members[tie], sort=True)[0]
+    parts = []
+    for part in _slices(len(q), len(m)):
+        lists = asks["cells"].iloc[part]
+        allowed = np.zeros((len(lists), len(cells) + 1), dtype=bool)  # the last column takes cells without rows here
+        allowed[np.repeat(np.arange(len(lists)), lists.map(len)), place.get_indexer(np.concatenate(lists.to_list()))] = True
+        scores = np.round((1.0 + q[part] @ m.T) / 2.0, 12)  # equal vectors tie, whatever the order of additions
+        scores[~allowed[:, cell_of_member]] = -1.0
+        if k < len(m):
+            least = np.partition(scores, len(m) - k, axis=1)[:, len(m) - k]
+        else:
+            least = np.zeros(len(scores))
+        asked, found = np.nonzero((scores >= least[:, None]) & (scores >= 0))
+        found_scores = scores[asked, found]
+        order = np.lexsort([tie_order[found], -found_scores, asked])
+        asked, found, found_scores = asked[order], found[order], found_scores[order]
+        best = np.arange(len(asked)) - np.searchsorted(asked, asked) < k
+        parts.append((asked[best] + part.start, found[best], found_scores[best]))
+    return tuple(np.concatenate(column) for column in zip(*parts))
+
+
 def _scored_blocks(probes: DataFrame, index: CellIndex, keep: Sequence[str], k: int,
                    capacity: int, max_question_rows: int) -> DataFrame:
     """Best k rows per (question, block) among the block's rows of the cells the question scans.
@@ -311,7 +334,7 @@ def _scored_blocks(probes: DataFrame, index: CellIndex, keep: Sequence[str], k:
     demand = materialize(
         probes.groupBy("block").agg(F.count(F.lit(1)).alias("n"))
         .select("block", F.ceil(F.col("n") / F.lit(max_question_rows)).cast("int").alias("n_q")), "demand")
-    members = (index.cells.select("cell", *keep, "vec", "salt").join(layout, "cell")
+    members = (_probed_members(index, probes, keep).join(layout, "cell")
                .withColumn("block", (F.col("first") + F.pmod("salt", "count")).cast("int"))
                .select("cell", *keep, "vec", "block").join(demand, "block")
                .withColumn("qchunk", F.explode(F.sequence(F.lit(0), F.col("n_q") - 1)))
@@ -324,35 +347,11 @@ def _scored_blocks(probes: DataFrame, index: CellIndex, keep: Sequence[str], k:
                             + [index.cells.schema[c] for c in keep] + [StructField("score", DoubleType())])
 
     def best_in_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if len(left) == 0 or len(right) == 0:
-            empty = right.iloc[0:0][keep].reset_index(drop=True)
-            empty.insert(0, "question_id", pd.Series([], dtype="int64"))
-            empty["score"] = pd.Series([], dtype="float64")
-            return empty
-        q = _matrix(left["qvec"], dim)
-        m = _matrix(right["vec"], dim)
-        member_cells = right["cell"].to_numpy()
-        ties = right[tie].to_numpy()
-        rows_q, rows_m, rows_s = [], [], []
-        for i, products in enumerate(_products(q, m)):
-            allowed = np.isin(member_cells, np.asarray(left["cells"].iloc[i], dtype=member_cells.dtype))
-            idx = np.nonzero(allowed)[0]
-            if len(idx) == 0:
-                continue
-            s = (1.0 + products[idx]) / 2.0
-            take = min(k, len(idx))
-            if take < len(idx):
-                cut = np.partition(s, len(s) - take)[len(s) - take]
-                keep_pos = np.nonzero(s >= cut - SCORE_SLACK)[0]
-            else:
-                keep_pos = np.arange(len(idx))
-            order = sorted(keep_pos.tolist(), key=lambda j: (-s[j], ties[idx[j]]))[:take]
-            rows_q.extend([left["question_id"].iloc[i]] * len(order))
-            rows_m.extend(idx[order].tolist())
-            rows_s.extend(s[order].tolist())
-        out = right.iloc[rows_m][keep].reset_index(drop=True)
-        out.insert(0, "question_id", pd.Series(rows_q, dtype="int64"))
-        out["score"] = pd.Series(rows_s, dtype="float64")
+        hits = _best_pairs(left, right, dim, k, tie) if len(left) and len(right) else None
+        asked, found, scores = hits if hits else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+        out = right.iloc[found][keep].reset_index(drop=True)
+        out.insert(0, "question_id", left["question_id"].to_numpy(dtype="int64")[asked])
+        out["score"] = scores
         return out
 
     return (asks.groupBy("block", "qchunk")
@@ -386,9 +385,11 @@ def search(index: CellIndex, questions: DataFrame, k: int = 10, exact: bool = Tr
     if not exact:
         return first.select("question_id", "rank", *keep, "score")
     first = materialize(first, "first-pass")
+    # With fewer than k hits so far, any score is good enough.
     kth = (first.groupBy("question_id")
-           .agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).otherwise(F.lit(2.0)).alias("kth")))
-    second_probes = materialize(_probe_rows(qs.join(kth, "question_id"), index, target, True, block_rows), "probes")
+           .agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).otherwise(F.lit(0.0)).alias("kth")))
+    qs = qs.join(kth, "question_id", "left").fillna(0.0, ["kth"])
+    second_probes = materialize(_probe_rows(qs, index, target, True, block_rows), "probes")
     second = _scored_blocks(second_probes, index, keep, k, block_rows, max_question_rows)
     merged = first.select("question_id", *keep, "score").unionByName(second)
     return _top_k(merged, k, keep[0]).select("question_id", "rank", *keep, "score")

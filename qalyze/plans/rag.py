@@ -14,6 +14,7 @@ from qalyze.functions.vectors import DIMENSION, is_valid
 from qalyze.operators import generation as gen
 from qalyze.operators import retrieval
 from qalyze.operators.embedding import embed_column, hashed_token_encoder_factory
+from qalyze.plans.retrieval import search_index
 from qalyze.session import table_path
 from qalyze.sources.files import overwrite_parquet
 from qalyze.sources.tables import QA_RECORDS, read_table
@@ -25,24 +26,28 @@ def answerable_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.filter((strip_ws(F.col("question")) != "") & is_valid(F.col("embedding"), DIMENSION))
 
 
-def prompts_with_context(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Prompts plus the trimmed question and the context text (for generation and grading)."""
+def prompts_with_context(spark: SparkSession, tables_dir: str, k: int = 10, index_path: str | None = None) -> DataFrame:
+    """Prompts plus the trimmed question and the context text (for generation and grading).
+
+    ``index_path`` names a saved search index; without it, this and the jobs below build one.
+    """
     questions = answerable_questions(spark, tables_dir)
     corpus = read_table(spark, tables_dir, "qa_records")
-    index = retrieval.build_index(corpus, payload=("url",))
+    index = search_index(spark, tables_dir, index_path)
     hits = retrieval.materialize(retrieval.search(index, questions, k=k, exact=True), "hits")
     return gen.build_prompts(questions, hits, corpus.select("url", "answer"))
 
 
-def rag_prompts_build(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def rag_prompts_build(spark: SparkSession, tables_dir: str, k: int = 10, index_path: str | None = None) -> DataFrame:
     """One answering prompt per asked question from its k nearest corpus answers."""
-    return prompts_with_context(spark, tables_dir, k).select("question_id", "template", "n_context", "prompt")
+    return prompts_with_context(spark, tables_dir, k, index_path).select("question_id", "template", "n_context", "prompt")
 
 
 def rag_generate_answers(spark: SparkSession, tables_dir: str,
-                         model_factory: Callable = gen.extractive_responder_factory) -> DataFrame:
+                         model_factory: Callable = gen.extractive_responder_factory, index_path: str | None = None
+                         ) -> DataFrame:
     """One generated answer per prompt (1000 tokens, temperature 0.4, top-p 0.9), errors kept per row."""
-    prompts = retrieval.materialize(prompts_with_context(spark, tables_dir), "prompts")
+    prompts = retrieval.materialize(prompts_with_context(spark, tables_dir, index_path=index_path), "prompts")
     answers = gen.generate(prompts, model_factory, keep=("question_id", "template", "n_context"))
     return answers.select("question_id", "template", "n_context", F.col("generated").alias("answer"), "error")
 
@@ -60,22 +65,23 @@ def _graded(spark: SparkSession, prompts: DataFrame, model_factory, grader_facto
 
 def rag_grade_answers(spark: SparkSession, tables_dir: str,
                       model_factory: Callable = gen.extractive_responder_factory,
-                      grader_factory: Callable = gen.overlap_grader_factory) -> DataFrame:
+                      grader_factory: Callable = gen.overlap_grader_factory, index_path: str | None = None) -> DataFrame:
     """Generated answers graded 1-10 for relevance, completeness, coherence and readability."""
-    prompts = retrieval.materialize(prompts_with_context(spark, tables_dir), "prompts")
+    prompts = retrieval.materialize(prompts_with_context(spark, tables_dir, index_path=index_path), "prompts")
     return _graded(spark, prompts, model_factory, grader_factory,
                    table_path(spark, "rag_generated_for_grading", tables_dir))
 
 
 def rag_answer_batch(spark: SparkSession, tables_dir: str, k: int = 10,
                      model_factory: Callable = gen.extractive_responder_factory,
-                     grader_factory: Callable = gen.overlap_grader_factory, target: str | None = None) -> DataFrame:
+                     grader_factory: Callable = gen.overlap_grader_factory, target: str | None = None,
+                     index_path: str | None = None) -> DataFrame:
     """Retrieve, prompt, generate, grade and write the results table; returns it as read back.
 
     Generated answers are written before grading so a retried grading task never repeats a
     generation call.
     """
-    prompts = retrieval.materialize(prompts_with_context(spark, tables_dir, k), "prompts")
+    prompts = retrieval.materialize(prompts_with_context(spark, tables_dir, k, index_path), "prompts")
     results = _graded(spark, prompts, model_factory, grader_factory, table_path(spark, "rag_answers", tables_dir))
     return overwrite_parquet(results, target or table_path(spark, "rag_results", tables_dir))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from qalyze.functions.vectors import DIMENSION, is_valid
 from qalyze.operators import retrieval as ops
+from qalyze.operators import vector_store
 from qalyze.operators.embedding import WordCountEncoder, embed_column
 from qalyze.session import table_path
 from qalyze.sources.tables import read_table
@@ -41,17 +42,18 @@ def vector_index_build(spark: SparkSession, tables_dir: str, target: str | None
 
     Pass ``target`` as ``index_path`` to the search jobs, which then build nothing.
     """
-    rows = ops.save_index(corpus_index(spark, tables_dir), target or table_path(spark, "vector_index", tables_dir))
+    rows = vector_store.save_index(corpus_index(spark, tables_dir), target or table_path(spark, "vector_index", tables_dir))
     return rows.select("url", F.col("vec").alias("embedding"), "cell")
 
 
-def _index(spark: SparkSession, tables_dir: str, index_path: str | None) -> ops.CellIndex:
-    return ops.load_index(spark, index_path) if index_path else corpus_index(spark, tables_dir)
+def search_index(spark: SparkSession, tables_dir: str, index_path: str | None = None) -> ops.CellIndex:
+    """The index saved at ``index_path``, or without one, a new index of the corpus."""
+    return vector_store.load_index(spark, index_path) if index_path else corpus_index(spark, tables_dir)
 
 
 def batch_vector_search(spark: SparkSession, tables_dir: str, k: int = 10, index_path: str | None = None) -> DataFrame:
     """Exact top-k corpus answers for every asked question, from a saved index if ``index_path`` names one."""
-    index = _index(spark, tables_dir, index_path)
+    index = search_index(spark, tables_dir, index_path)
     return ops.search(index, read_table(spark, tables_dir, "user_questions"), k=k, exact=True)
 
 
@@ -61,15 +63,24 @@ def approx_vector_search(spark: SparkSession, tables_dir: str, num_candidates: i
 
     ``index_path`` names a saved index to search; without it, one is built.
     """
-    index = _index(spark, tables_dir, index_path)
+    index = search_index(spark, tables_dir, index_path)
     return ops.search(index, read_table(spark, tables_dir, "user_questions"), k=k, exact=False,
                       num_candidates=num_candidates)
 
 
-def question_doctor_suggestions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """For every asked question, the doctors who gave its k most similar answers: whom to turn to."""
-    index = corpus_index(spark, tables_dir, ("url", "doctor", "specialization", "location"))
-    return ops.doctors_of_hits(ops.search(index, read_table(spark, tables_dir, "user_questions"), k=k, exact=True))
+def question_doctor_suggestions(spark: SparkSession, tables_dir: str, k: int = 10, index_path: str | None = None
+                                ) -> DataFrame:
+    """For every asked question, the doctors who gave its k most similar answers: whom to turn to.
+
+    With a saved index, the doctors of the hits are fetched from the corpus by url.
+    """
+    columns = ("url", "doctor", "specialization", "location")
+    questions = read_table(spark, tables_dir, "user_questions")
+    if index_path is None:
+        return ops.doctors_of_hits(ops.search(corpus_index(spark, tables_dir, columns), questions, k=k, exact=True))
+    hits = ops.search(search_index(spark, tables_dir, index_path), questions, k=k, exact=True)
+    doctors = read_table(spark, tables_dir, "qa_records").select(*columns).dropDuplicates(["url"])
+    return ops.doctors_of_hits(hits.join(doctors, "url"))
 
 
 def question_text_search(spark: SparkSession, tables_dir: str, k: int = 10, encoder_factory: Callable = WordCountEncoder,

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from qalyze.operators import retrieval
+from qalyze.plans.retrieval import search_index
 from qalyze.session import assert_progress_kept, assert_replaceable, table_path
-from qalyze.sources.tables import USER_QUESTIONS, read_table
+from qalyze.sources.tables import USER_QUESTIONS
 
 
 def start_retrieval(questions: DataFrame, index: retrieval.CellIndex, output_path: str, checkpoint_path: str,
@@ -32,13 +33,14 @@ def start_retrieval(questions: DataFrame, index: retrieval.CellIndex, output_pat
     return writer.start()
 
 
-def user_questions_stream_retrieval(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def user_questions_stream_retrieval(spark: SparkSession, tables_dir: str, k: int = 10, index_path: str | None = None
+                                    ) -> DataFrame:
     """Search every ``user_questions`` row as it arrives; returns all hits written so far.
 
-    Progress is kept beside the hits, not in scratch space."""
+    Progress is kept beside the hits, not in scratch space. ``index_path`` names a saved index to search."""
     output_path = table_path(spark, "question_hits_stream", tables_dir)
     checkpoint_path = f"{output_path}_progress"
-    index = retrieval.build_index(read_table(spark, tables_dir, "qa_records"), payload=("url",))
+    index = search_index(spark, tables_dir, index_path)
     questions = (spark.readStream.schema(USER_QUESTIONS).option("pathGlobFilter", "user_questions*.parquet")
                  .parquet(tables_dir))
     start_retrieval(questions, index, output_path, checkpoint_path, k).awaitTermination()

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from qalyze.operators import retrieval as ops
+from qalyze.operators import vector_store
 from qalyze.operators.embedding import WordCountEncoder
 from qalyze.plans import retrieval as jobs
 from qalyze.sources.tables import read_table
@@ -180,9 +183,8 @@ def test_word_counts_ignore_order_and_spacing():
     assert (one == other).all() and one.sum() == 4
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_a_tenth_of_the_saved_index_holds_most_neighbours(spark, data_root, scratch_dir, scale):
-    rows = jobs.vector_index_build(spark, f"{data_root}/{scale}", f"{scratch_dir}/index").toPandas()
+def recall_within_a_tenth(rows):
+    """Share of each row's 10 nearest that lie in the closest cells holding a tenth of ``rows``."""
     x = np.array(rows["embedding"].tolist(), dtype=float)
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     cell = np.unique(rows["cell"], return_inverse=True)[1]
@@ -196,12 +198,73 @@ def test_a_tenth_of_the_saved_index_holds_most_neighbours(spark, data_root, scra
         scores = x @ x[row]
         least = np.sort(scores)[-10] - 1e-9
         found.append(min(10, int((visited[row][cell] & (scores >= least)).sum())) / 10)
-    assert np.mean(found) >= 0.9
+    return np.mean(found)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_a_tenth_of_the_saved_index_holds_most_neighbours(spark, data_root, scratch_dir, scale):
+    rows = jobs.vector_index_build(spark, f"{data_root}/{scale}", f"{scratch_dir}/index").toPandas()
+    assert recall_within_a_tenth(rows) >= 0.9
 
 
 def test_search_from_a_saved_index_reads_no_corpus(spark, odd, scratch_dir):
     jobs.vector_index_build(spark, odd, f"{scratch_dir}/index")
     jobs.vector_index_build(spark, odd, f"{scratch_dir}/index")
-    hits = ops.search(ops.load_index(spark, f"{scratch_dir}/index"), read_table(spark, odd, "user_questions"))
+    hits = ops.search(vector_store.load_index(spark, f"{scratch_dir}/index"), read_table(spark, odd, "user_questions"))
     assert not any("qa_records" in f for f in hits.inputFiles())
     assert_matches_sql(hits, odd, jobs.BATCH_VECTOR_SEARCH_SQL)
+
+
+def changed_corpus(spark, tables_dir):
+    """Rows to start with, to change and to remove: added urls, reversed vectors and removed urls, a tenth each."""
+    corpus = read_table(spark, tables_dir, "qa_records").select("url", "embedding")
+    group = F.crc32(F.col("url").cast("binary")) % 10
+    changed = corpus.where(group == 0).union(corpus.where(group == 1).select("url", F.reverse("embedding")))
+    return corpus.where(group != 0), changed, corpus.where(group == 2), corpus.where(group > 2).union(changed)
+
+
+def vectors_by_url(rows, vector):
+    return sorted((r.url, tuple(r[vector])) for r in rows.collect())
+
+
+@pytest.mark.parametrize("merge_share", [0.0, 1.0])
+def test_changed_index_equals_the_changed_corpus(spark, sf001, scratch_dir, merge_share):
+    first, changed, removed, expected = changed_corpus(spark, sf001)
+    path = f"{scratch_dir}/index"
+    vector_store.save_index(ops.build_index(first), path)
+    rows = vector_store.update_index(spark, path, changed, removed, merge_share=merge_share)
+    want = vectors_by_url(expected.where("size(embedding) = 64"), "embedding")
+    assert vectors_by_url(rows, "vec") == want
+    assert recall_within_a_tenth(rows.withColumnRenamed("vec", "embedding").toPandas()) >= 0.9
+    questions = read_table(spark, sf001, "user_questions")
+    hits = {(r.question_id, r["rank"]): r.score for r in ops.search(vector_store.load_index(spark, path), questions).collect()}
+    plain = {(r.question_id, r["rank"]): r.score for r in ops.search(ops.build_index(expected), questions).collect()}
+    assert hits.keys() == plain.keys()
+    assert all(abs(hits[k] - plain[k]) < 1e-9 for k in plain)
+    # In several batches, and delivered twice.
+    half = F.crc32(F.reverse("url").cast("binary")) % 2
+    for part in (0, 1, 1):
+        rows = vector_store.update_index(spark, path, changed.where(half == part), removed.where(half == part),
+                                         merge_share=merge_share)
+    assert vectors_by_url(rows, "vec") == want
+
+
+def test_a_change_that_was_cut_short_is_invisible_and_can_be_repeated(spark, scratch_dir):
+    path = f"{scratch_dir}/index"
+    rows = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 1.0])], "url string, embedding array<float>")
+    vector_store.save_index(ops.build_index(rows, dim=2), path)
+    for folder in ("/batch=1/cell=0", "_removed/removed_by=1"):
+        spark.read.parquet(path + "/batch=0/cell=0").write.parquet(path + folder)
+    assert vector_store.saved_rows(vector_store.load_index(spark, path)).count() == 2
+    changed = spark.createDataFrame([("b", [1.0, 1.0]), ("c", [1.0, 0.5]), ("a", None)], rows.schema)
+    assert [r[0] for r in vectors_by_url(vector_store.update_index(spark, path, changed), "vec")] == ["b", "c"]
+
+
+def test_search_of_a_saved_index_reads_only_probed_cells(spark, sf001, scratch_dir):
+    jobs.vector_index_build(spark, sf001, f"{scratch_dir}/index")
+    index = vector_store.load_index(spark, f"{scratch_dir}/index")
+    one = read_table(spark, sf001, "user_questions").where("size(embedding) = 64").limit(1)
+    hits = ops.search(index, one, exact=False, num_candidates=10)
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    filters = re.findall(r"PartitionFilters: \[[^\n]*?cell#\d+ (?:IN \(|INSET )([\d, ]+)", plan)
+    assert filters and all(0 < len(f.split(",")) < len(index.sizes) / 2 for f in filters)
