@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qalyze.functions.text import strip_ws
+from qalyze.operators.graph import centrality
 from qalyze.operators.quality import drop_incomplete
+from qalyze.session import stage
 
 NULL_POLICIES = ("drop_rows", "per_query")
 
@@ -155,6 +157,16 @@ def games_publisher_best_reviewed(games: DataFrame, publisher: str, review_above
             .limit(k))
 
 
+def games_sales_cube(games: DataFrame) -> DataFrame:
+    """Releases and global sales by platform, year and publisher, with all subtotals; NULL means all.
+
+    Releases are first added up at the finest level, so each is read once and not once per level.
+    """
+    keys = ("platform", "year", "publisher")
+    finest = games.groupBy(*keys).agg(F.count(F.lit(1)).alias("games"), F.sum("global_sales").alias("sales"))
+    return finest.cube(*keys).agg(F.sum("games").alias("games"), F.sum("sales").alias("total_global_sales"))
+
+
 # ---- streaming titles ----------------------------------------------------------------------
 
 def titles_count_by(titles: DataFrame, column: str) -> DataFrame:
@@ -176,6 +188,23 @@ def titles_by_actor(titles: DataFrame, trim: bool = False) -> DataFrame:
     return pieces.groupBy("actor").agg(_count("titles"))
 
 
+def actor_network(titles: DataFrame) -> DataFrame:
+    """Actors who share titles: (actor, co_actors, top_partner, shared_titles, score).
+
+    ``titles`` holds (show_id, cast_list); copies of a title count once. Pairs are formed within casts only. ``score`` is the
+    actor's PageRank, with the number of shared titles as weights; all scores add up to 1.
+    """
+    names = F.filter(F.transform(F.split("cast_list", ","), strip_ws), lambda name: name != "")
+    casts = titles.dropDuplicates(["show_id"]).select(F.array_distinct(names).alias("cast"))
+    pairs = casts.select(F.explode("cast").alias("a"), "cast").select("a", F.explode("cast").alias("b")).where("a <> b")
+    weights = stage(pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("weight")), "shared-titles")
+    partners = weights.groupBy(F.col("a").alias("actor")).agg(
+        F.count(F.lit(1)).alias("co_actors"), F.min(F.struct((-F.col("weight")).alias("negative"), "b")).alias("top"))
+    scores = centrality(weights).withColumnRenamed("member", "actor")
+    return partners.join(scores, "actor").select(
+        "actor", "co_actors", F.col("top.b").alias("top_partner"), (-F.col("top.negative")).alias("shared_titles"), "score")
+
+
 # ---- movies --------------------------------------------------------------------------------
 
 def movies_genre_counts(movies: DataFrame) -> DataFrame:

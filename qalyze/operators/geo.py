@@ -7,6 +7,8 @@ smallest longitude.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from qalyze.functions.text import normalize_city
 from qalyze.operators.corpus import qa_by_location
 
 MAX_MAP_POINTS = 500
+EARTH_RADIUS_KM = 6371.0
 
 
 def best_candidates(gazetteer: DataFrame, normalize: bool = False) -> DataFrame:
@@ -51,3 +54,42 @@ def top_city_points(qa: DataFrame, gazetteer: DataFrame, k: int = 20) -> DataFra
     return (joined.select("location", "answers", "latitude", "longitude",
                           F.format_string("%s: %d medici", F.col("location"), F.col("answers")).alias("label"))
             .orderBy(F.desc("answers"), F.asc("location")))
+
+
+def places_within(places: DataFrame, others: DataFrame, km: float) -> DataFrame:
+    """Pairs of places at most ``km`` apart on the surface: (place, other, distance_km).
+
+    Both tables hold (city, latitude, longitude). Points are put on the unit sphere and into cubes whose edge is the
+    greatest distance, as a straight line, so a match lies in the same cube or one that touches it. Only those are
+    joined. Cubes work at the poles and across the 180th meridian too.
+    """
+    edge = max(2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2), 1e-9) * (1 + 1e-9)
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    position = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+
+    def in_cubes(table: DataFrame, name: str, reach: int) -> DataFrame:
+        placed = table.where("latitude IS NOT NULL AND longitude IS NOT NULL").select(
+            F.col("city").alias(name), F.struct(*[value.alias(c) for c, value in position.items()]).alias(f"at_{name}"))
+        for c in "xyz":
+            cube = F.floor(F.col(f"at_{name}.{c}") / edge)
+            placed = placed.withColumn(f"cube_{c}", F.explode(F.sequence(cube - reach, cube + reach)))
+        return placed
+
+    pairs = in_cubes(places, "place", 1).join(in_cubes(others, "other", 0), ["cube_x", "cube_y", "cube_z"])
+    line = F.sqrt(sum((F.col(f"at_place.{c}") - F.col(f"at_other.{c}")) ** 2 for c in "xyz"))
+    distance = 2 * EARTH_RADIUS_KM * F.asin(F.least(line / 2, F.lit(1.0)))
+    return pairs.select("place", "other", distance.alias("distance_km")).where(F.col("distance_km") <= km)
+
+
+def doctors_near_cities(qa: DataFrame, gazetteer: DataFrame, km: float = 50.0) -> DataFrame:
+    """Doctors within ``km`` of every gazetteer city: (city, doctor, location, distance_km).
+
+    Distances are found between distinct places first, so each is measured once however many doctors live there.
+    """
+    cities = best_candidates(gazetteer, normalize=True)
+    doctors = qa.where("doctor IS NOT NULL AND location IS NOT NULL").select(
+        normalize_city(F.col("location")).alias("location"), "doctor").distinct()
+    homes = doctors.select(F.col("location").alias("city")).distinct().join(cities, "city")
+    near = places_within(cities, homes, km)
+    return near.join(doctors, near["other"] == doctors["location"]).select(
+        F.col("place").alias("city"), "doctor", "location", "distance_km")

@@ -238,7 +238,7 @@ def _probe_rows(questions: DataFrame, index: CellIndex, target: int, second_pass
         radius = np.arccos(np.clip(min_cos, -1.0, 1.0))
         for batch in batches:
             q = _matrix(batch["qvec"], dim)
-            qids, blocks, cell_lists, vecs = [], [], [], []
+            qids, blocks, cell_lists, vecs, moments = [], [], [], [], []
             for part in _slices(len(q), len(centroids)):
                 sims = q[part] @ centroids.T
                 for j, i in enumerate(range(part.start, part.stop)):
@@ -252,14 +252,18 @@ def _probe_rows(questions: DataFrame, index: CellIndex, target: int, second_pass
                         blocks.append(b)
                         cell_lists.append(cells)
                         vecs.append(batch["qvec"].iloc[i])
+                        moments.append(batch["moment"].iloc[i])
             yield pd.DataFrame({"question_id": pd.Series(qids, dtype="int64"),
                                 "block": pd.Series(blocks, dtype="int32"),
                                 "cells": pd.Series(cell_lists, dtype="object"),
-                                "qvec": pd.Series(vecs, dtype="object")})
+                                "qvec": pd.Series(vecs, dtype="object"),
+                                "moment": pd.Series(moments, dtype="int64")})
 
-    cols = ["question_id", "qvec"] + (["kth"] if second_pass else [])
+    cols = ["question_id", "qvec", "moment"] + (["kth"] if second_pass else [])
+    if "moment" not in questions.columns:
+        questions = questions.withColumn("moment", F.lit(0).cast("long"))
     return questions.select(*cols).mapInPandas(
-        probes, "question_id bigint, block int, cells array<int>, qvec array<float>")
+        probes, "question_id bigint, block int, cells array<int>, qvec array<float>, moment bigint")
 
 
 def _probed_members(index: CellIndex, probes: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -272,7 +276,8 @@ def _probed_members(index: CellIndex, probes: DataFrame, keep: Sequence[str]) ->
         # At most one row per cell, and the centroids of all cells are on the driver anyway.
         cells = probes.select(F.explode("cells").alias("cell")).distinct().collect()
         rows = rows.where(F.col("cell").isin(sorted(r.cell for r in cells)))
-    return live_rows(rows, index).select("cell", *keep, "vec", "salt")
+    times = [c for c in ("valid_from", "valid_until") if c in index.payload and c not in keep]
+    return live_rows(rows, index).select("cell", *keep, *times, "vec", "salt")
 
 
 def live_rows(rows: DataFrame, index: CellIndex) -> DataFrame:
@@ -301,6 +306,9 @@ def _best_pairs(asks: pd.DataFrame, members: pd.DataFrame, dim: int, k: int, tie
         allowed[np.repeat(np.arange(len(lists)), lists.map(len)), place.get_indexer(np.concatenate(lists.to_list()))] = True
         scores = np.round((1.0 + q[part] @ m.T) / 2.0, 12)  # equal vectors tie, whatever the order of additions
         scores[~allowed[:, cell_of_member]] = -1.0
+        if "valid_from" in members:
+            moment = asks["moment"].to_numpy()[part, None]
+            scores[(moment < members["valid_from"].to_numpy()) | (moment >= members["valid_until"].to_numpy())] = -1.0
         if k < len(m):
             least = np.partition(scores, len(m) - k, axis=1)[:, len(m) - k]
         else:
@@ -336,7 +344,7 @@ def _scored_blocks(probes: DataFrame, index: CellIndex, keep: Sequence[str], k:
         .select("block", F.ceil(F.col("n") / F.lit(max_question_rows)).cast("int").alias("n_q")), "demand")
     members = (_probed_members(index, probes, keep).join(layout, "cell")
                .withColumn("block", (F.col("first") + F.pmod("salt", "count")).cast("int"))
-               .select("cell", *keep, "vec", "block").join(demand, "block")
+               .drop("first", "count", "salt").join(demand, "block")
                .withColumn("qchunk", F.explode(F.sequence(F.lit(0), F.col("n_q") - 1)))
                .drop("n_q"))
     asks = (probes.join(demand, "block")
@@ -366,7 +374,7 @@ def _top_k(candidates: DataFrame, k: int, tie: str) -> DataFrame:
 
 def search(index: CellIndex, questions: DataFrame, k: int = 10, exact: bool = True, num_candidates: int = 150,
            probe_factor: int = 4, vector: str = "embedding", keep: Sequence[str] | None = None,
-           block_rows: int = 20000, max_question_rows: int = 50000) -> DataFrame:
+           block_rows: int = 20000, max_question_rows: int = 50000, moment: str | None = None) -> DataFrame:
     """Top-k corpus rows per question: (question_id, rank, <keep>, score), rank 1..k.
 
     ``questions`` needs ``question_id`` and a vector column; invalid vectors are skipped. Ties are
@@ -374,9 +382,14 @@ def search(index: CellIndex, questions: DataFrame, k: int = 10, exact: bool = Tr
     the closest cells holding at least ``probe_factor * num_candidates`` rows, and without ``exact``
     as many cells as the index has measured to be needed, whatever the size of the corpus; with ``exact`` a
     second pass scans every other cell whose bound can still reach the k-th score.
+
+    With ``moment``, a column of ``questions``, a question finds only rows that were valid at that moment: from
+    ``valid_from`` on and before ``valid_until``. The index must store both, as whole numbers like ``moment``. Such a
+    search should be exact, since a shortlist may hold too few valid rows.
     """
     keep = list(keep or index.payload)
-    qs = valid_vectors(questions, vector, ("question_id",), index.dim).withColumnRenamed("vec", "qvec")
+    questions = questions.withColumn("moment", F.col(moment) if moment else F.lit(0).cast("long"))
+    qs = valid_vectors(questions, vector, ("question_id", "moment"), index.dim).withColumnRenamed("vec", "qvec")
     qs = materialize(qs, "questions")
     target = max(k, num_candidates * probe_factor)
     least = 1 if exact else index.probes

@@ -13,7 +13,7 @@ narrow (shuffle-free) map over the input partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from qalyze.functions.answers import (answer_body, answer_date, answer_doctor, answer_job, answer_location,
@@ -146,7 +146,7 @@ def finish_corpus(structured: DataFrame, before: Observation | None = None,
     return df.withColumn("location", normalize_city(F.col("location"))).select(*CORPUS_COLUMNS)
 
 
-def merge_latest(current: DataFrame | None, batch: DataFrame, key: str = "url") -> DataFrame:
+def merge_latest(current: DataFrame | None, batch: DataFrame, key: str | list[str] = "url") -> DataFrame:
     """Merge a batch of fetched records into the current state: per key, the latest fetch wins.
 
     The winner is the row with the greatest ``fetched_at``, then the greatest ``answer_raw``
@@ -162,6 +162,18 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, key: str = "url")
             .select("_latest.*"))
 
 
+def versions_over_time(scrapes: DataFrame) -> DataFrame:
+    """Every version of every page with the time it was current: ``valid_from`` until before ``valid_until``.
+
+    Both are microseconds since 1970; the latest version has no end. Of records of one url and time, the one that
+    :func:`merge_latest` would keep counts.
+    """
+    kept = merge_latest(None, scrapes, ["url", "fetched_at"])
+    following = F.lead("fetched_at").over(Window.partitionBy("url").orderBy("fetched_at"))
+    return kept.select("*", F.unix_micros("fetched_at").alias("valid_from"),
+                       F.coalesce(F.unix_micros(following), F.lit(2**63 - 1)).alias("valid_until"))
+
+
 def compare_fetches(scraped: DataFrame, archived: DataFrame) -> DataFrame:
     """Structure two tables of raw records and say where they disagree: (url, fetched_at, status, fields).
 

@@ -240,6 +240,16 @@ def titles_by_actor_trimmed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.titles_by_actor(read_table(spark, tables_dir, "show_titles"), trim=True)
 
 
+def actor_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who appears with whom in the catalogue, and how central every actor is."""
+    return cat.actor_network(read_table(spark, tables_dir, "show_titles").select("show_id", "cast_list"))
+
+
+def games_sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Releases and global sales for every combination of platform, year and publisher, with all subtotals."""
+    return cat.games_sales_cube(clean_games(spark, tables_dir))
+
+
 def movies_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movies per stored genre entry (unsplit), missing genres left out."""
     return cat.movies_genre_counts(read_table(spark, tables_dir, "movie_catalog"))
@@ -397,3 +407,7 @@ TABLE_DESCRIBE_SQL = ("SELECT CAST(column_index AS INTEGER) AS position, column_
                       "WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' ELSE data_type END) AS data_type "
                       "FROM (SELECT row_number() OVER () AS column_index, column_name, column_type AS data_type "
                       "FROM (DESCRIBE game_sales))")
+
+GAMES_SALES_CUBE_SQL = (
+    "SELECT platform, year, publisher, count(*) AS games, sum(global_sales) AS total_global_sales "
+    f"FROM ({GAMES_LOAD_CLEAN_SQL}) GROUP BY CUBE (platform, year, publisher)")

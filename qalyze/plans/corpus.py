@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from qalyze.operators import corpus as ops
-from qalyze.operators import geo
+from qalyze.operators import geo, identities
 from qalyze.operators.quality import dedup_exact, missing_text_check
 from qalyze.plans.sql_common import DUCK_WS, duck_collapse, duck_strip
 from qalyze.session import table_path
@@ -17,6 +17,16 @@ def _qa(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "qa_records")
 
 
+def doctor_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One identity for all spellings of each doctor's name."""
+    return identities.doctor_identities(_qa(spark, tables_dir))
+
+
+def doctors_near_city(spark: SparkSession, tables_dir: str, km: float = 50.0) -> DataFrame:
+    """The doctors within reach of every known city, with their distance."""
+    return geo.doctors_near_cities(_qa(spark, tables_dir), read_table(spark, tables_dir, "city_gazetteer"), km)
+
+
 def qa_by_platform(spark: SparkSession, tables_dir: str, **rules) -> DataFrame:
     """Corpus answers per source site, classified from each answer's url; ``rules`` go to the operator."""
     return ops.qa_by_platform(_qa(spark, tables_dir), **rules)
@@ -221,3 +231,24 @@ TOP_CITY_POINTS_SQL = (
     "ORDER BY rank, latitude, longitude) = 1) "
     "SELECT n.location, n.answers, b.latitude, b.longitude, n.location || ': ' || n.answers || ' medici' AS label "
     "FROM n LEFT JOIN b ON n.location = b.city ORDER BY n.answers DESC, n.location ASC LIMIT 20")
+
+
+def _duck_city(expr: str) -> str:
+    return "lower(" + duck_strip(f"regexp_replace({expr}, '{DUCK_WS}*\\([^)]*\\)', '', 'g')") + ")"
+
+
+_PLACES = ("SELECT city, arg_min(latitude, (rank, latitude, longitude)) AS lat, arg_min(longitude, (rank, latitude, longitude)) AS lon "
+           f"FROM (SELECT {_duck_city('city')} AS city, rank, latitude, longitude FROM city_gazetteer) GROUP BY city")
+DOCTORS_NEAR_CITY_SQL = (
+    f"WITH p AS ({_PLACES}), d AS (SELECT DISTINCT doctor, {_duck_city('location')} AS location FROM qa_records "
+    "WHERE doctor IS NOT NULL AND location IS NOT NULL), pairs AS (SELECT a.city, b.city AS location, 12742 * asin(least(1, sqrt("
+    "pow(sin(radians(a.lat - b.lat) / 2), 2) + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(a.lon - b.lon) / 2), 2)"
+    "))) AS distance_km FROM p a, p b) SELECT city, doctor, location, distance_km FROM pairs JOIN d USING (location) "
+    "WHERE distance_km <= 50")
+
+_NAME_FORM = "lower(" + duck_collapse("replace(replace(replace(split_part(doctor, chr(10), 1), 'Dott.ssa ', ''), 'Dott. ', ''), 'Dr. ', '')") + ")"
+DOCTOR_IDENTITIES_SQL = (
+    f"WITH RECURSIVE n AS (SELECT DISTINCT doctor, {_NAME_FORM} AS form, specialization FROM qa_records WHERE doctor IS NOT NULL), "
+    "e AS (SELECT DISTINCT a.form AS x, b.form AS y FROM n a JOIN n b USING (specialization) WHERE levenshtein(a.form, b.form) = 1 "
+    "AND a.form <> '' AND b.form <> ''), r AS (SELECT DISTINCT form, form AS other FROM n UNION SELECT r.form, e.y FROM r JOIN e ON r.other = e.x) "
+    "SELECT DISTINCT doctor, m.identity FROM n JOIN (SELECT form, min(other) AS identity FROM r GROUP BY form) m USING (form) WHERE form <> ''")

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalyze.functions.vectors import DIMENSION, is_valid
+from qalyze.operators import keywords
 from qalyze.operators import retrieval as ops
+from qalyze.operators import scrapes as scrape_ops
 from qalyze.operators import vector_store
 from qalyze.operators.embedding import WordCountEncoder, embed_column
+from qalyze.operators.quality import drop_missing_required
 from qalyze.session import table_path
 from qalyze.sources.tables import read_table
 
@@ -101,6 +104,34 @@ def question_text_search(spark: SparkSession, tables_dir: str, k: int = 10, enco
     return hits.join(rows, "url").select("question_id", "rank", "url", *columns, "score")
 
 
+def question_answers_as_of(spark: SparkSession, tables_dir: str, k: int = 10,
+                           encoder_factory: Callable = WordCountEncoder, dim: int = WordCountEncoder.dim) -> DataFrame:
+    """The k most similar answers of every asked question as the pages stood when it was asked.
+
+    A page counts with the version that was current then, or not at all if that version lacks a question or an answer.
+    Later fetches never change what a question finds.
+    """
+    versions = scrape_ops.versions_over_time(read_table(spark, tables_dir, "scraped_answers"))
+    times = ("valid_from", "valid_until")
+    answers = drop_missing_required(scrape_ops.structure_all_sites(versions, keep=times), ("question", "answer"))
+    answers = ops.materialize(answers.select("url", "fetched_at", "answer", *times), "versions")
+    vectors = answers.select("url", "fetched_at", *times, embed_column(F.col("answer"), encoder_factory).alias("vector"))
+    questions = read_table(spark, tables_dir, "user_questions")
+    asked = questions.select("question_id", F.unix_micros("asked_at").alias("asked"),
+                             embed_column(F.col("question"), encoder_factory).alias("vector"))
+    index = ops.build_index(vectors, "vector", ("url", "fetched_at", *times), dim=dim)
+    hits = ops.search(index, ops.materialize(asked, "asked"), k=k, vector="vector", keep=("url", "fetched_at"), moment="asked")
+    return hits.join(answers.select("url", "fetched_at", "answer"), ["url", "fetched_at"]).select(
+        "question_id", "rank", "url", "fetched_at", "answer", "score")
+
+
+def answer_keyword_search(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k corpus answers that best share the words of every asked question, rare words counting most."""
+    answers = read_table(spark, tables_dir, "qa_records").select("url", F.col("answer").alias("text"))
+    questions = read_table(spark, tables_dir, "user_questions").select("question_id", F.col("question").alias("text"))
+    return keywords.search_words(keywords.index_words(answers), questions, k)
+
+
 # ---- reference SQL (DuckDB) -----------------------------------------------------------------------
 
 def _valid(col: str) -> str:
@@ -136,3 +167,15 @@ QUESTION_DOCTOR_SUGGESTIONS_SQL = (
     "FROM h WHERE doctor IS NOT NULL GROUP BY question_id, doctor) "
     "SELECT question_id, CAST(row_number() OVER (PARTITION BY question_id ORDER BY best_score DESC, doctor) AS INTEGER) AS rank, "
     "doctor, answers, best_score, specializations, locations FROM d")
+
+_WORDS = "regexp_extract_all(lower({}), '[\\p{{L}}\\p{{N}}]+')"
+ANSWER_KEYWORD_SEARCH_SQL = (
+    f"WITH a AS (SELECT row_number() OVER () AS id, url, {_WORDS.format('answer')} AS words FROM qa_records), "
+    "d AS (SELECT id, url, len(words) AS length FROM a WHERE len(words) > 0), s AS (SELECT count(*) AS total, avg(length) AS mean FROM d), "
+    "p AS (SELECT id, word, count(*) AS f FROM (SELECT id, unnest(words) AS word FROM a) GROUP BY ALL), "
+    "t AS (SELECT word, count(*) AS n FROM p GROUP BY word), "
+    f"q AS (SELECT DISTINCT question_id, unnest({_WORDS.format('question')}) AS word FROM user_questions), "
+    "r AS (SELECT question_id, d.id, url, sum(ln(1 + (total - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * length / mean))) "
+    "AS score FROM q JOIN p USING (word) JOIN t USING (word) JOIN d ON d.id = p.id, s GROUP BY ALL) "
+    "SELECT question_id, CAST(row_number() OVER (PARTITION BY question_id ORDER BY round(score, 9) DESC, url) AS INTEGER) AS rank, url, score "
+    "FROM r QUALIFY rank <= 10")
