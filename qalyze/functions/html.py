@@ -181,3 +181,27 @@ def extract_page(html: str | None, fields: Sequence[tuple[str, ...]] = (),
     values = [_finish(t) for t in parser.texts]
     links = [urljoin(base_url, href) if base_url else href for href in parser.links]
     return values, links
+
+
+class _ClassParser(_PageParser):
+    """Adds a field for every class the first time it occurs."""
+
+    def __init__(self):
+        super().__init__((), ())
+
+    def handle_starttag(self, tag, attrs):
+        for c in (dict(attrs).get("class") or "").split():
+            if c not in self.first_class_seen and (c,) not in self.fields:
+                self.fields.append((c,))
+                self.texts.append(None)
+                self.done.append(False)
+        super().handle_starttag(tag, attrs)
+
+
+def class_texts(html: str | None) -> dict[str, str]:
+    """Visible text of the first element of every class in a page."""
+    parser = _ClassParser()
+    if html:
+        parser.feed(html)
+        parser.close()
+    return {path[0]: _finish(text) for path, text in zip(parser.fields, parser.texts) if text is not None}

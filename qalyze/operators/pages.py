@@ -7,16 +7,18 @@ everything after the parse (exploding fields, structuring, cleaning) is built-in
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from qalyze.functions.html import extract_page
+from qalyze.functions.html import class_texts, extract_page
+from qalyze.functions.text import collapse_ws
 from qalyze.operators import scrapes as scrape_ops
-from qalyze.session import spread
+from qalyze.session import spread, stage
 
 LINK_SELECTOR = "h3.q-title a"
 FIELD_CLASSES = ("q-block", "q-date", "q-answer", "question", "doctor-name", "doctor-spec", "doctor-city",
@@ -32,6 +34,16 @@ SITE_FIELDS = {
                      "answer": ("reply-body",)},
 }
 
+# The field that gives each column of a site's scraped records. Dates of clinicaperta stand in its questions.
+SITE_RECORDS = {
+    "askdoc": {"question_raw": "question_block", "date_raw": "date", "answer_raw": "answer"},
+    "trovamedico": {"question_raw": "question", "answer_raw": "answer", "doctor_raw": "doctor",
+                    "specialization_raw": "specialization", "location_raw": "location"},
+    "clinicaperta": {"question_raw": "question", "answer_raw": "answer", "doctor_raw": "doctor",
+                     "specialization_raw": "specialization"},
+}
+RAW_COLUMNS = ("question_raw", "date_raw", "answer_raw", "doctor_raw", "specialization_raw", "location_raw")
+
 
 def extract_links(pages: DataFrame, selector: str = LINK_SELECTOR) -> DataFrame:
     """One row per anchor matching ``selector`` (with an href): page_id, position from 1, absolute url."""
@@ -82,44 +94,61 @@ def page_fields(pages: DataFrame, classes: Sequence[str] = FIELD_CLASSES) -> Dat
 STAMP_PREFIX = r"^\s*(\d{1,2}\.\d{1,2}\.\d{4}(?: \d{1,2}:\d{1,2})?)"
 
 
-def pages_to_scrapes(pages: DataFrame) -> DataFrame:
+def pages_to_scrapes(pages: DataFrame, layouts: Mapping[tuple[str, str], Sequence[str]] | None = None) -> DataFrame:
     """Question pages of the three layouts as raw scraped records (the scrapers' record shape).
 
     One parse per page extracts the fields of every layout; each record column then takes its
-    value from the page's own layout, so the page table is read once.
+    value from the page's own layout, so the page table is read once. ``layouts`` names other classes
+    to try, in order, for a site and record column if a page lacks the usual element.
     """
-    fields = {f"{site}__{name}": path for site, spec in SITE_FIELDS.items() for name, path in spec.items()}
-    wide = extract_fields(pages.filter(F.col("site").isin(list(SITE_FIELDS))), fields,
-                          keep=("url", "site", "fetched_at"))
-    site = F.col("site")
-    stamp = F.regexp_extract(F.col("clinicaperta__question"), STAMP_PREFIX, 1)
-    per_site = {
-        "askdoc": {"question_raw": "askdoc__question_block", "date_raw": "askdoc__date",
-                   "answer_raw": "askdoc__answer"},
-        "trovamedico": {"question_raw": "trovamedico__question", "answer_raw": "trovamedico__answer",
-                        "doctor_raw": "trovamedico__doctor", "specialization_raw": "trovamedico__specialization",
-                        "location_raw": "trovamedico__location"},
-        "clinicaperta": {"question_raw": "clinicaperta__question", "answer_raw": "clinicaperta__answer",
-                         "doctor_raw": "clinicaperta__doctor", "specialization_raw": "clinicaperta__specialization"},
-    }
-
-    def choose(column: str) -> F.Column:
-        out = None
-        for name, mapping in per_site.items():
-            if column == "date_raw" and name == "clinicaperta":
-                value = F.when(stamp != "", stamp)
-            elif column in mapping:
-                value = F.col(mapping[column])
-            else:
-                continue
-            out = F.when(site == name, value) if out is None else out.when(site == name, value)
-        return out
-
-    raw_columns = ("question_raw", "date_raw", "answer_raw", "doctor_raw", "specialization_raw", "location_raw")
-    return wide.select("url", "site", "fetched_at", *[choose(c).alias(c) for c in raw_columns])
-
-
-def corpus_from_pages(pages: DataFrame) -> DataFrame:
+    paths, columns = {}, {}
+    for site, record in SITE_RECORDS.items():
+        for raw, name in record.items():
+            *outer, usual = SITE_FIELDS[site][name]
+            others = [c for c in (layouts or {}).get((site, raw), ()) if c != usual]
+            names = [f"{site}__{name}__{i}" for i in range(1 + len(others))]
+            paths.update({n: (*outer, c) for n, c in zip(names, [usual, *others])})
+            columns[site, raw] = F.coalesce(*names)
+    stamp = F.regexp_extract(columns["clinicaperta", "question_raw"], STAMP_PREFIX, 1)
+    columns["clinicaperta", "date_raw"] = F.when(stamp != "", stamp)
+    wide = extract_fields(pages.filter(F.col("site").isin(list(SITE_FIELDS))), paths, keep=("url", "site", "fetched_at"))
+    return wide.select("url", "site", "fetched_at", *[
+        F.coalesce(*[F.when(F.col("site") == site, value) for (site, raw), value in columns.items() if raw == column]
+                   ).alias(column) for column in RAW_COLUMNS])
+
+
+def learn_layouts(pages: DataFrame, records: DataFrame) -> DataFrame:
+    """Which element classes hold which scraped field: (site, field, class_name, rank, pages, records).
+
+    ``pages`` and scraped ``records`` of the same url and time are compared. A class holds a field on a page if the text of
+    its first element equals the record's value, apart from white space. All classes of all pages are tried. ``pages``
+    counts where the class holds the field, ``records`` where there was a value to find.
+    """
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = pa.list_(pa.struct([("class_name", pa.string()), ("value", pa.string())]))
+        for batch in batches:
+            found = [[{"class_name": c, "value": t} for c, t in class_texts(html.as_py()).items()] for html in batch["html"]]
+            yield pa.RecordBatch.from_arrays([batch["url"], batch["site"], batch["fetched_at"], pa.array(found, texts)],
+                                             names=["url", "site", "fetched_at", "texts"])
+
+    parsed = spread(pages.select("url", "site", "fetched_at", "html")).mapInArrow(
+        parse, "url string, site string, fetched_at timestamp, texts array<struct<class_name: string, value: string>>")
+    values = F.array(*[F.struct(F.lit(c).alias("field"), collapse_ws(F.col(c)).alias("value")) for c in RAW_COLUMNS])
+    values = F.filter(values, lambda v: v["value"] != "")
+    known = records.dropDuplicates(["url", "fetched_at"]).select("url", "fetched_at", values.alias("values"))
+    matched = stage(parsed.join(known, ["url", "fetched_at"]).select("site", "values", "texts"), "page-texts")
+    records_with = matched.select("site", F.explode("values.field").alias("field")).groupBy("site", "field").agg(
+        F.count(F.lit(1)).alias("records"))
+    holds = matched.select("site", "values", F.inline("texts")).select(
+        "site", "class_name", collapse_ws(F.col("value")).alias("text"), F.explode("values").alias("v"))
+    pages_with = holds.where(F.col("v.value") == F.col("text")).groupBy("site", F.col("v.field").alias("field"), "class_name").agg(
+        F.count(F.lit(1)).alias("pages"))
+    best = Window.partitionBy("site", "field").orderBy(F.desc("pages"), "class_name")
+    return pages_with.join(records_with, ["site", "field"]).select(
+        "site", "field", "class_name", F.row_number().over(best).alias("rank"), "pages", "records")
+
+
+def corpus_from_pages(pages: DataFrame, layouts: Mapping[tuple[str, str], Sequence[str]] | None = None) -> DataFrame:
     """Cleaned corpus rows built from fetched question pages (listing pages yield nothing)."""
-    structured = scrape_ops.structure_all_sites(pages_to_scrapes(pages), keep=("site",))
+    structured = scrape_ops.structure_all_sites(pages_to_scrapes(pages, layouts), keep=("site",))
     return scrape_ops.finish_corpus(structured)
