@@ -11,6 +11,8 @@ empty archive. Other columns of the input are not read, whatever their names.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,24 +33,36 @@ def _record_id(page_id: Column, number: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(":"), number, F.lit(">"))
 
 
+def _utc(seconds: Column) -> Column:
+    """Seconds since 1970 as a UTC time like ``2025-01-31T08:05:09Z``, whatever the session's time zone."""
+    day = F.date_add(F.lit(dt.date(1970, 1, 1)), F.floor(seconds / 86400).cast("int"))
+    second = F.pmod(seconds, F.lit(86400))
+    return F.concat(day.cast("string"), F.format_string(
+        "T%02d:%02d:%02dZ", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60))
+
+
 def _http_head(size: Column) -> Column:
     return F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
                     size, F.lit(CRLF + CRLF))
 
 
 def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
-                  payload_col: str = "html", min_revisit_bytes: int = 0) -> None:
+                  payload_col: str = "html", min_revisit_bytes: int = 0, date_col: str | None = None) -> None:
     """Write a WARC record per row of ``pages`` to the tables ``headers`` and ``payloads`` below ``path``.
 
     Of records with equal payloads of at least ``min_revisit_bytes`` bytes, the one with the largest
     id is the response and the others are revisits that refer to it. Smaller payloads are stored once
     too, but all their records are responses. Payloads are equal if their SHA-256 is; sizes and SHA-1
-    digests are compared as well, and a difference stops the job.
+    digests are compared as well, and a difference stops the job. Records carry the time in ``date_col``; without one, or
+    where it is null, the time of this call.
     """
+    now = F.lit(dt.datetime.now(dt.timezone.utc))
+    captured = F.coalesce(F.col(date_col), now) if date_col else now
     captures = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"),
+                            F.unix_seconds(captured.cast("timestamp")).alias("captured"),
                             F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")).alias("payload"))
     digests = stage(captures.select(
-        F.monotonically_increasing_id().alias("number"), "page_id", "url", F.sha2("payload", 256).alias("sha256"),
+        F.monotonically_increasing_id().alias("number"), "page_id", "url", "captured", F.sha2("payload", 256).alias("sha256"),
         sha1_base32(F.col("payload")).alias("sha1"), F.octet_length("payload").cast("long").alias("size")), "captures")
 
     distinct = captures.groupBy(F.sha2("payload", 256).alias("sha256")).agg(F.first("payload").alias("payload"))
@@ -70,7 +84,7 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     fields = F.concat(
         F.lit(f"WARC/1.1{CRLF}WARC-Type: "), F.when(revisits, "revisit").otherwise("response"),
         F.lit(f"{CRLF}WARC-Record-ID: "), _record_id(F.col("page_id"), F.col("number")),
-        F.lit(f"{CRLF}WARC-Target-URI: "), uri,
+        F.lit(f"{CRLF}WARC-Date: "), _utc(F.col("captured")), F.lit(f"{CRLF}WARC-Target-URI: "), uri,
         F.lit(f"{CRLF}WARC-Payload-Digest: sha1:"), F.col("sha1"),
         F.when(revisits, F.concat(
             F.lit(f"{CRLF}WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),

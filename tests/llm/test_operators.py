@@ -162,6 +162,20 @@ def test_archive_round_trip(spark, scratch_dir):
         assert int(re.search(rb"Content-Length: (\d+)$", head)[1]) == len(body) - 4
 
 
+def test_archive_records_have_all_mandatory_fields(spark, scratch_dir):
+    rows = [("1969-12-31T23:59:58Z", 1), ("2024-02-29T08:05:09Z", 2), (None, 3)]
+    pages = spark.createDataFrame(rows, "seen string, page_id long").selectExpr(
+        "page_id", "'u' AS url", "'x' AS html", "cast(seen AS timestamp) AS seen")
+    archive.write_archive(pages, f"{scratch_dir}/archive", date_col="seen")
+    dates = {}
+    for r in archive.read_archive(spark, f"{scratch_dir}/archive").collect():
+        fields = dict(line.split(": ", 1) for line in bytes(r.header).decode().split("\r\n\r\n")[0].split("\r\n")[1:])
+        assert {"WARC-Record-ID", "WARC-Date", "WARC-Type", "Content-Length"} <= fields.keys()
+        dates[int(fields["WARC-Record-ID"].split(":")[2])] = fields["WARC-Date"]
+    assert [dates[1], dates[2]] == [rows[0][0], rows[1][0]]
+    assert re.fullmatch(r"20\d\d-\d\d-\d\dT\d\d:\d\d:\d\dZ", dates[3])
+
+
 def test_quality_measures(docs, texts):
     for r in quality.judge_documents(docs).collect():
         text = texts[r.id] or ""
