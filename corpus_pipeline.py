@@ -32,8 +32,8 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest id."""
-    return _without(docs, near_duplicates.find_near_duplicates(docs).where("NOT kept"))
+    """One document of each group of near duplicates, at least 80 % alike: that with the smallest id."""
+    return _without(docs, near_duplicates.find_near_duplicates(docs, percent=80).where("NOT kept"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
