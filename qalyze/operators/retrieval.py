@@ -304,17 +304,17 @@ def _best_pairs(asks: pd.DataFrame, members: pd.DataFrame, dim: int, k: int, tie
         lists = asks["cells"].iloc[part]
         allowed = np.zeros((len(lists), len(cells) + 1), dtype=bool)  # the last column takes cells without rows here
         allowed[np.repeat(np.arange(len(lists)), lists.map(len)), place.get_indexer(np.concatenate(lists.to_list()))] = True
-        scores = np.round((1.0 + q[part] @ m.T) / 2.0, 12)  # equal vectors tie, whatever the order of additions
-        scores[~allowed[:, cell_of_member]] = -1.0
+        products = q[part] @ m.T
+        products[~allowed[:, cell_of_member]] = -2.0
         if "valid_from" in members:
             moment = asks["moment"].to_numpy()[part, None]
-            scores[(moment < members["valid_from"].to_numpy()) | (moment >= members["valid_until"].to_numpy())] = -1.0
-        if k < len(m):
-            least = np.partition(scores, len(m) - k, axis=1)[:, len(m) - k]
-        else:
-            least = np.zeros(len(scores))
-        asked, found = np.nonzero((scores >= least[:, None]) & (scores >= 0))
-        found_scores = scores[asked, found]
+            products[(moment < members["valid_from"].to_numpy()) | (moment >= members["valid_until"].to_numpy())] = -2.0
+        # The k-th best of some members is a floor for the k-th best of all, and cheaper to find.
+        some = products[:, ::8]
+        floor = np.partition(some, some.shape[1] - k, axis=1)[:, some.shape[1] - k] if k <= some.shape[1] else np.full(len(some), -2.0)
+        asked, found = np.nonzero(products >= np.maximum(floor - SCORE_SLACK, -1.5)[:, None])
+        # Rounded, so that equal vectors tie whatever the order of additions.
+        found_scores = np.round((1.0 + products[asked, found]) / 2.0, 12)
         order = np.lexsort([tie_order[found], -found_scores, asked])
         asked, found, found_scores = asked[order], found[order], found_scores[order]
         best = np.arange(len(asked)) - np.searchsorted(asked, asked) < k
