@@ -101,24 +101,35 @@ def _apply(weights: np.ndarray, x: np.ndarray) -> np.ndarray:
     return _sigmoid(x @ weights[:-1] + weights[-1])
 
 
+def predict_unseen(x: np.ndarray, target: np.ndarray, fold: np.ndarray) -> np.ndarray:
+    """For every row, the probability given by a classifier that was fitted without the row's fold."""
+    unseen = np.zeros(len(x), np.float32)
+    for k in np.unique(fold):
+        if (fold != k).any():
+            unseen[fold == k] = _apply(_fit_linear(x[fold != k], target[fold != k]), x[fold == k])
+    return unseen
+
+
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str = "doc_id", text_col: str = "text",
               max_labelled: int = 12_000, max_features: int = 400, min_rows: int = 5) -> ChainModel:
     """Fit a chain for the boolean columns ``categories`` of ``labels``, in their order.
 
     At most ``max_labelled`` labelled documents are used, chosen by a hash of their id. Features are the
     ``max_features`` words and word beginnings per category, found in ``min_rows`` documents or more,
-    whose presence says most about it.
+    whose presence says most about it. Copies of a text, upper or lower case, lie in one fold, so that the
+    predictions passed on along the chain come from classifiers that have not seen the text.
     """
     flags = [F.col(c).cast("boolean").cast("long").alias(f"y{k}") for k, c in enumerate(categories)]
     chosen = labels.select(F.col(id_col).alias("id"), *flags).dropna().orderBy(F.xxhash64("id"), "id").limit(max_labelled)
     names = [f"y{k}" for k in range(len(categories))]
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = stage(texts.join(F.broadcast(chosen), "id").select("text", *names), "labelled")
+    sample = stage(texts.join(F.broadcast(chosen), "id").select(
+        "text", *names, F.pmod(F.xxhash64(F.lower("text")), F.lit(FOLDS)).alias("fold")), "labelled")
     totals = sample.agg(F.count("*").alias("n"), *(F.sum(y).alias(y) for y in names)).first()
     if not totals["n"]:
         return ChainModel(tuple(categories), np.zeros(0, np.int64), tuple(np.r_[np.zeros(k), -30.0] for k in range(len(categories))))
 
-    counts = sample.mapInArrow(_count_features, "feature long, n long, " + ", ".join(f"{y} long" for y in names))
+    counts = sample.select("text", *names).mapInArrow(_count_features, "feature long, n long, " + ", ".join(f"{y} long" for y in names))
     counts = counts.groupBy("feature").agg(F.sum("n").alias("n"), *(F.sum(y).alias(y) for y in names)).where(F.col("n") >= min_rows)
     counts = stage(counts, "feature-counts")
     found: set[int] = set()
@@ -134,24 +145,18 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], id_col:
                 part = batch.slice(a, b - a)
                 bits = np.packbits(_present(find_words(part.column(0), lower=True), features).astype(bool), axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in bits], pa.binary()), *part.columns[1:]],
-                                                 names=["bits", *names])
+                                                 names=["bits", *names, "fold"])
 
-    rows = sample.mapInArrow(show, "bits binary, " + ", ".join(f"{y} long" for y in names)).toArrow()
+    rows = sample.mapInArrow(show, "bits binary, " + ", ".join(f"{y} long" for y in [*names, "fold"])).toArrow()
     bits = np.frombuffer(b"".join(rows.column(0).to_pylist()), np.uint8).reshape(rows.num_rows, -1)
     x = np.unpackbits(bits, axis=1, count=len(features)).astype(np.float32)
-    order = np.lexsort(x.T[:8]) if len(features) else np.arange(len(x))
-    fold = np.empty(len(x), np.int64)
-    fold[order] = np.arange(len(x)) % FOLDS
+    fold = np.asarray(rows.column("fold"))
     weights = []
     for y in names:
         target = np.asarray(rows.column(y), dtype=np.float32)
         weights.append(_fit_linear(x, target))
         if y != names[-1]:
-            unseen = np.zeros(len(x), np.float32)
-            for k in range(FOLDS):
-                if (fold != k).any():
-                    unseen[fold == k] = _apply(_fit_linear(x[fold != k], target[fold != k]), x[fold == k])
-            x = np.column_stack([x, unseen])
+            x = np.column_stack([x, predict_unseen(x, target, fold)])
     return ChainModel(tuple(categories), features, tuple(weights))
 
 
