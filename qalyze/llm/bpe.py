@@ -12,6 +12,7 @@ whatever their names.
 from __future__ import annotations
 
 import base64
+import heapq
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -26,6 +27,8 @@ from qalyze.llm.words import mix, slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pieces whose tokens a task remembers before it starts anew.
 REMEMBERED_PIECES = 600_000
+#: Words of more symbols are merged one by one, in time that grows little faster than their length.
+LONG_WORD = 512
 NO_RANK = np.iinfo(np.int32).max
 
 
@@ -34,6 +37,7 @@ class PairRanks:
 
     def __init__(self, pairs: np.ndarray, ranks: np.ndarray, merged: np.ndarray):
         """``pairs``: left * 2**32 + right, each once."""
+        self.known, self.by_pair = (pairs, ranks, merged), {}
         self.bits = np.uint64(64 - max(4, int(len(pairs) * 4).bit_length()))
         size = 1 << (64 - int(self.bits))
         self.pairs, self.ranks, self.merged = np.full(size, -1, np.int64), np.full(size, NO_RANK, np.int32), np.zeros(size, np.int32)
@@ -65,8 +69,42 @@ class PairRanks:
         return np.where(out >= 0, self.ranks[out], NO_RANK), self.merged[out]
 
 
+    def merge_long(self, symbols: np.ndarray) -> np.ndarray:
+        """Tokens of a single long word: a heap gives the leftmost pair of the lowest rank."""
+        if not self.by_pair:
+            pairs, ranks, merged = (x.tolist() for x in self.known)
+            self.by_pair = dict(zip(pairs, zip(ranks, merged)))
+        word, size, find = symbols.tolist(), len(symbols), self.by_pair.get
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        ranks, _ = self.find(symbols[:-1], symbols[1:])
+        at = np.flatnonzero(ranks < NO_RANK)
+        heap = list(zip(ranks[at].tolist(), at.tolist()))
+        heapq.heapify(heap)
+        while heap:
+            rank, left = heapq.heappop(heap)
+            right = after[left]
+            if word[left] < 0 or right == size:
+                continue
+            now = find(word[left] << 32 | word[right])
+            if now is None or now[0] != rank:  # one of the two has been merged since
+                continue
+            word[left], word[right] = now[1], -1
+            after[left] = right = after[right]
+            if right < size:
+                before[right] = left
+            for start, end in ((before[left], left), (left, right)):
+                if start >= 0 and end < size and (new := find(word[start] << 32 | word[end])):
+                    heapq.heappush(heap, (new[0], start))
+        return np.array([x for x in word if x >= 0], dtype=symbols.dtype)
+
+
 def merge_words(symbols: np.ndarray, lengths: np.ndarray, ranks: PairRanks) -> tuple[np.ndarray, np.ndarray]:
     """Fold ranked merges over words that lie one after another; gives their tokens and token counts."""
+    if (lengths > LONG_WORD).any():
+        parts = np.split(symbols, np.cumsum(lengths)[:-1])
+        for i in np.flatnonzero(lengths > LONG_WORD):
+            parts[i] = ranks.merge_long(parts[i])
+        symbols, lengths = np.concatenate(parts), np.array([len(part) for part in parts])
     word = np.repeat(np.arange(len(lengths)), lengths)
     done_symbols, done_words = [], []
 
