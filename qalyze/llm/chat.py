@@ -20,6 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROLE, TEXT, MORE, END = "<|role|>", "<|text|>", "<|more|>", "<|end|>"
+#: Turns of a conversation whose places are found together. Long conversations are handled group by group, as
+#: growing one array turn by turn, or counting characters from the start for each turn, takes quadratic time.
+GROUP = 128
 
 
 def escape(text: Column) -> Column:
@@ -32,6 +35,12 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\\\|", r"<$1|")
 
 
+def _groups(items: Column) -> Column:
+    """``items`` in arrays of at most ``GROUP`` each."""
+    starts = F.filter(F.sequence(F.lit(1), F.size(items) + 1, F.lit(GROUP)), lambda at: at <= F.size(items))
+    return F.transform(starts, lambda at: F.slice(items, at, F.lit(GROUP)))
+
+
 def format_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
                          text_col: str = "text", learned_role: str = "assistant") -> DataFrame:
     """One row per conversation: (conv_id, formatted, loss_spans).
@@ -66,11 +75,21 @@ def format_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
             (start + F.char_length(x["body"]) + F.char_length(x["tail"])).alias("length"),
             F.when(x["learned"], F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
-    nothing = F.struct(F.lit(0).cast("long").alias("length"),
-                       F.array().cast("array<struct<start:bigint,length:bigint>>").alias("spans"))
+    def append(done: Column, group: Column) -> Column:
+        return F.struct((done["length"] + group["length"]).alias("length"), F.concat(done["groups"], F.array(
+            F.struct(done["length"].alias("offset"), group["spans"].alias("spans")))).alias("groups"))
+
+    def shift(group: Column) -> Column:
+        return F.transform(group["spans"], lambda span: F.struct(
+            (group["offset"] + span["start"]).alias("start"), span["length"].alias("length")))
+
+    no_length, kind = F.lit(0).cast("long").alias("length"), "array<struct<start:bigint,length:bigint>>"
+    no_spans = F.struct(no_length, F.array().cast(kind).alias("spans"))
+    no_groups = F.struct(no_length, F.array().cast(f"array<struct<offset:bigint,spans:{kind}>>").alias("groups"))
+    placed = F.transform(_groups(F.col("pieces")), lambda group: F.aggregate(group, no_spans, spans))
     return cut.select(
         "conv_id", F.array_join(F.transform("pieces", lambda x: F.concat(x["head"], x["body"], x["tail"])), "").alias("formatted"),
-        F.aggregate("pieces", nothing, spans, lambda done: done["spans"]).alias("loss_spans"))
+        F.flatten(F.transform(F.aggregate(placed, no_groups, append, lambda done: done["groups"]), shift)).alias("loss_spans"))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -89,8 +108,18 @@ def read_turns(formatted: Column) -> Column:
 
 def read_learned(formatted: Column, loss_spans: Column) -> Column:
     """The original texts under the loss mask, in order."""
-    return F.transform(loss_spans, lambda span: unescape(
-        F.substring(formatted, (span["start"] + 1).cast("int"), span["length"].cast("int"))))
+    def cut(text: Column, start: Column, length: Column) -> Column:
+        return F.substring(text, (start + 1).cast("int"), length.cast("int"))
+
+    def stretch(spans: Column) -> Column:
+        first, last = F.element_at(spans, 1)["start"], F.element_at(spans, -1)
+        return F.struct(cut(formatted, first, last["start"] + last["length"] - first).alias("text"),
+                        first.alias("start"), spans.alias("spans"))
+
+    def texts(part: Column) -> Column:
+        return F.transform(part["spans"], lambda span: unescape(cut(part["text"], span["start"] - part["start"], span["length"])))
+
+    return F.flatten(F.transform(F.transform(_groups(loss_spans), stretch), texts))
 
 
 def describe_conversations(formatted: DataFrame) -> DataFrame:
