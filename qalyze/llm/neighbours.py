@@ -7,8 +7,9 @@ sent to several, and all vectors there are compared with it exactly. How many pa
 visits follows from recall measured on the sample.
 
 Nearness is the largest inner product in double precision; ties go to the smaller id. Vectors that are
-null, all zero, or hold null or non-finite components take no part, nor do rows without an id. An empty
-table gives no rows. Equal vectors are compared once: of each set of copies only the smallest ids can
+null, all zero, or hold null or non-finite components take no part, nor do rows without an id, nor vectors
+of another length than most (the shorter, if two lengths are as frequent). Repeated rows count once; of several
+vectors with one id only the smallest counts. An empty table gives no rows. Equal vectors are compared once: of each set of copies only the smallest ids can
 be among the nearest. Other columns of the input are not read, whatever their names.
 """
 
@@ -27,6 +28,8 @@ from qalyze.session import stage
 
 #: Vectors that are compared with a query in one block; larger partitions are dealt over several blocks.
 BLOCK_ROWS = 4096
+#: Queries that are compared with a block together; more are dealt over several tasks.
+QUERY_ROWS = 16_384
 
 
 class Router(NamedTuple):
@@ -152,17 +155,24 @@ def search(vectors: DataFrame, is_query: str, k: int = 20, id_col: str = "vec_id
         F.col("id").isNotNull() & F.col("vector").isNotNull()
         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
         & F.exists("vector", lambda x: x != 0))
+    schema, nothing = "query_id long, vec_id long, score double", "query_id long, rank int, vec_id long, score double"
+    length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    if length is None:
+        return vectors.sparkSession.createDataFrame([], nothing)
+    rows = rows.where(F.size("vector") == length["n"]).groupBy("id").agg(F.min("vector").alias("vector"))
     copies = Window.partitionBy("vector").orderBy("id")
     ranked = stage(rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select("id", "vector", "copy"), "vectors")
     sample = ranked.where("copy = 1").orderBy(F.xxhash64("id"), "id").limit(max_sample).select("vector").toArrow().column(0)
-    schema = "query_id long, vec_id long, score double"
-    if not len(sample):
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     count = ranked.count()
     partitions = max(1, min(round(count / partition_rows), len(sample) // 50))
     known = _matrix(sample.combine_chunks())
     router = train_router(known, partitions, k)
     blocks = max(1, -(-2 * count // (partitions * BLOCK_ROWS)))
+    queries = rows.where(is_query)
+    query_blocks = max(1, -(-2 * queries.count() * router.visits // (partitions * QUERY_ROWS)))
+
+    def every(blocks: int):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
 
     def home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,10 +229,11 @@ def search(vectors: DataFrame, is_query: str, k: int = 20, id_col: str = "vec_id
                          "score": pa.array(columns[2], pa.float64())})
 
     placed = ranked.select(F.col("id").cast("long"), "vector").mapInArrow(home, "id long, vector array<double>, part int")
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    asked = rows.where(is_query).select(F.col("id").cast("long"), "vector").mapInArrow(visit, "id long, vector array<double>, part int, floor double")
-    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-    found = asked.groupBy("part", "block").cogroup(placed.groupBy("part", "block")).applyInArrow(compare, schema)
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn("query_block", every(query_blocks))
+    asked = queries.select(F.col("id").cast("long"), "vector").mapInArrow(visit, "id long, vector array<double>, part int, floor double")
+    asked = asked.withColumn("query_block", F.pmod(F.xxhash64("id"), F.lit(query_blocks))).withColumn("block", every(blocks))
+    keys = ["part", "block", "query_block"]
+    found = asked.groupBy(*keys).cogroup(placed.groupBy(*keys)).applyInArrow(compare, schema)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

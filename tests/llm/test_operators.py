@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -234,3 +235,74 @@ def test_neighbour_recall(spark):
     own = {q: set(rows["vec_id"]) for q, rows in found.groupby("query_id")}
     assert set(own) == set(exact) and all(len(x) == 20 for x in own.values())
     assert np.mean([len(own[q] & set(ids)) / 20 for q, ids in exact.items()]) >= 0.9
+
+
+def test_long_text_without_spaces():
+    import tiktoken
+
+    ranks = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    library = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    vocabulary, rng = bpe.ByteVocabulary(ranks), random.Random(8)
+    words = ["".join(rng.choices(letters, k=n)) for letters, n in (("ab", 600), ("etaoin", 3000), ("a", 5000), ("ètaoinshrdlu", 40_000), ("the", 9))]
+    for word, ids in zip(words, vocabulary.encode([w.encode() for w in words])):
+        assert ids.tolist() == library.encode_ordinary(word)
+    megabyte = "".join(rng.choices("etaoinshrdlu", k=1_000_000)).encode()
+    began = time.monotonic()
+    assert b"".join(vocabulary.pieces[i] for i in vocabulary.encode([megabyte])[0].tolist()) == megabyte
+    assert time.monotonic() - began < 60
+
+
+def test_long_conversation(spark):
+    turns = spark.range(20_000).selectExpr(
+        "1L AS conv_id", "id AS turn", "if(id % 3 = 0, 'user', 'assistant') AS role", "concat(repeat('<|', id % 5), id) AS text")
+    out = chat.format_conversations(turns)
+    began = time.monotonic()
+    found = out.select(chat.read_turns(out.formatted).alias("turns"), chat.read_learned(out.formatted, out.loss_spans).alias("learned")).first()
+    assert time.monotonic() - began < 30
+    said = [("assistant" if i % 3 else "user", "<|" * (i % 5) + str(i)) for i in range(20_000)]
+    assert [tuple(t) for t in found.turns] == said and found.learned == [text for role, text in said if role == "assistant"]
+
+
+def test_chain_learns_from_predictions_on_unseen_folds():
+    rng = np.random.default_rng(6)
+    x, fold = rng.integers(0, 2, (200, 6)).astype(np.float32), np.arange(200) % 5
+    target = x[:, 0].copy()
+    before = toxicity.predict_unseen(x, target, fold)
+    assert ((before > 0.5) == (target > 0.5)).all()
+    target[fold == 2] = 1 - target[fold == 2]
+    after = toxicity.predict_unseen(x, target, fold)
+    assert np.array_equal(before[fold == 2], after[fold == 2]) and not np.allclose(before[fold != 2], after[fold != 2])
+
+
+def test_copies_share_a_fold(spark, monkeypatch):
+    seen = {}
+
+    def remember(x, target, fold):
+        seen.update(x=x, fold=fold)
+        return np.zeros(len(x), np.float32)
+
+    monkeypatch.setattr(toxicity, "predict_unseen", remember)
+    rng = random.Random(4)
+    originals = [(prose(rng, 30), i % 2 == 0) for i in range(40)]
+    rows = [(i, text.upper() if i % 3 else text, flag, flag) for i, (text, flag) in enumerate(originals * 5)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, spam boolean, toxic boolean")
+    toxicity.fit_chain(table, table, ["spam", "toxic"])
+    folds = pd.DataFrame({"text": [row.tobytes() for row in seen["x"]], "fold": seen["fold"]}).groupby("text")["fold"]
+    assert folds.nunique().max() == 1 and len(set(seen["fold"])) == 5
+
+
+@pytest.mark.parametrize("query_rows", [16_384, 8])
+def test_neighbours_equal_brute_force_with_ties_and_odd_rows(spark, monkeypatch, query_rows):
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", query_rows)
+    rng = np.random.default_rng(9)
+    points = {i: rng.integers(-2, 3, 4).astype(float) for i in range(90)}
+    points = {i: v for i, v in points.items() if v.any()}
+    rows = [(i, v.tolist(), "x", 1) for i, v in points.items()]
+    rows += rows[:30] + [(500, [1.0, 2.0], "x", 1), (520, [9.0] * 5, "x", 1), (None, [9.0] * 4, "x", 1), (next(iter(points)), [9.0] * 4, "x", 1)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, part string, id int")
+    found = neighbours.search(vectors, "id % 5 = 0", k=7).collect()
+    expected = []
+    for query in (i for i in points if i % 5 == 0):
+        near = sorted((-float(v @ points[query]), i) for i, v in points.items() if i != query)[:7]
+        expected += [(query, rank, i, -score) for rank, (score, i) in enumerate(near, 1)]
+    assert sorted(tuple(r) for r in found) == expected
