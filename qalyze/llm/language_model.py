@@ -1,16 +1,17 @@
 """Scores of whole texts under a hierarchical Pitman-Yor language model of the corpus.
 
-Words, with A-Z as a-z, are dishes, and each context is a restaurant whose customers are the words
-seen in it. A context is the class of the word before, one of a fixed number of hash classes in which
-frequent words stand out. All context restaurants share the unigram restaurant as their parent, which
-draws from a uniform base over the known words and one unknown word.
+Words, with A-Z as a-z, are dishes, and each context is a restaurant whose customers are the words seen
+in it. A context is the word before. The most frequent words have a restaurant each; rarer words, which
+have few customers, share further ones by a hash. All contexts have the unigram restaurant as their
+parent, which draws from a uniform base over the known words and one unknown word.
 
-Seating is sampled by Gibbs sweeps: all customers of a dish are seated anew, given the tables that the
-last sweep left in every restaurant. Dishes are spread over tasks; restaurants' totals are gathered
-after each sweep. Predictive probabilities are averaged over the last sweeps.
+Seating is sampled by Gibbs sweeps from one table for each dish on: all customers of a dish are seated anew, given the tables that the
+last sweep left in every restaurant. Predictive probabilities are averaged over the last sweeps.
 
-Frequent words are scored where the texts are, from a table of bounded size. All other words travel to
-the task that holds their seats, and sums for each document travel back.
+Pairs of a context and a frequent word are spread over tasks by a hash of the pair, so that no word or
+context can fill a task. Pairs with a rare word lie together by word. Texts are scored where the pairs
+are, and sums for each document travel back; pairs so frequent that only a bounded number of them can
+exist are scored where the texts are.
 
 Null and empty texts have just the end token. Rows without an id are left out; rows that share an id
 are summed as one document. An empty table gives no rows; if nothing is left to learn from, all words
@@ -30,82 +31,189 @@ from pyspark.sql import functions as F
 from qalyze.llm.words import find_words, mix, slices
 from qalyze.session import stage
 
-CONTEXTS = 128
-#: Words scored from a table that every task receives: at most this many times CONTEXTS floats, 16 MB.
-FREQUENT_WORDS = 32_768
+#: Words with a restaurant of their own, and restaurants that all rarer words share. Every task receives a few numbers for each.
+FREQUENT_WORDS = SHARED = 1 << 18
+#: A pair is scored beside the texts if at least one in so many tokens is the second word of it; no more such pairs can exist.
+PAIR_SHARE = 1 << 20
 SWEEPS, AVERAGED = 4, 2
 DISCOUNT, STRENGTH = 0.8, 1.0
 #: Name of the token that ends every text; no word is likely to have it.
 END = np.uint64(0x0123456789ABCDEF)
-#: Words times contexts that a task gathers before it passes them on.
-GATHERED = 1_000_000
+#: Tokens that a task gathers before it passes them on.
+GATHERED = 2_000_000
+#: Rows that sums over all contexts are cut into, to be added up by several tasks.
+SUM_PARTS = 16
 
+COUNTS = "bucket long, codes binary, n_codes binary, names binary, contexts binary, n_names binary"
+SUMS = "id long, n_tokens long, n_known long, base_score double, score double"
 
-class Totals(NamedTuple):
-    """Of one sweep: tables of each context, and customers and tables of the unigram restaurant."""
 
-    tables: np.ndarray
-    parent_customers: float
-    parent_tables: float
+def _pack(values: np.ndarray) -> bytes:
+    """Sorted integers as steps, all first bytes before all second ones: mostly zeros, which compress well."""
+    return np.diff(values.astype(np.uint64), prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
 
+def _unpack(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel(), dtype=np.uint64).astype(np.int64)
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, name and context of every token, each row closed by an end token."""
+
+def _cut(buckets: np.ndarray, count: int) -> np.ndarray:
+    """Where each bucket starts in sorted ``buckets``, and the end."""
+    return np.searchsorted(buckets, np.arange(count + 1))
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Row and name of every token; an end token closes each row."""
     words = find_words(texts, lower=True)
     n_rows = len(words.bounds) - 1
     row = np.concatenate([words.row_of_word(), np.arange(n_rows)])
     order = np.argsort(row, kind="stable")
-    row, names = row[order], np.concatenate([words.names, np.full(n_rows, END)])[order]
-    before = np.r_[END, names[:-1]]
-    return row, names, (mix(before + np.uint64(3)) % np.uint64(CONTEXTS)).astype(np.int16)
+    return row[order], np.concatenate([words.names, np.full(n_rows, END)])[order]
 
 
-def _sum_pairs(names: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Counts summed for each word and context, sorted by word."""
-    order = np.lexsort((contexts, names))
-    names, contexts, counts = names[order], contexts[order], counts[order]
-    first = np.flatnonzero(np.r_[True, (names[1:] != names[:-1]) | (contexts[1:] != contexts[:-1])][:len(names)])
-    return names[first], contexts[first], np.add.reduceat(counts, first) if len(first) else counts
+class Dictionary(NamedTuple):
+    """The most frequent words, sorted by name, and sizes of the whole training text."""
 
+    names: np.ndarray
+    counts: np.ndarray
+    known: int
+    train_tokens: int
 
-def _count_pairs(buckets: int):
-    """Training counts of words in contexts, in a row for each bucket of words."""
-    def pack(parts: list[tuple]) -> pa.RecordBatch:
-        names, contexts, counts = _sum_pairs(*(np.concatenate(x) for x in zip(*parts)))
-        bucket = (names % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        cuts = np.flatnonzero(np.r_[True, np.diff(bucket[order]) > 0][:len(order)])
-        blobs = [pa.array([x.astype(kind).tobytes() for x in np.split(values[order], cuts[1:])][:len(cuts)], pa.binary())
-                 for values, kind in ((names, "<u8"), (contexts, "<i2"), (counts, "<i8"))]
-        return pa.RecordBatch.from_arrays([pa.array(bucket[order][cuts]), *blobs], names=["bucket", "names", "contexts", "counts"])
+    def find(self, names: np.ndarray) -> np.ndarray:
+        """Places in the dictionary, -1 for rare words."""
+        if not len(self.names):
+            return np.full(len(names), -1)
+        at = np.minimum(np.searchsorted(self.names, names), len(self.names) - 1)
+        return np.where(self.names[at] == names, at, -1)
+
+    @property
+    def contexts(self) -> int:
+        return len(self.names) + SHARED
+
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Row, name, place in the dictionary and context of every token."""
+        row, names = _tokens(texts)
+        place = self.find(names)
+        shared = len(self.names) + (mix(names + np.uint64(3)) % np.uint64(SHARED)).astype(np.int64)
+        own = np.where(place >= 0, place, shared)
+        start = self.find(np.array([END]))[0]
+        first = start if start >= 0 else len(self.names) + int(mix(np.array([END + np.uint64(3)]))[0] % np.uint64(SHARED))
+        return row, names, place, np.r_[first, own[:-1]] if len(own) else own
+
+    def base(self, counts: np.ndarray) -> np.ndarray:
+        return np.log10((counts + 0.1) / (self.train_tokens + 0.1 * (self.known + 1)))
+
+
+def _sum_equal(counts: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Keys, sorted by the first, then the second, with the counts of equal ones summed."""
+    order = np.lexsort(keys[::-1]) if len(keys) > 1 else np.argsort(keys[0], kind="stable")
+    keys = tuple(k[order] for k in keys)
+    new = np.zeros(len(order), dtype=bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[1:] != key[:-1]
+    first = np.flatnonzero(new)
+    return *(k[first] for k in keys), np.add.reduceat(counts[order], first) if len(first) else counts
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _gather(read, pack):
+    """A task that passes on what ``read`` finds in slices of texts, once enough tokens are together."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, gathered = [], 0
         for batch in batches:
             for a, b in slices(batch.column(1)):
-                row, names, contexts = _tokens(batch.column(1).slice(a, b - a))
-                learned = ~np.asarray(batch.column(2).slice(a, b - a).to_pylist(), dtype=bool)[row]
-                parts.append(_sum_pairs(names[learned], contexts[learned], np.ones(int(learned.sum()), np.int64)))
+                parts.append(read(batch.slice(a, b - a)))
                 gathered += len(parts[-1][0])
                 if gathered > GATHERED:
-                    yield pack(parts)
+                    yield pack(*(np.concatenate(x) for x in zip(*parts)))
                     parts, gathered = [], 0
-        if gathered:
-            yield pack(parts)
+        if parts:
+            yield pack(*(np.concatenate(x) for x in zip(*parts)))
+
+    return run
+
+
+def build_dictionary(docs: DataFrame, buckets: int) -> Dictionary:
+    """Count the words of the rows of ``docs`` (id, text) and keep the most frequent ones."""
+    def read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(_tokens(batch.column(1))[1], return_counts=True)
+
+    def pack(names: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        names, counts = _sum_equal(counts, names)
+        bucket = names % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        cuts = _cut(bucket[order], buckets)
+        rows = [order[a:b] for a, b in zip(cuts, cuts[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(buckets)), pa.array([names[r].astype("<u8").tobytes() for r in rows]),
+                                           pa.array([counts[r].astype("<i8").tobytes() for r in rows])], names=["bucket", "names", "counts"])
+
+    def merge(rows: pa.Table) -> pa.Table:
+        """Words seen more than once, and a row without a name for the totals."""
+        names, counts = _sum_equal(*(np.frombuffer(b"".join(rows.column(c).to_pylist()), kind) for c, kind in (("counts", "<i8"), ("names", "<u8"))))
+        top = np.argsort(-counts, kind="stable")[:FREQUENT_WORDS]
+        top = top[counts[top] > 1]
+        return pa.table({"name": pa.array([None, *names[top].view(np.int64).tolist()], pa.int64()),
+                         "n": pa.array(np.r_[counts.sum(), counts[top]], pa.int64()), "known": pa.array(np.r_[len(names), np.zeros(len(top))].astype(np.int64))})
+
+    found = docs.mapInArrow(_gather(read, pack), "bucket long, names binary, counts binary").groupBy("bucket").applyInArrow(
+        merge, "name long, n long, known long")
+    found = found.orderBy(F.col("name").isNotNull(), F.desc("n"), "name").limit(FREQUENT_WORDS + buckets).toArrow()
+    totals, top = found.filter(found.column("name").is_null()), found.filter(found.column("name").is_valid())
+    names = np.asarray(top.column("name"), dtype=np.int64).view(np.uint64)
+    order = np.argsort(names)
+    return Dictionary(names[order], np.asarray(top.column("n"), dtype=np.int64)[order], sum(totals.column("known").to_pylist()), sum(totals.column("n").to_pylist()))
+
+
+class Pairs(NamedTuple):
+    """Training counts of a bucket: of frequent words by code (word * contexts + context), of rare ones by name and context."""
+
+    codes: np.ndarray
+    n_codes: np.ndarray
+    names: np.ndarray
+    contexts: np.ndarray
+    n_names: np.ndarray
+
+    def pack(self) -> tuple[bytes, ...]:
+        return (_pack(self.codes), self.n_codes.astype("<i8").tobytes(), self.names.astype("<u8").tobytes(),
+                self.contexts.astype("<i4").tobytes(), self.n_names.astype("<i8").tobytes())
+
+
+def _read_pairs(rows: pa.Table | pa.RecordBatch) -> list[Pairs]:
+    columns = [rows.column(c).to_pylist() for c in Pairs._fields]
+    return [Pairs(_unpack(codes), np.frombuffer(n_codes, "<i8"), np.frombuffer(names, "<u8"), np.frombuffer(contexts, "<i4"), np.frombuffer(n_names, "<i8"))
+            for codes, n_codes, names, contexts, n_names in zip(*columns)]
+
 
-    return count
+def _bucket_of(codes: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix(codes.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
 
 
-def _read_pairs(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return tuple(np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
-                 for c, kind in (("names", "<u8"), ("contexts", "<i2"), ("counts", "<i8")))
+def count_pairs(docs: DataFrame, words: Dictionary, buckets: int) -> DataFrame:
+    """Counts of all pairs of a context and a word in ``docs``, in one row for each bucket."""
+    def read(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        _, names, place, contexts = words.read(batch.column(1))
+        return np.where(place >= 0, place * words.contexts + contexts, -1), names, contexts.astype(np.int32)
 
+    def pack(codes: np.ndarray, names: np.ndarray, contexts: np.ndarray) -> pa.RecordBatch:
+        rare = codes < 0
+        codes, n_codes = np.unique(codes[~rare], return_counts=True)
+        names, contexts, n_names = _sum_equal(np.ones(int(rare.sum()), np.int64), names[rare], contexts[rare])
+        bucket, name_bucket = _bucket_of(codes, buckets), names % np.uint64(buckets)
+        order, name_order = np.argsort(bucket, kind="stable"), np.argsort(name_bucket, kind="stable")
+        cuts, name_cuts = _cut(bucket[order], buckets), _cut(name_bucket[name_order], buckets)
+        rows = []
+        for k in range(buckets):
+            own, named = order[cuts[k]:cuts[k + 1]], name_order[name_cuts[k]:name_cuts[k + 1]]
+            rows.append(Pairs(codes[own], n_codes[own], names[named], contexts[named], n_names[named]).pack())
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(buckets)), *(pa.array(x, pa.binary()) for x in zip(*rows))], names=["bucket", *Pairs._fields])
 
-def _merge_bucket(rows: pa.Table) -> pa.Table:
-    """All counts of a bucket's words in one row."""
-    names, contexts, counts = _sum_pairs(*_read_pairs(rows))
-    return pa.table({"bucket": rows.column("bucket").slice(0, 1), "names": [names.astype("<u8").tobytes()],
-                     "contexts": [contexts.astype("<i2").tobytes()], "counts": [counts.astype("<i8").tobytes()]})
+    def merge(rows: pa.Table) -> pa.Table:
+        found = Pairs(*(np.concatenate(x) for x in zip(*_read_pairs(rows))))
+        codes, n_codes = _sum_equal(found.n_codes, found.codes)
+        whole = Pairs(codes, n_codes, *_sum_equal(found.n_names, found.names, found.contexts))
+        return pa.table({"bucket": rows.column("bucket").slice(0, 1), **{c: pa.array([x], pa.binary()) for c, x in zip(Pairs._fields, whole.pack())}})
+
+    return stage(docs.mapInArrow(_gather(read, pack), COUNTS).groupBy("bucket").applyInArrow(merge, COUNTS), "pairs")
 
 
 def _seat(customers: np.ndarray, new_table: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -125,132 +233,157 @@ def _seat(customers: np.ndarray, new_table: np.ndarray, rng: np.random.Generator
     return tables
 
 
-class Seating(NamedTuple):
-    """Words of a bucket with their seats after one sweep."""
+class Sweep(NamedTuple):
+    """State that a sweep leaves: tables of each context, probabilities of frequent words, size of the unigram restaurant."""
+
+    tables: np.ndarray
+    likely: np.ndarray
+    parent_customers: float
+    parent_tables: float
+
+    def open_parent(self, known: int) -> float:
+        return (STRENGTH + DISCOUNT * self.parent_tables) / (known + 1)
+
+    def unigram(self, customers: np.ndarray, tables: np.ndarray | int, known: int) -> np.ndarray:
+        """Probabilities of words with these customers and tables in the unigram restaurant."""
+        return (customers - DISCOUNT * tables + self.open_parent(known)) / (STRENGTH + self.parent_customers)
+
+
+class RareSeats(NamedTuple):
+    """Seats of a bucket's rare words after a sweep, and the words' unigram probabilities."""
 
-    first: np.ndarray  # where each word's contexts start
     tables: np.ndarray
     parent_customers: np.ndarray
     parent_tables: np.ndarray
-    likely: np.ndarray  # unigram probability of each word
-
-
-def _sweeps(bucket: int, names: np.ndarray, contexts: np.ndarray, counts: np.ndarray, known: int, history: list[Totals]) -> list[Seating]:
-    """The seating after each sweep; random draws depend only on bucket and sweep, so a task can run again."""
-    first = np.flatnonzero(np.r_[True, names[1:] != names[:-1]][:len(names)])
-    word = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(names)]))
-    out, likely = [], np.full(len(first), 1 / (known + 1))
-    for sweep in range(len(history) + 1):
-        rng = np.random.default_rng([bucket, sweep])
-        last = history[sweep - 1] if sweep else None
-        open_context = STRENGTH + DISCOUNT * (last.tables[contexts] if last else np.ones(len(contexts)))
-        tables = _seat(counts, open_context * likely[word], rng)
-        parents = np.add.reduceat(tables, first) if len(first) else tables
-        open_parent = (STRENGTH + DISCOUNT * (last.parent_tables if last else 1.0)) / (known + 1)
-        parent_tables = _seat(parents, np.full(len(parents), open_parent), rng)
-        if sweep < len(history):
-            now = history[sweep]
-            likely = (parents - DISCOUNT * parent_tables + (STRENGTH + DISCOUNT * now.parent_tables) / (known + 1)) / (STRENGTH + now.parent_customers)
-        out.append(Seating(first, tables, parents, parent_tables, likely))
-    return out
+    likely: np.ndarray
 
 
 class Model(NamedTuple):
-    """What scoring needs besides the seats of single words."""
+    """What scoring needs besides the seats of single pairs."""
 
-    known: int
-    train_tokens: int
+    words: Dictionary
     customers: np.ndarray  # of each context
-    history: list[Totals]
+    start: Sweep
+    history: list[Sweep]
 
-    def fallback(self) -> np.ndarray:
+    def fallback(self, contexts: np.ndarray) -> np.ndarray:
         """Averaged sweeps by contexts: the share of probability that is left to the parent."""
-        return np.array([(STRENGTH + DISCOUNT * t.tables) / (STRENGTH + self.customers) for t in self.history[-AVERAGED:]])
-
-    def unknown(self) -> np.ndarray:
-        """log10 probability of the unknown word in each context."""
-        parent = np.array([(STRENGTH + DISCOUNT * t.parent_tables) / (STRENGTH + t.parent_customers) for t in self.history[-AVERAGED:]])
-        return np.log10((self.fallback() * parent[:, None] / (self.known + 1)).mean(axis=0))
-
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + 0.1) / (self.train_tokens + 0.1 * (self.known + 1)))
-
-
-def _predict(model: Model, sweeps: list[Seating], contexts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Averaged probabilities: of each seen word and context, and of each word by sweep, to be combined with the fallback."""
-    seats = sweeps[:len(model.history)][-AVERAGED:]
-    likely, fallback = np.array([s.likely for s in seats]), model.fallback()
-    word = np.repeat(np.arange(len(seats[0].first)), np.diff(np.r_[seats[0].first, len(contexts)]))
-    own = np.array([(counts - DISCOUNT * s.tables) / (STRENGTH + model.customers[contexts]) for s in seats])
-    return (own + fallback[:, contexts] * likely[:, word]).mean(axis=0), likely
+        return np.array([(STRENGTH + DISCOUNT * s.tables[contexts]) / (STRENGTH + self.customers[contexts]) for s in self.history[-AVERAGED:]])
+
+    def seat_frequent(self, bucket: int, pairs: Pairs, sweep: int) -> np.ndarray:
+        """Tables of frequent words; random draws depend only on bucket and sweep, so a task can run again."""
+        last = [self.start, *self.history][sweep]
+        word, context = np.divmod(pairs.codes, self.words.contexts)
+        return _seat(pairs.n_codes, (STRENGTH + DISCOUNT * last.tables[context]) * last.likely[word], np.random.default_rng([bucket, sweep, 0]))
+
+    def seat_rare(self, bucket: int, pairs: Pairs, sweeps: int) -> tuple[np.ndarray, list[RareSeats]]:
+        """Where each rare word starts, and the seats after each sweep."""
+        known = self.words.known
+        first = np.flatnonzero(np.r_[True, pairs.names[1:] != pairs.names[:-1]][:len(pairs.names)])
+        word = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(pairs.names)]))
+        out, likely = [], self.start.unigram(np.diff(np.r_[first, len(pairs.names)]), 1, known)
+        for sweep, last in enumerate([self.start, *self.history][:sweeps]):
+            rng = np.random.default_rng([bucket, sweep, 1])
+            tables = _seat(pairs.n_names, (STRENGTH + DISCOUNT * last.tables[pairs.contexts]) * likely[word], rng)
+            parents = np.add.reduceat(tables, first) if len(first) else tables
+            parent_tables = _seat(parents, np.full(len(parents), last.open_parent(known)), rng)
+            if sweep < len(self.history):
+                likely = self.history[sweep].unigram(parents, parent_tables, known)
+            out.append(RareSeats(tables, parents, parent_tables, likely))
+        return first, out
+
+    def predict_frequent(self, bucket: int, pairs: Pairs) -> np.ndarray:
+        """log10 probabilities of the bucket's seen pairs with frequent words."""
+        word, context = np.divmod(pairs.codes, self.words.contexts)
+        own = np.array([pairs.n_codes - DISCOUNT * self.seat_frequent(bucket, pairs, s) for s in range(SWEEPS - AVERAGED, SWEEPS)])
+        return np.log10((own / (STRENGTH + self.customers[context]) + self.fallback(context) * self.likely(word)).mean(axis=0))
+
+    def likely(self, words: np.ndarray) -> np.ndarray:
+        return np.array([s.likely[words] for s in self.history[-AVERAGED:]])
+
+
+def _add_up(rows: DataFrame) -> np.ndarray:
+    """The sum of vectors that tasks give in ``SUM_PARTS`` parts each (part, sums)."""
+    def add(same: pa.Table) -> pa.Table:
+        sums = np.sum([np.frombuffer(x, "<i8") for x in same.column("sums").to_pylist()], axis=0)
+        return pa.table({"part": same.column("part").slice(0, 1), "sums": pa.array([sums.astype("<i8").tobytes()], pa.binary())})
+
+    found = rows.groupBy("part").applyInArrow(add, "part long, sums binary").toArrow().sort_by("part")
+    return np.frombuffer(b"".join(found.column("sums").to_pylist()), "<i8")
+
+
+def _in_parts(sums: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(SUM_PARTS)), pa.array([x.astype("<i8").tobytes() for x in np.array_split(sums, SUM_PARTS)], pa.binary())],
+                                      names=["part", "sums"])
 
 
 def fit(docs: DataFrame, buckets: int) -> tuple[Model, DataFrame]:
-    """Learn from the rows of ``docs`` (id, text, held_out) that are not held out: the model and its seats by bucket."""
-    kinds = "bucket long, names binary, contexts binary, counts binary"
-    seats = stage(docs.mapInArrow(_count_pairs(buckets), kinds).groupBy("bucket").applyInArrow(_merge_bucket, kinds), "seats")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Learn from all rows of ``docs`` (id, text): the model, and the counts of pairs by bucket."""
+    words = build_dictionary(docs, buckets)
+    pairs = count_pairs(docs, words, buckets)
+    size, contexts = len(words.names), words.contexts
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Customers by context, and what a first seating with one table for each dish comes to."""
+        sums = np.zeros(2 * contexts + size, np.int64)
         for batch in batches:
-            for row in range(batch.num_rows):
-                names, contexts, counts = _read_pairs(batch.slice(row, 1))
-                sums = np.bincount(contexts, weights=counts, minlength=CONTEXTS)
-                yield pa.RecordBatch.from_arrays([pa.array([len(np.unique(names))]), pa.array([sums.tolist()])], names=["known", "sums"])
-
-    found = seats.mapInArrow(count, "known long, sums array<double>").toArrow()
-    customers = np.sum(found.column(1).to_pylist(), axis=0) if found.num_rows else np.zeros(CONTEXTS)
-    model = Model(sum(found.column(0).to_pylist()), int(customers.sum()), customers, [])
-    for _ in range(SWEEPS):
-        def sweep(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
+            for found in _read_pairs(batch):
+                word, context = np.divmod(found.codes, contexts)
+                for where, counts in ((context, found.n_codes), (found.contexts, found.n_names)):
+                    sums[:contexts] += np.bincount(where, weights=counts, minlength=contexts).astype(np.int64)
+                    sums[contexts:2 * contexts] += np.bincount(where, minlength=contexts)
+                sums[2 * contexts:] += np.bincount(word, minlength=size)
+        yield _in_parts(sums)
+
+    sums = _add_up(pairs.mapInArrow(begin, "part long, sums binary"))
+    customers, tables, parents = np.split(sums if len(sums) else np.zeros(2 * contexts + size, np.int64), [contexts, 2 * contexts])
+    start = Sweep(tables.astype(np.float32), parents, float(tables.sum()), float(words.known))
+    start = start._replace(likely=start.unigram(parents, 1, words.known))
+    model = Model(words, customers, start, [])
+    for sweep in range(SWEEPS):
+        def seat(batches: Iterator[pa.RecordBatch], model: Model = model, sweep: int = sweep) -> Iterator[pa.RecordBatch]:
+            """Tables by context, tables by frequent word, customers and tables of rare words in the unigram restaurant."""
+            sums = np.zeros(contexts + size + 2, np.int64)
             for batch in batches:
-                for row in range(batch.num_rows):
-                    names, contexts, counts = _read_pairs(batch.slice(row, 1))
-                    last = _sweeps(batch.column(0)[row].as_py(), names, contexts, counts, model.known, model.history)[-1]
-                    sums = np.bincount(contexts, weights=last.tables, minlength=CONTEXTS)
-                    yield pa.RecordBatch.from_arrays([pa.array([[*sums, last.parent_customers.sum(), last.parent_tables.sum()]])], names=["sums"])
-
-        found = seats.mapInArrow(sweep, "sums array<double>").toArrow().column(0).to_pylist()
-        sums = np.sum(found, axis=0) if found else np.zeros(CONTEXTS + 2)
-        model = model._replace(history=[*model.history, Totals(sums[:CONTEXTS], sums[-2], sums[-1])])
-    return model, seats
-
-
-def _frequent(model: Model, seats: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The most frequent words, sorted by name, with their counts and log10 probabilities in every context."""
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for bucket, found in zip(batch.column(0).to_pylist(), _read_pairs(batch)):
+                    word, context = np.divmod(found.codes, contexts)
+                    tables = model.seat_frequent(bucket, found, sweep)
+                    rare = model.seat_rare(bucket, found, sweep + 1)[1][-1]
+                    sums[:contexts] += np.bincount(context, weights=tables, minlength=contexts).astype(np.int64)
+                    sums[:contexts] += np.bincount(found.contexts, weights=rare.tables, minlength=contexts).astype(np.int64)
+                    sums[contexts:-2] += np.bincount(word, weights=tables, minlength=size).astype(np.int64)
+                    sums[-2:] += rare.parent_customers.sum(), rare.parent_tables.sum()
+            yield _in_parts(sums)
+
+        sums = _add_up(pairs.mapInArrow(seat, "part long, sums binary"))
+        sums = sums if len(sums) else np.zeros(contexts + size + 2, np.int64)
+        last, parents = [start, *model.history][sweep], sums[contexts:-2]
+        tables = _seat(parents, np.full(size, last.open_parent(words.known)), np.random.default_rng(sweep))
+        now = Sweep(sums[:contexts].astype(np.float32), parents, float(parents.sum() + sums[-2]), float(tables.sum() + sums[-1]))
+        model = model._replace(history=[*model.history, now._replace(likely=now.unigram(parents, tables, words.known))])
+    return model, pairs
+
+
+def _frequent_pairs(model: Model, pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Codes, sorted, and log10 probabilities of all pairs that make up a ``PAIR_SHARE``-th of the tokens or more."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                names, _, counts = _read_pairs(batch.slice(row, 1))
-                first = np.flatnonzero(np.r_[True, names[1:] != names[:-1]][:len(names)])
-                sums = np.add.reduceat(counts, first)
-                top = np.argsort(-sums, kind="stable")[:FREQUENT_WORDS]
-                yield pa.RecordBatch.from_arrays([pa.array(names[first][top].view(np.int64)), pa.array(sums[top])], names=["name", "n"])
+            for bucket, found in zip(batch.column(0).to_pylist(), _read_pairs(batch)):
+                top = found.n_codes * PAIR_SHARE >= model.words.train_tokens
+                yield pa.RecordBatch.from_arrays([pa.array(found.codes[top]), pa.array(model.predict_frequent(bucket, found)[top])], names=["code", "score"])
 
-    top = seats.mapInArrow(totals, "name long, n long").orderBy(F.desc("n"), "name").limit(FREQUENT_WORDS).toArrow()
-    chosen = np.sort(np.asarray(top.column(0), dtype=np.int64).view(np.uint64))
+    found = pairs.mapInArrow(find, "code long, score double").toArrow()
+    codes, scores = np.asarray(found.column(0), dtype=np.int64), np.asarray(found.column(1), dtype=np.float64)
+    order = np.argsort(codes)
+    return codes[order], scores[order]
 
-    def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                names, contexts, counts = _read_pairs(batch.slice(row, 1))
-                sweeps = _sweeps(batch.column(0)[row].as_py(), names, contexts, counts, model.known, model.history)
-                seen, likely = _predict(model, sweeps, contexts, counts)
-                first = sweeps[0].first
-                hit = np.flatnonzero(np.isin(names[first], chosen))
-                table = np.einsum("sw,sc->wc", likely[:, hit], model.fallback()) / AVERAGED
-                place = np.full(len(first), -1)
-                place[hit] = np.arange(len(hit))
-                word = np.repeat(place, np.diff(np.r_[first, len(names)]))
-                table[word[word >= 0], contexts[word >= 0]] = seen[word >= 0]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(names[first][hit].view(np.int64)), pa.array(np.add.reduceat(counts, first)[hit]),
-                     pa.array([r.astype("<f4").tobytes() for r in np.log10(table)], pa.binary())], names=["name", "n", "scores"])
-
-    found = seats.mapInArrow(tables, "name long, n long, scores binary").toArrow()
-    names = np.asarray(found.column(0), dtype=np.int64).view(np.uint64)
-    order = np.argsort(names)
-    scores = np.frombuffer(b"".join(found.column(2).to_pylist()), "<f4").reshape(-1, CONTEXTS)
-    return names[order], np.asarray(found.column(1), dtype=np.int64)[order], scores[order]
+
+def _place(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``wanted`` would be in sorted ``keys``, and whether it is there."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), dtype=bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
 
 
 def score_documents(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -261,75 +394,84 @@ def score_documents(docs: DataFrame, held_out: str, id_col: str = "doc_id", text
     counts. ``n_known`` counts tokens that occur in the training documents. Ids are integers.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
-    texts = texts.withColumn("held_out", F.expr(held_out))
     buckets = 2 * max(32, docs.rdd.getNumPartitions())
-    model, seats = fit(texts, buckets)
-    names, counts, scores = _frequent(model, seats)
-    base = model.base(counts)
-    sums = "id long, n_tokens long, n_known long, base_score double, score double"
-
-    def look_up(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(names):
-            return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
-        at = np.minimum(np.searchsorted(names, words), len(names) - 1)
-        return at, names[at] == words
-
-    def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in slices(batch.column(1)):
-                row, words, contexts = _tokens(batch.column(1).slice(a, b - a))
-                at, hit = look_up(words)
-                at, own, contexts, n = at[hit], row[hit], contexts[hit], b - a
-                columns = [np.bincount(row, minlength=n), np.bincount(own, minlength=n),
-                           np.bincount(own, weights=base[at], minlength=n).astype(np.float64),
-                           np.bincount(own, weights=scores[at, contexts], minlength=n).astype(np.float64)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64())))],
-                                                 names=["id", "n_tokens", "n_known", "base_score", "score"])
-
-    def send_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in slices(batch.column(1)):
-                row, words, contexts = _tokens(batch.column(1).slice(a, b - a))
-                rare = ~look_up(words)[1]
-                ids = np.asarray(batch.column(0).slice(a, b - a), dtype=np.int64)[row[rare]]
-                words, contexts = words[rare], contexts[rare]
-                bucket = (words % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                cuts = np.flatnonzero(np.r_[True, np.diff(bucket[order]) > 0][:len(order)])
-                if len(cuts):
-                    blobs = [pa.array([x.astype(kind).tobytes() for x in np.split(values[order], cuts[1:])], pa.binary())
-                             for values, kind in ((ids, "<i8"), (words, "<u8"), (contexts, "<i2"))]
-                    yield pa.RecordBatch.from_arrays([pa.array(bucket[order][cuts]), *blobs], names=["bucket", "ids", "names", "contexts"])
-
-    def score_rare(asked: pa.Table, held: pa.Table) -> pa.Table:
-        ids, words, contexts = (np.frombuffer(b"".join(asked.column(c).to_pylist()), kind)
-                                for c, kind in (("ids", "<i8"), ("names", "<u8"), ("contexts", "<i2")))
-        n, score = np.zeros(len(words), np.int64), model.unknown()[contexts]
-        if held.num_rows and len(words):
-            known, own_contexts, own_counts = _read_pairs(held)
-            sweeps = _sweeps(held.column("bucket")[0].as_py(), known, own_contexts, own_counts, model.known, model.history)
-            seen, likely = _predict(model, sweeps, own_contexts, own_counts)
-            first = sweeps[0].first
-            at = np.minimum(np.searchsorted(known[first], words), len(first) - 1)
-            hit = known[first][at] == words
-            n[hit] = np.add.reduceat(own_counts, first)[at[hit]]
-            score[hit] = np.log10((likely[:, at[hit]] * model.fallback()[:, contexts[hit]]).mean(axis=0))
-            # Words before the context's place in the sorted pairs of word and context.
-            word = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(known)]))
-            pairs, wanted = word * CONTEXTS + own_contexts, at * CONTEXTS + contexts
-            place = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
-            both = hit & (pairs[place] == wanted)
-            score[both] = np.log10(seen[place[both]])
-        found, inverse = np.unique(ids, return_inverse=True)
-        size = len(found)
-        return pa.table({"id": pa.array(found, pa.int64()), "n_tokens": pa.array(np.zeros(size, np.int64)),
-                         "n_known": pa.array(np.bincount(inverse, weights=n > 0, minlength=size).astype(np.int64)),
-                         "base_score": pa.array(np.bincount(inverse, weights=model.base(n), minlength=size), pa.float64()),
-                         "score": pa.array(np.bincount(inverse, weights=score, minlength=size), pa.float64())})
-
-    frequent = texts.mapInArrow(score_frequent, sums)
-    rare = texts.mapInArrow(send_rare, "bucket long, ids binary, names binary, contexts binary")
-    rare = rare.groupBy("bucket").cogroup(seats.groupBy("bucket")).applyInArrow(score_rare, sums)
-    total = frequent.union(rare).groupBy("id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
+    model, pairs = fit(texts.where(~F.expr(held_out)), buckets)
+    words = model.words
+    top_codes, top_scores = _frequent_pairs(model, pairs)
+
+    def read(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        row, names, place, contexts = words.read(batch.column(1))
+        return np.where(place >= 0, place * words.contexts + contexts, -1), names, contexts.astype(np.int32), np.asarray(batch.column(0), dtype=np.int64)[row]
+
+    def send(codes: np.ndarray, names: np.ndarray, contexts: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+        """Tokens by bucket, each with its document's place in ``ids``; the first row also has the sums that are known here."""
+        ids, doc = np.unique(ids, return_inverse=True)
+        rare = codes < 0
+        at, top = _place(top_codes, codes)
+        base = np.bincount(doc[~rare], weights=words.base(words.counts[codes[~rare] // words.contexts]), minlength=len(ids))
+        score = np.bincount(doc[top], weights=top_scores[at[top]], minlength=len(ids))
+        sums = np.array([np.bincount(doc, minlength=len(ids)), np.bincount(doc[~rare], minlength=len(ids)), base, score]).astype("<f8")
+        rest = ~rare & ~top
+        bucket = np.where(rare, (names % np.uint64(buckets)).astype(np.int64), _bucket_of(codes, buckets))
+        rows = []
+        for chosen, keys in ((np.flatnonzero(rest), codes), (np.flatnonzero(rare), names)):
+            chosen = chosen[np.lexsort((doc[chosen], keys[chosen], bucket[chosen]))]
+            cuts = _cut(bucket[chosen], buckets)
+            rows.append([chosen[a:b] for a, b in zip(cuts, cuts[1:])])
+        out = []
+        for k, (coded, named) in enumerate(zip(*rows)):
+            own, inverse = np.unique(doc[np.r_[coded, named]], return_inverse=True)
+            places = inverse.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+            out.append((k, _pack(ids[own]), places, _pack(codes[coded]), names[named].astype("<u8").tobytes(), contexts[named].astype("<i4").tobytes(),
+                        ids.astype("<i8").tobytes() if k == 0 else b"", sums.tobytes() if k == 0 else b""))
+        columns = list(zip(*out))
+        return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *(pa.array(c, pa.binary()) for c in columns[1:])],
+                                          names=["bucket", "ids", "places", "codes", "names", "contexts", "sum_ids", "sums"])
+
+    def score(asked: pa.Table, held: pa.Table) -> pa.Table:
+        out = []
+        if asked.num_rows:
+            bucket = asked.column("bucket")[0].as_py()
+            empty = Pairs(*(np.zeros(0, kind) for kind in (np.int64, np.int64, np.uint64, np.int32, np.int64)))
+            seen = _read_pairs(held)[0] if held.num_rows else empty
+            seen_scores = model.predict_frequent(bucket, seen)
+            first, sweeps = model.seat_rare(bucket, seen, SWEEPS)
+            rare_names, rare_counts = seen.names[first], np.add.reduceat(seen.n_names, first) if len(first) else seen.n_names
+            likely = np.array([s.likely for s in sweeps[-AVERAGED:]])
+            word = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(seen.names)]))
+            own = np.array([seen.n_names - DISCOUNT * s.tables for s in sweeps[-AVERAGED:]]) / (STRENGTH + model.customers[seen.contexts])
+            rare_scores = np.log10((own + model.fallback(seen.contexts) * likely[:, word]).mean(axis=0))
+            unknown = np.array([[s.open_parent(words.known) / (STRENGTH + s.parent_customers)] for s in model.history[-AVERAGED:]])
+        for row in asked.select(["ids", "places", "codes", "names", "contexts", "sum_ids", "sums"]).to_pylist():
+            if row["sum_ids"]:
+                n_tokens, n_known, base, total = np.frombuffer(row["sums"], "<f8").reshape(4, -1)
+                out.append((np.frombuffer(row["sum_ids"], "<i8"), n_tokens, n_known, base, total))
+            ids, codes = _unpack(row["ids"]), _unpack(row["codes"])
+            places = np.ascontiguousarray(np.frombuffer(row["places"], np.uint8).reshape(4, -1).T).view("<u4").ravel()
+            names, contexts = np.frombuffer(row["names"], "<u8"), np.frombuffer(row["contexts"], "<i4")
+            at, hit = _place(seen.codes, codes)
+            scores = np.empty(len(codes))
+            scores[hit] = seen_scores[at[hit]]
+            other_word, other = np.divmod(codes[~hit], words.contexts)
+            scores[~hit] = np.log10((model.fallback(other) * model.likely(other_word)).mean(axis=0))
+            at, hit = _place(rare_names, names)
+            parent = np.repeat(unknown, len(names), axis=1)
+            parent[:, hit] = likely[:, at[hit]]
+            rare = np.log10((model.fallback(contexts) * parent).mean(axis=0))
+            pair, both = _place(word * words.contexts + seen.contexts, np.where(hit, at * words.contexts + contexts, -1))
+            rare[both] = rare_scores[pair[both]]
+            counts = np.zeros(len(names), np.int64)
+            counts[hit] = rare_counts[at[hit]]
+            of_rare, size = places[len(codes):], len(ids)
+            out.append((ids, np.zeros(size), np.bincount(of_rare, weights=hit, minlength=size), np.bincount(of_rare, weights=words.base(counts), minlength=size),
+                        np.bincount(places, weights=np.r_[scores, rare], minlength=size)))
+        columns = [np.concatenate(x) for x in zip(*out)] if out else [np.zeros(0)] * 5
+        found, inverse = np.unique(columns[0].astype(np.int64), return_inverse=True)
+        sums = [np.bincount(inverse, weights=c, minlength=len(found)) for c in columns[1:]]
+        return pa.table({"id": found, "n_tokens": sums[0].astype(np.int64), "n_known": sums[1].astype(np.int64), "base_score": sums[2].astype(np.float64), "score": sums[3].astype(np.float64)})
+
+    asked = texts.mapInArrow(_gather(read, send), "bucket long, ids binary, places binary, codes binary, names binary, contexts binary, sum_ids binary, sums binary")
+    sums = asked.groupBy("bucket").cogroup(pairs.groupBy("bucket")).applyInArrow(score, SUMS)
+    total = sums.groupBy("id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
     return total.select("id", F.expr(held_out).alias("held_out"), "n_tokens", "n_known",
-                        F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+                        F.lit(words.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
