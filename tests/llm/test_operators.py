@@ -224,9 +224,9 @@ def test_language_model(docs, texts):
         assert r.score < 0
 
 
-def plain_scores(learned: list[list], texts: list[list], chains: int = 20) -> list[float]:
-    """The same model with one customer at a time, averaged over several chains of sweeps."""
-    rng, discount, strength = random.Random(1), language_model.DISCOUNT, language_model.STRENGTH
+def plain_scores(learned: list[list], texts: list[list], seed: int) -> list[float]:
+    """Scores under the same model, seated one customer at a time."""
+    rng, discount, strength = random.Random(seed), language_model.DISCOUNT, language_model.STRENGTH
     pairs = Counter(pair for own in learned for pair in zip([None, *own], own))
     known = len({word for _, word in pairs})
 
@@ -239,17 +239,15 @@ def plain_scores(learned: list[list], texts: list[list], chains: int = 20) -> li
     customers: Counter = Counter()
     for (context, _), n in pairs.items():
         customers[context] += n
-    in_context, parents, parent_tables, averages = Counter(), Counter(), Counter(), Counter()
+    in_context, parents, averages = Counter(c for c, _ in pairs), Counter(w for _, w in pairs), Counter()
+    parent_tables = Counter(set(parents))
 
     def likely(word) -> float:
         rest = (strength + discount * sum(parent_tables.values())) / (known + 1)
         return (parents[word] - discount * parent_tables[word] + rest) / (strength + sum(parents.values()))
 
     asked = {pair for own in texts for pair in zip([None, *own], own)}
-    for sweep in range(chains * language_model.SWEEPS):
-        if sweep % language_model.SWEEPS == 0:
-            in_context, parents = Counter(c for c, _ in pairs), Counter(w for _, w in pairs)
-            parent_tables = Counter(set(parents))
+    for sweep in range(language_model.SWEEPS):
         chance = {word: likely(word) for word in {word for _, word in pairs} | {word for _, word in asked}}
         tables = {(c, w): seat(n, (strength + discount * in_context[c]) * chance[w]) for (c, w), n in pairs.items()}
         in_context, parents = Counter(), Counter()
@@ -259,10 +257,10 @@ def plain_scores(learned: list[list], texts: list[list], chains: int = 20) -> li
         before = sum(parent_tables.values())
         parent_tables = Counter({w: seat(n, (strength + discount * before) / (known + 1)) for w, n in parents.items()})
         chance = {word: likely(word) for word in {word for _, word in asked}}
-        for context, word in asked if sweep % language_model.SWEEPS >= language_model.SWEEPS - language_model.AVERAGED else ():
+        for context, word in asked if sweep >= language_model.SWEEPS - language_model.AVERAGED else ():
             own = pairs[context, word] - discount * tables.get((context, word), 0)
             averages[context, word] += (own + (strength + discount * in_context[context]) * chance[word]) / (strength + customers[context])
-    return [sum(math.log10(averages[pair] / chains / language_model.AVERAGED) for pair in zip([None, *own], own)) for own in texts]
+    return [sum(math.log10(averages[pair] / language_model.AVERAGED) for pair in zip([None, *own], own)) for own in texts]
 
 
 @pytest.mark.parametrize("frequent", [1 << 18, 12])
@@ -278,9 +276,13 @@ def test_language_model_equals_a_plain_version(spark, monkeypatch, frequent):
         rows.append((i, " ".join(words)))
     rows += [(70, "a zebra"), (80, "")]
     found = {r.id: r.score for r in language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), "id % 10 = 0").collect()}
-    tokens = {i: [*text.split(), ""] for i, text in rows}
-    expected = plain_scores([[w or None for w in own] for i, own in tokens.items() if i % 10], [[w or None for w in own] for own in tokens.values()])
-    assert [found[i] for i in tokens] == pytest.approx(expected, rel=0.04, abs=0.1)
+    tokens = {i: [*text.split(), None] for i, text in rows}
+    learned, texts = [own for i, own in tokens.items() if i % 10], list(tokens.values())
+    chains = np.array([plain_scores(learned, texts, seed) for seed in range(30)])
+    # Sampled scores differ from chain to chain; 1 % is left for large crowds, which are seated in groups.
+    off = np.abs(np.array([found[i] for i in tokens]) - chains.mean(axis=0))
+    assert (off <= 4 * chains.std(axis=0) + 0.01 * np.abs(chains.mean(axis=0))).all()
+    assert chains.std(axis=0).mean() < 0.4
 
 
 def test_neighbour_recall(spark):
