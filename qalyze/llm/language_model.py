@@ -25,6 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ from qalyze.llm.words import find_words, mix, slices
 from qalyze.session import stage
 
 #: Words with a restaurant of their own, and restaurants that all rarer words share. Every task receives a few numbers for each.
-FREQUENT_WORDS = SHARED = 1 << 18
+FREQUENT_WORDS, SHARED = 1 << 18, 1 << 16
 #: A pair is scored beside the texts if at least one in so many tokens is the second word of it; no more such pairs can exist.
 PAIR_SHARE = 1 << 20
 SWEEPS, AVERAGED = 4, 2
@@ -48,13 +49,22 @@ COUNTS = "bucket long, codes binary, n_codes binary, names binary, contexts bina
 SUMS = "id long, n_tokens long, n_known long, base_score double, score double"
 
 
+def _by_byte(values: np.ndarray) -> bytes:
+    """Integers with all first bytes before all second ones: mostly zeros, which compress well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _read_by_byte(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
 def _pack(values: np.ndarray) -> bytes:
-    """Sorted integers as steps, all first bytes before all second ones: mostly zeros, which compress well."""
-    return np.diff(values.astype(np.uint64), prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Sorted integers as steps."""
+    return _by_byte(np.diff(values, prepend=0))
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel(), dtype=np.uint64).astype(np.int64)
+    return np.cumsum(_read_by_byte(data))
 
 
 def _cut(buckets: np.ndarray, count: int) -> np.ndarray:
@@ -188,9 +198,10 @@ def _bucket_of(codes: np.ndarray, buckets: int) -> np.ndarray:
     return (mix(codes.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
 
 
-def count_pairs(docs: DataFrame, words: Dictionary, buckets: int) -> DataFrame:
-    """Counts of all pairs of a context and a word in ``docs``, in one row for each bucket."""
+def count_pairs(docs: DataFrame, shared: Broadcast, buckets: int) -> DataFrame:
+    """Counts of all pairs of a context and a word in ``docs``, in one row for each bucket; ``shared`` holds the dictionary."""
     def read(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        words = shared.value
         _, names, place, contexts = words.read(batch.column(1))
         return np.where(place >= 0, place * words.contexts + contexts, -1), names, contexts.astype(np.int32)
 
@@ -302,25 +313,32 @@ class Model(NamedTuple):
         return np.array([s.likely[words] for s in self.history[-AVERAGED:]])
 
 
+def _load(shared: list[Broadcast]) -> Model:
+    """The model from its parts, each of which reaches an executor once: dictionary, start, sweeps."""
+    words, (customers, start), *history = (part.value for part in shared)
+    return Model(words, customers, start, history)
+
+
 def _add_up(rows: DataFrame) -> np.ndarray:
     """The sum of vectors that tasks give in ``SUM_PARTS`` parts each (part, sums)."""
     def add(same: pa.Table) -> pa.Table:
-        sums = np.sum([np.frombuffer(x, "<i8") for x in same.column("sums").to_pylist()], axis=0)
-        return pa.table({"part": same.column("part").slice(0, 1), "sums": pa.array([sums.astype("<i8").tobytes()], pa.binary())})
+        sums = np.sum([_read_by_byte(x) for x in same.column("sums").to_pylist()], axis=0)
+        return pa.table({"part": same.column("part").slice(0, 1), "sums": pa.array([_by_byte(sums)], pa.binary())})
 
     found = rows.groupBy("part").applyInArrow(add, "part long, sums binary").toArrow().sort_by("part")
-    return np.frombuffer(b"".join(found.column("sums").to_pylist()), "<i8")
+    return np.concatenate([np.zeros(0, np.int64), *map(_read_by_byte, found.column("sums").to_pylist())])
 
 
 def _in_parts(sums: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.arange(SUM_PARTS)), pa.array([x.astype("<i8").tobytes() for x in np.array_split(sums, SUM_PARTS)], pa.binary())],
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(SUM_PARTS)), pa.array([_by_byte(x) for x in np.array_split(sums, SUM_PARTS)], pa.binary())],
                                       names=["part", "sums"])
 
 
-def fit(docs: DataFrame, buckets: int) -> tuple[Model, DataFrame]:
-    """Learn from all rows of ``docs`` (id, text): the model, and the counts of pairs by bucket."""
-    words = build_dictionary(docs, buckets)
-    pairs = count_pairs(docs, words, buckets)
+def fit(docs: DataFrame, buckets: int) -> tuple[list[Broadcast], DataFrame]:
+    """Learn from all rows of ``docs`` (id, text): the parts of the model, and the counts of pairs by bucket."""
+    words, share = build_dictionary(docs, buckets), docs.sparkSession.sparkContext.broadcast
+    shared = [share(words)]
+    pairs = count_pairs(docs, shared[0], buckets)
     size, contexts = len(words.names), words.contexts
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -338,12 +356,12 @@ def fit(docs: DataFrame, buckets: int) -> tuple[Model, DataFrame]:
     sums = _add_up(pairs.mapInArrow(begin, "part long, sums binary"))
     customers, tables, parents = np.split(sums if len(sums) else np.zeros(2 * contexts + size, np.int64), [contexts, 2 * contexts])
     start = Sweep(tables.astype(np.float32), parents, float(tables.sum()), float(words.known))
-    start = start._replace(likely=start.unigram(parents, 1, words.known))
-    model = Model(words, customers, start, [])
+    last = start._replace(likely=start.unigram(parents, 1, words.known).astype(np.float32))
+    shared.append(share((customers.astype(np.float32), last)))
     for sweep in range(SWEEPS):
-        def seat(batches: Iterator[pa.RecordBatch], model: Model = model, sweep: int = sweep) -> Iterator[pa.RecordBatch]:
+        def seat(batches: Iterator[pa.RecordBatch], shared: tuple = tuple(shared), sweep: int = sweep) -> Iterator[pa.RecordBatch]:
             """Tables by context, tables by frequent word, customers and tables of rare words in the unigram restaurant."""
-            sums = np.zeros(contexts + size + 2, np.int64)
+            model, sums = _load(shared), np.zeros(contexts + size + 2, np.int64)
             for batch in batches:
                 for bucket, found in zip(batch.column(0).to_pylist(), _read_pairs(batch)):
                     word, context = np.divmod(found.codes, contexts)
@@ -357,16 +375,18 @@ def fit(docs: DataFrame, buckets: int) -> tuple[Model, DataFrame]:
 
         sums = _add_up(pairs.mapInArrow(seat, "part long, sums binary"))
         sums = sums if len(sums) else np.zeros(contexts + size + 2, np.int64)
-        last, parents = [start, *model.history][sweep], sums[contexts:-2]
+        parents = sums[contexts:-2]
         tables = _seat(parents, np.full(size, last.open_parent(words.known)), np.random.default_rng(sweep))
         now = Sweep(sums[:contexts].astype(np.float32), parents, float(parents.sum() + sums[-2]), float(tables.sum() + sums[-1]))
-        model = model._replace(history=[*model.history, now._replace(likely=now.unigram(parents, tables, words.known))])
-    return model, pairs
+        last = now._replace(likely=now.unigram(parents, tables, words.known).astype(np.float32))
+        shared.append(share(last))
+    return shared, pairs
 
 
-def _frequent_pairs(model: Model, pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _frequent_pairs(shared: list[Broadcast], pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Codes, sorted, and log10 probabilities of all pairs that make up a ``PAIR_SHARE``-th of the tokens or more."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _load(shared)
         for batch in batches:
             for bucket, found in zip(batch.column(0).to_pylist(), _read_pairs(batch)):
                 top = found.n_codes * PAIR_SHARE >= model.words.train_tokens
@@ -395,16 +415,17 @@ def score_documents(docs: DataFrame, held_out: str, id_col: str = "doc_id", text
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     buckets = 2 * max(32, docs.rdd.getNumPartitions())
-    model, pairs = fit(texts.where(~F.expr(held_out)), buckets)
-    words = model.words
-    top_codes, top_scores = _frequent_pairs(model, pairs)
+    shared, pairs = fit(texts.where(~F.expr(held_out)), buckets)
+    top_codes, top_scores = _frequent_pairs(shared, pairs)
 
     def read(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        words = shared[0].value
         row, names, place, contexts = words.read(batch.column(1))
         return np.where(place >= 0, place * words.contexts + contexts, -1), names, contexts.astype(np.int32), np.asarray(batch.column(0), dtype=np.int64)[row]
 
     def send(codes: np.ndarray, names: np.ndarray, contexts: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
         """Tokens by bucket, each with its document's place in ``ids``; the first row also has the sums that are known here."""
+        words = shared[0].value
         ids, doc = np.unique(ids, return_inverse=True)
         rare = codes < 0
         at, top = _place(top_codes, codes)
@@ -429,7 +450,8 @@ def score_documents(docs: DataFrame, held_out: str, id_col: str = "doc_id", text
                                           names=["bucket", "ids", "places", "codes", "names", "contexts", "sum_ids", "sums"])
 
     def score(asked: pa.Table, held: pa.Table) -> pa.Table:
-        out = []
+        model, out = _load(shared), []
+        words = model.words
         if asked.num_rows:
             bucket = asked.column("bucket")[0].as_py()
             empty = Pairs(*(np.zeros(0, kind) for kind in (np.int64, np.int64, np.uint64, np.int32, np.int64)))
@@ -474,4 +496,4 @@ def score_documents(docs: DataFrame, held_out: str, id_col: str = "doc_id", text
     sums = asked.groupBy("bucket").cogroup(pairs.groupBy("bucket")).applyInArrow(score, SUMS)
     total = sums.groupBy("id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
     return total.select("id", F.expr(held_out).alias("held_out"), "n_tokens", "n_known",
-                        F.lit(words.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+                        F.lit(shared[0].value.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
