@@ -41,7 +41,7 @@ DISCOUNT, STRENGTH = 0.8, 1.0
 #: Name of the token that ends every text; no word is likely to have it.
 END = np.uint64(0x0123456789ABCDEF)
 #: Tokens that a task gathers before it passes them on.
-GATHERED = 2_000_000
+GATHERED = 1_000_000
 #: Rows that sums over all contexts are cut into, to be added up by several tasks.
 SUM_PARTS = 16
 
@@ -188,10 +188,11 @@ class Pairs(NamedTuple):
                 self.contexts.astype("<i4").tobytes(), self.n_names.astype("<i8").tobytes())
 
 
-def _read_pairs(rows: pa.Table | pa.RecordBatch) -> list[Pairs]:
-    columns = [rows.column(c).to_pylist() for c in Pairs._fields]
-    return [Pairs(_unpack(codes), np.frombuffer(n_codes, "<i8"), np.frombuffer(names, "<u8"), np.frombuffer(contexts, "<i4"), np.frombuffer(n_names, "<i8"))
-            for codes, n_codes, names, contexts, n_names in zip(*columns)]
+def _read_pairs(rows: pa.Table | pa.RecordBatch) -> Iterator[Pairs]:
+    """The pairs of each row, one row at a time."""
+    for k in range(rows.num_rows):
+        codes, n_codes, names, contexts, n_names = (rows.column(c)[k].as_py() for c in Pairs._fields)
+        yield Pairs(_unpack(codes), np.frombuffer(n_codes, "<i8"), np.frombuffer(names, "<u8"), np.frombuffer(contexts, "<i4"), np.frombuffer(n_names, "<i8"))
 
 
 def _bucket_of(codes: np.ndarray, buckets: int) -> np.ndarray:
@@ -455,7 +456,7 @@ def score_documents(docs: DataFrame, held_out: str, id_col: str = "doc_id", text
         if asked.num_rows:
             bucket = asked.column("bucket")[0].as_py()
             empty = Pairs(*(np.zeros(0, kind) for kind in (np.int64, np.int64, np.uint64, np.int32, np.int64)))
-            seen = _read_pairs(held)[0] if held.num_rows else empty
+            seen = next(_read_pairs(held)) if held.num_rows else empty
             seen_scores = model.predict_frequent(bucket, seen)
             first, sweeps = model.seat_rare(bucket, seen, SWEEPS)
             rare_names, rare_counts = seen.names[first], np.add.reduceat(seen.n_names, first) if len(first) else seen.n_names
