@@ -126,7 +126,7 @@ def _sum_equal(counts: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, ...]:
     return *(k[first] for k in keys), np.add.reduceat(counts[order], first) if len(first) else counts
 
 
-def _gather(read, pack):
+def _gather(read, pack, most: int = GATHERED):
     """A task that passes on what ``read`` finds in slices of texts, once enough tokens are together."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, gathered = [], 0
@@ -134,7 +134,7 @@ def _gather(read, pack):
             for a, b in slices(batch.column(1)):
                 parts.append(read(batch.slice(a, b - a)))
                 gathered += len(parts[-1][0])
-                if gathered > GATHERED:
+                if gathered > most:
                     yield pack(*(np.concatenate(x) for x in zip(*parts)))
                     parts, gathered = [], 0
         if parts:
@@ -493,7 +493,7 @@ def score_documents(docs: DataFrame, held_out: str, id_col: str = "doc_id", text
         sums = [np.bincount(inverse, weights=c, minlength=len(found)) for c in columns[1:]]
         return pa.table({"id": found, "n_tokens": sums[0].astype(np.int64), "n_known": sums[1].astype(np.int64), "base_score": sums[2].astype(np.float64), "score": sums[3].astype(np.float64)})
 
-    asked = texts.mapInArrow(_gather(read, send), "bucket long, ids binary, places binary, codes binary, names binary, contexts binary, sum_ids binary, sums binary")
+    asked = texts.mapInArrow(_gather(read, send, GATHERED // 4), "bucket long, ids binary, places binary, codes binary, names binary, contexts binary, sum_ids binary, sums binary")
     sums = asked.groupBy("bucket").cogroup(pairs.groupBy("bucket")).applyInArrow(score, SUMS)
     total = sums.groupBy("id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
     return total.select("id", F.expr(held_out).alias("held_out"), "n_tokens", "n_known",
