@@ -91,6 +91,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_location(tables_dir, name))
 
 
+def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The files of one table as a stream, with its declared schema.
+
+    A table may be one file or a folder of files. Later files can arrive in its folder or beside it, under names that
+    begin with the table's (``<name>*.parquet``).
+    """
+    return spark.readStream.schema(SCHEMAS[name]).parquet(table_location(tables_dir, f"{name}*"))
+
+
 def preview_table(spark: SparkSession, tables_dir: str, name: str, n: int = 20) -> DataFrame:
     """The first ``n`` rows of a table, for a look at its contents (reads only what it needs)."""
     return read_table(spark, tables_dir, name).limit(n)

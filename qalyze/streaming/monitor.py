@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from qalyze.operators.scrapes import structure_all_sites
 from qalyze.session import assert_progress_kept, assert_replaceable, table_path
-from qalyze.streaming.ingest import scraped_records_stream
+from qalyze.sources.tables import stream_table
 
 _COUNTS = "site string, hour timestamp, records long, incomplete long, batch_id long"
 
@@ -54,6 +54,6 @@ def published_counts(spark: SparkSession, output_path: str) -> DataFrame:
 def scrape_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count the ``scraped_answers`` files of ``tables_dir`` as a stream until caught up; returns the published counts."""
     output_path = table_path(spark, "scrape_monitor", tables_dir)
-    records = scraped_records_stream(spark, tables_dir, file_glob="scraped_answers*.parquet")
+    records = stream_table(spark, tables_dir, "scraped_answers")
     start_monitor(records, output_path, f"{output_path}_progress").awaitTermination()
     return published_counts(spark, output_path)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from qalyze.operators import retrieval
 from qalyze.plans import retrieval as retrieval_jobs
 from qalyze.plans import scrapes as scrape_jobs
 from qalyze.sources.tables import SCRAPED_ANSWERS, read_table
-from qalyze.streaming import ingest
+from qalyze.streaming import ingest, monitor
 from qalyze.streaming import retrieval as stream_retrieval
 from tests.oracle import rows_of_spark, rows_of_sql
 
@@ -55,3 +57,16 @@ def test_question_stream_equals_batch_search_across_restarts(spark, odd, scratch
     stream_retrieval.start_retrieval(reader.parquet(arrivals), index, out, ck).awaitTermination()
     got = spark.read.parquet(out).select("question_id", "rank", "url", "score")
     assert rows_of_spark(got) == rows_of_sql(odd, retrieval_jobs.BATCH_VECTOR_SEARCH_SQL)
+
+
+def _scraped_folder(spark, tables_dir):
+    """Three made-up records, in a table that is a folder of two files."""
+    at = datetime(2024, 5, 1, 10, 30)
+    rows = [(f"https://x.example/q/{i}", "clinicaperta", "t", at, f"0{i}.05.2024 08:00 Domanda {i}?", None, f"Risposta {i}.", "Anna Rossi", None, None)
+            for i in (1, 2, 3)]
+    spark.createDataFrame(rows, SCRAPED_ANSWERS).repartition(2).write.parquet(f"{tables_dir}/scraped_answers.parquet")
+
+
+def test_monitor_counts_a_table_of_several_files(spark, scratch_dir):
+    _scraped_folder(spark, scratch_dir)
+    assert [(r.site, r.records, r.incomplete) for r in monitor.scrape_monitor_stream(spark, scratch_dir).collect()] == [("clinicaperta", 3, 0)]
