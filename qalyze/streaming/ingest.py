@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from qalyze.operators import scrapes as ops
 from qalyze.session import assert_progress_kept, table_path
-from qalyze.sources.tables import SCRAPED_ANSWERS
+from qalyze.sources.tables import SCRAPED_ANSWERS, stream_table
 
 
 def scraped_records_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -45,7 +45,6 @@ def scraped_answers_stream_ingest(spark: SparkSession, tables_dir: str) -> DataF
     the corpus as read back from the sink. Progress is kept beside the sink, not in scratch space."""
     corpus_path = table_path(spark, "corpus_stream", tables_dir)
     checkpoint_path = f"{corpus_path}_progress"
-    records = scraped_records_stream(spark, tables_dir, file_glob="scraped_answers*.parquet")
-    query = start_ingest(records, corpus_path, checkpoint_path)
+    query = start_ingest(stream_table(spark, tables_dir, "scraped_answers"), corpus_path, checkpoint_path)
     query.awaitTermination()
     return spark.read.parquet(corpus_path).select(*ops.CORPUS_COLUMNS)

@@ -70,3 +70,10 @@ def _scraped_folder(spark, tables_dir):
 def test_monitor_counts_a_table_of_several_files(spark, scratch_dir):
     _scraped_folder(spark, scratch_dir)
     assert [(r.site, r.records, r.incomplete) for r in monitor.scrape_monitor_stream(spark, scratch_dir).collect()] == [("clinicaperta", 3, 0)]
+
+
+def test_ingest_takes_a_table_of_several_files(spark, scratch_dir):
+    _scraped_folder(spark, scratch_dir)
+    got = ingest.scraped_answers_stream_ingest(spark, scratch_dir)
+    assert got.count() == 3
+    assert rows_of_spark(got) == rows_of_spark(scrape_jobs.corpus_build_from_scrapes(spark, scratch_dir))
