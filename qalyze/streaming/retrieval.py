@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from qalyze.operators import retrieval
 from qalyze.plans.retrieval import search_index
 from qalyze.session import assert_progress_kept, assert_replaceable, table_path
-from qalyze.sources.tables import USER_QUESTIONS
+from qalyze.sources.tables import stream_table
 
 
 def start_retrieval(questions: DataFrame, index: retrieval.CellIndex, output_path: str, checkpoint_path: str,
@@ -41,7 +41,5 @@ def user_questions_stream_retrieval(spark: SparkSession, tables_dir: str, k: int
     output_path = table_path(spark, "question_hits_stream", tables_dir)
     checkpoint_path = f"{output_path}_progress"
     index = search_index(spark, tables_dir, index_path)
-    questions = (spark.readStream.schema(USER_QUESTIONS).option("pathGlobFilter", "user_questions*.parquet")
-                 .parquet(tables_dir))
-    start_retrieval(questions, index, output_path, checkpoint_path, k).awaitTermination()
+    start_retrieval(stream_table(spark, tables_dir, "user_questions"), index, output_path, checkpoint_path, k).awaitTermination()
     return spark.read.parquet(output_path).select("question_id", "rank", "url", "score")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from qalyze.operators import retrieval
 from qalyze.plans import retrieval as retrieval_jobs
 from qalyze.plans import scrapes as scrape_jobs
-from qalyze.sources.tables import SCRAPED_ANSWERS, read_table
+from qalyze.sources.tables import SCHEMAS, SCRAPED_ANSWERS, read_table
 from qalyze.streaming import ingest, monitor
 from qalyze.streaming import retrieval as stream_retrieval
 from tests.oracle import rows_of_spark, rows_of_sql
@@ -77,3 +77,14 @@ def test_ingest_takes_a_table_of_several_files(spark, scratch_dir):
     got = ingest.scraped_answers_stream_ingest(spark, scratch_dir)
     assert got.count() == 3
     assert rows_of_spark(got) == rows_of_spark(scrape_jobs.corpus_build_from_scrapes(spark, scratch_dir))
+
+
+def test_question_stream_takes_a_table_of_several_files(spark, scratch_dir):
+    vectors = [[1.0] * 63 + [float(i)] for i in range(4)]  # made up
+    questions = [(i, datetime(2024, 5, 1), "q", "t", v) for i, v in enumerate(vectors)]
+    answers = [(f"https://x.example/{i}", None, "q", None, "a", None, None, None, None, v) for i, v in enumerate(vectors)]
+    for name, rows in (("user_questions", questions), ("qa_records", answers)):
+        spark.createDataFrame(rows, SCHEMAS[name]).repartition(2).write.parquet(f"{scratch_dir}/{name}.parquet")
+    got = stream_retrieval.user_questions_stream_retrieval(spark, scratch_dir)
+    assert got.count() == 16
+    assert rows_of_spark(got) == rows_of_spark(retrieval_jobs.batch_vector_search(spark, scratch_dir))
