@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 from collections import Counter
 
@@ -74,6 +75,29 @@ def test_keyword_search_of_odd_texts(spark):
     assert keywords.search_words(keywords.index_words(answers.limit(0)), questions).collect() == []
 
 
+def test_keyword_search_in_blocks_equals_a_plain_version(spark, monkeypatch):
+    """Common and rare words, with answers and questions over several tasks."""
+    monkeypatch.setattr(keywords, "BLOCK_ANSWERS", 30)
+    monkeypatch.setattr(keywords, "QUESTIONS", 5)
+    rng = random.Random(5)
+    text = lambda n: " ".join(f"w{int(40 * rng.random() ** 3)}" for _ in range(n))  # made up
+    answers, questions = [(f"u{i:03}", text(rng.randint(1, 12))) for i in range(100)], [(i, text(6)) for i in range(12)]
+    found = keywords.search_words(keywords.index_words(spark.createDataFrame(answers, "url string, text string")),
+                                  spark.createDataFrame(questions, "question_id long, text string"), k=7).collect()
+    bags = {url: Counter(text.split()) for url, text in answers}
+    mean = sum(b.total() for b in bags.values()) / len(bags)
+    n = Counter(w for b in bags.values() for w in b)
+
+    def score(words, b):
+        return sum(math.log1p((len(bags) - n[w] + 0.5) / (n[w] + 0.5)) * 2.2 * b[w] / (b[w] + 1.2 * (0.25 + 0.75 * b.total() / mean)) for w in words if w in b)
+
+    expected = []
+    for q, text in questions:
+        best = sorted((-round(s, 9), url) for url, b in bags.items() if (s := score(set(text.split()), b)))[:7]
+        expected += [(q, rank, url, -s) for rank, (s, url) in enumerate(best, 1)]
+    assert sorted((r.question_id, r.rank, r.url, round(r.score, 9)) for r in found) == expected
+
+
 def test_answers_as_of_match_a_search_of_past_states(spark, sf0001):
     hits = retrieval.question_answers_as_of(spark, sf0001, k=5).collect()
     encode = WordCountEncoder()
