@@ -41,7 +41,9 @@ DISCOUNT, STRENGTH = 0.8, 1.0
 #: Name of the token that ends every text; no word is likely to have it.
 END = np.uint64(0x0123456789ABCDEF)
 #: Tokens that a task gathers before it passes them on.
-GATHERED = 1_000_000
+GATHERED = 500_000
+#: Bytes of text for each bucket of pairs. A task holds one bucket at a time, so buckets must not grow with the corpus.
+BUCKET_BYTES = 6_000_000
 #: Rows that sums over all contexts are cut into, to be added up by several tasks.
 SUM_PARTS = 16
 
@@ -415,7 +417,7 @@ def score_documents(docs: DataFrame, held_out: str, id_col: str = "doc_id", text
     counts. ``n_known`` counts tokens that occur in the training documents. Ids are integers.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
-    buckets = 2 * max(32, docs.rdd.getNumPartitions())
+    buckets = max(64, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES)
     shared, pairs = fit(texts.where(~F.expr(held_out)), buckets)
     top_codes, top_scores = _frequent_pairs(shared, pairs)
 
@@ -465,8 +467,9 @@ def score_documents(docs: DataFrame, held_out: str, id_col: str = "doc_id", text
             own = np.array([seen.n_names - DISCOUNT * s.tables for s in sweeps[-AVERAGED:]]) / (STRENGTH + model.customers[seen.contexts])
             rare_scores = np.log10((own + model.fallback(seen.contexts) * likely[:, word]).mean(axis=0))
             unknown = np.array([[s.open_parent(words.known) / (STRENGTH + s.parent_customers)] for s in model.history[-AVERAGED:]])
-        for row in asked.select(["ids", "places", "codes", "names", "contexts", "sum_ids", "sums"]).to_pylist():
-            if row["sum_ids"]:
+        for k in range(asked.num_rows):
+            row = {c: asked.column(c)[k].as_buffer() for c in ("ids", "places", "codes", "names", "contexts", "sum_ids", "sums")}
+            if row["sum_ids"].size:
                 n_tokens, n_known, base, total = np.frombuffer(row["sums"], "<f8").reshape(4, -1)
                 out.append((np.frombuffer(row["sum_ids"], "<i8"), n_tokens, n_known, base, total))
             ids, codes = _unpack(row["ids"]), _unpack(row["codes"])
@@ -493,7 +496,7 @@ def score_documents(docs: DataFrame, held_out: str, id_col: str = "doc_id", text
         sums = [np.bincount(inverse, weights=c, minlength=len(found)) for c in columns[1:]]
         return pa.table({"id": found, "n_tokens": sums[0].astype(np.int64), "n_known": sums[1].astype(np.int64), "base_score": sums[2].astype(np.float64), "score": sums[3].astype(np.float64)})
 
-    asked = texts.mapInArrow(_gather(read, send, GATHERED // 4), "bucket long, ids binary, places binary, codes binary, names binary, contexts binary, sum_ids binary, sums binary")
+    asked = texts.mapInArrow(_gather(read, send, GATHERED // 2), "bucket long, ids binary, places binary, codes binary, names binary, contexts binary, sum_ids binary, sums binary")
     sums = asked.groupBy("bucket").cogroup(pairs.groupBy("bucket")).applyInArrow(score, SUMS)
     total = sums.groupBy("id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
     return total.select("id", F.expr(held_out).alias("held_out"), "n_tokens", "n_known",

@@ -367,3 +367,13 @@ def test_neighbours_equal_brute_force_with_ties_and_odd_rows(spark, monkeypatch,
         near = sorted((-float(v @ points[query]), i) for i, v in points.items() if i != query)[:7]
         expected += [(query, rank, i, -score) for rank, (score, i) in enumerate(near, 1)]
     assert sorted(tuple(r) for r in found) == expected
+
+
+def test_language_model_buckets_grow_with_the_text(spark, monkeypatch):
+    """A task holds one bucket of pairs, so more text must make more buckets, not larger ones."""
+    seen, fit = [], language_model.fit
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", 10)
+    monkeypatch.setattr(language_model, "fit", lambda docs, buckets: seen.append(buckets) or fit(docs, buckets))
+    docs = spark.createDataFrame([(i, "a b c d e f g h i j") for i in range(100)], "doc_id long, text string").coalesce(1)
+    assert language_model.score_documents(docs, "id % 10 = 0").count() == 100
+    assert seen == [190]
