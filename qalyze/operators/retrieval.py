@@ -36,6 +36,8 @@ from qalyze.functions.vectors import DIMENSION, dot, is_valid, norm
 from qalyze.session import stage, staged
 
 SCORE_SLACK = 1e-9
+#: Memory for a cell in a question's list of cells, in elements of a vector.
+PROBED_CELL = 10
 
 
 @dataclass
@@ -70,9 +72,10 @@ def valid_vectors(df: DataFrame, vector: str, keep: Sequence[str], dim: int = DI
 
 def _matrix(series: pd.Series, dim: int) -> np.ndarray:
     """Unit-length rows (float64) of a column of vectors."""
-    if len(series) == 0:
-        return np.zeros((0, dim))
-    return unit_rows(np.stack([np.asarray(v, dtype=np.float64) for v in series]))
+    out = np.zeros((len(series), dim))
+    for part in _slices(len(series), dim, 1_000_000):
+        out[part] = unit_rows(np.stack([np.asarray(v, dtype=np.float64) for v in series.iloc[part]]))
+    return out
 
 
 def unit_rows(m: np.ndarray) -> np.ndarray:
@@ -237,10 +240,11 @@ def _probe_rows(questions: DataFrame, index: CellIndex, target: int, second_pass
         centroids, sizes, min_cos, first_block, n_blocks = bc.value
         radius = np.arccos(np.clip(min_cos, -1.0, 1.0))
         for batch in batches:
-            q = _matrix(batch["qvec"], dim)
-            qids, blocks, cell_lists, vecs, moments = [], [], [], [], []
-            for part in _slices(len(q), len(centroids)):
-                sims = q[part] @ centroids.T
+            # A question may give a row with its vector for every block, and each cell once.
+            most = PROBED_CELL * len(centroids) + dim * int((first_block + n_blocks).max())
+            for part in _slices(len(batch), most):
+                qids, blocks, cell_lists, vecs, moments = [], [], [], [], []
+                sims = _matrix(batch["qvec"].iloc[part], dim) @ centroids.T
                 for j, i in enumerate(range(part.start, part.stop)):
                     kth = float(batch["kth"].iloc[i]) if second_pass else None
                     per_block: dict[int, list[int]] = {}
@@ -253,11 +257,11 @@ def _probe_rows(questions: DataFrame, index: CellIndex, target: int, second_pass
                         cell_lists.append(cells)
                         vecs.append(batch["qvec"].iloc[i])
                         moments.append(batch["moment"].iloc[i])
-            yield pd.DataFrame({"question_id": pd.Series(qids, dtype="int64"),
-                                "block": pd.Series(blocks, dtype="int32"),
-                                "cells": pd.Series(cell_lists, dtype="object"),
-                                "qvec": pd.Series(vecs, dtype="object"),
-                                "moment": pd.Series(moments, dtype="int64")})
+                yield pd.DataFrame({"question_id": pd.Series(qids, dtype="int64"),
+                                    "block": pd.Series(blocks, dtype="int32"),
+                                    "cells": pd.Series(cell_lists, dtype="object"),
+                                    "qvec": pd.Series(vecs, dtype="object"),
+                                    "moment": pd.Series(moments, dtype="int64")})
 
     cols = ["question_id", "qvec", "moment"] + (["kth"] if second_pass else [])
     if "moment" not in questions.columns:
@@ -295,16 +299,16 @@ def _best_pairs(asks: pd.DataFrame, members: pd.DataFrame, dim: int, k: int, tie
 
     Many questions are scored at once, as matrices of bounded size.
     """
-    q, m = _matrix(asks["qvec"], dim), _matrix(members["vec"], dim)
+    m = _matrix(members["vec"], dim)
     cell_of_member, cells = pd.factorize(members["cell"])
     place = pd.Index(cells)
     tie_order = pd.factorize(members[tie], sort=True)[0]
     parts = []
-    for part in _slices(len(q), len(m)):
+    for part in _slices(len(asks), len(m)):
         lists = asks["cells"].iloc[part]
         allowed = np.zeros((len(lists), len(cells) + 1), dtype=bool)  # the last column takes cells without rows here
         allowed[np.repeat(np.arange(len(lists)), lists.map(len)), place.get_indexer(np.concatenate(lists.to_list()))] = True
-        products = q[part] @ m.T
+        products = _matrix(asks["qvec"].iloc[part], dim) @ m.T
         products[~allowed[:, cell_of_member]] = -2.0
         if "valid_from" in members:
             moment = asks["moment"].to_numpy()[part, None]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -268,3 +269,16 @@ def test_search_of_a_saved_index_reads_only_probed_cells(spark, sf001, scratch_d
     plan = hits._jdf.queryExecution().executedPlan().toString()
     filters = re.findall(r"PartitionFilters: \[[^\n]*?cell#\d+ (?:IN \(|INSET )([\d, ]+)", plan)
     assert filters and all(0 < len(f.split(",")) < len(index.sizes) / 2 for f in filters)
+
+
+def test_probes_leave_a_task_in_small_parts(spark, monkeypatch):
+    """A question has a row for every block, so tasks must not gather the rows of a whole batch."""
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(3000, 64))
+    index = ops.CellIndex(None, ops.unit_rows(vectors[:200]), np.full(200, 100), np.zeros(200), ("url",), 64)
+    questions = pd.DataFrame({"question_id": range(3000), "qvec": list(vectors), "moment": 0, "kth": 0.0})
+    monkeypatch.setattr(type(spark.range(0)), "mapInPandas", lambda self, task, schema: task)
+    task = ops._probe_rows(spark.createDataFrame([], "question_id long, qvec array<float>, moment long, kth double"), index, 1, True, 100)
+    parts = list(task(iter([questions])))
+    assert sum(map(len, parts)) == 3000 * 199
+    assert max(map(len, parts)) * 64 <= 4_000_000
