@@ -45,6 +45,10 @@ SITE_RECORDS = {
 RAW_COLUMNS = ("question_raw", "date_raw", "answer_raw", "doctor_raw", "specialization_raw", "location_raw")
 
 
+#: Pages that a task parses before it passes their texts on.
+PARSED_PAGES = 500
+
+
 def extract_links(pages: DataFrame, selector: str = LINK_SELECTOR) -> DataFrame:
     """One row per anchor matching ``selector`` (with an href): page_id, position from 1, absolute url."""
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -126,7 +130,7 @@ def learn_layouts(pages: DataFrame, records: DataFrame) -> DataFrame:
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = pa.list_(pa.struct([("class_name", pa.string()), ("value", pa.string())]))
-        for batch in batches:
+        for batch in (b.slice(i, PARSED_PAGES) for b in batches for i in range(0, b.num_rows, PARSED_PAGES)):
             found = [[{"class_name": c, "value": t} for c, t in class_texts(html.as_py()).items()] for html in batch["html"]]
             yield pa.RecordBatch.from_arrays([batch["url"], batch["site"], batch["fetched_at"], pa.array(found, texts)],
                                              names=["url", "site", "fetched_at", "texts"])

@@ -8,11 +8,14 @@ from __future__ import annotations
 import re
 from urllib.parse import urljoin
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from qalyze.functions.html import extract_page
 from qalyze.operators import pages as ops
 from qalyze.plans import pages as jobs
+from qalyze.sources.tables import ARCHIVED_PAGES, SCRAPED_ANSWERS
 from tests.oracle import rows_of_spark
 
 MESSY = ("<html><head><script>var s='</p><div class=\"q-date\">no</div>';</script><style>p{}</style></head>"
@@ -113,3 +116,22 @@ def test_pages_round_trip_to_corpus_rows(spark):
     c = rows["clinicaperta"]
     assert (c["question"], c["question_date"].isoformat(), c["answer"], c["doctor"], c["specialization"]) == \
         ("Ho la tosse.", "2019-01-25", "Beva tisane.", "Leo Verdi", "Pneumologo")
+
+
+def _largest_part(spark, monkeypatch, method, run, batch):
+    """Rows that a task of ``run`` gives for ``batch``, in all and at most at once."""
+    frame, tasks = type(spark.range(0)), []
+    plain = getattr(frame, method)
+    monkeypatch.setattr(frame, method, lambda self, task, schema: tasks.append(task) or plain(self, task, schema))
+    run()
+    sizes = [len(part) if method == "mapInPandas" else part.num_rows for part in tasks[0](iter([batch]))]
+    return sum(sizes), max(sizes)
+
+
+_PAGE = {"url": "https://x.example/q", "site": "askdoc", "fetched_at": None, "html": '<p class="q-block">Domanda</p>'}  # made up
+
+
+def test_layouts_are_learnt_from_a_few_pages_at_a_time(spark, monkeypatch):
+    pages, records = spark.createDataFrame([], ARCHIVED_PAGES), spark.createDataFrame([], SCRAPED_ANSWERS)
+    batch = pa.RecordBatch.from_pylist([_PAGE] * 1200)
+    assert _largest_part(spark, monkeypatch, "mapInArrow", lambda: ops.learn_layouts(pages, records), batch) == (1200, ops.PARSED_PAGES)
