@@ -76,7 +76,7 @@ def extract_fields(pages: DataFrame, fields: dict[str, tuple[str, ...]], keep: S
     keep = list(keep)
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (b.iloc[i:i + PARSED_PAGES] for b in batches for i in range(0, len(b), PARSED_PAGES)):
             rows = [extract_page(html, paths)[0] for html in batch["html"]]
             out = batch[keep].reset_index(drop=True)
             for j, name in enumerate(names):

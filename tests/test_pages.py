@@ -135,3 +135,8 @@ def test_layouts_are_learnt_from_a_few_pages_at_a_time(spark, monkeypatch):
     pages, records = spark.createDataFrame([], ARCHIVED_PAGES), spark.createDataFrame([], SCRAPED_ANSWERS)
     batch = pa.RecordBatch.from_pylist([_PAGE] * 1200)
     assert _largest_part(spark, monkeypatch, "mapInArrow", lambda: ops.learn_layouts(pages, records), batch) == (1200, ops.PARSED_PAGES)
+
+
+def test_fields_are_extracted_from_a_few_pages_at_a_time(spark, monkeypatch):
+    pages, batch = spark.createDataFrame([], ARCHIVED_PAGES), pd.DataFrame([_PAGE] * 1200)
+    assert _largest_part(spark, monkeypatch, "mapInPandas", lambda: ops.pages_to_scrapes(pages), batch) == (1200, ops.PARSED_PAGES)
