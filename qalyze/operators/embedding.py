@@ -22,7 +22,10 @@ _LETTERS_AND_DIGITS = re.compile(r"[^\W_]+", re.UNICODE)
 
 
 def embed_column(text: Column, encoder_factory: Callable[[], Callable[[Sequence[str]], Sequence]]) -> Column:
-    """array<float> embedding of ``text``; blank or NULL text gives an empty array."""
+    """array<float> embedding of ``text``; blank or NULL text gives an empty array.
+
+    Each text is encoded once, also if a filter on the vectors follows.
+    """
 
     @F.pandas_udf("array<float>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -35,7 +38,8 @@ def embed_column(text: Column, encoder_factory: Callable[[], Callable[[Sequence[
                    for t in filled]
             yield pd.Series(out)
 
-    return encode(text)
+    # Spark repeats a deterministic function in a filter on its result, in Python processes of their own.
+    return encode.asNondeterministic()(text)
 
 
 class HashedTokenEncoder:

@@ -23,9 +23,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -78,6 +80,15 @@ def _matrix(series: pd.Series, dim: int) -> np.ndarray:
     return out
 
 
+def _arrow_matrix(vectors: pa.ListArray, dim: int) -> np.ndarray:
+    """Unit-length rows (float64) of an Arrow column of vectors."""
+    values = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+    out = np.empty(values.shape)
+    for part in _slices(len(values), dim, 1_000_000):
+        out[part] = unit_rows(values[part].astype(np.float64))
+    return out
+
+
 def unit_rows(m: np.ndarray) -> np.ndarray:
     n = np.linalg.norm(m, axis=1, keepdims=True)
     n[n == 0] = 1.0
@@ -293,37 +304,74 @@ def live_rows(rows: DataFrame, index: CellIndex) -> DataFrame:
     return rows.join(marks, removed, "left_anti")
 
 
-def _best_pairs(asks: pd.DataFrame, members: pd.DataFrame, dim: int, k: int, tie: str
-                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``k`` best members of each question among the cells it scans: rows of both tables, and scores.
-
-    Many questions are scored at once, as matrices of bounded size.
+class _Block:
+    """Rows of the index that are scored together: their vectors as one matrix, and the columns to return."""
+
+    def __init__(self, rows: pa.RecordBatch, keep: Sequence[str], dim: int):
+        self.rows = rows.select(keep)
+        self.vectors = _arrow_matrix(rows.column("vec"), dim)
+        self.cell, cells = pd.factorize(rows.column("cell").to_numpy())
+        self.place = pd.Index(cells)
+        self.tie_order = pd.factorize(rows.column(keep[0]).to_pandas(), sort=True)[0]
+        self.times = [rows.column(c).to_numpy() for c in ("valid_from", "valid_until") if c in rows.schema.names]
+
+    def best(self, asks: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+        """The ``k`` best rows of each question among the cells it scans: (question_id, <columns to return>, score).
+
+        Many questions are scored at once, as matrices of bounded size.
+        """
+        for part in _slices(asks.num_rows, len(self.vectors), 1_000_000):
+            some_asks = asks.slice(part.start, part.stop - part.start)
+            lists = some_asks.column("cells")
+            # The last column takes cells without rows here.
+            allowed = np.zeros((len(lists), len(self.place) + 1), dtype=bool)
+            allowed[np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()),
+                    self.place.get_indexer(lists.flatten().to_numpy())] = True
+            products = _arrow_matrix(some_asks.column("vec"), self.vectors.shape[1]) @ self.vectors.T
+            products[~allowed[:, self.cell]] = -2.0
+            if self.times:
+                moment = some_asks.column("moment").to_numpy()[:, None]
+                products[(moment < self.times[0]) | (moment >= self.times[1])] = -2.0
+            # The k-th best of some members is a floor for the k-th best of all, and cheaper to find.
+            some = products[:, ::8]
+            floor = np.partition(some, some.shape[1] - k, axis=1)[:, some.shape[1] - k] if k <= some.shape[1] else np.full(len(some), -2.0)
+            asked, found = np.nonzero(products >= np.maximum(floor - SCORE_SLACK, -1.5)[:, None])
+            # Rounded, so that equal vectors tie whatever the order of additions.
+            scores = np.round((1.0 + products[asked, found]) / 2.0, 12)
+            order = np.lexsort([self.tie_order[found], -scores, asked])
+            asked, found, scores = asked[order], found[order], scores[order]
+            best = np.arange(len(asked)) - np.searchsorted(asked, asked) < k
+            hits = self.rows.take(pa.array(found[best]))
+            yield pa.RecordBatch.from_arrays(
+                [some_asks.column("question_id").take(pa.array(asked[best])), *hits.columns, pa.array(scores[best])],
+                names=["question_id", *hits.schema.names, "score"])
+
+
+def _best_in_blocks(batches: Iterator[pa.RecordBatch], keep: Sequence[str], dim: int, k: int) -> Iterator[pa.RecordBatch]:
+    """The ``k`` best rows of every question in each block that it scans.
+
+    ``batches`` bring the rows of a block, then its questions (without ``cell``), then the next block. Only the rows
+    are held; questions are scored as they come, so memory does not depend on how many there are.
     """
-    m = _matrix(members["vec"], dim)
-    cell_of_member, cells = pd.factorize(members["cell"])
-    place = pd.Index(cells)
-    tie_order = pd.factorize(members[tie], sort=True)[0]
-    parts = []
-    for part in _slices(len(asks), len(m)):
-        lists = asks["cells"].iloc[part]
-        allowed = np.zeros((len(lists), len(cells) + 1), dtype=bool)  # the last column takes cells without rows here
-        allowed[np.repeat(np.arange(len(lists)), lists.map(len)), place.get_indexer(np.concatenate(lists.to_list()))] = True
-        products = _matrix(asks["qvec"].iloc[part], dim) @ m.T
-        products[~allowed[:, cell_of_member]] = -2.0
-        if "valid_from" in members:
-            moment = asks["moment"].to_numpy()[part, None]
-            products[(moment < members["valid_from"].to_numpy()) | (moment >= members["valid_until"].to_numpy())] = -2.0
-        # The k-th best of some members is a floor for the k-th best of all, and cheaper to find.
-        some = products[:, ::8]
-        floor = np.partition(some, some.shape[1] - k, axis=1)[:, some.shape[1] - k] if k <= some.shape[1] else np.full(len(some), -2.0)
-        asked, found = np.nonzero(products >= np.maximum(floor - SCORE_SLACK, -1.5)[:, None])
-        # Rounded, so that equal vectors tie whatever the order of additions.
-        found_scores = np.round((1.0 + products[asked, found]) / 2.0, 12)
-        order = np.lexsort([tie_order[found], -found_scores, asked])
-        asked, found, found_scores = asked[order], found[order], found_scores[order]
-        best = np.arange(len(asked)) - np.searchsorted(asked, asked) < k
-        parts.append((asked[best] + part.start, found[best], found_scores[best]))
-    return tuple(np.concatenate(column) for column in zip(*parts))
+    current, rows, block = None, [], None
+    for batch in batches:
+        keys = np.stack([batch.column("block").to_numpy(), batch.column("qchunk").to_numpy(),
+                         batch.column("cell").is_null().to_numpy(zero_copy_only=False)], axis=1)
+        starts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        for start, stop in pairwise([0, *starts.tolist(), len(keys)]):
+            if start == stop:
+                continue
+            *key, is_question = keys[start].tolist()
+            if key != current:
+                current, rows, block = key, [], None
+            part = batch.slice(start, stop - start)
+            if not is_question:
+                rows.append(part)
+                continue
+            if rows:
+                block, rows = _Block(pa.concat_batches(rows), keep, dim), []
+            if block:
+                yield from block.best(part, k)
 
 
 def _scored_blocks(probes: DataFrame, index: CellIndex, keep: Sequence[str], k: int,
@@ -331,12 +379,11 @@ def _scored_blocks(probes: DataFrame, index: CellIndex, keep: Sequence[str], k:
     """Best k rows per (question, block) among the block's rows of the cells the question scans.
 
     Each block holds at most ``capacity`` corpus rows and the questions scanning a block are split
-    into chunks of about ``max_question_rows``, so a group's size is bounded whatever the skew of cells
-    or questions. A block is copied once for each chunk, so chunks are large, and a group scores its
-    questions in slices. Only the k best rows per question leave a group.
+    into chunks of about ``max_question_rows``, so a task's work is bounded whatever the skew of cells
+    or questions. A block is copied once for each chunk, so chunks are large; a task holds one block
+    and reads the questions batch by batch. Only the k best rows per question leave a block.
     """
     keep = list(keep)
-    tie = keep[0]
     first_block, n_blocks = block_layout(index.sizes, capacity)
     layout = index.cells.sparkSession.createDataFrame(
         pd.DataFrame({"cell": np.arange(len(first_block), dtype="int32"), "first": first_block, "count": n_blocks}))
@@ -351,24 +398,16 @@ def _scored_blocks(probes: DataFrame, index: CellIndex, keep: Sequence[str], k:
                .drop("first", "count", "salt").join(demand, "block")
                .withColumn("qchunk", F.explode(F.sequence(F.lit(0), F.col("n_q") - 1)))
                .drop("n_q"))
-    asks = (probes.join(demand, "block")
+    asks = (probes.withColumnRenamed("qvec", "vec").join(demand, "block")
             .withColumn("qchunk", F.pmod(F.xxhash64("question_id"), F.col("n_q")).cast("int"))
             .drop("n_q"))
     dim = index.dim
     out_schema = StructType([StructField("question_id", LongType())]
                             + [index.cells.schema[c] for c in keep] + [StructField("score", DoubleType())])
-
-    def best_in_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        hits = _best_pairs(left, right, dim, k, tie) if len(left) and len(right) else None
-        asked, found, scores = hits if hits else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
-        out = right.iloc[found][keep].reset_index(drop=True)
-        out.insert(0, "question_id", left["question_id"].to_numpy(dtype="int64")[asked])
-        out["score"] = scores
-        return out
-
-    return (asks.groupBy("block", "qchunk")
-            .cogroup(members.groupBy("block", "qchunk"))
-            .applyInPandas(best_in_block, out_schema))
+    # Only rows of the index have a cell, so they come before the questions of their block.
+    return (members.unionByName(asks, allowMissingColumns=True).repartition("block", "qchunk")
+            .sortWithinPartitions("block", "qchunk", F.asc_nulls_last("cell"))
+            .mapInArrow(lambda batches: _best_in_blocks(batches, keep, dim, k), out_schema))
 
 
 def _top_k(candidates: DataFrame, k: int, tie: str) -> DataFrame:

@@ -6,12 +6,13 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from qalyze.operators import retrieval as ops
 from qalyze.operators import vector_store
-from qalyze.operators.embedding import WordCountEncoder
+from qalyze.operators.embedding import WordCountEncoder, embed_column
 from qalyze.plans import retrieval as jobs
 from qalyze.sources.tables import read_table
 from tests.oracle import assert_matches_sql, rows_of_spark, rows_of_sql
@@ -282,3 +283,50 @@ def test_probes_leave_a_task_in_small_parts(spark, monkeypatch):
     parts = list(task(iter([questions])))
     assert sum(map(len, parts)) == 3000 * 199
     assert max(map(len, parts)) * 64 <= 4_000_000
+
+
+def test_questions_are_scored_as_they_come():
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(6, 4)).astype("float32")
+    read = []
+
+    def batches():
+        schema = pa.schema([("block", pa.int32()), ("qchunk", pa.int32()), ("cell", pa.int32()), ("url", pa.string()),
+                            ("vec", pa.list_(pa.float32())), ("question_id", pa.int64()), ("cells", pa.list_(pa.int32()))])
+        rows = [{"cell": i % 2, "url": f"u{i}", "vec": v} for i, v in enumerate(vectors)]
+        asks = [{"question_id": 2**60 + i, "cells": [1], "vec": vectors[i]} for i in range(6)]
+        for part in (rows[:4], rows[4:] + asks[:1], asks[1:3], asks[3:]):
+            read.append(len(part))
+            yield pa.RecordBatch.from_pylist([{"block": 0, "qchunk": 0} | row for row in part], schema)
+
+    found = []
+    for hits in ops._best_in_blocks(batches(), ["url"], 4, 1):
+        found += [(r["question_id"] - 2**60, r["url"], len(read)) for r in hits.to_pylist()]
+    unit = ops.unit_rows(vectors.astype(float))
+    nearest = [f"u{1 + 2 * int(np.argmax(unit[1::2] @ v))}" for v in unit]
+    assert found == [(i, url, batch) for i, (url, batch) in enumerate(zip(nearest, [2, 3, 3, 4, 4, 4]))]
+
+
+def test_blocks_over_several_batches_match_brute_force(spark, odd):
+    index = ops.build_index(read_table(spark, odd, "qa_records"), cells=7, iterations=1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 9)
+    try:
+        hits = rows_of_spark(ops.search(index, read_table(spark, odd, "user_questions"), block_rows=40, max_question_rows=20))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert hits == rows_of_sql(odd, jobs.BATCH_VECTOR_SEARCH_SQL)
+
+
+def test_each_text_is_encoded_once(spark):
+    encoded = spark.sparkContext.accumulator(0)
+
+    def counting_encoder():
+        def encode(texts):
+            encoded.add(len(texts))
+            return WordCountEncoder()(texts)
+        return encode
+
+    texts = spark.createDataFrame([(f"u{i}", f"mal di testa {i}") for i in range(20)], "url string, text string")
+    vectors = texts.select("url", embed_column(F.col("text"), counting_encoder).alias("vector"))
+    assert len(ops.valid_vectors(vectors, "vector", ("url",), WordCountEncoder.dim).collect()) == 20
+    assert encoded.value == 20
