@@ -385,8 +385,9 @@ def _scored_blocks(probes: DataFrame, index: CellIndex, keep: Sequence[str], k:
     """
     keep = list(keep)
     first_block, n_blocks = block_layout(index.sizes, capacity)
+    # From an Arrow table, Spark reads the rows itself, without further Python processes on the executors.
     layout = index.cells.sparkSession.createDataFrame(
-        pd.DataFrame({"cell": np.arange(len(first_block), dtype="int32"), "first": first_block, "count": n_blocks}))
+        pa.table({"cell": np.arange(len(first_block), dtype="int32"), "first": first_block, "count": n_blocks}))
     # Question chunks per probed block, from the number of questions probing it. Joining on this
     # table also keeps blocks that no question probes out of the shuffle. It is staged, so that Spark
     # knows its size when it chooses the join.

@@ -330,3 +330,14 @@ def test_each_text_is_encoded_once(spark):
     vectors = texts.select("url", embed_column(F.col("text"), counting_encoder).alias("vector"))
     assert len(ops.valid_vectors(vectors, "vector", ("url",), WordCountEncoder.dim).collect()) == 20
     assert encoded.value == 20
+
+
+def test_the_layout_of_blocks_needs_no_python_process(spark, odd):
+    index = ops.build_index(read_table(spark, odd, "qa_records"), cells=7, iterations=1)
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "false")  # Spark's default
+    try:
+        hits = ops.search(index, read_table(spark, odd, "user_questions"), exact=False)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
+    plan = hits._jdf.queryExecution().optimizedPlan().toString()
+    assert "LogicalRDD" not in plan and "LocalRelation" in plan
