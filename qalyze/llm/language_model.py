@@ -47,17 +47,24 @@ BUCKET_BYTES = 6_000_000
 #: Rows that sums over all contexts are cut into, to be added up by several tasks.
 SUM_PARTS = 16
 
+#: Buckets are large rows: each is a row group of its own, so that who reads a file does not hold all of its buckets.
+ONE_BY_ONE = {"parquet.block.row.count.limit": "1", "parquet.enable.dictionary": "false"}
+
 COUNTS = "bucket long, codes binary, n_codes binary, names binary, contexts binary, n_names binary"
 SUMS = "id long, n_tokens long, n_known long, base_score double, score double"
 
 
 def _by_byte(values: np.ndarray) -> bytes:
-    """Integers with all first bytes before all second ones: mostly zeros, which compress well."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Their number, then the integers compressed, with all first bytes before all second ones: mostly zeros."""
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(values).to_bytes(8, "little") + (pa.compress(planes, codec="lz4_raw", asbytes=True) if planes else b"")
 
 
-def _read_by_byte(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+def _read_by_byte(data: bytes | pa.Buffer) -> np.ndarray:
+    data = memoryview(data)
+    size = 8 * int.from_bytes(data[:8], "little")
+    planes = pa.decompress(data[8:], size, codec="lz4_raw") if size else b""
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -186,15 +193,15 @@ class Pairs(NamedTuple):
     n_names: np.ndarray
 
     def pack(self) -> tuple[bytes, ...]:
-        return (_pack(self.codes), self.n_codes.astype("<i8").tobytes(), self.names.astype("<u8").tobytes(),
-                self.contexts.astype("<i4").tobytes(), self.n_names.astype("<i8").tobytes())
+        return (_pack(self.codes), _by_byte(self.n_codes), self.names.astype("<u8").tobytes(),
+                self.contexts.astype("<i4").tobytes(), _by_byte(self.n_names))
 
 
 def _read_pairs(rows: pa.Table | pa.RecordBatch) -> Iterator[Pairs]:
     """The pairs of each row, one row at a time."""
     for k in range(rows.num_rows):
         codes, n_codes, names, contexts, n_names = (rows.column(c)[k].as_py() for c in Pairs._fields)
-        yield Pairs(_unpack(codes), np.frombuffer(n_codes, "<i8"), np.frombuffer(names, "<u8"), np.frombuffer(contexts, "<i4"), np.frombuffer(n_names, "<i8"))
+        yield Pairs(_unpack(codes), _read_by_byte(n_codes), np.frombuffer(names, "<u8"), np.frombuffer(contexts, "<i4"), _read_by_byte(n_names))
 
 
 def _bucket_of(codes: np.ndarray, buckets: int) -> np.ndarray:
@@ -227,7 +234,7 @@ def count_pairs(docs: DataFrame, shared: Broadcast, buckets: int) -> DataFrame:
         whole = Pairs(codes, n_codes, *_sum_equal(found.n_names, found.names, found.contexts))
         return pa.table({"bucket": rows.column("bucket").slice(0, 1), **{c: pa.array([x], pa.binary()) for c, x in zip(Pairs._fields, whole.pack())}})
 
-    return stage(docs.mapInArrow(_gather(read, pack), COUNTS).groupBy("bucket").applyInArrow(merge, COUNTS), "pairs")
+    return stage(docs.mapInArrow(_gather(read, pack), COUNTS).groupBy("bucket").applyInArrow(merge, COUNTS), "pairs", ONE_BY_ONE)
 
 
 def _seat(customers: np.ndarray, new_table: np.ndarray, rng: np.random.Generator) -> np.ndarray:

@@ -108,16 +108,16 @@ def spread(df, min_partitions: int | None = None):
     return df.repartition(target)
 
 
-def stage(df, name: str):
+def stage(df, name: str, options: dict[str, str] | None = None):
     """Write ``df`` once into a new folder under the session's checkpoint folder and read it back.
 
     This cuts the lineage (a lost executor re-reads files instead of recomputing earlier stages)
     and lets later stages reuse the rows without recomputing them. Unlike ``Dataset.checkpoint``
     it runs the plan once. Each call takes a fresh folder; the checkpoint folder is scratch space
-    that the cluster's retention policy cleans.
+    that the cluster's retention policy cleans. ``options`` are passed to the Parquet writer.
     """
     path = f"{checkpoint_root(df.sparkSession)}/qalyze-{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -14,6 +14,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from qalyze.llm import archive, bpe, chat, language_model, near_duplicates, neighbours, packing, quality, repeats, toxicity
@@ -377,3 +378,14 @@ def test_language_model_buckets_grow_with_the_text(spark, monkeypatch):
     docs = spark.createDataFrame([(i, "a b c d e f g h i j") for i in range(100)], "doc_id long, text string").coalesce(1)
     assert language_model.score_documents(docs, "id % 10 = 0").count() == 100
     assert seen == [190]
+
+
+def test_language_model_reads_one_bucket_of_pairs_at_a_time(spark):
+    """Readers hold whole row groups, so buckets must not share them; and counts, which are mostly 1, must be small."""
+    docs = spark.createDataFrame([(i, "a b c d e f g h i j") for i in range(100)], "id long, text string").coalesce(1)
+    pairs = language_model.fit(docs, 64)[1]
+    files = [pq.ParquetFile(path.removeprefix("file:")).metadata for path in pairs.inputFiles()]
+    assert [f.row_group(k).num_rows for f in files for k in range(f.num_row_groups)] == [1] * 64
+    counts = np.random.default_rng(5).geometric(0.8, 100_000)
+    packed = language_model._by_byte(counts)
+    assert len(packed) < 2 * len(counts) and (language_model._read_by_byte(packed) == counts).all()
